@@ -1,0 +1,16 @@
+"""Splitting records by time: earlier years train a model and the latest one tests it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardline.functions.names import file_year
+
+
+def latest_file_year(records: DataFrame) -> int | None:
+    """The largest year among the records' file names."""
+    return records.select("file_name").distinct().agg(F.max(file_year())).first()[0]
+
+
+def is_filed_in(year: int | None) -> Column:
+    """Whether ``file_year`` is known to be the given year; never null."""
+    return F.coalesce(F.col("file_year") == F.lit(year), F.lit(False))
