@@ -34,29 +34,26 @@ def as_number(rows: DataFrame, name: str) -> Column:
     return column.cast("double")
 
 
-def as_text_sql(field: T.StructField) -> str:
-    """SQL that prints a column without an exponent or a needless fraction.
+def as_text_sql(field: T.StructField, struct: str | None = None) -> str:
+    """SQL that prints a column, or a field of a ``struct``, without an exponent or a needless fraction.
 
     A patient number or a code then reads the same whether a year stored it as an integer or as
     a double: 2.0 gives "2" and 1.25E7 gives "12500000".
     """
-    name = quoted(field.name)
-    text = f"CAST({name} AS STRING)"
+    name = f"{struct}.{quoted(field.name)}" if struct else quoted(field.name)
     match field.dataType:
         case T.StringType():
             return name
         case T.BooleanType():
-            return f"upper({text})"
+            return f"upper(string({name}))"
         case T.DecimalType():
             return f"format_number({name}, {PLAIN_DECIMAL_FORMAT})"
-        case T.DoubleType() | T.FloatType():
-            return (
-                f"CASE WHEN {name} = rint({name}) AND abs({name}) < 9E15 THEN CAST(CAST({name} AS BIGINT) AS STRING)"
-                f" WHEN abs({name}) < 1E-3 OR abs({name}) BETWEEN 1E7 AND 1.7976931348623157E308"
-                f" THEN format_number(CAST({text} AS DOUBLE), {PLAIN_DECIMAL_FORMAT})"
-                f" ELSE {text} END"
-            )
-    return text
+        case T.FloatType():
+            return f"format_number(double(string({name})), {PLAIN_DECIMAL_FORMAT})"
+        case T.DoubleType():
+            is_whole = f"{name} = rint({name}) AND abs({name}) < 9E15"
+            return f"IF({is_whole}, string(bigint({name})), format_number({name}, {PLAIN_DECIMAL_FORMAT}))"
+    return f"string({name})"
 
 
 def as_text(rows: DataFrame, name: str) -> Column:

@@ -8,16 +8,15 @@ from wardline.functions.names import quoted
 from wardline.operators.reports import mean_age
 from wardline.session import run_concurrently
 from wardline.sources.csv_files import export_csv
-from wardline.sources.datasets import dataset_name, list_datasets, publish_table, split_into_datasets, table_name
+from wardline.sources.datasets import dataset_name, list_datasets, publish_table, table_name
 
 log = logging.getLogger(__name__)
 
 
-def publish_datasets(records: DataFrame, folder: str) -> None:
-    """Store each ``file_name`` of the records as a Parquet dataset with a SQL table."""
-    spark = records.sparkSession
-    split_into_datasets(records, folder)
-    run_concurrently(spark, lambda path: publish_table(spark, table_name(dataset_name(path)), path), list_datasets(spark, folder))
+def publish_tables(spark: SparkSession, folder: str) -> None:
+    """Publish a SQL table for each dataset of a folder."""
+    paths = list_datasets(spark, folder)
+    run_concurrently(spark, lambda path: publish_table(spark, table_name(dataset_name(path)), path), paths)
 
 
 def mean_age_of_table(spark: SparkSession, table: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.functions.codes import BYPASS_PATTERN
 from wardline.functions.names import file_year, year_in_name
+from wardline.operators.cohorts import prior_events
 from wardline.operators.harmonize import stack_by_name, stack_shared, stringify
 from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, RevisitRules, flag_visits
 from wardline.operators.timeline import Timeline
@@ -78,3 +80,16 @@ def build_revisit_table(
     visits = read_visits(spark, datasets, years)
     flagged = flag_visits(dataset_timeline(visits), rules).drop(*ORDER_HELPERS)
     return write_dataset(stringify(flagged, [*visits.drop("day").columns, *STABLE_ATTRIBUTES]), output_dir)
+
+
+def write_prior_events(
+    spark: SparkSession,
+    datasets: DatasetsBySource,
+    output_dir: str,
+    years: YearRange | None = None,
+    pattern: str = BYPASS_PATTERN,
+) -> DataFrame:
+    """Write the visits that precede a patient's first target procedure, with their input columns as text."""
+    visits = read_visits(spark, datasets, years)
+    prior = prior_events(dataset_timeline(visits), pattern).drop(*ORDER_HELPERS)
+    return write_dataset(stringify(prior, visits.drop("day").columns), output_dir)

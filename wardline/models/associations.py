@@ -35,8 +35,9 @@ def diagnosis_rules(
     # No more codes than this can each reach the minimum support.
     most_frequent = math.floor(len(columns) / min_support)
     per_code = baskets.select(F.explode("codes").alias("code")).dropna().groupBy("code").count()
-    frequent = [row.code for row in collect_metadata(per_code.where(F.col("count") >= threshold), most_frequent)]
-    reduced = baskets.groupBy(F.sort_array(F.filter("codes", lambda code: code.isin(frequent))).alias("codes")).count()
+    frequent = collect_metadata(per_code.where(F.col("count") >= threshold).select(F.xxhash64("code")), most_frequent)
+    is_frequent = f"xxhash64(code) IN ({', '.join(f'{row[0]}L' for row in frequent) or 'NULL'})"
+    reduced = baskets.groupBy(F.expr(f"sort_array(filter(codes, code -> {is_frequent})) AS codes")).count()
 
     subsets = (
         reduced.where("size(codes) > 0")

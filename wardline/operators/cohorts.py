@@ -57,29 +57,30 @@ def flag_procedure(records: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFra
     return records.withColumn("proc_flag", matches_code("pr1", pattern))
 
 
-def procedure_timeline(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> Timeline:
+def _with_procedure(timeline: Timeline, pattern: str) -> Timeline:
     """Tell every visit whether its patient ever ``had_procedure``, and the first ``procedure_day``."""
-    return visit_timeline(flag_procedure(visits, pattern)).with_columns(
+    return timeline.transform(lambda visits: flag_procedure(visits, pattern)).with_columns(
         visit_no=position(),
         had_procedure=overall(F.max, "proc_flag"),
         procedure_day=overall(F.min, F.expr("IF(proc_flag, day, NULL)")),
     )
 
 
-def procedure_cohort(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def procedure_cohort(timeline: Timeline, pattern: str = BYPASS_PATTERN) -> DataFrame:
     """All visits of the patients who ever had the procedure."""
-    return procedure_timeline(visits, pattern).rows.where("had_procedure").drop("had_procedure", "procedure_day")
+    return _with_procedure(timeline, pattern).rows.where("had_procedure").drop("had_procedure", "procedure_day")
 
 
-def prior_events(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def prior_events(timeline: Timeline, pattern: str = BYPASS_PATTERN) -> DataFrame:
     """The visits on days before a patient first had the procedure."""
-    return procedure_timeline(visits, pattern).rows.where("day < procedure_day").drop("had_procedure")
+    return _with_procedure(timeline, pattern).rows.where("day < procedure_day").drop("had_procedure")
 
 
 def diagnoses_before_procedure(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
     """Per primary diagnosis, the dated visits that led up to a first procedure; copies count once."""
     cohort_size = distinct_patients(visits.where(matches_code("pr1", pattern))).count()
-    prior = procedure_timeline(visits, pattern).transform(lambda rows: rows.where("day < procedure_day")).distinct()
+    cohort = _with_procedure(visit_timeline(visits), pattern)
+    prior = cohort.transform(lambda rows: rows.where("day < procedure_day")).distinct()
     return prior.rows.groupBy("dx1").agg(
         F.count("*").alias("visits"),
         F.count_distinct("visitlink").alias("patients"),

@@ -1,12 +1,13 @@
 """Cutting the lines of fixed-width state files into typed variables, by a layout catalog."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.missing import is_missing_sql, missing_to_null_sql
-from wardline.functions.names import without_suffix
+from wardline.functions.names import quoted, without_suffix
 from wardline.sources.sizes import broadcast_if_small
 
 DATA_SUFFIX = ".asc"
@@ -16,6 +17,10 @@ NOTICE_LINES = 2
 # A leading zero marks a code, and more than 18 digits might not fit a bigint.
 PLAIN_NUMBER = r"\A-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+\z"
 
+# Finding a character means counting from the start of the line; in ASCII it is simply the byte's offset.
+_RANGE = "variable.start_col, variable.end_col - variable.start_col + 1"
+CUT_VARIABLE = f"trim(IF(is_ascii, string(substring(binary(line_text), {_RANGE})), substring(line_text, {_RANGE})))"
+
 
 def with_dataset(file_lines: DataFrame) -> DataFrame:
     """Add the ``dataset`` that each line's file converts to."""
@@ -27,8 +32,17 @@ def record_lines(file_lines: DataFrame) -> DataFrame:
     return with_dataset(file_lines.where(f"line_no > {NOTICE_LINES} AND trim(line_text) <> ''"))
 
 
-def _cut_sql(start: str | int, end: str | int) -> str:
-    return f"trim(substring(line_text, {start}, {end} - {start} + 1))"
+def _with_encoding(records: DataFrame) -> DataFrame:
+    return records.withColumn("is_ascii", F.expr("length(line_text) <=> octet_length(line_text)"))
+
+
+def join_layout(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Join records to the rows that describe their dataset, ready to be cut.
+
+    ``is_ascii`` is part of the key so that it is worked out once per line, not once per joined row.
+    """
+    both_ways = layouts.withColumn("is_ascii", F.expr("explode(array(true, false))"))
+    return _with_encoding(records).join(broadcast_if_small(both_ways), ["dataset", "is_ascii"])
 
 
 def layout_arrays(layouts: DataFrame) -> DataFrame:
@@ -39,21 +53,19 @@ def layout_arrays(layouts: DataFrame) -> DataFrame:
 
 def cut_by_layout() -> Column:
     """The values of ``line_text`` for each variable of ``layout``, as text; null where missing."""
-    texts = f"transform(layout, variable -> {_cut_sql('variable.start_col', 'variable.end_col')})"
-    return F.expr(f"transform({texts}, text -> {missing_to_null_sql('text')})")
+    return F.expr(f"transform(transform(layout, variable -> {CUT_VARIABLE}), text -> {missing_to_null_sql('text')})")
 
 
 def cut_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the array ``field_values``, for the records that have a layout."""
-    laid_out = records.join(broadcast_if_small(layout_arrays(layouts)), "dataset")
-    return laid_out.withColumn("field_values", cut_by_layout()).drop("line_text", "layout")
+    laid_out = join_layout(records, layout_arrays(layouts))
+    return laid_out.withColumn("field_values", cut_by_layout()).drop("line_text", "is_ascii", "layout")
 
 
 def _written_values(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per record and variable. The rows only ever stream into an aggregation."""
-    return records.join(broadcast_if_small(layouts), "dataset").selectExpr(
-        "dataset", "position", f"{_cut_sql('start_col', 'end_col')} AS text"
-    )
+    variables = layouts.selectExpr("dataset", "position", "(start_col, end_col) AS variable")
+    return join_layout(records, variables).selectExpr("dataset", "position", f"{CUT_VARIABLE} AS text")
 
 
 def infer_column_types(records: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -91,13 +103,18 @@ def count_missing_codes(records: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def typed_records(records: DataFrame, layout: Sequence[Row], data_types: Mapping[str, str]) -> DataFrame:
     """One dataset's records with a column per variable; a column without a given type is text."""
-    texts = records.selectExpr(*[f"{_cut_sql(row.start_col, row.end_col)} AS v{row.position}" for row in layout])
-    values = [
-        f"try_cast({missing_to_null_sql(f'v{row.position}')} AS {data_types.get(row.column_name, 'string')})"
-        f" AS v{row.position}"
-        for row in layout
-    ]
-    return texts.selectExpr(*values).toDF(*[row.column_name for row in layout])
+    ranges = json.dumps([{"start_col": row.start_col, "end_col": row.end_col} for row in layout])
+    texts = (
+        _with_encoding(records)
+        .withColumn("layout", F.from_json(F.lit(ranges), "ARRAY<STRUCT<start_col: INT, end_col: INT>>"))
+        .select(cut_by_layout().alias("texts"))
+    )
+    return texts.selectExpr(
+        *[
+            f"try_cast(texts[{index}] AS {data_types.get(row.column_name, 'string')}) AS {quoted(row.column_name)}"
+            for index, row in enumerate(layout)
+        ]
+    )
 
 
 def schema_drift(typed_layouts: DataFrame) -> DataFrame:

@@ -1,27 +1,32 @@
 """Iterative graph algorithms over edge tables ``src, dst``, checkpointed as they go."""
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.sources.scratch import cut_lineage, materialize
 
+CHUNK_BATCHES = 100
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_batches: int = CHUNK_BATCHES) -> DataFrame:
     """``node, component, size`` for each node that is linked to another; ``component`` is its smallest node.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into its
-    neighbour with the smallest hash, which shrinks the graph by a constant share per step whether
-    it is a long chain or a huge star.
+    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the node
+    with the smallest hash that it can see, which shrinks the graph by a constant share per step
+    whether it is a long chain or a huge star. A node sees its neighbours, and whatever it reaches
+    within one task's chunk of at most ``chunk_batches`` Arrow batches of edges.
     """
     remaining = materialize(edges.select("src", "dst").where("src <> dst"))
     merges = []
     for step in itertools.count():
-        merges.append(materialize(_merge_targets(remaining, step)))
+        merges.append(materialize(_merge_targets(remaining, step, chunk_batches)))
         remaining = materialize(_contract(remaining, merges[-1]))
         if remaining.isEmpty():
             break
@@ -34,13 +39,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(materialize(components), "target").drop("target")
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def lot(node: str):
-        return F.xxhash64(F.lit(step), node)
-
-    winner = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), winner.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", lot("target")).alias("target"))
+def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame:
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in itertools.batched(batches, chunk_batches):
+            src, dst, src_lot, dst_lot = pa.Table.from_batches(chunk).columns
+            nodes = pa.concat_arrays(src.chunks + dst.chunks).dictionary_encode()
+            ends = nodes.indices.to_numpy()
+            lots = np.zeros(len(nodes.dictionary), dtype=np.int64)
+            lots[ends] = np.concatenate([src_lot, dst_lot])
+            by_lot = np.argsort(lots)
+            left, right = np.argsort(by_lot)[ends].reshape(2, -1)
+            root = np.arange(len(lots))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root != root[root]).any():
+                    root = root[root]
+            ranked = nodes.dictionary.take(by_lot)
+            yield pa.record_batch({"node": ranked, "target": ranked.take(root), "lot": lots[by_lot][root]})
+
+    node_type = edges.schema["src"].dataType.simpleString()
+    drawn = edges.selectExpr("src", "dst", f"xxhash64({step}, src) AS src_lot", f"xxhash64({step}, dst) AS dst_lot")
+    offered = drawn.mapInArrow(offers, f"node {node_type}, target {node_type}, lot BIGINT")
+    return offered.groupBy("node").agg(F.min_by("target", "lot").alias("target"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import as_text
-from wardline.operators.harmonize import stringify, with_file_year
+from wardline.functions.numbers import as_text, as_text_sql
+from wardline.operators.harmonize import with_file_year
 from wardline.operators.ordered_columns import position
-from wardline.operators.revisits import revisits_only
+from wardline.operators.revisits import revisit_timeline, revisits_only
 from wardline.operators.timeline import Timeline
 
 HISTORY_COLUMNS = ("visitlink", "visit_no", "data_year", "file_name", "day", "days_between", "revisit_30day")
@@ -123,21 +123,38 @@ def rates_by_day_limit(visits: DataFrame, limits: Sequence[int] = DAY_LIMITS) ->
     return _with_rate(counts.select("source", F.inline("per_limit")))
 
 
-def rate_cube(flagged: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Revisit rates and exact patient counts for every subset of the dimensions.
+def rate_cube(visits: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Revisit rates and exact patient counts for every subset of the dimensions, from unflagged visits.
 
-    Missing values read "unknown" and dimensions that are summed over read "all". Visits are
-    reduced to one row per patient and combination before the cube multiplies them.
+    Missing values read "unknown" and dimensions that are summed over read "all". A cube with a
+    distinct count would shuffle every patient once per subset. Here patients who were seen in the
+    same combinations are counted together first, and only those few profiles are multiplied.
     """
-    cells = flagged.groupBy("visitlink", *dimensions).agg(_visits().alias("visits"), _revisits().alias("revisits"))
-    cube = cells.cube(*dimensions).agg(
-        F.sum("visits").alias("visits"),
-        F.sum("revisits").alias("revisits"),
-        F.count_distinct("visitlink").alias("patients"),
-        *[F.grouping(name).alias(f"all_{name}") for name in dimensions],
+    cell = F.struct(*dimensions)
+    totals = (
+        revisit_timeline(visits)
+        .rows.groupBy(*dimensions)
+        .agg(_visits().alias("visits"), _revisits().alias("revisits"))
+        .select(F.array(cell).alias("cells"), "visits", "revisits")
     )
-    labels = [f"IF(all_{name} = 1, 'all', coalesce({name}, 'unknown')) AS {name}" for name in dimensions]
-    return _with_rate(stringify(cube, dimensions).selectExpr(*labels, "visits", "revisits", "patients"))
+    profiles = (
+        visits.groupBy("visitlink")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("patients"))
+    )
+    labels = [
+        f"IF(bit_get(subset, {index}) = 1, 'all', coalesce({as_text_sql(visits.schema[name], 'cell')}, 'unknown')) AS {name}"
+        for index, name in enumerate(dimensions)
+    ]
+    cube = (
+        totals.unionByName(profiles, allowMissingColumns=True)
+        .withColumn("subset", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({', '.join(labels)}))))")
+        .groupBy(*dimensions)
+        .agg(*[F.sum(name).alias(name) for name in ("visits", "revisits", "patients")])
+    )
+    return _with_rate(cube)
 
 
 def standardized_ratios(visits: DataFrame, outcome: Column, strata: Sequence[str]) -> DataFrame:

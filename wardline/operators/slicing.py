@@ -31,14 +31,19 @@ class Cuts:
     sort_key: Column
     is_cut_key: Column
 
-    def slice_number(self) -> Column:
-        """The number of cuts before a row, by binary search; null for keys that stay whole."""
-        steps = F.array(*[F.lit(1 << power) for power in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.points, passed + step - 1) < self.sort_key, passed + step).otherwise(passed)
-
-        return F.when(self.is_cut_key, F.aggregate(steps, F.lit(0), advance))
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts before each row, or null for keys that stay whole.
+
+        The binary search takes one projection per step. As a higher-order function it would be
+        interpreted, and many times slower.
+        """
+        rows = rows.withColumn(name, F.when(self.is_cut_key, 0))
+        rows = rows.withColumn("_sort_key", F.when(F.isnotnull(name), self.sort_key))
+        for power in reversed(range(self.count.bit_length())):
+            ahead = F.col(name) + (1 << power)
+            is_passed = F.try_element_at(self.points, ahead) < F.col("_sort_key")
+            rows = rows.withColumn(name, F.when(is_passed, ahead).otherwise(F.col(name)))
+        return rows.drop("_sort_key")
 
     def ties_with_cut_before(self, slice_number: Column) -> Column:
         """Whether a row is a copy of the row that ends the slice before its own."""

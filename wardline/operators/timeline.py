@@ -44,7 +44,7 @@ class Timeline:
         one sequence.
         """
         cuts = find_cuts(rows, keys, order, spread)
-        return cls(rows.withColumn(SLICE, cuts.slice_number()) if cuts else rows, keys, order, cuts)
+        return cls(cuts.assign(rows, SLICE) if cuts else rows, keys, order, cuts)
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:

@@ -176,7 +176,8 @@ FROM inpatient_stays GROUP BY ALL"""
 def dataset_age_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each inpatient dataset, export its mean ages as CSV, and read the exports back."""
     folder = scratch_folder(spark, "age-export")
-    age_export.publish_datasets(read_source(spark, data_dir, INPATIENT), f"{folder}/datasets")
+    datasets.split_into_datasets(read_source(spark, data_dir, INPATIENT), f"{folder}/datasets")
+    age_export.publish_tables(spark, f"{folder}/datasets")
     exports = age_export.export_mean_ages(spark, f"{folder}/datasets", f"{folder}/results")
     schema = "race DOUBLE, female DOUBLE, avg_age DOUBLE"
     tables = [

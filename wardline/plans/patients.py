@@ -6,7 +6,7 @@ from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.operators import cohorts, reports
 from wardline.operators.harmonize import stringify, tag_source, union_all
 from wardline.operators.revisits import STABLE_ATTRIBUTES, revisit_timeline
-from wardline.operators.visits import linkable
+from wardline.operators.visits import linkable, visit_timeline
 from wardline.plans.inputs import (
     COMBINED,
     COMBINED_VISITS_SQL,
@@ -48,7 +48,10 @@ FROM visits WHERE visitlink = (SELECT arg_min(visitlink, md5('42' || visitlink))
 
 def sample_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emergency visits of one patient, drawn by lot."""
-    visits = cohorts.records_of_sample(load_visits(spark, data_dir, EMERGENCY_ONLY, "data_year", "file_name"))
+    return _histories(cohorts.records_of_sample(load_visits(spark, data_dir, EMERGENCY_ONLY, "data_year", "file_name")))
+
+
+def _histories(visits: DataFrame) -> DataFrame:
     history = reports.patient_history(revisit_timeline(visits).rows)
     return per_visit(history, *history.columns[2:])
 
@@ -74,6 +77,18 @@ def top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_patients(patient_utilization(spark, data_dir))
 
 
+PATIENT_HISTORY_SQL = f"""WITH {EMERGENCY_VISITS_SQL}
+SELECT visitlink, visit_no, data_year::INTEGER AS data_year, file_name, day, days_between, revisit_30day FROM visits
+WHERE visitlink IN (SELECT visitlink FROM visits GROUP BY visitlink ORDER BY count(*) DESC, visitlink::VARCHAR LIMIT 6)"""
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All emergency visits of the six patients who have the most, for a case review."""
+    patients = [row.visitlink for row in top_patients(spark, data_dir).select("visitlink").collect()]
+    visits = load_visits(spark, data_dir, EMERGENCY_ONLY, "data_year", "file_name")
+    return _histories(visits.where(visits.visitlink.isin(patients)))
+
+
 PATIENT_ROSTER_SQL = f"""WITH {COMBINED_VISITS_SQL}
 SELECT visitlink, first_age, first_sex, first_payer, arg_min(source, visit_no) AS first_source,
        min(day) AS first_day, max(day) AS last_day, count(*) AS total_visits
@@ -101,7 +116,7 @@ FROM numbered WHERE visitlink IN (SELECT visitlink FROM numbered WHERE {IS_BYPAS
 
 def procedure_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits of the patients who ever had a bypass graft."""
-    cohort = cohorts.procedure_cohort(load_visits(spark, data_dir, COMBINED, "pr1"))
+    cohort = cohorts.procedure_cohort(visit_timeline(load_visits(spark, data_dir, COMBINED, "pr1")))
     return per_visit(cohort, "source", "record_key", "day", "pr1", "proc_flag")
 
 
@@ -113,7 +128,7 @@ FROM numbered JOIN anchors USING (visitlink) WHERE day < procedure_day"""
 
 def prior_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that came before a patient's first bypass graft."""
-    prior = cohorts.prior_events(load_visits(spark, data_dir, COMBINED, "pr1", "dx1"))
+    prior = cohorts.prior_events(visit_timeline(load_visits(spark, data_dir, COMBINED, "pr1", "dx1")))
     return per_visit(prior, "source", "record_key", "day", "dx1", "procedure_day")
 
 

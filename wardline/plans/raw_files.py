@@ -7,7 +7,7 @@ from wardline.jobs.audits import audit_raw_lines
 from wardline.operators import fixed_width, layouts, national_files
 from wardline.plans.inputs import READABLE_SQL
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.sizes import collect_metadata, metadata_table
+from wardline.sources.sizes import collect_metadata, metadata_table, spread_over_cores
 from wardline.sources.tables import read_table
 
 MISSING_SQL = "(" + ", ".join(f"'{code}'" for code in ["", *MISSING_VALUE_CODES]) + ")"
@@ -20,7 +20,11 @@ def load_state_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fixed_width.record_lines(read_table(spark, data_dir, "state_file_lines"))
+    return fixed_width.record_lines(spread_over_cores(read_table(spark, data_dir, "state_file_lines")))
+
+
+def _national_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, data_dir, "national_file_lines"))
 
 
 STATE_LAYOUT_SQL = r"""
@@ -214,7 +218,7 @@ HEADERLESS_CSV_SCAN_SQL = f"WITH {CSV_RECORDS_SQL} SELECT file_name, line_no, fi
 
 def headerless_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every national record split into its values, as text."""
-    return national_files.csv_records(read_table(spark, data_dir, "national_file_lines"))
+    return national_files.csv_records(_national_lines(spark, data_dir))
 
 
 CSV_WIDTH_RECONCILE_SQL = f"""WITH {NATIONAL_LAYOUT_SQL}, {CSV_RECORDS_SQL},
@@ -232,7 +236,7 @@ FROM widths LEFT JOIN specs USING (dataset) GROUP BY ALL"""
 def csv_width_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national file's width against its spec's, with a warning for every mismatch."""
     names = layouts.national_column_names(national_layout_catalog(spark, data_dir))
-    widths = national_files.reconcile_widths(read_table(spark, data_dir, "national_file_lines"), names)
+    widths = national_files.reconcile_widths(_national_lines(spark, data_dir), names)
     files = collect_metadata(widths)
     for file in files:
         if file.mismatch:
@@ -267,6 +271,5 @@ SELECT dataset, pay1, records, weighted_visits, mean_age, sqrt(sum(part)) AS std
 
 def national_weighted_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """National visit totals and mean age per payer, with design-based standard errors."""
-    file_lines = read_table(spark, data_dir, "national_file_lines")
-    records = national_files.sampled_records(file_lines, national_layout_catalog(spark, data_dir))
+    records = national_files.sampled_records(_national_lines(spark, data_dir), national_layout_catalog(spark, data_dir))
     return national_files.weighted_estimates(records)

@@ -258,8 +258,8 @@ FROM labelled GROUP BY CUBE (setting, payer, race_group, sex) HAVING count(*) >
 
 def revisit_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisit rates for every combination of setting, payer, race and sex, with all subtotals."""
-    flagged = load_flagged(spark, data_dir, COMBINED, "pay1", "race", "female")
-    return reports.rate_cube(flagged, ["source", "pay1", "race", "female"])
+    visits = load_visits(spark, data_dir, COMBINED, "pay1", "race", "female")
+    return reports.rate_cube(visits, ["source", "pay1", "race", "female"])
 
 
 HOSPITAL_STANDARDIZED_RATIO_SQL = f"""WITH {COMBINED_VISITS_SQL},

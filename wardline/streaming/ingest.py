@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.fixed_width import cut_by_layout, layout_arrays, record_lines, with_dataset
+from wardline.operators.fixed_width import cut_by_layout, join_layout, layout_arrays, record_lines, with_dataset
 from wardline.operators.layouts import with_unique_names
 from wardline.sources.scratch import materialize
 from wardline.sources.sizes import broadcast_if_small
@@ -22,13 +22,12 @@ def convert_arriving_lines(
     are in upper case, because their spelling drifts between years.
     """
     named = with_unique_names(layouts.withColumn("column_name", F.upper("column_name")), ["dataset"])
-    known = broadcast_if_small(materialize(layout_arrays(named)))
-    records = (
-        record_lines(file_lines)
-        .join(known, "dataset")
-        .select("dataset", "line_no", F.map_from_arrays("layout.column_name", cut_by_layout()).alias("variables"))
-    )
-    tables = {"records": records, "set_aside": with_dataset(file_lines).join(known, "dataset", "left_anti")}
+    known = materialize(layout_arrays(named))
+    variables = F.map_from_arrays("layout.column_name", cut_by_layout()).alias("variables")
+    tables = {
+        "records": join_layout(record_lines(file_lines), known).select("dataset", "line_no", variables),
+        "set_aside": with_dataset(file_lines).join(broadcast_if_small(known), "dataset", "left_anti"),
+    }
     return [
         start(
             rows.writeStream.format("parquet").partitionBy("dataset").option("path", f"{output_dir}/{name}"),
