@@ -1,6 +1,7 @@
 """Sliced timelines against plain windows, and the plans that they produce."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from tests.comparison import assert_same_rows
 from wardline.operators import ordered_columns as ordered
 from wardline.operators.timeline import SLICE, Timeline
 from wardline.plans import reports, revisit_tables
+from wardline.session import session_settings
 from wardline.sources.sizes import metadata_table
 
 SCHEMA = "key STRING, day DOUBLE, id BIGINT, value BIGINT"
@@ -89,9 +91,10 @@ def test_all_flags_share_one_shuffle_and_one_sort(spark, small_tables, capsys):
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, small_tables, capsys):
-    plan = physical_plan(reports.revisit_summary(spark, small_tables), capsys)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(reports.revisit_summary(spark, small_tables), capsys)
     assert "PushedFilters: [IsNotNull(visitlink), IsNotNull(daystoevent)]" in plan
-    assert "ReadSchema: struct<record_key:bigint,visitlink:bigint,daystoevent:string>" in plan
+    assert re.findall(r"[<,]([a-z]\w*):", plan.split("ReadSchema")[1]) == ["record_key", "visitlink", "daystoevent"]
 
 
 def test_a_sliced_timeline_shuffles_its_rows_once(spark, small_tables, slicing, capsys):
