@@ -11,7 +11,7 @@ from tests.made_up_tables import NATIONAL_FILES, NATIONAL_SPECS, NOTICE, STATE_F
 from wardline.functions.missing import MISSING_VALUE_CODES
 from wardline.jobs.national_ingest import ingest_national
 from wardline.jobs.revisit_reports import report_raw_revisits
-from wardline.jobs.state_ingest import StateArchive, convert_state_files, ingest_state
+from wardline.jobs.state_ingest import StateArchive, StateFormat, convert_state_files, ingest_state
 
 
 @pytest.fixture
@@ -44,9 +44,10 @@ def test_state_files_become_typed_datasets_and_tables(spark, state_folders, capl
     ]
     assert_same_rows(table.collect(), records)
 
-    ingest_state(spark, "XT", [2015], "SID", *state_folders, column_types={"AGE": "string"})
-    again = spark.table("xt_sid_2015_core")
-    assert (again.count(), dict(again.dtypes)["AGE"]) == (6, "string")
+    own_format = StateFormat(missing_values=["-7", "n'a"], column_types={"AGE": "string"})
+    ingest_state(spark, "XT", [2015], "SID", *state_folders, file_format=own_format)
+    ages = spark.table("xt_sid_2015_core").groupBy("AGE").count()
+    assert dict(ages.collect()) == {"60": 2, "45": 1, "-99": 2, None: 1}
 
 
 def test_nothing_is_written_for_a_file_without_a_usable_spec(spark, state_folders):

@@ -88,3 +88,11 @@ def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
 def test_collecting_refuses_more_than_its_limit(spark):
     with pytest.raises(ValueError, match="at most 3"):
         collect_metadata(spark.range(4), limit=3)
+
+
+@pytest.mark.parametrize("write", [datasets.write_dataset, export_csv])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, write):
+    folder = write_text_files(tmp_path, {"notes.txt": ["keep me"]})
+    with pytest.raises(ValueError, match="notes.txt"):
+        write(spark.range(1), folder)
+    assert (tmp_path / "notes.txt").exists()

@@ -1,22 +1,25 @@
 """Missing values in raw discharge files."""
 
+from collections.abc import Sequence
+
 # The codes by which the files mark a value as missing, invalid, unavailable or inconsistent.
 MISSING_VALUE_CODES = """
     -5 -6 -8 -9 -66 -88 -99 -666 -888 -999 -6666 -8888 -9999
     -99999999 -666666666 -888888888 -999999999
     -66.6666666 -88.8888888 -99.9999999
 """.split()
+MISSING_VALUES = ("", *MISSING_VALUE_CODES)
 
 
-def is_missing_sql(value: str) -> str:
-    """SQL that tells whether a trimmed text is empty or a missing-value code.
+def is_missing_sql(value: str, missing_values: Sequence[str] = MISSING_VALUES) -> str:
+    """SQL that tells whether a trimmed text stands for a missing value.
 
     Codes compare as text, so look-alikes such as "-7" and "-9.0" are ordinary values.
     """
-    codes = ", ".join(f"'{code}'" for code in MISSING_VALUE_CODES)
-    return f"({value} = '' OR startswith({value}, '-') AND {value} IN ({codes}))"
+    texts = ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in missing_values)
+    return f"{value} IN ({texts})" if texts else "false"
 
 
-def missing_to_null_sql(value: str) -> str:
+def missing_to_null_sql(value: str, missing_values: Sequence[str] = MISSING_VALUES) -> str:
     """SQL for a trimmed text, with null in place of a missing value."""
-    return f"IF({is_missing_sql(value)}, NULL, {value})"
+    return f"IF({is_missing_sql(value, missing_values)}, NULL, {value})"

@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.profiles import count_values, profile_columns
-from wardline.session import run_concurrently, session_settings
+from wardline.session import WIDE_RECORD_SETTINGS, run_concurrently, session_settings
+from wardline.sources.datasets import CASE_SENSITIVE
 from wardline.sources.sizes import collect_metadata, metadata_table
 
 DONE = "done"
 FAILED = "failed"
 WRITING = "writing"
 
-# Generated methods beyond this size are never compiled by the JVM, and wide records exceed it.
 # Variables may differ only in case.
-CONVERSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.caseSensitive": "true"}
+CONVERSION_SETTINGS = WIDE_RECORD_SETTINGS | CASE_SENSITIVE
 
 
 @dataclass(frozen=True)

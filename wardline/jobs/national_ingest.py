@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Row, SparkSession
 
 from wardline.functions.csv_fields import FIELD_AFTER_COMMA
+from wardline.functions.missing import MISSING_VALUES
 from wardline.jobs.conversions import CONVERSION_SETTINGS, DONE, FAILED, Conversion, parse_periods, parse_source, require
 from wardline.operators.layouts import ORDERINGS, national_column_names, national_elements
 from wardline.operators.national_files import warn_of_width_mismatch
 from wardline.session import run_concurrently, session_settings
 from wardline.sources.csv_files import read_headerless_csv
-from wardline.sources.datasets import DATASET_SUFFIX
+from wardline.sources.datasets import DATASET_SUFFIX, write_dataset
 from wardline.sources.filesystem import base_name, find_by_suffix
 from wardline.sources.sizes import collect_metadata
 from wardline.sources.text_files import first_record, read_spec_lines
@@ -33,12 +34,13 @@ def ingest_national(
     spec_dir: str,
     output_dir: str,
     ordering: str = "name",
+    missing_values: Sequence[str] = MISSING_VALUES,
 ) -> list[Conversion]:
     """Convert the given periods of one national sample; see :func:`convert_national_files`."""
     require(raw_dir=raw_dir, spec_dir=spec_dir, output_dir=output_dir)
     source = parse_source(source, NATIONAL_SOURCES)
     datasets = [f"{source}_{period}_CORE" for period in parse_periods(periods)]
-    return convert_national_files(spark, raw_dir, spec_dir, output_dir, datasets, ordering)
+    return convert_national_files(spark, raw_dir, spec_dir, output_dir, datasets, ordering, missing_values)
 
 
 def convert_national_files(
@@ -48,6 +50,7 @@ def convert_national_files(
     output_dir: str,
     datasets: Sequence[str] | None = None,
     ordering: str = "name",
+    missing_values: Sequence[str] = MISSING_VALUES,
 ) -> list[Conversion]:
     """Convert each national file under ``raw_dir``, or only the named datasets.
 
@@ -67,9 +70,14 @@ def convert_national_files(
         if (dataset, ordering) not in columns:
             return _failed(dataset, "no usable spec")
         if len({tuple(row.element_no for row in columns[dataset, order]) for order in ORDERINGS}) > 1:
-            log.warning("The spec of %s orders its elements differently by name and by number; using %s.", dataset, ordering)
-        names = [row.column_name for row in columns[dataset, ordering]]
-        return _convert_file(spark, dataset, raw_files[dataset], names, output_dir)
+            log.warning("%s orders its elements differently by name and by number; using %s.", dataset, ordering)
+        names = _fit_to_width(spark, raw_files[dataset], [row.column_name for row in columns[dataset, ordering]])
+        if not names:
+            return _failed(dataset, "no records")
+        path = f"{output_dir}/{dataset}{DATASET_SUFFIX}"
+        write_dataset(read_headerless_csv(spark, raw_files[dataset], names, missing_values), path)
+        log.info("Published %s.", path)
+        return Conversion(dataset, DONE, path)
 
     with session_settings(spark, CONVERSION_SETTINGS):
         return run_concurrently(spark, convert, sorted(raw_files) if datasets is None else datasets)
@@ -83,17 +91,15 @@ def _read_columns(spark: SparkSession, spec_dir: str) -> dict[tuple[str, str], l
     return dict(columns)
 
 
-def _convert_file(spark: SparkSession, dataset: str, raw_path: str, names: Sequence[str], output_dir: str) -> Conversion:
+def _fit_to_width(spark: SparkSession, raw_path: str, names: list[str]) -> list[str]:
+    """As many of the names as the file's first record has fields."""
     line = first_record(spark, raw_path)
     if line is None:
-        return _failed(dataset, "no records")
+        return []
     width = len(re.findall(FIELD_AFTER_COMMA, "," + line))
     if width != len(names):
         warn_of_width_mismatch(base_name(raw_path), width, len(names))
-    path = f"{output_dir}/{dataset}{DATASET_SUFFIX}"
-    read_headerless_csv(spark, raw_path, names[:width]).write.mode("overwrite").parquet(path)
-    log.info("Published %s.", path)
-    return Conversion(dataset, DONE, path)
+    return names[:width]
 
 
 def _failed(dataset: str, error: str) -> Conversion:

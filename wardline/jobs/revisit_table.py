@@ -14,7 +14,8 @@ from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, Revisi
 from wardline.operators.timeline import Timeline
 from wardline.operators.visits import as_visits, rank_sources, visit_timeline
 from wardline.session import run_concurrently
-from wardline.sources.datasets import YearRange, dataset_file_name, read_dataset, write_dataset
+from wardline.sources.datasets import YearRange, dataset_file_name, list_datasets, read_dataset, write_dataset
+from wardline.sources.sizes import metadata_table
 
 # Paths of datasets by care setting. On one day, visits of an earlier setting come first.
 type DatasetsBySource = Mapping[str, Sequence[str]]
@@ -36,6 +37,16 @@ def read_datasets(spark: SparkSession, paths: Sequence[str], years: YearRange |
     return records.where(file_year().between(*years)) if years else records
 
 
+def count_datasets(spark: SparkSession, folder: str, years: YearRange) -> DataFrame:
+    """The rows and patients of a folder's datasets in a range of years, in the order they load."""
+    paths = list_datasets(spark, folder, years)
+    names = [dataset_file_name(path) for path in paths]
+    chosen = [(name, year_in_name(name), order) for order, name in enumerate(names, start=1)]
+    records = read_datasets(spark, paths) if paths else metadata_table(spark, [], "file_name STRING, visitlink BIGINT")
+    counts = records.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count_distinct("visitlink").alias("patients"))
+    return metadata_table(spark, chosen, "file_name STRING, file_year INT, load_order INT").join(counts, "file_name")
+
+
 def read_harmonized(spark: SparkSession, datasets: DatasetsBySource, years: YearRange | None = None) -> DataFrame:
     """All columns of all datasets as one table of text, with ``source`` and ``file_name``."""
     by_source = {source: read_datasets(spark, paths, years) for source, paths in datasets.items()}

@@ -5,12 +5,13 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
+from wardline.functions.missing import MISSING_VALUES
 from wardline.functions.names import quoted, state_and_source
 from wardline.jobs.conversions import (
     CONVERSION_SETTINGS,
@@ -24,9 +25,9 @@ from wardline.jobs.conversions import (
 )
 from wardline.operators.fixed_width import DATA_SUFFIX, NOTICE_LINES, infer_column_types, typed_records
 from wardline.operators.harmonize import union_all
-from wardline.operators.layouts import STATE_SPEC_SUFFIX, state_layouts
+from wardline.operators.layouts import STATE_HEADING_LINES, STATE_SPEC_SUFFIX, state_layouts
 from wardline.session import run_concurrently, session_settings
-from wardline.sources.datasets import DATASET_SUFFIX, publish_table, table_name, withdraw_table
+from wardline.sources.datasets import DATASET_SUFFIX, publish_table, table_name, withdraw_table, write_dataset
 from wardline.sources.filesystem import exists, find_by_suffix, list_folder, read_note, write_note
 from wardline.sources.sizes import collect_metadata, metadata_table
 from wardline.sources.text_files import read_data_lines, read_spec_lines
@@ -37,6 +38,19 @@ STATE_SOURCES = (INPATIENT, EMERGENCY, SURGERY)
 LAYOUT_SCHEMA = "dataset STRING, position INT, column_name STRING, start_col INT, end_col INT"
 
 
+@dataclass(frozen=True)
+class StateFormat:
+    """How to read a delivery. A column gets the type that all of its values fit, unless ``column_types`` names one."""
+
+    spec_heading_lines: int = STATE_HEADING_LINES
+    notice_lines: int = NOTICE_LINES
+    missing_values: Sequence[str] = MISSING_VALUES
+    column_types: dict[str, str] = field(default_factory=dict)
+
+
+USUAL_FORMAT = StateFormat()
+
+
 @dataclass
 class StateArchive:
     """The converted datasets under ``folder/STATE/SOURCE``, and a ledger of how far each has come."""
@@ -85,7 +99,7 @@ class StateArchive:
 
     def write(self, records: DataFrame, path: str) -> None:
         """Write a dataset's files."""
-        records.write.mode("overwrite").parquet(path)
+        write_dataset(records, path)
 
     def _entry_path(self, dataset: str) -> str:
         return f"{self.folder}/_ledger/{dataset}.json"
@@ -100,13 +114,13 @@ def ingest_state(
     spec_dir: str,
     output_dir: str,
     resume: bool = False,
-    column_types: Mapping[str, str] | None = None,
+    file_format: StateFormat = USUAL_FORMAT,
 ) -> list[Conversion]:
     """Convert the given periods of one state and source; see :func:`convert_state_files`."""
     require(state=state, raw_dir=raw_dir, spec_dir=spec_dir, output_dir=output_dir)
     prefix = f"{state.strip().upper()}_{parse_source(source, STATE_SOURCES)}"
     datasets = [f"{prefix}_{period}_CORE" for period in parse_periods(periods)]
-    return convert_state_files(raw_dir, spec_dir, StateArchive(spark, output_dir), datasets, resume, column_types)
+    return convert_state_files(raw_dir, spec_dir, StateArchive(spark, output_dir), datasets, resume, file_format)
 
 
 def convert_state_files(
@@ -115,18 +129,17 @@ def convert_state_files(
     archive: StateArchive,
     datasets: Sequence[str] | None = None,
     resume: bool = False,
-    column_types: Mapping[str, str] | None = None,
+    file_format: StateFormat = USUAL_FORMAT,
 ) -> list[Conversion]:
     """Convert each ``NAME.asc`` under ``raw_dir``, or only the named datasets, by ``NAME.loc`` under ``spec_dir``.
 
-    Each column gets the type that all of its values fit, unless ``column_types`` names one. A file
-    without a usable spec is reported and the others go ahead. With ``resume``, datasets that were
-    finished from the same file and layout are left untouched.
+    A file without a usable spec is reported and the others go ahead. With ``resume``, datasets that
+    were finished from the same file, layout and format are left untouched.
     """
     spark = archive.spark
     raw_files = _files_by_dataset(spark, raw_dir, DATA_SUFFIX)
     wanted = sorted(raw_files) if datasets is None else list(datasets)
-    layouts = _read_layouts(spark, spec_dir, wanted)
+    layouts = _read_layouts(spark, spec_dir, wanted, file_format.spec_heading_lines)
     outcomes, fingerprints = {}, {}
     with session_settings(spark, CONVERSION_SETTINGS):
         for dataset in wanted:
@@ -135,17 +148,18 @@ def convert_state_files(
                 log.error("Cannot convert %s: %s.", dataset, error)
                 outcomes[dataset] = archive.record(Conversion(dataset, FAILED, error=error))
                 continue
-            fingerprint = _fingerprint(spark, raw_files[dataset], layouts[dataset], column_types)
+            fingerprint = _fingerprint(spark, raw_files[dataset], layouts[dataset], file_format)
             if resume and archive.is_finished(dataset, fingerprint):
                 outcomes[dataset] = archive.keep(dataset)
             else:
                 fingerprints[dataset] = fingerprint
 
-        records = {dataset: _read_records(spark, raw_files[dataset]) for dataset in fingerprints}
-        inferred = _infer_types(spark, records, layouts)
+        records = {name: _read_records(spark, raw_files[name], file_format.notice_lines) for name in fingerprints}
+        inferred = _infer_types(spark, records, layouts, file_format.missing_values)
 
         def convert(dataset: str) -> Conversion:
-            typed = typed_records(records[dataset], layouts[dataset], {**inferred[dataset], **(column_types or {})})
+            data_types = inferred[dataset] | file_format.column_types
+            typed = typed_records(records[dataset], layouts[dataset], data_types, file_format.missing_values)
             return archive.publish(dataset, typed, fingerprints[dataset])
 
         outcomes.update(zip(records, run_concurrently(spark, convert, records)))
@@ -156,33 +170,35 @@ def _files_by_dataset(spark: SparkSession, folder: str, suffix: str) -> dict[str
     return {entry.name.removesuffix(suffix): entry.path for entry in find_by_suffix(spark, folder, suffix)}
 
 
-def _read_layouts(spark: SparkSession, spec_dir: str, datasets: Sequence[str]) -> dict[str, list[Row]]:
+def _read_layouts(
+    spark: SparkSession, spec_dir: str, datasets: Sequence[str], heading_lines: int
+) -> dict[str, list[Row]]:
     specs = _files_by_dataset(spark, spec_dir, STATE_SPEC_SUFFIX)
     spec_lines = read_spec_lines(spark, [specs[dataset] for dataset in datasets if dataset in specs])
     layouts = defaultdict(list)
-    for variable in sorted(collect_metadata(state_layouts(spec_lines))):
+    for variable in sorted(collect_metadata(state_layouts(spec_lines, heading_lines))):
         layouts[variable.dataset].append(variable)
     return dict(layouts)
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    return read_data_lines(spark, path, skip=NOTICE_LINES).where("trim(line_text) <> ''")
+def _read_records(spark: SparkSession, path: str, notice_lines: int) -> DataFrame:
+    return read_data_lines(spark, path, skip=notice_lines).where("trim(line_text) <> ''")
 
 
 def _infer_types(
-    spark: SparkSession, records: Mapping[str, DataFrame], layouts: Mapping[str, list[Row]]
+    spark: SparkSession, records: Mapping[str, DataFrame], layouts: Mapping[str, list[Row]], missing: Sequence[str]
 ) -> dict[str, dict[str, str]]:
     """The column types of all datasets, from one pass over their files."""
     types = {dataset: {} for dataset in records}
     if records:
         lines = union_all([rows.withColumn("dataset", F.lit(dataset)) for dataset, rows in records.items()])
         variables = metadata_table(spark, [row for dataset in records for row in layouts[dataset]], LAYOUT_SCHEMA)
-        for column in collect_metadata(infer_column_types(lines, variables)):
+        for column in collect_metadata(infer_column_types(lines, variables, missing)):
             types[column.dataset][column.column_name] = column.data_type
     return types
 
 
-def _fingerprint(spark: SparkSession, path: str, layout: list[Row], column_types: Mapping[str, str] | None) -> str:
+def _fingerprint(spark: SparkSession, path: str, layout: list[Row], file_format: StateFormat) -> str:
     """Changes when the file is delivered anew or would be converted differently."""
     parts = [(part.name, part.size, part.modified) for part in list_folder(spark, path)]
-    return hashlib.sha256(json.dumps([parts, layout, dict(column_types or {})], sort_keys=True).encode()).hexdigest()
+    return hashlib.sha256(json.dumps([parts, layout, asdict(file_format)], sort_keys=True).encode()).hexdigest()

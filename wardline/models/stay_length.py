@@ -16,17 +16,18 @@ from wardline.operators.harmonize import union_all, with_file_year
 from wardline.sources.datasets import write_dataset
 from wardline.sources.filesystem import write_note
 from wardline.sources.scratch import materialize
+from wardline.sources.sizes import metadata_table
 
 log = logging.getLogger(__name__)
 
 # All of these are known without knowing how the stay ended.
 FACTORS = {
-    "overall": "'all'",
     "age_decade": "floor(age / 10)",
     "diagnosis_category": "left(upper(trim(dx1)), 3)",
     "diagnosis": "replace(upper(trim(dx1)), '.')",
     "procedure": "replace(upper(trim(pr1)), '.')",
 }
+OVERALL = "overall"
 # A level's effect is weighed against this many stays without any effect.
 PRIOR_STAYS = 10
 
@@ -40,10 +41,12 @@ def train_stay_model(stays: DataFrame) -> DataFrame:
     cells = materialize(
         _with_levels(stays).groupBy(*FACTORS).agg(F.count("*").alias("n"), F.sum(F.log1p("los")).alias("unexplained"))
     )
-    model = []
+    mean = cells.selectExpr("coalesce(sum(unexplained) / sum(n), 0)").first()[0]
+    cells = cells.withColumn("unexplained", F.col("unexplained") - F.col("n") * mean)
+    model = [metadata_table(stays.sparkSession, [(OVERALL, "", mean)], "factor STRING, level STRING, effect DOUBLE")]
+    shrunk_mean = F.expr(f"sum(unexplained) / (sum(n) + {PRIOR_STAYS}) AS effect")
     for factor in FACTORS:
-        prior = 0 if factor == "overall" else PRIOR_STAYS
-        effects = materialize(cells.groupBy(factor).agg(F.expr(f"sum(unexplained) / (sum(n) + {prior}) AS effect")))
+        effects = materialize(cells.groupBy(factor).agg(shrunk_mean))
         cells = cells.join(effects, factor).withColumn("unexplained", F.expr("unexplained - n * effect")).drop("effect")
         model.append(effects.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), "effect"))
     return union_all(model)
@@ -52,11 +55,12 @@ def train_stay_model(stays: DataFrame) -> DataFrame:
 def predict_stay_length(stays: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_los``, which is finite and at least 0 whatever the inputs."""
     rows = _with_levels(stays)
+    total = F.lit(model.where(F.col("factor") == OVERALL).first().effect)
     for factor in FACTORS:
         effects = model.where(F.col("factor") == factor).selectExpr(f"level AS {factor}", f"effect AS {factor}_effect")
         rows = rows.join(effects, factor, "left")
-    total = " + ".join(f"coalesce({factor}_effect, 0)" for factor in FACTORS)
-    return rows.selectExpr(*stays.columns, f"greatest(expm1({total}), 0) AS predicted_los")
+        total += F.expr(f"coalesce({factor}_effect, 0)")
+    return rows.select(*stays.columns, F.greatest(F.expm1(total), F.lit(0.0)).alias("predicted_los"))
 
 
 def predict_latest_year(stays: DataFrame, output_dir: str) -> DataFrame:

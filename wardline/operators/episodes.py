@@ -1,11 +1,17 @@
 """Grouping a patient's dated visits into episodes, spells in hospital and follow-up periods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import INPATIENT, REVISIT_DAYS, within_days
+from wardline.operators.harmonize import union_all
 from wardline.operators.ordered_columns import earlier_max, previous, running_sum
+from wardline.operators.slicing import fits_one_task
 from wardline.operators.visits import visit_timeline
+from wardline.sources.scratch import materialize
+
+# Day numbers lie within this distance of 0, which is some 270 years.
+CALENDAR_DAYS = 100_000
 
 
 def care_episodes(visits: DataFrame, gap_days: float = REVISIT_DAYS) -> DataFrame:
@@ -43,28 +49,54 @@ def continuous_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def index_visit_windows(visits: DataFrame, period_days: float = REVISIT_DAYS) -> DataFrame:
+def index_visit_windows(
+    visits: DataFrame, period_days: float = REVISIT_DAYS, calendar_days: int = CALENDAR_DAYS
+) -> DataFrame:
     """Index visits whose follow-up periods never overlap, with the returns in each; copies count once.
 
-    Each choice depends on the one before, so a patient's days are walked in order. Visits are first
-    reduced to one entry per day, which the calendar bounds however many visits there are.
+    Each choice depends on the one before. Visits are reduced to one entry per patient and day, so
+    that a patient has no more entries than the calendar has days, and these are walked in order.
+    If too many days are fractional or off the calendar for that to hold, all patients instead
+    advance by one period per pass.
     """
     days = visits.groupBy("visitlink", "day").agg(
         F.min("record_key").alias("record_key"), F.count_distinct("record_key").alias("visits")
     )
+    off_calendar = visits.where(f"day <> rint(day) OR abs(day) > {calendar_days}")
+    is_bounded = fits_one_task(visits) or off_calendar.count() <= calendar_days
+    periods = _walk_calendars(days, period_days) if is_bounded else _advance_by_passes(days, period_days)
+    return periods.selectExpr("visitlink", "index_no", "record_key", "day", "visits - 1 AS n_returns")
+
+
+def _walk_calendars(days: DataFrame, period_days: float) -> DataFrame:
+    def advance(walk: Column, entry: Column) -> Column:
+        opened = F.struct(F.array_append(walk["closed"], walk["open"]).alias("closed"), entry.alias("open"))
+        extended = walk.withField("open.visits", walk["open"]["visits"] + entry["visits"])
+        return F.when(entry["day"] - walk["open"]["day"] > period_days, opened).otherwise(extended)
+
     calendars = days.groupBy("visitlink").agg(F.expr("sort_array(collect_list((day, record_key, visits))) AS days"))
-    periods = F.expr(
-        f"""aggregate(
-            slice(days, 2, size(days)),
-            named_struct('closed', slice(days, 1, 0), 'open', days[0], 'visits', days[0].visits),
-            (walk, next) -> IF(
-                next.day - walk.open.day > {float(period_days)}D,
-                named_struct(
-                    'closed', array_append(walk.closed, (walk.open.day, walk.open.record_key, walk.visits)),
-                    'open', next, 'visits', next.visits),
-                named_struct('closed', walk.closed, 'open', walk.open, 'visits', walk.visits + next.visits)),
-            walk -> array_append(walk.closed, (walk.open.day, walk.open.record_key, walk.visits)))"""
-    )
-    return calendars.select("visitlink", F.posexplode(periods).alias("index", "period")).selectExpr(
-        "visitlink", "index + 1 AS index_no", "period.record_key", "period.day", "period.visits - 1 AS n_returns"
+    periods = F.aggregate(
+        F.expr("slice(days, 2, size(days))"),
+        F.expr("(slice(days, 1, 0) AS closed, days[0] AS open)"),
+        advance,
+        lambda walk: F.array_append(walk["closed"], walk["open"]),
     )
+    listed = calendars.select("visitlink", F.posexplode(periods).alias("index", "period"))
+    return listed.selectExpr("visitlink", "index + 1 AS index_no", "period.*")
+
+
+def _advance_by_passes(days: DataFrame, period_days: float) -> DataFrame:
+    remaining, periods = materialize(days), []
+    in_period = F.expr("day - start") <= period_days
+    while not remaining.isEmpty():
+        starts = materialize(remaining.groupBy("visitlink").agg(F.min("day").alias("start")))
+        started = remaining.join(starts, "visitlink").withColumn("in_period", F.expr("day = start") | in_period)
+        period = started.where("in_period").groupBy("visitlink").agg(
+            F.lit(len(periods) + 1).alias("index_no"),
+            F.min("day").alias("day"),
+            F.min_by("record_key", "day").alias("record_key"),
+            F.sum("visits").alias("visits"),
+        )
+        periods.append(period)
+        remaining = materialize(started.where("NOT in_period").select(days.columns))
+    return union_all(periods)

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.missing import is_missing_sql, missing_to_null_sql
+from wardline.functions.missing import MISSING_VALUES, is_missing_sql, missing_to_null_sql
 from wardline.functions.names import quoted, without_suffix
 from wardline.sources.sizes import broadcast_if_small
 
@@ -27,9 +27,9 @@ def with_dataset(file_lines: DataFrame) -> DataFrame:
     return file_lines.withColumn("dataset", without_suffix("file_name", DATA_SUFFIX))
 
 
-def record_lines(file_lines: DataFrame) -> DataFrame:
+def record_lines(file_lines: DataFrame, notice_lines: int = NOTICE_LINES) -> DataFrame:
     """The numbered lines that hold a record, with their ``dataset``."""
-    return with_dataset(file_lines.where(f"line_no > {NOTICE_LINES} AND trim(line_text) <> ''"))
+    return with_dataset(file_lines.where(f"line_no > {notice_lines} AND trim(line_text) <> ''"))
 
 
 def _with_encoding(records: DataFrame) -> DataFrame:
@@ -51,9 +51,10 @@ def layout_arrays(layouts: DataFrame) -> DataFrame:
     return layouts.groupBy("dataset").agg(F.sort_array(F.collect_list(variable)).alias("layout"))
 
 
-def cut_by_layout() -> Column:
+def cut_by_layout(missing_values: Sequence[str] = MISSING_VALUES) -> Column:
     """The values of ``line_text`` for each variable of ``layout``, as text; null where missing."""
-    return F.expr(f"transform(transform(layout, variable -> {CUT_VARIABLE}), text -> {missing_to_null_sql('text')})")
+    value = missing_to_null_sql("text", missing_values)
+    return F.expr(f"transform(transform(layout, variable -> {CUT_VARIABLE}), text -> {value})")
 
 
 def cut_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -68,10 +69,12 @@ def _written_values(records: DataFrame, layouts: DataFrame) -> DataFrame:
     return join_layout(records, variables).selectExpr("dataset", "position", f"{CUT_VARIABLE} AS text")
 
 
-def infer_column_types(records: DataFrame, layouts: DataFrame) -> DataFrame:
+def infer_column_types(
+    records: DataFrame, layouts: DataFrame, missing_values: Sequence[str] = MISSING_VALUES
+) -> DataFrame:
     """The layout rows of the datasets with records, each with the ``data_type`` that all of its values fit."""
     kind = (
-        F.when(F.expr(is_missing_sql("text")), None)
+        F.when(F.expr(is_missing_sql("text", missing_values)), None)
         .when(~F.col("text").rlike(PLAIN_NUMBER), "other")
         .when(F.col("text").contains("."), "decimal")
         .otherwise("whole")
@@ -101,13 +104,18 @@ def count_missing_codes(records: DataFrame, layouts: DataFrame) -> DataFrame:
     return found.join(layouts, ["dataset", "position"]).select("dataset", "column_name", "code", "n", "share")
 
 
-def typed_records(records: DataFrame, layout: Sequence[Row], data_types: Mapping[str, str]) -> DataFrame:
+def typed_records(
+    records: DataFrame,
+    layout: Sequence[Row],
+    data_types: Mapping[str, str],
+    missing_values: Sequence[str] = MISSING_VALUES,
+) -> DataFrame:
     """One dataset's records with a column per variable; a column without a given type is text."""
     ranges = json.dumps([{"start_col": row.start_col, "end_col": row.end_col} for row in layout])
     texts = (
         _with_encoding(records)
         .withColumn("layout", F.from_json(F.lit(ranges), "ARRAY<STRUCT<start_col: INT, end_col: INT>>"))
-        .select(cut_by_layout().alias("texts"))
+        .select(cut_by_layout(missing_values).alias("texts"))
     )
     return texts.selectExpr(
         *[

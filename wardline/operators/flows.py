@@ -1,10 +1,10 @@
 """Where patients go next: between years, care settings, diagnoses and hospitals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import REVISIT_DAYS
-from wardline.operators.ordered_columns import following, previous
+from wardline.operators.ordered_columns import following, overall, position, previous
 from wardline.operators.revisits import revisits_only
 from wardline.operators.timeline import Timeline
 
@@ -75,10 +75,6 @@ def diagnosis_transitions(flagged: DataFrame, top: int = TOP_DIAGNOSES) -> DataF
         .groupBy("prev_dx1", "dx1")
         .agg(F.count("*").alias("n"))
     )
-    # A diagnosis holds one row per code by now.
-    by_count = Window.partitionBy("prev_dx1").orderBy(F.desc("n"), "dx1")
-    total = F.sum("n").over(by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = pairs.select(
-        "prev_dx1", F.row_number().over(by_count).alias("place"), "dx1", "n", (F.col("n") / total).alias("share")
-    )
-    return ranked.where(F.col("place") <= top)
+    by_count = Timeline.of_result(pairs.withColumn("falling_n", -F.col("n")), ["prev_dx1"], ["falling_n", "dx1"])
+    ranked = by_count.with_columns(place=position(), total=overall(F.sum, "n")).rows.where(F.col("place") <= top)
+    return ranked.selectExpr("prev_dx1", "int(place) AS place", "dx1", "n", "n / total AS share")

@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.slicing import fits_one_task
 from wardline.sources.scratch import cut_lineage, materialize
+from wardline.sources.sizes import broadcast_if_small
 
 CHUNK_BATCHES = 100
 DAMPING = 0.85
@@ -87,17 +89,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-5
     # Scores are kept at a mean of 1 while iterating.
     scores, base = nodes.selectExpr("node", "1D AS score"), 1 - damping
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = (
-                links.join(scores.selectExpr("node AS src", "score"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(
-                    F.expr(f"{base!r}D + {damping!r}D * sum(share * score) AS score"),
-                    F.expr("max(IF(is_sink IS NULL, NULL, score)) AS last_score"),
-                    F.expr("max(is_sink) AS is_sink"),
-                )
-            )
-        scores = cut_lineage(scores)
+        scores = cut_lineage(_pass_scores(scores, links, base, damping))
         state = scores.selectExpr(
             "sum(score) AS total",
             "avg(score) AS mean",
@@ -108,3 +100,18 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-5
             return scores.select("node", (F.col("score") / F.lit(state.total)).alias("score"))
         scores = scores.select("node", (F.col("score") / state.mean).alias("score"))
         base = 1 - damping + damping * state.sunk
+
+
+def _pass_scores(scores: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    if fits_one_task(links):
+        # Spark would merge so few rows into one partition after every shuffle anyway.
+        scores, links = scores.coalesce(1), broadcast_if_small(links)
+    received = [
+        F.expr(f"{base!r}D + {damping!r}D * sum(share * score) AS score"),
+        F.expr("max(IF(is_sink IS NULL, NULL, score)) AS last_score"),
+        F.expr("max(is_sink) AS is_sink"),
+    ]
+    for _ in range(STEPS_PER_CHECKPOINT):
+        sent = scores.selectExpr("node AS src", "score").join(links, "src")
+        scores = sent.groupBy(F.col("dst").alias("node")).agg(*received)
+    return scores

@@ -83,10 +83,10 @@ def with_unique_names(columns: DataFrame, layout_key: Sequence[str]) -> DataFram
     return counted.withColumn("column_name", F.expr(unique)).drop("_taken", "_repeat")
 
 
-def state_layouts(spec_lines: DataFrame) -> DataFrame:
+def state_layouts(spec_lines: DataFrame, heading_lines: int = STATE_HEADING_LINES) -> DataFrame:
     """``dataset, position, column_name, start_col, end_col`` for every variable of the state specs."""
     variables = (
-        _spec_fields(spec_lines, STATE_HEADING_LINES, STATE_LEGEND_LINE, STATE_LABELS)
+        _spec_fields(spec_lines, heading_lines, STATE_LEGEND_LINE, STATE_LABELS)
         .select(
             without_suffix("file_name", STATE_SPEC_SUFFIX).alias("dataset"),
             "line_no",
@@ -111,10 +111,10 @@ def report_unusable_state_specs(spec_lines: DataFrame) -> dict[str, list[str]]:
     return lacking
 
 
-def national_elements(spec_lines: DataFrame) -> DataFrame:
+def national_elements(spec_lines: DataFrame, heading_lines: int = NATIONAL_HEADING_LINES) -> DataFrame:
     """One row per data element of the national specs, with its number, name, label and decimal places."""
     specs = spec_lines.where(F.col("file_name").rlike(NATIONAL_SPEC_NAME))
-    return _spec_fields(specs, NATIONAL_HEADING_LINES, NATIONAL_LEGEND_LINE, NATIONAL_LABELS).select(
+    return _spec_fields(specs, heading_lines, NATIONAL_LEGEND_LINE, NATIONAL_LABELS).select(
         F.regexp_replace("file_name", NATIONAL_SPEC_NAME, "$1_CORE").alias("dataset"),
         "line_no",
         _whole_number("element_no"),

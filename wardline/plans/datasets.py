@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
-from wardline.functions.names import year_in_name
 from wardline.jobs import age_export
-from wardline.jobs.revisit_table import read_datasets
+from wardline.jobs.revisit_table import count_datasets
 from wardline.operators import harmonize
 from wardline.operators.reports import mean_age
 from wardline.operators.visits import linkable
@@ -59,21 +58,10 @@ FROM emergency_visits WHERE file_year BETWEEN 2013 AND 2015 GROUP BY file_name""
 def period_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dataset per emergency file, then load those of 2013 to 2015 by name and count them."""
     folder = scratch_folder(spark, "datasets")
-    records = read_source(spark, data_dir, EMERGENCY)
-    datasets.split_into_datasets(records, folder)
+    datasets.split_into_datasets(read_source(spark, data_dir, EMERGENCY), folder)
     return count_datasets(spark, folder, SCANNED_YEARS)
 
 
-def count_datasets(spark: SparkSession, folder: str, years: datasets.YearRange) -> DataFrame:
-    """The rows and patients of a folder's datasets in a range of years, in the order they load."""
-    paths = datasets.list_datasets(spark, folder, years)
-    names = [datasets.dataset_file_name(path) for path in paths]
-    chosen = [(name, year_in_name(name), order) for order, name in enumerate(names, start=1)]
-    records = read_datasets(spark, paths) if paths else metadata_table(spark, [], "file_name STRING, visitlink BIGINT")
-    counts = records.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count_distinct("visitlink").alias("patients"))
-    return metadata_table(spark, chosen, "file_name STRING, file_year INT, load_order INT").join(counts, "file_name")
-
-
 _TEXT_TABLES_SQL = r"""
 stays AS (
     SELECT COLUMNS('^(file_name|zip|dshospid|hosp_nis|mrn|dx.|pr.)$'),

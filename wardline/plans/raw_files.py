@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.missing import MISSING_VALUE_CODES
+from wardline.functions.missing import MISSING_VALUES
 from wardline.jobs.audits import audit_raw_lines
 from wardline.operators import fixed_width, layouts, national_files
 from wardline.plans.inputs import READABLE_SQL
@@ -10,7 +10,7 @@ from wardline.sources.scratch import scratch_folder
 from wardline.sources.sizes import collect_metadata, metadata_table, spread_over_cores
 from wardline.sources.tables import read_table
 
-MISSING_SQL = "(" + ", ".join(f"'{code}'" for code in ["", *MISSING_VALUE_CODES]) + ")"
+MISSING_SQL = "(" + ", ".join(f"'{code}'" for code in MISSING_VALUES) + ")"
 
 
 def load_state_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method, and the generated code for wide records exceeds this.
+WIDE_RECORD_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 DEFAULT_SETTINGS = {
+    **WIDE_RECORD_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and the generated code for wide records exceeds this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wardline.functions.missing import missing_to_null_sql
+from wardline.functions.missing import MISSING_VALUES, missing_to_null_sql
+from wardline.functions.names import quoted
+from wardline.sources.filesystem import check_replaceable
 
 EXPORT_OPTIONS = {
     "header": True,
@@ -17,7 +19,9 @@ EXPORT_OPTIONS = {
 }
 
 
-def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_headerless_csv(
+    spark: SparkSession, path: str, names: Sequence[str], missing_values: Sequence[str] = MISSING_VALUES
+) -> DataFrame:
     """A CSV file's leading fields as trimmed text under the given names, with null for missing values.
 
     Short records are filled with nulls, and fields beyond the names are left out.
@@ -26,11 +30,13 @@ def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) ->
     schema = ", ".join(f"{field} STRING" for field in fields)
     records = spark.read.csv(path, schema=schema, escape='"', mode="PERMISSIVE")
     trimmed = records.selectExpr(*[f"trim({field}) AS {field}" for field in fields])
-    return trimmed.selectExpr(*[f"{missing_to_null_sql(field)} AS {field}" for field in fields]).toDF(*names)
+    values = [f"{missing_to_null_sql(field, missing_values)} AS {quoted(name)}" for field, name in zip(fields, names)]
+    return trimmed.selectExpr(*values)
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write rows with a heading and NA for null, replacing an earlier export. Outer spaces stay."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from wardline.functions.names import quoted, year_in_name
 from wardline.session import run_concurrently, session_settings
-from wardline.sources.filesystem import base_name, exists, list_folder
+from wardline.sources.filesystem import base_name, check_replaceable, exists, list_folder
 from wardline.sources.scratch import materialize
 
 DATASET_SUFFIX = ".parquet"
@@ -26,6 +26,7 @@ type YearRange = tuple[int, int]
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as one dataset, replacing its earlier copy, and return what was written."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -79,3 +79,10 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but the part files of an earlier output."""
+    for entry in list_folder(spark, path):
+        if not entry.name.startswith("part-"):
+            raise ValueError(f"Will not replace {path}: {entry.name} is not part of an earlier output.")

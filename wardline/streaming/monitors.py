@@ -11,13 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from wardline.functions.numbers import is_number
 from wardline.jobs.flag_upkeep import add_records
 from wardline.jobs.record_updates import merge_messages
+from wardline.operators.cohorts import distinct_patients
 from wardline.operators.follow_up import discharges, visits_after_discharge
 from wardline.operators.visits import as_dated_visits
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import materialize
+from wardline.sources.sizes import input_bytes
 from wardline.streaming.runner import start_batches
 
 INTAKE_KEY = ("sent_date", "dshospid")
+# Stays that outweigh a batch by this much are first narrowed to the batch's patients.
+SMALL_BATCH_RATIO = 3
 
 
 def _checkpoint(table: KeyedTable) -> str:
@@ -75,7 +79,10 @@ def follow_post_discharge_visits(
     discharged = discharges(as_dated_visits(stays))
 
     def append_alerts(batch: DataFrame) -> None:
-        alerts = visits_after_discharge(as_dated_visits(_distinct_arrivals(batch)), discharged)
+        visits, relevant = as_dated_visits(_distinct_arrivals(batch)), discharged
+        if input_bytes(stays) > SMALL_BATCH_RATIO * input_bytes(visits):
+            relevant = materialize(discharged.join(materialize(distinct_patients(visits)), "visitlink", "left_semi"))
+        alerts = visits_after_discharge(visits, relevant)
         table.upsert(alerts.join(table.read(), "record_key", "left_anti") if table.exists() else alerts)
 
     return start_batches(records.select("record_key", "visitlink", "daystoevent"), append_alerts, _checkpoint(table), every)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardline.session import session_settings
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # No record is ever too late, so state is never dropped; RocksDB keeps it off the executors' heaps.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,5 +33,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each batch to ``handle``. After a stop the last batch comes again, which must do no harm."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch))
-    with session_settings(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+    spark = stream.sparkSession
+    # A stream keeps one state store per partition, and cannot merge small partitions as a batch does.
+    partitions = spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {PARTITIONS_SETTING: partitions, **(LARGE_STATE_SETTINGS if large_state else {})}):
         return start(writer, checkpoint_dir, every)
