@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from wardline.operators import ordered_columns as ordered
+from wardline.operators.slicing import INITIAL_PARTITIONS_SETTING, MIN_ROWS_SETTING
 from wardline.operators.timeline import SLICE, Timeline
 from wardline.plans import reports, revisit_tables
 from wardline.session import session_settings
@@ -55,7 +56,7 @@ def test_sliced_columns_equal_plain_windows(rows, slicing, keys):
         F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.min("value").over(whole),
     )
-    assert timeline.cuts.count > 10
+    assert len(timeline.cuts.points) > 10
     assert_same_rows(sliced.rows.collect(), plain.collect())
 
 
@@ -76,6 +77,14 @@ def test_copies_of_one_row_are_spread_and_still_count_once(spark, slicing):
     assert_same_rows(timeline.distinct().rows.select("key", "day").collect(), [("crowd", 5.0), ("other", 5.0)])
 
 
+def test_as_many_cuts_as_a_large_cluster_needs(spark, slicing):
+    crowd = spark.range(40_000).selectExpr("'crowd' AS key", "id")
+    with session_settings(spark, {INITIAL_PARTITIONS_SETTING: "4096", MIN_ROWS_SETTING: "1"}):
+        timeline = Timeline.of(crowd, ["key"], ["id"])
+    assert len(timeline.cuts.points) == 40_000
+    assert timeline.with_columns(place=ordered.position()).rows.where("place = id + 1").count() == 40_000
+
+
 def test_small_keys_stay_whole(rows, slicing):
     assert Timeline.of(rows, ["id"], ["day"]).cuts is None
 

@@ -17,7 +17,7 @@ def written_fields(line: str) -> Column:
     return F.when(F.col(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquoted_sql(field: str) -> str:
+def _unquoted_sql(field: str) -> str:
     """SQL for a written field's content, without its quotes and outer spaces."""
     inner = f"""replace(regexp_replace({field}, r'{QUOTED_FIELD}', '$1'), '""', '"')"""
     return f"""trim(IF(startswith({field}, '"'), {inner}, {field}))"""
@@ -25,5 +25,5 @@ def unquoted_sql(field: str) -> str:
 
 def field_values(fields: str) -> Column:
     """The values of an array of written fields, with null for missing ones."""
-    contents = f"transform({fields}, field -> {unquoted_sql('field')})"
+    contents = f"transform({fields}, field -> {_unquoted_sql('field')})"
     return F.expr(f"transform({contents}, content -> {missing_to_null_sql('content')})")

@@ -13,7 +13,7 @@ from wardline.operators.harmonize import stack_by_name, stack_shared, stringify
 from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, RevisitRules, flag_visits
 from wardline.operators.timeline import Timeline
 from wardline.operators.visits import as_visits, rank_sources, visit_timeline
-from wardline.session import run_concurrently
+from wardline.session import WIDE_RECORD_SETTINGS, run_concurrently, session_settings
 from wardline.sources.datasets import YearRange, dataset_file_name, list_datasets, read_dataset, write_dataset
 from wardline.sources.sizes import metadata_table
 
@@ -90,7 +90,7 @@ def build_revisit_table(
     """
     visits = read_visits(spark, datasets, years)
     flagged = flag_visits(dataset_timeline(visits), rules).drop(*ORDER_HELPERS)
-    return write_dataset(stringify(flagged, [*visits.drop("day").columns, *STABLE_ATTRIBUTES]), output_dir)
+    return _write_as_text(flagged, [*visits.drop("day").columns, *STABLE_ATTRIBUTES], output_dir)
 
 
 def write_prior_events(
@@ -103,4 +103,9 @@ def write_prior_events(
     """Write the visits that precede a patient's first target procedure, with their input columns as text."""
     visits = read_visits(spark, datasets, years)
     prior = prior_events(dataset_timeline(visits), pattern).drop(*ORDER_HELPERS)
-    return write_dataset(stringify(prior, visits.drop("day").columns), output_dir)
+    return _write_as_text(prior, visits.drop("day").columns, output_dir)
+
+
+def _write_as_text(visits: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:
+    with session_settings(visits.sparkSession, WIDE_RECORD_SETTINGS):
+        return write_dataset(stringify(visits, columns), output_dir)

@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.csv_fields import field_values, unquoted_sql, written_fields
-from wardline.functions.missing import missing_to_null_sql
+from wardline.functions.csv_fields import field_values, written_fields
 from wardline.operators.harmonize import coerce_numeric
 from wardline.sources.sizes import broadcast_if_small
 
@@ -74,7 +73,7 @@ def reconcile_widths(file_lines: DataFrame, column_names: DataFrame) -> DataFram
 
 
 def sampled_records(file_lines: DataFrame, elements: DataFrame) -> DataFrame:
-    """``dataset`` and the design elements of each record that has a weight, a hospital and a stratum."""
+    """``dataset`` and the design elements of each record; null where a spec or record lacks one."""
     positions = elements.groupBy("dataset").agg(
         *[
             F.expr(f"min(IF(element_name = '{element}', element_no, NULL)) AS {name}")
@@ -82,22 +81,30 @@ def sampled_records(file_lines: DataFrame, elements: DataFrame) -> DataFrame:
         ]
     )
     records = _with_dataset(_split_records(file_lines)).join(broadcast_if_small(positions), "dataset")
-    for step in ("get(fields, {} - 1)".format, unquoted_sql, missing_to_null_sql):
-        records = records.selectExpr("dataset", *[f"{step(name)} AS {name}" for name in DESIGN_ELEMENTS])
-    return coerce_numeric(records, ["weight", "age"]).where("weight > 0 AND hospital IS NOT NULL AND stratum IS NOT NULL")
+    chosen = ", ".join(f"get(fields, {name} - 1)" for name in DESIGN_ELEMENTS)
+    design = records.select("dataset", field_values(f"array({chosen})").alias("texts")).selectExpr(
+        "dataset", *[f"texts[{index}] AS {name}" for index, name in enumerate(DESIGN_ELEMENTS)]
+    )
+    return coerce_numeric(design, ["weight", "age"])
 
 
 def weighted_estimates(records: DataFrame, by: str = "pay1") -> DataFrame:
     """National visit totals and mean age per dataset and group, from weighted sample records.
 
-    The standard error is that of a stratified sample of hospitals: a hospital of the stratum that
-    has no record of a group counts with a total of 0.
+    Records count if they have a positive weight, a hospital and a stratum. The standard error is
+    that of a stratified sample of hospitals, in which a hospital without a group's records has 0.
     """
-    totals = records.groupBy("dataset", "stratum", "hospital", by).agg(
-        F.count("*").alias("records"),
-        F.sum("weight").alias("weighted_visits"),
-        F.expr("sum(weight * age) AS weighted_age"),
-        F.expr("sum(IF(age IS NULL, NULL, weight)) AS weight_with_age"),
+    # Filtering the totals instead of the records keeps Spark from splitting each line once per condition.
+    totals = (
+        records.withColumn("weight", F.expr("IF(weight > 0, weight, NULL)"))
+        .groupBy("dataset", "stratum", "hospital", by)
+        .agg(
+            F.expr("count(weight, hospital, stratum) AS records"),
+            F.sum("weight").alias("weighted_visits"),
+            F.expr("sum(weight * age) AS weighted_age"),
+            F.expr("sum(IF(age IS NULL, NULL, weight)) AS weight_with_age"),
+        )
+        .where("records > 0")
     )
     sums = [F.sum(name).alias(name) for name in ("records", "weighted_visits", "weighted_age", "weight_with_age")]
     # A stratum holds one row per hospital and group by now.

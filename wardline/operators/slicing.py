@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.functions.names import quoted
 from wardline.sources.sizes import collect_metadata, input_bytes
 
 # Inputs up to this size are not searched for large keys.
@@ -16,6 +17,7 @@ SMALL_INPUT_BYTES = 8 * 1024 * 1024
 MIN_ROWS_SETTING = "spark.wardline.slicing.minRows"
 MIN_SLICE_ROWS = 16_384
 
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
@@ -24,32 +26,40 @@ SAMPLE_SEED = 1
 
 @dataclass(frozen=True)
 class Cuts:
-    """The sort keys of the rows that end a slice, in order."""
+    """The sort keys of the rows that end a slice, in order.
 
-    points: Column
-    count: int
+    They are kept as JSON, which is far cheaper to hand to the JVM than thousands of struct literals.
+    """
+
+    points: Sequence[str]
+    point_type: T.DataType
     sort_key: Column
     is_cut_key: Column
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of cuts before each row, or null for keys that stay whole.
 
-        The binary search takes one projection per step. As a higher-order function it would be
-        interpreted, and many times slower.
+        The binary search takes one projection per step, holding only the cuts that this step can
+        meet. As a higher-order function it would be interpreted, and many times slower.
         """
+        passed = F.col(name)
         rows = rows.withColumn(name, F.when(self.is_cut_key, 0))
-        rows = rows.withColumn("_sort_key", F.when(F.isnotnull(name), self.sort_key))
-        for power in reversed(range(self.count.bit_length())):
-            ahead = F.col(name) + (1 << power)
-            is_passed = F.try_element_at(self.points, ahead) < F.col("_sort_key")
-            rows = rows.withColumn(name, F.when(is_passed, ahead).otherwise(F.col(name)))
-        return rows.drop("_sort_key")
+        rows = rows.withColumn("_sort_key", F.when(passed.isNotNull(), self.sort_key))
+        for power in reversed(range(len(self.points).bit_length())):
+            stride = 1 << power
+            middle = F.get(self._literal(self.points[stride - 1 :: 2 * stride]), F.shiftright(passed, power + 1))
+            rows = rows.withColumn(name, F.when(middle < F.col("_sort_key"), passed + stride).otherwise(passed))
+        # The optimizer traces a join key back through its aliases, tripling it per step. It stops at a generator.
+        return rows.drop("_sort_key").withColumn(name, F.explode(F.array(passed)))
 
     def ties_with_cut_before(self, slice_number: Column) -> Column:
         """Whether a row is a copy of the row that ends the slice before its own."""
-        is_tie = F.get(self.points, slice_number - 1)["place"] == self.sort_key["place"]
+        is_tie = F.get(self._literal(self.points), slice_number - 1)["place"] == self.sort_key["place"]
         return F.coalesce(is_tie, F.lit(False))
 
+    def _literal(self, points: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), T.ArrayType(self.point_type))
+
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the whole input is so small that no key in it can slow a job down."""
@@ -64,32 +74,28 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread
     if fits_one_task(rows):
         return None
     settings = rows.sparkSession.conf
-    slices = min(SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    partitions = settings.get(INITIAL_PARTITIONS_SETTING, None) or settings.get("spark.sql.shuffle.partitions")
+    slices = min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES)
     total = rows.count()
     slice_rows = max(total // slices + 1, int(settings.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS))))
     if total <= slice_rows:
         return None
 
     sort_key = _sort_key(keys, order, spread)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys)) or 0})"
     samples = min(SAMPLES_PER_SLICE, slice_rows)
     ends = (
         rows.sample(samples / slice_rows, SAMPLE_SEED)
-        .select(sort_key.alias("point"), key_hash.alias("key_hash"))
+        .select(sort_key.alias("point"), F.expr(key_hash).alias("key_hash"))
         .withColumn("sample_no", F.row_number().over(Window.partitionBy("key_hash").orderBy("point")))
         .where(F.col("sample_no") % samples == 0)
     )
     found = collect_metadata(ends.orderBy("point").select(F.to_json("point"), "key_hash"), 2 * slices + 64)
     if not found:
         return None
-    # One JSON literal is far cheaper to hand to the JVM than thousands of struct literals.
-    points = F.lit("[" + ",".join(point for point, _ in found) + "]")
-    return Cuts(
-        points=F.from_json(points, T.ArrayType(ends.schema["point"].dataType)),
-        count=len(found),
-        sort_key=sort_key,
-        is_cut_key=key_hash.isin(sorted({row.key_hash for row in found})),
-    )
+    points, hashes = zip(*found)
+    is_cut_key = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
+    return Cuts(points, ends.schema["point"].dataType, sort_key, is_cut_key)
 
 
 def _sort_key(keys: Sequence[str], order: Sequence[str], spread: str | None) -> Column:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import as_number, as_text, is_number
 from wardline.operators.harmonize import tag_source
-from wardline.operators.ordered_columns import first_known, following, latest_known, position, previous
+from wardline.operators.ordered_columns import first_known, following, latest_known, position, previous, running_sum
 from wardline.operators.timeline import Timeline
+from wardline.sources.sizes import broadcast_if_small
 
 PATIENT = ("visitlink",)
 # Visits are ordered by those of these columns that they have.
 VISIT_ORDER = ("day", "source_rank", "record_key")
+SECTION_DIGITS = 5
 
 
 def linkable(records: DataFrame) -> DataFrame:
@@ -65,14 +67,20 @@ def look_ahead(timeline: Timeline, columns: Sequence[str] = ()) -> Timeline:
 
 
 def number_all_visits(visits: DataFrame) -> DataFrame:
-    """Add ``sort_position`` among all visits, with patients in text order, and ``visit_no`` within each."""
+    """Add ``sort_position`` among all visits, with patients in text order, and ``visit_no`` within each.
+
+    Patients whose numbers begin alike are neighbours in that order. Each such section is numbered
+    on its own and then shifted by the size of the sections before it.
+    """
     named = visits.withColumn("patient", as_text(visits, "visitlink"))
-    starts_patient = ~F.col("patient").eqNullSafe(F.col("prev_patient"))
+    named = named.withColumn("section", F.substring("patient", 1, SECTION_DIGITS))
+    sizes = Timeline.of_result(named.groupBy("section").count(), [], ["section"])
+    shifts = sizes.with_columns(last=running_sum("count")).rows.selectExpr("section", "last - count AS shift")
     numbered = (
-        visit_timeline(named, patient=(), order=("patient", *VISIT_ORDER))
-        .with_columns(sort_position=position(), prev_patient=previous("patient"))
-        .with_columns(patient_start=latest_known(F.when(starts_patient, F.col("sort_position"))))
-        .rows
+        visit_timeline(named, ["section"], ("patient", *VISIT_ORDER))
+        .with_columns(place=position(), prev_patient=previous("patient"))
+        .with_columns(first_place=latest_known(F.expr("IF(patient <=> prev_patient, NULL, place)")))
+    )
+    return numbered.rows.join(broadcast_if_small(shifts), "section").select(
+        *visits.columns, F.expr("shift + place AS sort_position"), F.expr("place - first_place + 1 AS visit_no")
     )
-    numbered = numbered.withColumn("visit_no", F.expr("sort_position - patient_start + 1"))
-    return numbered.drop("patient", "prev_patient", "patient_start")
