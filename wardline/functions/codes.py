@@ -14,6 +14,8 @@ REVISIT_DAYS = 30
 CLEAN_DAYS = 180
 # Disposition and admission source of a move between hospitals.
 TRANSFER_CODE = 2
+# Disposition of a patient who died.
+DIED_CODE = 20
 # Primary diagnosis of diabetes.
 DIABETES_PATTERN = "^250"
 # Primary procedure of a bypass graft. The dot stands for any character.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY
+from wardline.operators.cohorts import distinct_patients
 from wardline.operators.graphs import connected_components, pagerank
 from wardline.sources.scratch import materialize
 
@@ -92,21 +93,29 @@ def shared_patients(records: DataFrame) -> DataFrame:
     )
 
 
-def link_patients(records: DataFrame) -> DataFrame:
-    """Group patient numbers that share a hospital's chart number, directly or through others.
+def _linked_numbers(records: DataFrame) -> DataFrame:
+    """``visitlink, component, size`` for the patient numbers that share a chart with another.
 
     Every number on a chart is linked to the chart's smallest, so a chart that thousands share adds
     thousands of links and not millions.
     """
-    known = records.where("visitlink IS NOT NULL")
-    charted = known.where("dshospid <> '' AND mrn <> ''")
-    charts = charted.groupBy("dshospid", "mrn").agg(F.min("visitlink").alias("dst"), F.max("visitlink").alias("largest"))
+    chart = ["dshospid", "mrn"]
+    charted = records.where("visitlink IS NOT NULL AND dshospid <> '' AND mrn <> ''")
+    charts = charted.groupBy(chart).agg(F.min("visitlink").alias("dst"), F.max("visitlink").alias("largest"))
     shared_charts = materialize(charts.where("dst < largest").drop("largest"))
-    links = charted.join(shared_charts, ["dshospid", "mrn"]).selectExpr("visitlink AS src", "dst").distinct()
-    groups = connected_components(links).withColumnRenamed("node", "visitlink")
-    return (
-        known.select("visitlink")
-        .distinct()
-        .join(groups, "visitlink", "left")
-        .selectExpr("visitlink", "coalesce(component, visitlink) AS person_id", "coalesce(size, 1) AS group_size")
+    links = charted.join(shared_charts, chart).selectExpr("visitlink AS src", "dst").distinct()
+    return connected_components(links).withColumnRenamed("node", "visitlink")
+
+
+def link_patients(records: DataFrame) -> DataFrame:
+    """Group patient numbers that share a hospital's chart number, directly or through others."""
+    linked = distinct_patients(records).join(_linked_numbers(records), "visitlink", "left")
+    return linked.selectExpr(
+        "visitlink", "coalesce(component, visitlink) AS person_id", "coalesce(size, 1) AS group_size"
     )
+
+
+def merge_patient_numbers(visits: DataFrame) -> DataFrame:
+    """The visits with each ``visitlink`` replaced by the smallest number that its charts lead to."""
+    linked = visits.join(materialize(_linked_numbers(visits)), "visitlink", "left")
+    return linked.withColumn("visitlink", F.coalesce("component", "visitlink")).select(visits.columns)

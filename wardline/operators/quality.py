@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.codes import DIED_CODE
 from wardline.functions.numbers import as_number, is_number
 from wardline.operators.harmonize import with_file_year
+from wardline.operators.ordered_columns import overall
+from wardline.operators.visits import visit_timeline
 
 LINKAGE_CLASSES = ("no_patient", "no_day", "unreadable_day", "usable")
 # Ages are whole years, so the birth days that they imply may differ by a year without any fault.
@@ -59,3 +62,11 @@ def attribute_conflicts(visits: DataFrame, spread_days: float = AGE_SPREAD_DAYS)
         (F.max("latest") - F.min("earliest")).alias("age_spread_days"),
     )
     return patients.where(F.expr("n_sexes > 1 OR n_races > 1") | (F.col("age_spread_days") > spread_days))
+
+
+def visits_after_death(visits: DataFrame) -> DataFrame:
+    """The distinct dated visits that begin after the day on which their patient is first recorded as dying."""
+    death_day = F.expr(f"IF(dispuniform = {DIED_CODE}, day + greatest(los, 0), NULL)")
+    dated = visit_timeline(visits).with_columns(death_day=overall(F.min, death_day))
+    later = dated.transform(lambda rows: rows.where("day > death_day")).distinct().rows
+    return later.selectExpr("source", "record_key", "visitlink", "day", "day - death_day AS days_after_death")

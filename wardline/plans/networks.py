@@ -4,8 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.codes import EMERGENCY, INPATIENT
 from wardline.operators import networks
-from wardline.operators.revisits import flag_transfers
-from wardline.plans.inputs import ALL_SETTINGS, COMBINED, COMBINED_VISITS_SQL, RECORDS_SQL, load_flagged, load_records
+from wardline.operators.reports import revisit_summary
+from wardline.operators.revisits import flag_transfers, revisit_timeline
+from wardline.plans.inputs import (
+    ALL_SETTINGS,
+    COMBINED,
+    COMBINED_VISITS_SQL,
+    DATED_VISITS_SQL,
+    RECORDS_SQL,
+    load_flagged,
+    load_records,
+    load_visits,
+)
+from wardline.sources.scratch import materialize
 
 TRANSFER_NETWORK_SQL = f"""WITH {RECORDS_SQL},
 moves AS (
@@ -68,16 +79,37 @@ def hospital_referral_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.referral_regions(load_flagged(spark, data_dir, COMBINED, "dshospid", previous=["dshospid"]))
 
 
-PATIENT_LINK_COMPONENTS_SQL = f"""WITH RECURSIVE {RECORDS_SQL},
-charts AS (SELECT DISTINCT visitlink, dshospid, mrn FROM records WHERE source <> 'SASD' AND visitlink IS NOT NULL),
+_PERSONS_SQL = """
 links AS (
     SELECT DISTINCT a.visitlink AS src, b.visitlink AS dst FROM charts a JOIN charts b USING (dshospid, mrn)
     WHERE dshospid <> '' AND mrn <> ''),
 reach(visitlink, other) AS (
-    SELECT visitlink, visitlink FROM charts UNION SELECT visitlink, dst FROM reach JOIN links ON src = other)
-SELECT visitlink, min(other) AS person_id, count(*) AS group_size FROM reach GROUP BY visitlink"""
+    SELECT visitlink, visitlink FROM charts UNION SELECT visitlink, dst FROM reach JOIN links ON src = other),
+persons AS (SELECT visitlink, min(other) AS person_id, count(*) AS group_size FROM reach GROUP BY visitlink)"""
+
+PATIENT_LINK_COMPONENTS_SQL = f"""WITH RECURSIVE {RECORDS_SQL},
+charts AS (SELECT DISTINCT visitlink, dshospid, mrn FROM records WHERE source <> 'SASD' AND visitlink IS NOT NULL),
+{_PERSONS_SQL}
+FROM persons"""
 
 
 def patient_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient numbers that may be one person, because they share a hospital's chart number."""
     return networks.link_patients(load_records(spark, data_dir, COMBINED, "visitlink", "dshospid", "mrn"))
+
+
+PERSON_REVISIT_SUMMARY_SQL = f"""WITH RECURSIVE {DATED_VISITS_SQL},
+charts AS (SELECT DISTINCT visitlink, dshospid, mrn FROM dated WHERE source = 'SEDD'),
+{_PERSONS_SQL},
+gaps AS (
+    SELECT day - lag(day) OVER (PARTITION BY person_id ORDER BY day) AS gap
+    FROM dated JOIN persons USING (visitlink) WHERE source = 'SEDD')
+SELECT count(*) AS total_visits, count(*) FILTER (gap <= 30) AS total_revisits_30d,
+       round_even(10000 * total_revisits_30d / nullif(total_visits, 0), 0) / 100 AS percent_revisit
+FROM gaps"""
+
+
+def person_revisit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emergency revisit rate without copies and undated visits, and with each person's numbers merged."""
+    visits = networks.merge_patient_numbers(load_visits(spark, data_dir, [EMERGENCY], "dshospid", "mrn", dated=True))
+    return revisit_summary(revisit_timeline(materialize(visits.drop("dshospid", "mrn"))).distinct().rows)

@@ -44,3 +44,14 @@ def patient_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     """Patient numbers whose sex, race or age disagrees between visits, a sign of false linkage."""
     visits = load_visits(spark, data_dir, ALL_SETTINGS, "female", "race", "age", dated=True)
     return quality.attribute_conflicts(visits.drop("row_no", "source").distinct())
+
+
+VISITS_AFTER_DEATH_SQL = f"""WITH {DATED_VISITS_SQL},
+deaths AS (SELECT visitlink, min(day + if(los > 0, los, 0)) AS death_day FROM dated WHERE dispuniform = 20 GROUP BY ALL)
+SELECT source, record_key, visitlink, day, day - death_day AS days_after_death
+FROM dated JOIN deaths USING (visitlink) WHERE day > death_day"""
+
+
+def visits_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that follow their patient's recorded death, a sign of false linkage or a wrong disposition."""
+    return quality.visits_after_death(load_visits(spark, data_dir, ALL_SETTINGS, "dispuniform", "los", dated=True))
