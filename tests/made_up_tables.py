@@ -55,12 +55,18 @@ def state_spec(variables: Sequence[tuple[str, object, object]], end_range: str =
         f" {end_range}   Ending column of variable in ASCII file",
         " 30- 40   Variable name",
     ]
-    return [*heading, *[""] * (20 - len(heading)), *[f"{name:<14}{start:>5} {end:>5}" for name, start, end in variables]]
+    body = [f"{name:<14}{start:>5} {end:>5}" for name, start, end in variables]
+    return [*heading, *[""] * (20 - len(heading)), *body]
 
 
 def national_spec(elements: Sequence[tuple[object, str, str]], legend: int = 4) -> list[str]:
     """The lines of a national spec for ``(number, name, label)`` elements, with the first ``legend`` entries."""
-    entries = [" 1 -  3  Data element number", " 5  Decimal places", " 7- 16 Data element name", "18-60 Data element label"]
+    entries = [
+        " 1 -  3  Data element number",
+        " 5  Decimal places",
+        " 7- 16 Data element name",
+        "18-60 Data element label",
+    ]
     body = [f"{number:>3} 0 {name:<10} {label}" for number, name, label in elements]
     return [*entries[:legend], *[""] * (18 - legend), *body, "   "]
 
@@ -68,7 +74,9 @@ def national_spec(elements: Sequence[tuple[object, str, str]], legend: int = 4)
 NOTICE = ["NOTICE", "   7 60  100 1500"]
 VISIT_VARIABLES = [("KEY", 1, 4), ("AGE", 5, 7), ("VisitLink", 8, 13), ("DaysToEvent", 14, 18), ("DX1", 19, 23)]
 STATE_SPECS = {
-    "XT_SID_2015_CORE.loc": state_spec([*VISIT_VARIABLES, ("", 1, 2), ("BAD", 9, 3), ("WORSE", "x", 3), ("LOS", 24, 27)]),
+    "XT_SID_2015_CORE.loc": state_spec(
+        [*VISIT_VARIABLES, ("", 1, 2), ("BAD", 9, 3), ("WORSE", "x", 3), ("LOS", 24, 27)]
+    ),
     "XT_SEDD_2015q4_CORE.loc": state_spec(
         [*VISIT_VARIABLES, ("age", 1, 1), ("DX1", 19, 20), ("DX1.1", 21, 23), ("a `b`", 24, 24)]
     ),
@@ -88,17 +96,31 @@ STATE_FILES = {
         "   4 45    42 16",
         NOTICE[1],
     ],
-    "XT_SEDD_2015q4_CORE.asc": [*NOTICE, "   1 60 100.0 1500é𝄞123x", "   2    42.0  14F-9   y", "   3 -9 100.0 1560-9.0 z"],
+    "XT_SEDD_2015q4_CORE.asc": [
+        *NOTICE,
+        "   1 60 100.0 1500é𝄞123x",
+        "   2    42.0  14F-9   y",
+        "   3 -9 100.0 1560-9.0 z",
+    ],
     "XT_SEDD_2016_CORE.asc": NOTICE,
     "XT_SASD_2016_CORE.asc": [*NOTICE, "   1 60"],
     "XU_SID_2015_CORE.asc": ["", "", " 100 1510", " 100 1510"],
     "XV_SID_2015_CORE.asc": [*NOTICE, "no spec", "no spec"],
 }
 
-DESIGN = [(1, "STRATUM", "Stratum"), (2, "HOSPID", "Hospital"), (3, "DISCWT", "Weight, to nation"), (4, "PAY1", "Payer")]
+DESIGN = [
+    (1, "STRATUM", "Stratum"),
+    (2, "HOSPID", "Hospital"),
+    (3, "DISCWT", "Weight, to nation"),
+    (4, "PAY1", "Payer"),
+]
 NATIONAL_SPECS = {
-    "FileSpecifications_NIS_2009_Core.TXT": national_spec([*DESIGN, (5, "AGE", "Âge (years)"), (6, "", ""), ("x", "Z", "z")]),
-    "FileSpecifications_NEDS_2016_Core.TXT": national_spec([(1, "A", "a"), (2, "B", "a"), (3, "C", "a.1"), (4, "D", "A")]),
+    "FileSpecifications_NIS_2009_Core.TXT": national_spec(
+        [*DESIGN, (5, "AGE", "Âge (years)"), (6, "", ""), ("x", "Z", "z")]
+    ),
+    "FileSpecifications_NEDS_2016_Core.TXT": national_spec(
+        [(1, "A", "a"), (2, "B", "a"), (3, "C", "a.1"), (4, "D", "A")]
+    ),
     "FileSpecifications_NASS_2016_Core.TXT": national_spec(DESIGN, legend=3),
     "FileSpecifications_NASS_2017_Core.TXT": national_spec(DESIGN, legend=2),
     "Notes.TXT": national_spec(DESIGN),

@@ -9,7 +9,8 @@ from wardline.sources.sizes import metadata_table
 
 @pytest.mark.parametrize("calendar_days", [CALENDAR_DAYS, 0], ids=["walking calendars", "one period per pass"])
 def test_returns_do_not_extend_a_follow_up_period(spark, slicing, calendar_days):
-    visits = [(1, 0, 5), (1, 20, 6), (1, 40, 8), (1, 40, 7), (1, 40, 7), (1, 60, 9), (2, 0.5, 1), (2, 30.5, 2), (2, 30.75, 3)]
+    visits = [(1, 0, 5), (1, 20, 6), (1, 40, 8), (1, 40, 7), (1, 40, 7), (1, 60, 9)]
+    visits += [(2, 0.5, 1), (2, 30.5, 2), (2, 30.75, 3)]
     visits = metadata_table(spark, visits, "visitlink BIGINT, day DOUBLE, record_key BIGINT")
     periods = [(1, 1, 5, 0.0, 1), (1, 2, 7, 40.0, 2), (2, 1, 1, 0.5, 1), (2, 2, 3, 30.75, 0)]
     assert_same_rows(index_visit_windows(visits, calendar_days=calendar_days).collect(), periods)

@@ -15,7 +15,9 @@ def test_patient_estimates_are_close_on_every_level(spark, medium_tables):
         SELECT ['hospital_year', 'hospital', '', 'all'][1 + grouping(dshospid, file_year)], dshospid, file_year,
                count(*), count(DISTINCT visitlink)
         FROM records WHERE visitlink IS NOT NULL GROUP BY ROLLUP (dshospid, file_year)""")
-    estimates = {row[:4]: row.patients for row in distributions.approx_distinct_patients(spark, medium_tables).collect()}
+    estimates = {
+        row[:4]: row.patients for row in distributions.approx_distinct_patients(spark, medium_tables).collect()
+    }
     assert estimates == pytest.approx({row[:4]: row[4] for row in exact.fetchall()}, rel=0.05, abs=2)
 
 

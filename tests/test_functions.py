@@ -22,7 +22,7 @@ def values_of(rows):
 
 def test_only_decimal_text_is_a_number(spark):
     readable = {" 812 ": 812, "0812": 812, "812.0": 812, "+8.12e2": 812, "-.5": -0.5, "5.": 5}
-    unreadable = ["A", ".", "1203F", "12D", "7,311", "", " ", "NaN", "Infinity", "0x10", "1e", "12\n", "\t12", "1 2", None]
+    unreadable = [*"A . 1203F 12D 7,311 NaN Infinity 0x10 1e".split(), "", " ", "12\n", "\t12", "1 2", None]
     texts = column_of(spark, "STRING", [*readable, *unreadable])
     assert values_of(texts.select(as_number(texts, "value"))) == [*readable.values(), *[None] * len(unreadable)]
 
@@ -56,7 +56,9 @@ def test_a_files_year_is_its_first_four_digits(spark):
 
 def test_repeated_names_skip_suffixes_that_are_taken(spark):
     names = ["a", "a", "a.1", "a", "a.1", "a.03", "A"]
-    columns = metadata_table(spark, [("d", *each) for each in enumerate(names)], "dataset STRING, position INT, column_name STRING")
+    columns = metadata_table(
+        spark, [("d", *each) for each in enumerate(names)], "dataset STRING, position INT, column_name STRING"
+    )
     unique = with_unique_names(columns, ["dataset"]).orderBy("position").select("column_name")
     assert values_of(unique) == ["a", "a.2", "a.1", "a.3", "a.1.1", "a.03", "A"]
 

@@ -16,12 +16,15 @@ from wardline.jobs.state_ingest import StateArchive, StateFormat, convert_state_
 
 @pytest.fixture
 def state_folders(tmp_path):
-    return write_text_files(tmp_path / "raw", STATE_FILES), write_text_files(tmp_path / "specs", STATE_SPECS), str(tmp_path / "out")
+    raw_dir = write_text_files(tmp_path / "raw", STATE_FILES)
+    spec_dir = write_text_files(tmp_path / "specs", STATE_SPECS)
+    return raw_dir, spec_dir, str(tmp_path / "out")
 
 
 @pytest.fixture
 def national_folders(tmp_path):
-    raw_dir, spec_dir = write_text_files(tmp_path / "raw", NATIONAL_FILES), write_text_files(tmp_path / "specs", NATIONAL_SPECS)
+    raw_dir = write_text_files(tmp_path / "raw", NATIONAL_FILES)
+    spec_dir = write_text_files(tmp_path / "specs", NATIONAL_SPECS)
     return raw_dir, spec_dir, str(tmp_path / "out")
 
 
@@ -56,7 +59,9 @@ def test_nothing_is_written_for_a_file_without_a_usable_spec(spark, state_folder
     assert not list(Path(state_folders[2]).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("arguments", [("", "2016", "SID"), ("XT", " ", "SID"), ("XT", "../16", "SID"), ("XT", "2016", "NIS")])
+@pytest.mark.parametrize(
+    "arguments", [("", "2016", "SID"), ("XT", " ", "SID"), ("XT", "../16", "SID"), ("XT", "2016", "NIS")]
+)
 def test_bad_state_arguments_are_refused(spark, state_folders, arguments):
     with pytest.raises(ValueError):
         ingest_state(spark, *arguments, *state_folders)
@@ -97,7 +102,9 @@ def test_national_fields_equal_those_of_the_standard_csv_module(spark, national_
     (conversion,) = ingest_national(spark, "2016", "neds", *national_folders)
     written = pq.read_table(conversion.path)
     records = [next(csv.reader([line])) + [""] for line in NATIONAL_FILES["NEDS_2016_CORE.csv"] if line]
-    values = [[None if field.strip() in ["", *MISSING_VALUE_CODES] else field.strip() for field in row[:4]] for row in records]
+    values = [
+        [None if field.strip() in ["", *MISSING_VALUE_CODES] else field.strip() for field in row[:4]] for row in records
+    ]
     assert written.column_names == ["a", "a.2", "a.1", "A"]
     assert_same_rows([row.values() for row in written.to_pylist()], values)
     assert "has 5 columns but its spec has 4" in caplog.text
@@ -106,7 +113,13 @@ def test_national_fields_equal_those_of_the_standard_csv_module(spark, national_
 def test_national_fields_can_be_named_in_number_order(spark, national_folders, caplog):
     (conversion,) = ingest_national(spark, "2009", "NIS", *national_folders, ordering="number")
     assert conversion.path.endswith("NIS_2009_CORE.parquet")
-    assert pq.read_table(conversion.path).column_names == ["Stratum", "Hospital", "Weight, to nation", "Payer", "Âge (years)"]
+    assert pq.read_table(conversion.path).column_names == [
+        "Stratum",
+        "Hospital",
+        "Weight, to nation",
+        "Payer",
+        "Âge (years)",
+    ]
     assert "differently by name and by number" in caplog.text
 
 

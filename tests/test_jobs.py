@@ -22,8 +22,23 @@ def yearly_datasets(tmp_path) -> str:
     """Made-up datasets whose spelling, types and columns drift."""
     years = {
         2013: {"VisitLink": [7], "DaysToEvent": [90], "AGE": [1], "RACE": [1], "FEMALE": [0]},
-        2014: {"KEY": [10, 9], "VisitLink": [7.0, 7.0], "DaysToEvent": [100, 100], "AGE": [50, 40], "RACE": [1, 1], "FEMALE": [0, None]},
-        2015: {"KEY": ["11"], "VISITLINK": [7], "DaysToEvent": ["130"], "AGE": [60], "RACE": [1], "FEMALE": [0], "PR1": [3611]},
+        2014: {
+            "KEY": [10, 9],
+            "VisitLink": [7.0, 7.0],
+            "DaysToEvent": [100, 100],
+            "AGE": [50, 40],
+            "RACE": [1, 1],
+            "FEMALE": [0, None],
+        },
+        2015: {
+            "KEY": ["11"],
+            "VISITLINK": [7],
+            "DaysToEvent": ["130"],
+            "AGE": [60],
+            "RACE": [1],
+            "FEMALE": [0],
+            "PR1": [3611],
+        },
     }
     (tmp_path / "SEDD").mkdir()
     for year, columns in years.items():
@@ -43,7 +58,12 @@ def test_revisit_table_and_charts_from_the_command_line(spark, yearly_datasets,
     assert_same_rows(spark.read.parquet(table).select(columns).collect(), visits)
 
     assert main(["chart-tables", table, "--output", str(charts)]) == 0
-    assert {path.name for path in charts.iterdir()} == {"kaplan_meier", "gap_histogram", "source_transitions", "yearly_revisits"}
+    assert {path.name for path in charts.iterdir()} == {
+        "kaplan_meier",
+        "gap_histogram",
+        "source_transitions",
+        "yearly_revisits",
+    }
 
 
 def test_prior_events_from_the_command_line(spark, yearly_datasets, tmp_path):
@@ -60,7 +80,11 @@ def test_both_age_exports_agree_and_unpublished_datasets_are_skipped(spark, year
     main(["mean-age", yearly_datasets, "--output", str(tmp_path / "ages")])
     assert len(list((tmp_path / "ages").iterdir())) == 6
     for form in ("table", "files"):
-        assert lines(tmp_path / "ages" / f"XJ_SEDD_2014_CORE_{form}.csv") == {"race,female,avg_age", "1,0,50.0", "1,NA,40.0"}
+        assert lines(tmp_path / "ages" / f"XJ_SEDD_2014_CORE_{form}.csv") == {
+            "race,female,avg_age",
+            "1,0,50.0",
+            "1,NA,40.0",
+        }
 
 
 @pytest.mark.parametrize("arguments", [[], ["ingest-state", "XT", "2016"], ["revisit-table", "--output", "nowhere"]])
@@ -75,7 +99,9 @@ def test_audits_set_faulty_rows_aside_with_their_reason(spark, made_up_tables, t
     faults = [(5, "blank"), (6, "long"), (7, "repeated"), (8, "blank"), (9, "short"), (10, "short")]
     assert_same_rows(spark.read.parquet(str(tmp_path / "lines")).select("line_no", "reason").collect(), faults)
 
-    counts = audits.audit_linkage({"SEDD": read_table(spark, made_up_tables, "emergency_visits")}, str(tmp_path / "rows"))
+    counts = audits.audit_linkage(
+        {"SEDD": read_table(spark, made_up_tables, "emergency_visits")}, str(tmp_path / "rows")
+    )
     rejected = spark.read.parquet(str(tmp_path / "rows")).groupBy("reason").count()
     reasons = ("no_patient", "no_day", "unreadable_day")
     assert_same_rows(rejected.collect(), zip(reasons, counts.groupBy().sum(*reasons).first()))
@@ -89,7 +115,9 @@ def test_messages_may_come_late_and_twice(spark, made_up_tables, tmp_path):
         record_updates.merge_messages(table, messages.where(delivery))
     merged = record_updates.live_records(table)
     assert set(records.columns) < set(merged.columns)
-    compared = merged.select("record_key", "file_name", "visitlink", "daystoevent", "pay1", "dx1", "los", "totchg", "update_id")
+    compared = merged.select(
+        "record_key", "file_name", "visitlink", "daystoevent", "pay1", "dx1", "los", "totchg", "update_id"
+    )
     assert_matches_sql(compared, EMERGENCY_UPDATES_MERGE_SQL, made_up_tables)
 
 

@@ -81,7 +81,10 @@ def test_risk_scores_beat_both_baselines_on_the_held_out_year(spark, medium_tabl
     scored = risk.score_latest_year(visits, str(tmp_path)).toPandas().merge(truth, on=["record_key", "label"])
 
     assert len(scored) == (truth.year == 2016).sum() and set(scored.year) == {2016}
-    quality = {"log_loss": log_loss(scored.label, scored.risk), "area_under_roc": area_under_roc(scored.label, scored.risk)}
+    quality = {
+        "log_loss": log_loss(scored.label, scored.risk),
+        "area_under_roc": area_under_roc(scored.label, scored.risk),
+    }
     assert quality["log_loss"] < log_loss(scored.label, truth.label[truth.year < 2016].mean())
     assert quality["area_under_roc"] > area_under_roc(scored.label, scored.was_revisit)
     assert json.loads((tmp_path / "quality.json").read_text()) == pytest.approx(quality)
@@ -124,9 +127,12 @@ def test_segments_are_a_good_fixed_point_of_k_means(spark, medium_tables):
 def test_matching_pairs_each_treated_patient_with_a_similar_control_of_their_own(spark, medium_tables):
     treated = connect(medium_tables).sql(f"""WITH {SETTINGS_SQL},
         anchors AS (SELECT visitlink, min(day) AS anchor FROM acute WHERE {IS_BYPASS_SQL} GROUP BY ALL)
-        SELECT visitlink, count_if(day - anchor BETWEEN 1 AND 365) FROM anchors JOIN acute USING (visitlink) GROUP BY ALL""")
+        SELECT visitlink, count_if(day - anchor BETWEEN 1 AND 365) FROM anchors JOIN acute USING (visitlink)
+        GROUP BY ALL""")
     later_visits = dict(treated.fetchall())
-    pairs = matching.match_patients(matching.study_patients(load_visits(spark, medium_tables, COMBINED, "pr1", *models.DESCRIPTION)))
+    pairs = matching.match_patients(
+        matching.study_patients(load_visits(spark, medium_tables, COMBINED, "pr1", *models.DESCRIPTION))
+    )
     pairs = spark.createDataFrame(pairs.toArrow())
     rows = matching.pair_outcomes(pairs).collect()
     controls = [row.control_visitlink for row in rows if row.control_visitlink is not None]
@@ -151,7 +157,8 @@ def test_hospital_model_recovers_planted_effects_and_shrinks_small_hospitals(spa
     large, small = fitted[:60], fitted[60:]
 
     assert fitted.between_sd.max() == pytest.approx(effects[:60].std(), rel=0.15)
-    assert np.corrcoef(large.standardized_rate, effects[:60])[0, 1] > 0.9 > np.corrcoef(large.observed_rate, effects[:60])[0, 1]
+    assert np.corrcoef(large.standardized_rate, effects[:60])[0, 1] > 0.9
+    assert np.corrcoef(large.observed_rate, effects[:60])[0, 1] < 0.9
     assert small.standardized_rate.std() < 0.3 * small.observed_rate.std()
     assert np.mean(np.abs(fitted.effect - effects) < 1.96 * fitted.effect_std_err) > 0.88
 

@@ -30,8 +30,11 @@ def test_a_file_in_parts_has_its_notice_in_the_first(spark, tmp_path):
 
 
 def test_an_export_returns_every_text_unchanged(spark, tmp_path):
-    texts = ["007", " a ", "", " ", None, "a,b", '"', '""', 'say "hi"', "back\\", "\\\"", "a\nb", "a\r\nb", "a\r", "#", "é𝄞", "NA "]
-    rows = metadata_table(spark, [(text, number, text) for number, text in enumerate(texts)], "a STRING, n INT, b STRING")
+    texts = ["007", " a ", "", " ", None, "a,b", '"', '""', 'say "hi"', "#", "é𝄞", "NA "]
+    texts += ["back\\", '\\"', "a\nb", "a\r\nb", "a\r"]
+    rows = metadata_table(
+        spark, [(text, number, text) for number, text in enumerate(texts)], "a STRING, n INT, b STRING"
+    )
     export_csv(rows.limit(1), str(tmp_path))
     export_csv(rows.coalesce(1), str(tmp_path))
     assert_same_rows(read_export(spark, str(tmp_path), rows.schema).collect(), rows.collect())
@@ -40,7 +43,14 @@ def test_an_export_returns_every_text_unchanged(spark, tmp_path):
 
 
 def test_datasets_are_chosen_by_the_year_in_their_names(spark, tmp_path):
-    names = ["B_2013.parquet", "A_2015q4.parquet", "A_2015q1q3.parquet", "A_2016.parquet", "undated.parquet", "A_2014.csv"]
+    names = [
+        "B_2013.parquet",
+        "A_2015q4.parquet",
+        "A_2015q1q3.parquet",
+        "A_2016.parquet",
+        "undated.parquet",
+        "A_2014.csv",
+    ]
     write_text_files(tmp_path, dict.fromkeys(names, ["never opened"]))
     (tmp_path / "half_2014.parquet" / "_temporary").mkdir(parents=True)
     chosen = datasets.list_datasets(spark, str(tmp_path), (2013, 2015))

@@ -60,7 +60,9 @@ def test_mean_age_covers_all_batches(spark, made_up_tables, feed, tmp_path):
 def test_an_older_message_never_replaces_a_newer_one(spark, made_up_tables, feed, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "out"), RECORD_KEY)
     feed("emergency_updates", tables.MESSAGE_SCHEMA, lambda messages: monitors.follow_latest_records(messages, table))
-    latest = table.read().select("record_key", "update_id", "sent_at", "is_void", "visitlink", "daystoevent", "dx1", "totchg")
+    latest = table.read().select(
+        "record_key", "update_id", "sent_at", "is_void", "visitlink", "daystoevent", "dx1", "totchg"
+    )
     assert_matches_sql(latest, streams.STREAM_LATEST_RECORDS_SQL, made_up_tables)
 
 
@@ -74,6 +76,11 @@ def test_intake_counts_a_message_once_and_on_its_utc_date(spark, made_up_tables,
 def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "out"), RECORD_KEY)
     stays = tables.read_table(spark, made_up_tables, "inpatient_stays")
-    feed("emergency_visits", tables.EMERGENCY_SCHEMA, lambda rows: monitors.follow_post_discharge_visits(rows, stays, table))
+    feed(
+        "emergency_visits",
+        tables.EMERGENCY_SCHEMA,
+        lambda rows: monitors.follow_post_discharge_visits(rows, stays, table),
+    )
     assert_matches_sql(table.read(), streams.STREAM_POST_DISCHARGE_ALERTS_SQL, made_up_tables)
-    assert sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/*.parquet")) == table.read().count()
+    appended = sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/*.parquet"))
+    assert appended == table.read().count()

@@ -24,7 +24,9 @@ def rows(spark):
     keys = ["crowd"] * 10 + [None] * 6 + ['"odd"'] * 4 + list("abcdefghij")
     days = [None, None, -0.5, 0.0, 1.0, 1.0, 1.0, 2.25, 1e300, float("inf")]
     values = [None] * 12 + [-3, 1, 2, 7]
-    return metadata_table(spark, [(chance.choice(keys), chance.choice(days), n, chance.choice(values)) for n in range(600)], SCHEMA)
+    return metadata_table(
+        spark, [(chance.choice(keys), chance.choice(days), n, chance.choice(values)) for n in range(600)], SCHEMA
+    )
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])

@@ -64,12 +64,16 @@ def flagged(spark, visits):
 
 
 def test_flags(flagged):
-    found = [[None if value is None else str(value) for value in row] for row in flagged[FLAG_COLUMNS.split()].collect()]
+    found = [
+        [None if value is None else str(value) for value in row] for row in flagged[FLAG_COLUMNS.split()].collect()
+    ]
     assert_same_rows(found, parse(FLAGS))
 
 
 def test_rules_can_be_changed(visits):
-    flagged = flag_visits(dataset_timeline(visits), RevisitRules(revisit_days=3, clean_days=31, diagnosis_pattern="^41"))
+    flagged = flag_visits(
+        dataset_timeline(visits), RevisitRules(revisit_days=3, clean_days=31, diagnosis_pattern="^41")
+    )
     totals = flagged.selectExpr("sum(revisit_30day)", "count_if(clean_period)", "count_if(condition_flag)")
     assert tuple(totals.first()) == (2, 7, 2)
 

@@ -41,7 +41,10 @@ def export_mean_ages(spark: SparkSession, folder: str, output_dir: str) -> dict[
 
     def export(task: tuple[str, str]) -> None:
         name, form = task
-        means = mean_age_of_table(spark, table_name(name)) if form == "table" else mean_age(spark.read.parquet(paths[name]))
+        if form == "table":
+            means = mean_age_of_table(spark, table_name(name))
+        else:
+            means = mean_age(spark.read.parquet(paths[name]))
         export_csv(means, exports[name][form])
 
     run_concurrently(spark, export, [(name, form) for name, forms in exports.items() for form in forms])

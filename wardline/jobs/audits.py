@@ -47,7 +47,8 @@ def audit_raw_lines(file_lines: DataFrame, layouts: DataFrame, faults_dir: str)
         .selectExpr("file_name", "line_no", f"explode({reasons}) AS reason", "line_text")
         .where("reason IS NOT NULL")
     )
-    counts = write_dataset(faulty, faults_dir).groupBy("file_name").pivot("reason", ["blank", "short", "long", "repeated"]).count()
+    faults = write_dataset(faulty, faults_dir)
+    counts = faults.groupBy("file_name").pivot("reason", ["blank", "short", "long", "repeated"]).count()
     return files.join(counts, "file_name", "left").selectExpr(
         "file_name",
         "record_length",

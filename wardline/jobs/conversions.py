@@ -60,7 +60,8 @@ def profile_conversions(spark: SparkSession, conversions: Sequence[Conversion])
 
 def count_conversions(spark: SparkSession, conversions: Sequence[Conversion]) -> DataFrame:
     """Each dataset's status and, where it was written, its columns, rows and non-null values."""
-    statuses = metadata_table(spark, [(each.dataset, each.status) for each in conversions], "dataset STRING, status STRING")
+    outcomes = [(each.dataset, each.status) for each in conversions]
+    statuses = metadata_table(spark, outcomes, "dataset STRING, status STRING")
     return statuses.join(_describe_written(spark, conversions, count_values), "dataset", "left")
 
 
@@ -72,5 +73,6 @@ def _describe_written(
     """Describe the datasets at once, since only the conversion settings can read every one of them."""
     paths = {each.dataset: each.path for each in conversions if each.status == DONE}
     with session_settings(spark, CONVERSION_SETTINGS):
-        described = describe(spark, dict(zip(paths, run_concurrently(spark, lambda path: spark.read.parquet(path), paths.values()))))
+        written = run_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())
+        described = describe(spark, dict(zip(paths, written)))
         return metadata_table(spark, collect_metadata(described), described.schema)

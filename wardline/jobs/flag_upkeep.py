@@ -31,7 +31,9 @@ def all_flags(visits: DataFrame) -> DataFrame:
     return flag_visits(visit_timeline(visits)).drop("row_no")
 
 
-def revise_patients(table: KeyedTable, flag: Flagger, added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+def revise_patients(
+    table: KeyedTable, flag: Flagger, added: DataFrame, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """Add visits to the table, after removing the rows that match ``withdrawn`` on its columns.
 
     Returns the key of each row that changed, with its ``old`` and ``new`` content as structs.

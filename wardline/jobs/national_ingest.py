@@ -9,7 +9,15 @@ from pyspark.sql import Row, SparkSession
 
 from wardline.functions.csv_fields import FIELD_AFTER_COMMA
 from wardline.functions.missing import MISSING_VALUES
-from wardline.jobs.conversions import CONVERSION_SETTINGS, DONE, FAILED, Conversion, parse_periods, parse_source, require
+from wardline.jobs.conversions import (
+    CONVERSION_SETTINGS,
+    DONE,
+    FAILED,
+    Conversion,
+    parse_periods,
+    parse_source,
+    require,
+)
 from wardline.operators.layouts import ORDERINGS, national_column_names, national_elements
 from wardline.operators.national_files import warn_of_width_mismatch
 from wardline.session import run_concurrently, session_settings

@@ -43,7 +43,9 @@ def count_datasets(spark: SparkSession, folder: str, years: YearRange) -> DataFr
     names = [dataset_file_name(path) for path in paths]
     chosen = [(name, year_in_name(name), order) for order, name in enumerate(names, start=1)]
     records = read_datasets(spark, paths) if paths else metadata_table(spark, [], "file_name STRING, visitlink BIGINT")
-    counts = records.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.count_distinct("visitlink").alias("patients"))
+    counts = records.groupBy("file_name").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("visitlink").alias("patients")
+    )
     return metadata_table(spark, chosen, "file_name STRING, file_year INT, load_order INT").join(counts, "file_name")
 
 

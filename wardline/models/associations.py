@@ -44,7 +44,8 @@ def diagnosis_rules(
         .selectExpr("*", "explode(sequence(1, shiftleft(1, size(codes)) - 1)) AS chosen")
         .selectExpr("filter(codes, (code, index) -> bit_get(chosen, index) = 1) AS codes", "count")
     )
-    itemsets = materialize(subsets.groupBy("codes").agg(F.sum("count").alias("stays")).where(F.col("stays") >= threshold))
+    counted = subsets.groupBy("codes").agg(F.sum("count").alias("stays"))
+    itemsets = materialize(counted.where(F.col("stays") >= threshold))
     singles = itemsets.where("size(codes) = 1").selectExpr("codes[0] AS consequent", "stays AS with_consequent")
     rules = (
         itemsets.select("*", F.explode("codes").alias("consequent"))
@@ -53,5 +54,6 @@ def diagnosis_rules(
         .join(singles, "consequent")
         .withColumn("confidence", F.expr("stays / with_antecedent"))
         .withColumn("lift", F.col("confidence") * n_baskets / F.col("with_consequent"))
+        .where(F.col("confidence") >= min_confidence)
     )
-    return rules.where(F.col("confidence") >= min_confidence).select("antecedent", "consequent", "stays", "confidence", "lift")
+    return rules.select("antecedent", "consequent", "stays", "confidence", "lift")

@@ -1,7 +1,5 @@
 """Standard errors of revisit rates that respect the dependence between a patient's visits."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,14 +17,14 @@ def bootstrap_revisit_rates(flagged: DataFrame, by: str, resamples: int = RESAMP
     """
 
     @F.pandas_udf("array<bigint>")
-    def draws(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def draws(counts: pd.Series, lots: pd.Series) -> pd.Series:
         """The actual number of patients, followed by the number drawn in each resample."""
-        for counts, lots in batches:
-            yield pd.Series(
-                [np.append(count, np.random.default_rng(lot).poisson(count, resamples)) for count, lot in zip(counts, lots)]
-            )
+        drawn = [np.random.default_rng(lot).poisson(count, resamples) for count, lot in zip(counts, lots)]
+        return pd.Series(map(np.append, counts, drawn))
 
-    patients = flagged.groupBy("visitlink", by).agg(F.count("*").alias("visits"), F.sum("revisit_30day").alias("revisits"))
+    patients = flagged.groupBy("visitlink", by).agg(
+        F.count("*").alias("visits"), F.sum("revisit_30day").alias("revisits")
+    )
     alike = patients.groupBy(by, "visits", "revisits").count()
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), by, "visits", "revisits"), 1)
     rates = (

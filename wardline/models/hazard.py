@@ -69,8 +69,9 @@ def _maximise(patterns: DataFrame, terms: Sequence[str]) -> np.ndarray:
 def _evaluate(patterns: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> _PartialLikelihood:
     pairs = list(combinations_with_replacement(terms, 2))
     moments = {"risk": "1"} | {f"risk_{a}": a for a in terms} | {f"risk_{a}_{b}": f"{a} * {b}" for a, b in pairs}
+    score = linear_predictor_sql(dict(zip(terms, coefficients)))
     times = (
-        patterns.selectExpr("*", "-time AS latest_first", f"{linear_predictor_sql(dict(zip(terms, coefficients)))} AS score")
+        patterns.selectExpr("*", "-time AS latest_first", f"{score} AS score")
         .groupBy("latest_first")
         .agg(
             F.sum("events").alias("events"),

@@ -87,6 +87,7 @@ def compare_pairs(pairs: DataFrame) -> DataFrame:
         for name, role in roles.items()
     )
     margin = f"{Z_95}D * stddev(treated - control) / sqrt(count(*))"
+    pooled_sd = "sqrt((variance(treated) + variance(control)) / 2)"
     figures = [
         "count(*) AS pairs",
         "avg(treated) AS treated_mean",
@@ -94,7 +95,7 @@ def compare_pairs(pairs: DataFrame) -> DataFrame:
         "avg(treated - control) AS difference",
         f"avg(treated - control) - {margin} AS ci_lower",
         f"avg(treated - control) + {margin} AS ci_upper",
-        "try_divide(avg(treated - control), sqrt((variance(treated) + variance(control)) / 2)) AS standardized_difference",
+        f"try_divide(avg(treated - control), {pooled_sd}) AS standardized_difference",
     ]
     matched = pairs.where("control IS NOT NULL").selectExpr(f"inline(array({measures}))")
     return matched.groupBy("measure", "role").agg(*[F.expr(figure) for figure in figures])

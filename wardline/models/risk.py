@@ -41,7 +41,9 @@ def risk_features(visits: DataFrame) -> DataFrame:
     history = (
         visit_timeline(with_file_year(visits))
         .distinct()
-        .with_columns(visit_no=position(), prev_day=previous("day"), first_day=overall(F.min, "day"), next_day=following("day"))
+        .with_columns(
+            visit_no=position(), prev_day=previous("day"), first_day=overall(F.min, "day"), next_day=following("day")
+        )
         .rows.withColumn("label", within_days(F.expr("next_day - day")))
     )
     bands = [f"coalesce(string({band}), 'unknown') AS {name}" for name, band in FEATURES.items()]
@@ -55,13 +57,17 @@ def train_risk_model(features: DataFrame) -> PipelineModel | None:
     if not n_visits:
         return None
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 13)
-    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / n_visits, standardization=False, tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=PRIOR_PRECISION / n_visits, standardization=False, tol=1e-5
+    )
     return Pipeline(stages=[hasher, regression]).fit(patterns)
 
 
 def score_quality(scores: DataFrame) -> dict[str, float | None]:
     """Mean log loss and the exact area under the ROC curve, for rows with a ``label`` and a ``risk``."""
-    levels = scores.groupBy("risk").agg(F.expr("double(sum(label)) AS hits"), F.expr("double(sum(1 - label)) AS misses"))
+    levels = scores.groupBy("risk").agg(
+        F.expr("double(sum(label)) AS hits"), F.expr("double(sum(1 - label)) AS misses")
+    )
     ranked = Timeline.of_result(levels, [], ["risk"]).with_columns(misses_so_far=running_sum("misses")).rows
     loss = "-hits * ln(greatest(risk, 1E-15)) - misses * ln(greatest(1 - risk, 1E-15))"
     quality = ranked.selectExpr(

@@ -128,7 +128,10 @@ def typed_records(
 def schema_drift(typed_layouts: DataFrame) -> DataFrame:
     """Per source and variable: the datasets that lack it, and its spellings, types and widths."""
     columns = typed_layouts.selectExpr(
-        "*", "split_part(dataset, '_', 2) AS source", "upper(column_name) AS variable", "end_col - start_col + 1 AS width"
+        "*",
+        "split_part(dataset, '_', 2) AS source",
+        "upper(column_name) AS variable",
+        "end_col - start_col + 1 AS width",
     ).withColumn("all_datasets", F.collect_set("dataset").over(Window.partitionBy("source")))
     return columns.groupBy("source", "variable").agg(
         F.size(F.collect_set("dataset")).alias("n_datasets"),

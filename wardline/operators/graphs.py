@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame, chunk_batches: int = CHUNK_BATCHES) -
             break
     labels = merges.pop()
     while merges:
-        later = labels.toDF("target", "final")
-        labels = merges.pop().join(later, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
+        followed = merges.pop().join(labels.toDF("target", "final"), "target", "left")
+        labels = followed.select("node", F.coalesce("final", "target").alias("target"))
     labels = materialize(labels)
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return labels.join(materialize(components), "target").drop("target")

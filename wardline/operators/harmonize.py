@@ -77,6 +77,5 @@ def _stack(tables: Sequence[DataFrame], columns: dict[str, dict[int, T.StructFie
             return f"NULL AS {quoted(first.name)}"
         return f"{as_text_sql(fields[index]) if drifts else quoted(fields[index].name)} AS {quoted(first.name)}"
 
-    return union_all(
-        [table.selectExpr(*[aligned(fields, index) for fields in columns.values()]) for index, table in enumerate(tables)]
-    )
+    selections = [[aligned(fields, index) for fields in columns.values()] for index in range(len(tables))]
+    return union_all([table.selectExpr(*selection) for table, selection in zip(tables, selections)])

@@ -18,7 +18,8 @@ DESIGN_ELEMENTS = {"weight": "DISCWT", "hospital": "HOSPID", "stratum": "STRATUM
 
 
 def _split_records(file_lines: DataFrame) -> DataFrame:
-    return file_lines.where("trim(line_text) <> ''").select("file_name", "line_no", written_fields("line_text").alias("fields"))
+    records = file_lines.where("trim(line_text) <> ''")
+    return records.select("file_name", "line_no", written_fields("line_text").alias("fields"))
 
 
 def _with_dataset(rows: DataFrame) -> DataFrame:
@@ -33,9 +34,8 @@ def csv_records(file_lines: DataFrame) -> DataFrame:
 
 def warn_of_width_mismatch(file_name: str, csv_width: int, spec_width: int) -> None:
     """Log that a file and its spec disagree on the number of columns."""
-    log.warning(
-        "%s has %d columns but its spec has %d; keeping %d.", file_name, csv_width, spec_width, min(csv_width, spec_width)
-    )
+    kept = min(csv_width, spec_width)
+    log.warning("%s has %d columns but its spec has %d; keeping %d.", file_name, csv_width, spec_width, kept)
 
 
 def reconcile_widths(file_lines: DataFrame, column_names: DataFrame) -> DataFrame:

@@ -52,7 +52,10 @@ def referral_regions(flagged: DataFrame) -> DataFrame:
         .join(main.toDF("dshospid", "main_destination"), "dshospid", "left")
         .join(connected_components(main).withColumnRenamed("node", "dshospid"), "dshospid", "left")
         .selectExpr(
-            "dshospid", "main_destination", "coalesce(component, dshospid) AS region_id", "coalesce(size, 1) AS region_size"
+            "dshospid",
+            "main_destination",
+            "coalesce(component, dshospid) AS region_id",
+            "coalesce(size, 1) AS region_size",
         )
     )
 

@@ -11,6 +11,7 @@ from wardline.operators.harmonize import union_all
 from wardline.sources.sizes import metadata_table
 
 COLUMN_SCHEMA = "column_no INT, dataset STRING, position INT, column_name STRING, data_type STRING"
+COUNT_SCHEMA = "dataset STRING, n_columns INT, n_rows BIGINT, n_values BIGINT"
 
 
 def _cells(dataset: DataFrame, first_column_no: int) -> DataFrame:
@@ -59,7 +60,7 @@ def count_values(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> Data
         )
         for name, dataset in datasets.items()
     ]
-    return union_all([metadata_table(spark, [], "dataset STRING, n_columns INT, n_rows BIGINT, n_values BIGINT"), *counts])
+    return union_all([metadata_table(spark, [], COUNT_SCHEMA), *counts])
 
 
 def _counts_sql(dataset: DataFrame) -> str:

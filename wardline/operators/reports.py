@@ -39,7 +39,8 @@ def revisit_summary(flagged: DataFrame) -> DataFrame:
 
 def patient_history(flagged: DataFrame) -> DataFrame:
     """The columns that tell a patient's course, in visit order."""
-    return flagged.select([name for name in HISTORY_COLUMNS if name in flagged.columns]).orderBy("visitlink", "visit_no")
+    columns = [name for name in HISTORY_COLUMNS if name in flagged.columns]
+    return flagged.select(columns).orderBy("visitlink", "visit_no")
 
 
 def patient_utilization(flagged: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def patient_utilization(flagged: DataFrame) -> DataFrame:
 def top_patients(utilization: DataFrame, count: int = TOP_PATIENTS) -> DataFrame:
     """The ``count`` patients with the most visits and their ``place``; ties go by patient number as text."""
     order = [F.desc("total_visits"), as_text(utilization, "visitlink")]
-    return utilization.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    leaders = utilization.orderBy(*order).limit(count)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def gap_histogram(flagged: DataFrame, bin_days: float = BIN_DAYS) -> DataFrame:
@@ -143,8 +145,9 @@ def rate_cube(visits: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .groupBy("cells")
         .agg(F.count("*").alias("patients"))
     )
+    texts = {name: as_text_sql(visits.schema[name], "cell") for name in dimensions}
     labels = [
-        f"IF(bit_get(subset, {index}) = 1, 'all', coalesce({as_text_sql(visits.schema[name], 'cell')}, 'unknown')) AS {name}"
+        f"IF(bit_get(subset, {index}) = 1, 'all', coalesce({texts[name]}, 'unknown')) AS {name}"
         for index, name in enumerate(dimensions)
     ]
     cube = (

@@ -54,7 +54,9 @@ def kaplan_meier(
     )
 
 
-def logrank_test(rows: DataFrame, exposed: Column, time: str = "days_between", event: str = "revisit_30day") -> DataFrame:
+def logrank_test(
+    rows: DataFrame, exposed: Column, time: str = "days_between", event: str = "revisit_30day"
+) -> DataFrame:
     """One row with the log-rank test (Mantel, 1966) of the exposed rows against the others."""
     is_event = F.col(event) == 1
     counts = (

@@ -88,7 +88,8 @@ def sum_in_spans(
     timeline = visit_timeline(merged, order=("_time", "_probe", "source_rank", "record_key"))
     if not count_copies:
         timeline = timeline.distinct()
-    readings = timeline.with_columns(**{name: running_sum(f"_value_{name}") for name in spans}).rows.where("_probe <> 0")
+    totals = timeline.with_columns(**{name: running_sum(f"_value_{name}") for name in spans})
+    readings = totals.rows.where("_probe <> 0")
 
     def reading(name: str, bound: tuple[float, int]) -> Column:
         return F.max(F.when(F.abs("_probe") == bounds.index(bound) + 1, F.col(name)))

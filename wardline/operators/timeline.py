@@ -15,7 +15,7 @@ from functools import reduce
 from operator import and_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.operators.ordered_columns import OrderedColumn

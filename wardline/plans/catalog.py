@@ -14,7 +14,9 @@ type Query = Callable[[SparkSession, str], DataFrame]
 
 def find_queries() -> dict[str, Query]:
     """Every public function of ``(spark, data_dir)`` in this package, other than the loaders."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)
+    ]
     return {
         name: function
         for module in modules

@@ -50,7 +50,8 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERIOD_RANGE_SCAN_SQL = f"""
-SELECT file_name, {FILE_YEAR_SQL} AS file_year, row_number() OVER (ORDER BY file_year, file_name)::INTEGER AS load_order,
+SELECT file_name, {FILE_YEAR_SQL} AS file_year,
+       row_number() OVER (ORDER BY file_year, file_name)::INTEGER AS load_order,
        count(*) AS n_rows, count(DISTINCT visitlink) AS patients
 FROM emergency_visits WHERE file_year BETWEEN 2013 AND 2015 GROUP BY file_name"""
 
@@ -66,7 +67,8 @@ _TEXT_TABLES_SQL = r"""
 stays AS (
     SELECT COLUMNS('^(file_name|zip|dshospid|hosp_nis|mrn|dx.|pr.)$'),
            regexp_replace(
-               COLUMNS(* EXCLUDE (file_name, zip, dshospid, hosp_nis, mrn, dx1, dx2, dx3, dx4, dx5, dx6, pr1, pr2))::VARCHAR,
+               COLUMNS(* EXCLUDE (file_name, zip, dshospid, hosp_nis, mrn, dx1, dx2, dx3, dx4, dx5, dx6, pr1,
+                      pr2))::VARCHAR,
                '\.0$', ''),
            'SID' AS source
     FROM inpatient_stays),
@@ -87,7 +89,8 @@ def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_tables(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> list[DataFrame]:
-    return [harmonize.tag_source(harmonize.stringify(read_source(spark, data_dir, source)), source) for source in sources]
+    tables = {source: harmonize.stringify(read_source(spark, data_dir, source)) for source in sources}
+    return [harmonize.tag_source(table, source) for source, table in tables.items()]
 
 
 UNION_BY_NAME_SQL = f"WITH {_TEXT_TABLES_SQL} SELECT {_STAY_COLUMNS_SQL}, aweekend, service_codes, source FROM stacked"
@@ -100,7 +103,8 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNION_SHARED_COLUMNS_SQL = f"""WITH {_TEXT_TABLES_SQL}
-SELECT * EXCLUDE (died, dx4, dx5, dx6, pr2) FROM (SELECT {_STAY_COLUMNS_SQL}, source FROM stacked WHERE source <> 'SASD')"""
+SELECT * EXCLUDE (died, dx4, dx5, dx6, pr2)
+FROM (SELECT {_STAY_COLUMNS_SQL}, source FROM stacked WHERE source <> 'SASD')"""
 
 
 def union_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +126,8 @@ YEAR_FROM_FILE_SQL = f"SELECT record_key, file_name, data_year, {FILE_YEAR_SQL}
 
 def year_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each emergency record's year of discharge beside the year of the dataset it was filed in."""
-    return harmonize.with_file_year(read_source(spark, data_dir, EMERGENCY).select("record_key", "file_name", "data_year"))
+    records = read_source(spark, data_dir, EMERGENCY).select("record_key", "file_name", "data_year")
+    return harmonize.with_file_year(records)
 
 
 LINKABLE_VISITS_SQL = "FROM emergency_visits WHERE visitlink IS NOT NULL AND daystoevent IS NOT NULL"

@@ -57,7 +57,8 @@ def emergency_to_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POST_SURGERY_REVISITS_SQL = f"""WITH {SETTINGS_SQL},
 outcomes AS (
-    SELECT surgery.pr1, count(*) FILTER (later.source = 'SEDD') AS n_emergency, count(*) FILTER (later.source = 'SID') AS n_stays
+    SELECT surgery.pr1, count(*) FILTER (later.source = 'SEDD') AS n_emergency,
+           count(*) FILTER (later.source = 'SID') AS n_stays
     FROM dated surgery
     LEFT JOIN acute later ON later.visitlink = surgery.visitlink AND later.day - surgery.day BETWEEN 1 AND 30
     WHERE surgery.source = 'SASD' GROUP BY surgery.record_key, surgery.pr1)
@@ -86,14 +87,16 @@ GROUP BY ALL"""
 def prior_year_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each emergency visit, the patient's use of hospitals in the 365 days before it."""
     return follow_up.prior_utilization(
-        load_visits(spark, data_dir, EMERGENCY_ONLY, dated=True), load_visits(spark, data_dir, COMBINED, "los", dated=True)
+        load_visits(spark, data_dir, EMERGENCY_ONLY, dated=True),
+        load_visits(spark, data_dir, COMBINED, "los", dated=True),
     )
 
 
 CONDITION_INDEX_OUTCOMES_SQL = f"""WITH {COMBINED_VISITS_SQL},
 known AS (SELECT *, {IS_DIABETES_SQL} AS is_condition FROM visits WHERE day IS NOT NULL)
 SELECT visit.visitlink, visit.day, visit.source, visit.record_key, min(later.day) - visit.day AS days_to_next,
-       arg_min(later.source, later.visit_no) AS next_source, count(*) FILTER (later.day - visit.day <= 30) AS visits_30d,
+       arg_min(later.source, later.visit_no) AS next_source,
+       count(*) FILTER (later.day - visit.day <= 30) AS visits_30d,
        count(*) FILTER (later.is_condition AND later.day - visit.day <= 180) AS condition_visits_180d
 FROM known visit LEFT JOIN known later ON later.visitlink = visit.visitlink AND later.visit_no > visit.visit_no
 WHERE visit.is_condition AND (visit.visit_no = 1 OR visit.days_between >= 180)
@@ -106,8 +109,10 @@ def condition_index_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CARE_EPISODES_SQL = f"""WITH {DATED_VISITS_SQL},
-starts AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY visitlink ORDER BY day) > 30, true) AS is_start FROM dated),
-numbered AS (SELECT *, sum(is_start::INTEGER) OVER (PARTITION BY visitlink ORDER BY day)::INTEGER AS episode_no FROM starts)
+starts AS (
+    SELECT *, coalesce(day - lag(day) OVER (PARTITION BY visitlink ORDER BY day) > 30, true) AS is_start FROM dated),
+numbered AS (
+    SELECT *, sum(is_start::INTEGER) OVER (PARTITION BY visitlink ORDER BY day)::INTEGER AS episode_no FROM starts)
 SELECT visitlink, episode_no, min(day) AS first_day, max(day) AS last_day, count(*) AS visits,
        count(*) FILTER (source = 'SID') AS stays, count(DISTINCT dshospid) AS hospitals,
        coalesce(sum(totchg) FILTER (totchg > 0), 0) AS total_charge
@@ -172,7 +177,8 @@ def care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
 DIAGNOSIS_TRANSITIONS_SQL = f"""WITH {COMBINED_VISITS_SQL}
 SELECT prev_dx1, row_number() OVER (PARTITION BY prev_dx1 ORDER BY count(*) DESC, dx1)::INTEGER AS place, dx1,
        count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY prev_dx1) AS share
-FROM visits WHERE revisit_30day = 1 AND prev_dx1 IS NOT NULL AND dx1 IS NOT NULL GROUP BY prev_dx1, dx1 QUALIFY place <= 5"""
+FROM visits WHERE revisit_30day = 1 AND prev_dx1 IS NOT NULL AND dx1 IS NOT NULL GROUP BY prev_dx1, dx1
+QUALIFY place <= 5"""
 
 
 def diagnosis_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

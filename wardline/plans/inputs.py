@@ -18,7 +18,9 @@ COMBINED = (INPATIENT, EMERGENCY)
 ALL_SETTINGS = (INPATIENT, EMERGENCY, SURGERY)
 
 
-def _stack(spark: SparkSession, data_dir: str, sources: Sequence[str], prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _stack(
+    spark: SparkSession, data_dir: str, sources: Sequence[str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     return union_all(rank_sources({source: prepare(read_source(spark, data_dir, source)) for source in sources}))
 
 
@@ -37,7 +39,9 @@ def load_records(spark: SparkSession, data_dir: str, sources: Sequence[str], *co
     return _stack(spark, data_dir, sources, lambda records: records.select(*columns))
 
 
-def load_visits(spark: SparkSession, data_dir: str, sources: Sequence[str], *columns: str, dated: bool = False) -> DataFrame:
+def load_visits(
+    spark: SparkSession, data_dir: str, sources: Sequence[str], *columns: str, dated: bool = False
+) -> DataFrame:
     """The settings' linkable visits, or only the ``dated`` ones, with their order and the named columns."""
 
     def prepare(records: DataFrame) -> DataFrame:
@@ -83,7 +87,8 @@ visits AS (
     LEFT JOIN numbered prior ON prior.visitlink = this.visitlink AND prior.visit_no = this.visit_no - 1),
 firsts AS (
     SELECT visitlink, arg_min(age, visit_no)::BIGINT::VARCHAR AS first_age,
-           arg_min(female, visit_no)::BIGINT::VARCHAR AS first_sex, arg_min(pay1, visit_no)::BIGINT::VARCHAR AS first_payer
+           arg_min(female, visit_no)::BIGINT::VARCHAR AS first_sex,
+           arg_min(pay1, visit_no)::BIGINT::VARCHAR AS first_payer
     FROM numbered GROUP BY visitlink)"""
 
 EMERGENCY_VISITS_SQL = f"{RECORDS_SQL}, chosen AS (FROM records WHERE source = 'SEDD'), {_SEQUENCE_SQL}"

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
-from wardline.models import associations, bootstrap, hazard, hospital_effects, matching, odds, risk, segments, stay_length
+from wardline.models import (
+    associations,
+    bootstrap,
+    hazard,
+    hospital_effects,
+    matching,
+    odds,
+    risk,
+    segments,
+    stay_length,
+)
 from wardline.operators.follow_up import flag_readmissions
 from wardline.plans.inputs import (
     ALL_SETTINGS,
@@ -44,7 +54,8 @@ def revisit_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected length of each stay of the latest year, learnt from the earlier years."""
-    return stay_length.predict_latest_year(read_source(spark, data_dir, INPATIENT), scratch_folder(spark, "stay-length"))
+    stays = read_source(spark, data_dir, INPATIENT)
+    return stay_length.predict_latest_year(stays, scratch_folder(spark, "stay-length"))
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,18 +74,22 @@ items AS (
     WHERE code <> ''),
 subsets AS (
     SELECT record_key, [code] AS codes FROM items
-    UNION ALL SELECT record_key, list_append(codes, code) FROM subsets JOIN items USING (record_key) WHERE code > codes[-1]),
-itemsets AS (SELECT codes, count(*) AS stays, (SELECT count(DISTINCT record_key) FROM items) AS n FROM subsets GROUP BY codes),
+    UNION ALL SELECT record_key, list_append(codes, code) FROM subsets JOIN items USING (record_key)
+    WHERE code > codes[-1]),
+itemsets AS (
+    SELECT codes, count(*) AS stays, (SELECT count(DISTINCT record_key) FROM items) AS n FROM subsets GROUP BY codes),
 candidates AS (SELECT *, unnest(codes) AS consequent FROM itemsets WHERE stays >= 3 AND 500 * stays >= n)
 SELECT given.codes AS antecedent, consequent, rule.stays, rule.stays / given.stays AS confidence,
        confidence / (single.stays / rule.n) AS lift
 FROM (SELECT *, [code FOR code IN codes IF code <> consequent] AS rest FROM candidates) rule
-JOIN itemsets given ON given.codes = rest JOIN itemsets single ON single.codes = [consequent] WHERE confidence >= 0.25"""
+JOIN itemsets given ON given.codes = rest JOIN itemsets single ON single.codes = [consequent]
+WHERE confidence >= 0.25"""
 
 
 def diagnosis_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which diagnoses occur together in inpatient stays, as association rules."""
-    return associations.diagnosis_rules(read_source(spark, data_dir, INPATIENT), [f"dx{number}" for number in range(1, 7)])
+    diagnoses = [f"dx{number}" for number in range(1, 7)]
+    return associations.diagnosis_rules(read_source(spark, data_dir, INPATIENT), diagnoses)
 
 
 def _matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +108,7 @@ def matched_cohort_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_random_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-standardized readmission rates per hospital, with small hospitals shrunk toward the mean."""
-    stays = load_visits(spark, data_dir, INPATIENT_ONLY, "dshospid", "los", "dispuniform", "died", *DESCRIPTION, dated=True)
+    stays = load_visits(
+        spark, data_dir, INPATIENT_ONLY, "dshospid", "los", "dispuniform", "died", *DESCRIPTION, dated=True
+    )
     return hospital_effects.standardized_readmission_rates(flag_readmissions(stays))

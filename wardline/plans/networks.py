@@ -20,7 +20,8 @@ from wardline.sources.scratch import materialize
 
 TRANSFER_NETWORK_SQL = f"""WITH {RECORDS_SQL},
 moves AS (
-    SELECT visitlink, lag(dshospid) OVER course AS from_hospital, dshospid AS to_hospital, lag(source) OVER course AS origin
+    SELECT visitlink, lag(dshospid) OVER course AS from_hospital, dshospid AS to_hospital,
+           lag(source) OVER course AS origin
     FROM records WHERE source <> 'SASD' AND visitlink IS NOT NULL AND daystoevent IS NOT NULL
     WINDOW course AS (PARTITION BY visitlink ORDER BY day NULLS LAST, source, record_key)
     QUALIFY from_hospital <> to_hospital AND day = lag(day + los) OVER course AND asource = 2

@@ -1,6 +1,7 @@
 """Queries about patients: rosters, utilization, samples and procedure cohorts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.operators import cohorts, reports
@@ -21,7 +22,6 @@ from wardline.plans.inputs import (
 from wardline.plans.revisit_tables import per_visit
 from wardline.sources.datasets import write_datasets
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import SOURCE_TABLES
 
 PANEL_SHARE = 0.05
 
@@ -79,7 +79,8 @@ def top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PATIENT_HISTORY_SQL = f"""WITH {EMERGENCY_VISITS_SQL}
 SELECT visitlink, visit_no, data_year::INTEGER AS data_year, file_name, day, days_between, revisit_30day FROM visits
-WHERE visitlink IN (SELECT visitlink FROM visits GROUP BY visitlink ORDER BY count(*) DESC, visitlink::VARCHAR LIMIT 6)"""
+WHERE visitlink IN (SELECT visitlink FROM visits GROUP BY visitlink
+       ORDER BY count(*) DESC, visitlink::VARCHAR LIMIT 6)"""
 
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,9 @@ def pre_procedure_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_panel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the complete histories of a repeatable 5% of patients, and count each one's rows."""
     counts = {EMERGENCY: "emergency_rows", INPATIENT: "inpatient_rows", SURGERY: "surgery_rows"}
-    panel = {
-        SOURCE_TABLES[source]: cohorts.panel_records(read_source(spark, data_dir, source), PANEL_SHARE) for source in counts
-    }
+    panel = {source: cohorts.panel_records(read_source(spark, data_dir, source), PANEL_SHARE) for source in counts}
     written = write_datasets(spark, panel, scratch_folder(spark, "panel"))
-    rows = union_all([tag_source(written[SOURCE_TABLES[source]].select("visitlink"), name) for source, name in counts.items()])
-    return rows.groupBy("visitlink").pivot("source", list(counts.values())).count().fillna(0)
+    rows = union_all([tag_source(records.select("visitlink"), source) for source, records in written.items()])
+    return rows.groupBy("visitlink").agg(
+        *[F.count_if(F.col("source") == source).alias(name) for source, name in counts.items()]
+    )

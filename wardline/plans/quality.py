@@ -35,7 +35,8 @@ def duplicate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PATIENT_ATTRIBUTE_CONFLICTS_SQL = f"""WITH {DATED_VISITS_SQL}
-SELECT visitlink, count(*) AS visits, count(DISTINCT female)::INTEGER AS n_sexes, count(DISTINCT race)::INTEGER AS n_races,
+SELECT visitlink, count(*) AS visits, count(DISTINCT female)::INTEGER AS n_sexes,
+       count(DISTINCT race)::INTEGER AS n_races,
        max(365 * age - day) FILTER (age >= 0) - min(365 * age - day) FILTER (age >= 0) AS age_spread_days
 FROM dated GROUP BY visitlink HAVING n_sexes > 1 OR n_races > 1 OR age_spread_days > 730"""
 

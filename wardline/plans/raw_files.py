@@ -50,7 +50,8 @@ state_variables AS (
     FROM state_fields WHERE name <> '' AND start_col BETWEEN 1 AND end_col),
 layout AS (
     SELECT dataset, position,
-           coalesce([name || '.' || k FOR k IN range(1, len(taken) + 1) IF name || '.' || k NOT IN taken][repeats], name)
+           coalesce([name || '.' || k FOR k IN range(1, len(taken) + 1) IF name || '.' || k NOT IN taken][repeats],
+                  name)
            AS column_name, start_col, end_col
     FROM state_variables)"""
 
@@ -98,7 +99,8 @@ SELECT dataset, column_name, data_type, n_values, n_whole, n_decimal FROM column
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each state column, judged from all of its values."""
-    return _typed_layouts(spark, data_dir).select("dataset", "column_name", "data_type", "n_values", "n_whole", "n_decimal")
+    columns = _typed_layouts(spark, data_dir)
+    return columns.select("dataset", "column_name", "data_type", "n_values", "n_whole", "n_decimal")
 
 
 NULL_SENTINELS_SQL = f"""WITH {STATE_VALUES_SQL},
@@ -180,7 +182,8 @@ ordered_elements AS (
     QUALIFY count(coalesce(element_name, element_label)) OVER (PARTITION BY dataset) > 0),
 column_names AS (
     SELECT dataset, ordering, position, element_no,
-           coalesce([name || '.' || k FOR k IN range(1, len(taken) + 1) IF name || '.' || k NOT IN taken][repeats], name)
+           coalesce([name || '.' || k FOR k IN range(1, len(taken) + 1) IF name || '.' || k NOT IN taken][repeats],
+                  name)
            AS column_name
     FROM (SELECT *, row_number() OVER (PARTITION BY dataset, ordering, name ORDER BY position) - 1 AS repeats,
                  list(name) OVER (PARTITION BY dataset, ordering) AS taken
@@ -265,7 +268,8 @@ payers AS (
 hospitals AS (
     SELECT payers.*, stratum, hospital, sum(if(used.pay1 IS NOT DISTINCT FROM payers.pay1, weight, 0)) AS total
     FROM payers JOIN used USING (dataset) GROUP BY ALL),
-strata AS (SELECT * EXCLUDE (hospital, total), coalesce(count(*) * var_samp(total), 0) AS part FROM hospitals GROUP BY ALL)
+strata AS (
+    SELECT * EXCLUDE (hospital, total), coalesce(count(*) * var_samp(total), 0) AS part FROM hospitals GROUP BY ALL)
 SELECT dataset, pay1, records, weighted_visits, mean_age, sqrt(sum(part)) AS std_err FROM strata GROUP BY ALL"""
 
 

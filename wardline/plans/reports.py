@@ -97,7 +97,8 @@ def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.kaplan_meier(load_flagged(spark, data_dir, COMBINED))
 
 
-KAPLAN_MEIER_CI_SQL = f"WITH {EMERGENCY_VISITS_SQL}, {_CURVE_SQL} SELECT time, surv, std_err, ci_lower, ci_upper FROM curve"
+KAPLAN_MEIER_CI_SQL = f"""WITH {EMERGENCY_VISITS_SQL}, {_CURVE_SQL}
+SELECT time, surv, std_err, ci_lower, ci_upper FROM curve"""
 
 
 def kaplan_meier_ci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,9 @@ def kaplan_meier_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOGRANK_BY_CONDITION_SQL = f"""WITH {COMBINED_VISITS_SQL},
-gaps AS (SELECT *, coalesce(starts_with(prev_dx1, '250'), false)::INTEGER AS exposed FROM visits WHERE days_between NOT NULL),
+gaps AS (
+    SELECT *, coalesce(starts_with(prev_dx1, '250'), false)::INTEGER AS exposed FROM visits
+    WHERE days_between NOT NULL),
 times AS (
     SELECT sum(exposed) AS exposed_here, sum(1 - exposed) AS other_here, sum(exposed * revisit_30day) AS exposed_events,
            sum(revisit_30day) AS d, sum(count(*)) OVER later AS n, sum(sum(exposed)) OVER later / n AS p
@@ -201,7 +204,8 @@ ranking AS (
            row_number() OVER (ORDER BY revisit_rate DESC, dx1 NULLS LAST)::INTEGER AS rate_rank
     FROM visits GROUP BY dx1 HAVING count(*) > 100)"""
 
-DIAGNOSIS_REVISIT_RATE_SQL = f"WITH {EMERGENCY_VISITS_SQL}, {_RANKING_SQL} SELECT dx1, visits, revisit_rate FROM ranking"
+DIAGNOSIS_REVISIT_RATE_SQL = f"""WITH {EMERGENCY_VISITS_SQL}, {_RANKING_SQL}
+SELECT dx1, visits, revisit_rate FROM ranking"""
 
 
 def diagnosis_revisit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,13 +240,15 @@ def yearly_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVISIT_WINDOW_RATES_SQL = f"""WITH {COMBINED_VISITS_SQL}
 SELECT source, limit_days, count(*) AS visits, count(*) FILTER (days_between <= limit_days) AS revisits,
-       count(*) FILTER (days_between - prev_los <= limit_days) AS discharge_revisits, revisits / count(*) AS revisit_rate
+       count(*) FILTER (days_between - prev_los <= limit_days) AS discharge_revisits,
+       revisits / count(*) AS revisit_rate
 FROM (SELECT *, unnest([3, 7, 14, 30, 60, 90, 180]) AS limit_days FROM visits) GROUP BY source, limit_days"""
 
 
 def revisit_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revisit counts change with the day limit, and with counting from discharge."""
-    return reports.rates_by_day_limit(add_discharge_gap(load_flagged(spark, data_dir, COMBINED, "los", previous=["los"])))
+    visits = load_flagged(spark, data_dir, COMBINED, "los", previous=["los"])
+    return reports.rates_by_day_limit(add_discharge_gap(visits))
 
 
 REVISIT_RATE_CUBE_SQL = f"""WITH {COMBINED_VISITS_SQL},
@@ -263,7 +269,8 @@ def revisit_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOSPITAL_STANDARDIZED_RATIO_SQL = f"""WITH {COMBINED_VISITS_SQL},
-outcomes AS (SELECT *, lead(revisit_30day, 1, 0) OVER (PARTITION BY visitlink ORDER BY visit_no) AS returned FROM visits),
+outcomes AS (
+    SELECT *, lead(revisit_30day, 1, 0) OVER (PARTITION BY visitlink ORDER BY visit_no) AS returned FROM visits),
 rated AS (SELECT *, avg(returned) OVER (PARTITION BY source, floor(age / 10), female, pay1) AS rate FROM outcomes)
 SELECT dshospid, count(*) AS visits, sum(returned)::BIGINT AS observed, sum(rate) AS expected,
        observed / nullif(expected, 0) AS ratio
@@ -283,7 +290,8 @@ patients AS (
     SELECT visitlink, count(*) AS n_visits, sum(revisit_30day) AS n_revisits, count(DISTINCT [data_year]) AS n_years
     FROM visits GROUP BY visitlink)
 SELECT coalesce(sum(n_visits), 0)::BIGINT AS total_visits, coalesce(sum(n_revisits), 0)::BIGINT AS total_revisits_30d,
-       count(*) AS patients, count(*) FILTER (n_years > 1) AS multi_year_patients, coalesce(max(n_visits), 0) AS most_visits,
+       count(*) AS patients, count(*) FILTER (n_years > 1) AS multi_year_patients,
+       coalesce(max(n_visits), 0) AS most_visits,
        coalesce(arg_min(n_visits, md5('42' || visitlink)), 0) AS history_visits,
        (SELECT count(DISTINCT (prev_year, file_year)) FROM cross_year) AS year_pairs,
        (SELECT count(*) FROM cross_year) AS cross_year_revisits

@@ -109,7 +109,8 @@ SELECT visitlink, visit_no, source, record_key, days_between FROM visits WHERE r
 
 def revisits_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays and emergency visits that are revisits."""
-    return per_visit(revisits.revisits_only(load_flagged(spark, data_dir, COMBINED)), "source", "record_key", "days_between")
+    returns = revisits.revisits_only(load_flagged(spark, data_dir, COMBINED))
+    return per_visit(returns, "source", "record_key", "days_between")
 
 
 STABLE_ATTRIBUTES_SQL = f"""WITH {EMERGENCY_VISITS_SQL}
@@ -150,8 +151,8 @@ SELECT visitlink, visit_no, record_key, prev_dshospid, dshospid, is_potential_tr
 def potential_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stay continues the one before it at another hospital."""
     carried = ["los", "dshospid", "dispuniform"]
-    stays = revisits.flag_transfers(load_flagged(spark, data_dir, INPATIENT_ONLY, "asource", *carried, previous=carried))
-    return per_visit(stays, "record_key", "prev_dshospid", "dshospid", "is_potential_transfer")
+    stays = load_flagged(spark, data_dir, INPATIENT_ONLY, "asource", *carried, previous=carried)
+    return per_visit(revisits.flag_transfers(stays), "record_key", "prev_dshospid", "dshospid", "is_potential_transfer")
 
 
 DIAGNOSIS_FLAG_SQL = f"SELECT record_key, dx1, {IS_DIABETES_SQL} AS condition_flag FROM emergency_visits"

@@ -28,13 +28,16 @@ def stream_state_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "state_file_lines", LINE_SCHEMA)
     for stream in ingest.convert_arriving_lines(lines, load_state_layouts(spark, data_dir), folder):
         stream.awaitTermination()
-    variables = [f"variables['{name.upper()}'] AS {name}" for name in ("visitlink", "daystoevent", "age", "dispuniform")]
+    variables = [
+        f"variables['{name.upper()}'] AS {name}" for name in ("visitlink", "daystoevent", "age", "dispuniform")
+    ]
     records = ingest.read_converted_records(spark, folder)
     return records.selectExpr("dataset", "line_no", "variables['KEY'] AS record_key", *variables)
 
 
 STREAM_REVISIT_FLAGS_SQL = f"""WITH {SETTINGS_SQL}
-SELECT record_key, visitlink, day, day - lag(day) OVER (PARTITION BY visitlink ORDER BY day, record_key) AS days_between,
+SELECT record_key, visitlink, day, day - lag(day) OVER (PARTITION BY visitlink
+       ORDER BY day, record_key) AS days_between,
        coalesce(days_between <= 30, false)::INTEGER AS revisit_30day
 FROM emergencies"""
 
@@ -53,7 +56,8 @@ STREAM_AVG_AGE_SQL = "SELECT race, female, count(*) AS stays, avg(age) AS avg_ag
 def stream_avg_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age by race and sex, kept current as inpatient datasets arrive."""
     table = KeyedTable(spark, scratch_folder(spark, "stream"), ("race", "female"))
-    monitors.follow_mean_age(stream_table(spark, data_dir, "inpatient_stays", INPATIENT_SCHEMA), table).awaitTermination()
+    stays = stream_table(spark, data_dir, "inpatient_stays", INPATIENT_SCHEMA)
+    monitors.follow_mean_age(stays, table).awaitTermination()
     return table.read()
 
 
@@ -66,12 +70,16 @@ def stream_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, scratch_folder(spark, "stream"), RECORD_KEY)
     messages = stream_table(spark, data_dir, "emergency_updates", MESSAGE_SCHEMA)
     monitors.follow_latest_records(messages, table).awaitTermination()
-    return table.read().select("record_key", "update_id", "sent_at", "is_void", "visitlink", "daystoevent", "dx1", "totchg")
+    return table.read().select(
+        "record_key", "update_id", "sent_at", "is_void", "visitlink", "daystoevent", "dx1", "totchg"
+    )
 
 
 STREAM_DAILY_INTAKE_SQL = f"""
-SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_date, dshospid, count(*) AS messages, count(*) FILTER (is_void) AS voids,
-       count(*) FILTER (NOT is_void AND (visitlink IS NULL OR regexp_full_match(daystoevent, {READABLE_SQL}) IS NOT TRUE))
+SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_date, dshospid, count(*) AS messages,
+       count(*) FILTER (is_void) AS voids,
+       count(*) FILTER (
+           NOT is_void AND (visitlink IS NULL OR regexp_full_match(daystoevent, {READABLE_SQL}) IS NOT TRUE))
        AS unlinkable
 FROM (SELECT DISTINCT * FROM emergency_updates) GROUP BY ALL"""
 
@@ -79,7 +87,8 @@ FROM (SELECT DISTINCT * FROM emergency_updates) GROUP BY ALL"""
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, voids and unlinkable records per day and hospital, revised by late messages."""
     table = KeyedTable(spark, scratch_folder(spark, "stream"), monitors.INTAKE_KEY)
-    monitors.follow_daily_intake(stream_table(spark, data_dir, "emergency_updates", MESSAGE_SCHEMA), table).awaitTermination()
+    messages = stream_table(spark, data_dir, "emergency_updates", MESSAGE_SCHEMA)
+    monitors.follow_daily_intake(messages, table).awaitTermination()
     return table.read()
 
 

@@ -19,6 +19,7 @@ from wardline.sources.scratch import materialize
 from wardline.sources.sizes import input_bytes
 from wardline.streaming.runner import start_batches
 
+LINK_COLUMNS = ("record_key", "visitlink", "daystoevent")
 INTAKE_KEY = ("sent_date", "dshospid")
 # Stays that outweigh a batch by this much are first narrowed to the batch's patients.
 SMALL_BATCH_RATIO = 3
@@ -35,8 +36,11 @@ def _distinct_arrivals(batch: DataFrame) -> DataFrame:
 
 def follow_revisit_flags(records: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
     """Keep each record's gap and revisit flag, keyed by ``record_key``. A late record revises the one after it."""
-    arrivals = records.select("record_key", "visitlink", "daystoevent")
-    return start_batches(arrivals, lambda batch: add_records(table, _distinct_arrivals(batch)), _checkpoint(table), every)
+
+    def revise_flags(batch: DataFrame) -> None:
+        add_records(table, _distinct_arrivals(batch))
+
+    return start_batches(records.select(*LINK_COLUMNS), revise_flags, _checkpoint(table), every)
 
 
 def follow_mean_age(stays: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
@@ -85,4 +89,4 @@ def follow_post_discharge_visits(
         alerts = visits_after_discharge(visits, relevant)
         table.upsert(alerts.join(table.read(), "record_key", "left_anti") if table.exists() else alerts)
 
-    return start_batches(records.select("record_key", "visitlink", "daystoevent"), append_alerts, _checkpoint(table), every)
+    return start_batches(records.select(*LINK_COLUMNS), append_alerts, _checkpoint(table), every)
