@@ -1,4 +1,4 @@
-"""Audits that return counts and set the faulty rows aside for inspection."""
+"""Audits that return counts, and warn of what is faulty or set it aside for inspection."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.fixed_width import NOTICE_LINES, with_dataset
 from wardline.operators.harmonize import stack_by_name, tag_source, union_all
+from wardline.operators.national_files import reconcile_widths, warn_of_width_mismatch
 from wardline.operators.quality import linkage_counts, with_linkage_class
 from wardline.sources.datasets import write_dataset
 from wardline.sources.scratch import materialize
@@ -19,10 +20,18 @@ def audit_linkage(by_source: Mapping[str, DataFrame], rejects_dir: str) -> DataF
     return union_all([linkage_counts(records) for records in classified])
 
 
+def audit_csv_widths(file_lines: DataFrame, column_names: DataFrame) -> DataFrame:
+    """Compare each national file's width with its spec's, and warn of every mismatch."""
+    widths = materialize(reconcile_widths(file_lines, column_names))
+    for file in collect_metadata(widths.where("mismatch")):
+        warn_of_width_mismatch(file.file_name, file.csv_width, file.spec_width)
+    return widths
+
+
 def audit_raw_lines(file_lines: DataFrame, layouts: DataFrame, faults_dir: str) -> DataFrame:
     """Count each state file's blank, short, long and repeated lines, and write them with their ``reason``.
 
-    A line may have two reasons. Repeats are found by SHA-256 digests, so no text is shuffled.
+    A line may have two reasons. Repeats are found by counting SHA-256 digests instead of whole texts.
     """
     lines = file_lines.withColumn(
         "digest", F.expr(f"IF(line_no > {NOTICE_LINES} AND trim(line_text) <> '', unhex(sha2(line_text, 256)), NULL)")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators.profiles import count_values, profile_columns
 from wardline.session import WIDE_RECORD_SETTINGS, run_concurrently, session_settings
 from wardline.sources.datasets import CASE_SENSITIVE
-from wardline.sources.sizes import collect_metadata, metadata_table
+from wardline.sources.scratch import materialize
+from wardline.sources.sizes import metadata_table
 
 DONE = "done"
 FAILED = "failed"
@@ -74,5 +75,4 @@ def _describe_written(
     paths = {each.dataset: each.path for each in conversions if each.status == DONE}
     with session_settings(spark, CONVERSION_SETTINGS):
         written = run_concurrently(spark, lambda path: spark.read.parquet(path), paths.values())
-        described = describe(spark, dict(zip(paths, written)))
-        return metadata_table(spark, collect_metadata(described), described.schema)
+        return materialize(describe(spark, dict(zip(paths, written))))

@@ -13,6 +13,7 @@ from wardline.operators.revisits import flag_revisits, flag_visits
 from wardline.operators.visits import as_dated_visits, look_back, visit_timeline
 from wardline.sources.keyed_table import DELETED, KeyedTable
 from wardline.sources.scratch import materialize
+from wardline.sources.tables import with_row_no
 
 GAP_INPUTS = ("record_key", "visitlink", "day")
 VISIT_KEY = ("visitlink", "visit_no")
@@ -45,7 +46,7 @@ def revise_patients(
         touched = touched.union(stored.join(withdrawn, withdrawn.columns, "left_semi").select("visitlink"))
     before = materialize(stored.join(materialize(touched.distinct()), "visitlink", "left_semi"))
     kept = before if withdrawn is None else before.join(withdrawn, withdrawn.columns, "left_anti")
-    visits = materialize(kept.select(added.columns).union(added)).withColumn("row_no", F.col("_metadata.row_index"))
+    visits = with_row_no(materialize(kept.select(added.columns).union(added)))
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*table.key, F.struct(*stored.columns).alias(name))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import DIABETES_PATTERN, REVISIT_DAYS, within_days
 from wardline.models.covariates import count_patterns
-from wardline.models.holdout import is_filed_in, latest_file_year
 from wardline.operators.harmonize import with_file_year
 from wardline.operators.ordered_columns import following, overall, position, previous, running_sum
 from wardline.operators.timeline import Timeline
 from wardline.operators.visits import visit_timeline
+from wardline.operators.years import is_filed_in, latest_file_year
 from wardline.sources.datasets import write_dataset
 from wardline.sources.filesystem import write_note
 from wardline.sources.scratch import materialize

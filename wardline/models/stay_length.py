@@ -11,8 +11,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.models.holdout import is_filed_in, latest_file_year
 from wardline.operators.harmonize import union_all, with_file_year
+from wardline.operators.years import is_filed_in, latest_file_year
 from wardline.sources.datasets import write_dataset
 from wardline.sources.filesystem import write_note
 from wardline.sources.scratch import materialize

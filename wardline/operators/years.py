@@ -1,4 +1,4 @@
-"""Splitting records by time: earlier years train a model and the latest one tests it."""
+"""Telling the latest year's records from the earlier ones, to test a model on them or to add them to a table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

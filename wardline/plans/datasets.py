@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.jobs import age_export
-from wardline.jobs.revisit_table import count_datasets
+from wardline.jobs.dataset_scans import count_datasets
 from wardline.operators import harmonize
 from wardline.operators.reports import mean_age
 from wardline.operators.visits import linkable

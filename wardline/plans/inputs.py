@@ -3,13 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.operators.harmonize import union_all
 from wardline.operators.revisits import revisit_timeline
 from wardline.operators.visits import as_dated_visits, as_visits, rank_sources
-from wardline.sources.tables import SOURCE_TABLES, read_table, table_path
+from wardline.sources.tables import SOURCE_TABLES, read_table, table_path, with_row_no
 
 # Choices of care settings. On one day, visits of an earlier setting come first.
 EMERGENCY_ONLY = (EMERGENCY,)
@@ -46,7 +45,7 @@ def load_visits(
 
     def prepare(records: DataFrame) -> DataFrame:
         visits = as_dated_visits(records) if dated else as_visits(records)
-        return visits.select("visitlink", "day", "record_key", F.col("_metadata.row_index").alias("row_no"), *columns)
+        return with_row_no(visits).select("visitlink", "day", "record_key", "row_no", *columns)
 
     return _stack(spark, data_dir, sources, prepare)
 

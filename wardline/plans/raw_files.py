@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.missing import MISSING_VALUES
-from wardline.jobs.audits import audit_raw_lines
+from wardline.jobs.audits import audit_csv_widths, audit_raw_lines
 from wardline.operators import fixed_width, layouts, national_files
 from wardline.plans.inputs import READABLE_SQL
 from wardline.sources.scratch import scratch_folder
@@ -239,12 +239,7 @@ FROM widths LEFT JOIN specs USING (dataset) GROUP BY ALL"""
 def csv_width_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each national file's width against its spec's, with a warning for every mismatch."""
     names = layouts.national_column_names(national_layout_catalog(spark, data_dir))
-    widths = national_files.reconcile_widths(_national_lines(spark, data_dir), names)
-    files = collect_metadata(widths)
-    for file in files:
-        if file.mismatch:
-            national_files.warn_of_width_mismatch(file.file_name, file.csv_width, file.spec_width)
-    return metadata_table(spark, files, widths.schema)
+    return audit_csv_widths(_national_lines(spark, data_dir), names)
 
 
 NATIONAL_WEIGHTED_ESTIMATES_SQL = f"""WITH {NATIONAL_LAYOUT_SQL}, {CSV_RECORDS_SQL},

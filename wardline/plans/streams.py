@@ -10,7 +10,14 @@ from wardline.plans.raw_files import STATE_VALUES_SQL, load_state_layouts
 from wardline.plans.upkeep import WINNING_MESSAGES_SQL
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import EMERGENCY_SCHEMA, INPATIENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, stream_table
+from wardline.sources.tables import (
+    EMERGENCY_SCHEMA,
+    INPATIENT_SCHEMA,
+    LINE_SCHEMA,
+    MESSAGE_SCHEMA,
+    stream_table,
+    with_row_no,
+)
 from wardline.streaming import ingest, monitors
 
 STREAM_STATE_INGEST_SQL = f"""WITH {STATE_VALUES_SQL}
@@ -45,7 +52,7 @@ FROM emergencies"""
 def stream_revisit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisit flags, kept current as emergency records arrive late and out of order."""
     table = KeyedTable(spark, scratch_folder(spark, "stream"), RECORD_KEY)
-    records = stream_table(spark, data_dir, "emergency_visits", EMERGENCY_SCHEMA)
+    records = with_row_no(stream_table(spark, data_dir, "emergency_visits", EMERGENCY_SCHEMA))
     monitors.follow_revisit_flags(records, table).awaitTermination()
     return table.read()
 
@@ -102,6 +109,6 @@ QUALIFY row_number() OVER (PARTITION BY visit.record_key ORDER BY days_since_dis
 def stream_post_discharge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving emergency visit that follows a discharge within 30 days."""
     table = KeyedTable(spark, scratch_folder(spark, "stream"), RECORD_KEY)
-    records = stream_table(spark, data_dir, "emergency_visits", EMERGENCY_SCHEMA)
+    records = with_row_no(stream_table(spark, data_dir, "emergency_visits", EMERGENCY_SCHEMA))
     monitors.follow_post_discharge_visits(records, read_source(spark, data_dir, INPATIENT), table).awaitTermination()
     return table.read()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.codes import EMERGENCY
 from wardline.jobs import flag_upkeep, record_updates
-from wardline.models.holdout import is_filed_in, latest_file_year
 from wardline.operators.harmonize import with_file_year
+from wardline.operators.years import is_filed_in, latest_file_year
 from wardline.plans.inputs import EMERGENCY_ONLY, EMERGENCY_VISITS_SQL, READABLE_SQL, load_visits, read_source
 from wardline.plans.revisit_tables import per_visit
 from wardline.sources.keyed_table import KeyedTable
@@ -14,7 +14,8 @@ from wardline.sources.tables import read_table
 
 WINNING_MESSAGES_SQL = """
 winners AS (
-    FROM emergency_updates QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY sent_at DESC, update_id DESC) = 1)"""
+    FROM emergency_updates
+    QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY sent_at DESC, update_id DESC) = 1)"""
 
 _MERGED_SQL = f"""{WINNING_MESSAGES_SQL},
 stored AS (SELECT DISTINCT * FROM emergency_visits),
@@ -41,7 +42,8 @@ gaps AS (
     FROM (SELECT is_new, record_key, visitlink, try_cast(trim(daystoevent) AS DOUBLE) AS day
           FROM (SELECT *, false AS is_new FROM stored UNION ALL BY NAME SELECT *, true AS is_new FROM merged)
           WHERE visitlink IS NOT NULL AND regexp_full_match(daystoevent, {READABLE_SQL})))
-SELECT record_key, CASE WHEN was.flag IS NULL THEN 'added' WHEN now.flag IS NULL THEN 'removed' ELSE 'changed' END AS change,
+SELECT record_key,
+       CASE WHEN was.flag IS NULL THEN 'added' WHEN now.flag IS NULL THEN 'removed' ELSE 'changed' END AS change,
        was.gap AS old_gap, now.gap AS new_gap, was.flag AS old_flag, now.flag AS new_flag
 FROM (FROM gaps WHERE NOT is_new) was FULL JOIN (FROM gaps WHERE is_new) now USING (record_key)
 WHERE was.visitlink IS DISTINCT FROM now.visitlink OR was.gap IS DISTINCT FROM now.gap"""
@@ -56,7 +58,8 @@ def revisit_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVISIT_TABLE_ADD_YEAR_SQL = f"""WITH {EMERGENCY_VISITS_SQL}
-SELECT visitlink, visit_no, record_key, days_between, revisit_30day, first_payer FROM visits JOIN firsts USING (visitlink)"""
+SELECT visitlink, visit_no, record_key, days_between, revisit_30day, first_payer
+FROM visits JOIN firsts USING (visitlink)"""
 
 
 def revisit_table_add_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings to the session for the length of a ``with`` block."""
+    """Apply runtime settings to the session for the length of a ``with`` block; all its threads see them."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def with_row_no(rows: DataFrame) -> DataFrame:
+    """Add each row's number in its Parquet file, which tells copies apart and is the same on every read."""
+    return rows.withColumn("row_no", F.col("_metadata.row_index"))
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files as they land in a folder, in batches sized to the cluster or by a file count."""
     reader = spark.readStream.schema(schema)

@@ -19,7 +19,7 @@ from wardline.sources.scratch import materialize
 from wardline.sources.sizes import input_bytes
 from wardline.streaming.runner import start_batches
 
-LINK_COLUMNS = ("record_key", "visitlink", "daystoevent")
+LINK_COLUMNS = ("record_key", "visitlink", "daystoevent", "row_no")
 INTAKE_KEY = ("sent_date", "dshospid")
 # Stays that outweigh a batch by this much are first narrowed to the batch's patients.
 SMALL_BATCH_RATIO = 3
@@ -29,18 +29,14 @@ def _checkpoint(table: KeyedTable) -> str:
     return f"{table.folder}/_checkpoint"
 
 
-def _distinct_arrivals(batch: DataFrame) -> DataFrame:
-    """A batch without copies, stored so that its size is known and it is read from the source only once."""
-    return materialize(batch.distinct())
+def _link_columns(records: DataFrame) -> DataFrame:
+    """Narrow the stream itself, since a batch is read with all columns that the stream has."""
+    return records.select([name for name in LINK_COLUMNS if name in records.columns])
 
 
 def follow_revisit_flags(records: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
     """Keep each record's gap and revisit flag, keyed by ``record_key``. A late record revises the one after it."""
-
-    def revise_flags(batch: DataFrame) -> None:
-        add_records(table, _distinct_arrivals(batch))
-
-    return start_batches(records.select(*LINK_COLUMNS), revise_flags, _checkpoint(table), every)
+    return start_batches(_link_columns(records), lambda batch: add_records(table, batch), _checkpoint(table), every)
 
 
 def follow_mean_age(stays: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
@@ -83,10 +79,10 @@ def follow_post_discharge_visits(
     discharged = discharges(as_dated_visits(stays))
 
     def append_alerts(batch: DataFrame) -> None:
-        visits, relevant = as_dated_visits(_distinct_arrivals(batch)), discharged
+        visits, relevant = as_dated_visits(batch), discharged
         if input_bytes(stays) > SMALL_BATCH_RATIO * input_bytes(visits):
             relevant = materialize(discharged.join(materialize(distinct_patients(visits)), "visitlink", "left_semi"))
         alerts = visits_after_discharge(visits, relevant)
         table.upsert(alerts.join(table.read(), "record_key", "left_anti") if table.exists() else alerts)
 
-    return start_batches(records.select(*LINK_COLUMNS), append_alerts, _checkpoint(table), every)
+    return start_batches(_link_columns(records), append_alerts, _checkpoint(table), every)
