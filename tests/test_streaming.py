@@ -6,10 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from wardline.jobs.record_updates import RECORD_KEY
 from wardline.plans import streams
-from wardline.plans.raw_files import FIXED_WIDTH_SCAN_SQL, load_state_layouts
+from wardline.plans.raw_files import STATE_VALUES_SQL, load_state_layouts
 from wardline.session import session_settings
 from wardline.sources import tables
 from wardline.sources.keyed_table import KeyedTable
@@ -38,9 +38,12 @@ def feed(spark, made_up_tables, tmp_path) -> Callable:
 def test_lines_are_converted_or_set_aside(spark, made_up_tables, feed, tmp_path):
     layouts, folder = load_state_layouts(spark, made_up_tables), str(tmp_path / "out")
     feed("state_file_lines", tables.LINE_SCHEMA, lambda lines: ingest.convert_arriving_lines(lines, layouts, folder))
-    records = ingest.read_converted_records(spark, folder)
-    values = records.selectExpr("dataset", "line_no", "map_values(variables) AS field_values")
-    assert_matches_sql(values, FIXED_WIDTH_SCAN_SQL, made_up_tables)
+    records = spark.read.parquet(f"{folder}/records").collect()
+    stored = [(row.dataset, row.line_no, value) for row in records for value in row.variables if value is not None]
+    values = f"WITH {STATE_VALUES_SQL} SELECT dataset, line_no, value FROM state_values WHERE value IS NOT NULL"
+    assert_same_rows(stored, connect(made_up_tables).sql(values).fetchall())
+    named = ingest.read_converted_records(spark, folder, ["KEY", "visitlink", "daystoevent", "age", "dispuniform"])
+    assert_matches_sql(named.withColumnRenamed("KEY", "record_key"), streams.STREAM_STATE_INGEST_SQL, made_up_tables)
     set_aside = spark.read.parquet(f"{folder}/set_aside").groupBy("dataset").count()
     assert dict(set_aside.collect()) == {"XT_SASD_2016_CORE": 3, "XV_SID_2015_CORE": 4}
 

@@ -17,6 +17,7 @@ NOTICE_LINES = 2
 # A leading zero marks a code, and more than 18 digits might not fit a bigint.
 PLAIN_NUMBER = r"\A-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+\z"
 
+RANGES_TYPE = "ARRAY<STRUCT<start_col: INT, end_col: INT>>"
 # Finding a character means counting from the start of the line; in ASCII it is simply the byte's offset.
 _RANGE = "variable.start_col, variable.end_col - variable.start_col + 1"
 CUT_VARIABLE = f"trim(IF(is_ascii, string(substring(binary(line_text), {_RANGE})), substring(line_text, {_RANGE})))"
@@ -114,7 +115,7 @@ def typed_records(
     ranges = json.dumps([{"start_col": row.start_col, "end_col": row.end_col} for row in layout])
     texts = (
         _with_encoding(records)
-        .withColumn("layout", F.from_json(F.lit(ranges), "ARRAY<STRUCT<start_col: INT, end_col: INT>>"))
+        .withColumn("layout", F.from_json(F.lit(ranges), RANGES_TYPE))
         .select(cut_by_layout(missing_values).alias("texts"))
     )
     return texts.selectExpr(

@@ -35,11 +35,8 @@ def stream_state_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "state_file_lines", LINE_SCHEMA)
     for stream in ingest.convert_arriving_lines(lines, load_state_layouts(spark, data_dir), folder):
         stream.awaitTermination()
-    variables = [
-        f"variables['{name.upper()}'] AS {name}" for name in ("visitlink", "daystoevent", "age", "dispuniform")
-    ]
-    records = ingest.read_converted_records(spark, folder)
-    return records.selectExpr("dataset", "line_no", "variables['KEY'] AS record_key", *variables)
+    records = ingest.read_converted_records(spark, folder, ["key", "visitlink", "daystoevent", "age", "dispuniform"])
+    return records.withColumnRenamed("key", "record_key")
 
 
 STREAM_REVISIT_FLAGS_SQL = f"""WITH {SETTINGS_SQL}

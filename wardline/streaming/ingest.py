@@ -1,16 +1,20 @@
 """Converting fixed-width state lines as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.fixed_width import cut_by_layout, join_layout, layout_arrays, record_lines, with_dataset
+from wardline.functions.names import quoted
+from wardline.operators.fixed_width import RANGES_TYPE, cut_by_layout, join_layout, record_lines, with_dataset
 from wardline.operators.layouts import with_unique_names
-from wardline.sources.scratch import materialize
-from wardline.sources.sizes import broadcast_if_small
+from wardline.sources.sizes import broadcast_if_small, collect_metadata, metadata_table
 from wardline.streaming.runner import start
 
-RECORD_SCHEMA = "line_no BIGINT, variables MAP<STRING, STRING>, dataset STRING"
+# A delivery is dealt out in runs of this many lines, so that one file keeps all cores busy.
+LINES_PER_RUN = 2048
 
 
 def convert_arriving_lines(
@@ -18,26 +22,41 @@ def convert_arriving_lines(
 ) -> list[StreamingQuery]:
     """Append records to ``output_dir/records``, divided by dataset, and lines without a layout to ``set_aside``.
 
-    A record holds all its ``variables`` as a map of text, so one table serves every layout. Names
-    are in upper case, because their spelling drifts between years.
+    A record's struct ``variables`` has a text field for every variable of any layout, so that one
+    table serves them all and a reader pays only for the fields it uses. Their names are in upper
+    case, because the spelling drifts between years.
     """
-    named = with_unique_names(layouts.withColumn("column_name", F.upper("column_name")), ["dataset"])
-    known = materialize(layout_arrays(named))
-    variables = F.map_from_arrays("layout.column_name", cut_by_layout()).alias("variables")
+    names, aligned = _align_layouts(layouts)
+    dealt = record_lines(file_lines).repartition("dataset", F.expr(f"line_no DIV {LINES_PER_RUN}"))
+    fields = ", ".join(f"texts[{index}] AS {quoted(name)}" for index, name in enumerate(names))
+    texts = join_layout(dealt, aligned).select("dataset", "line_no", cut_by_layout().alias("texts"))
     tables = {
-        "records": join_layout(record_lines(file_lines), known).select("dataset", "line_no", variables),
-        "set_aside": with_dataset(file_lines).join(broadcast_if_small(known), "dataset", "left_anti"),
+        "records": texts.selectExpr("dataset", "line_no", f"struct({fields}) AS variables"),
+        "set_aside": with_dataset(file_lines).join(broadcast_if_small(aligned), "dataset", "left_anti"),
     }
-    return [
-        start(
-            rows.writeStream.format("parquet").partitionBy("dataset").option("path", f"{output_dir}/{name}"),
-            f"{output_dir}/_checkpoints/{name}",
-            every,
-        )
-        for name, rows in tables.items()
-    ]
-
-
-def read_converted_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The records of all committed batches."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{output_dir}/records")
+
+    def append(name: str) -> StreamingQuery:
+        path, checkpoint_dir = f"{output_dir}/{name}", f"{output_dir}/_checkpoints/{name}"
+        writer = tables[name].writeStream.format("parquet").partitionBy("dataset").option("path", path)
+        return start(file_lines.sparkSession, writer, checkpoint_dir, every)
+
+    return [append(name) for name in tables]
+
+
+def _align_layouts(layouts: DataFrame) -> tuple[list[str], DataFrame]:
+    """The names of all variables, and each dataset's ranges in that order; null where it lacks one."""
+    named = with_unique_names(layouts.withColumn("column_name", F.upper("column_name")), ["dataset"])
+    ranges = {}
+    for variable in collect_metadata(named):
+        ranges.setdefault(variable.dataset, {})[variable.column_name] = (variable.start_col, variable.end_col)
+    names = sorted({"KEY"}.union(*ranges.values()))
+    aligned = [(dataset, [own.get(name) for name in names]) for dataset, own in ranges.items()]
+    return names, metadata_table(layouts.sparkSession, aligned, f"dataset STRING, layout {RANGES_TYPE}")
+
+
+def read_converted_records(spark: SparkSession, output_dir: str, variables: Sequence[str]) -> DataFrame:
+    """``dataset``, ``line_no`` and the named variables of all committed batches; null where a layout lacks one."""
+    fields = T.StructType([T.StructField(name.upper(), T.StringType()) for name in variables])
+    schema = T.StructType().add("dataset", "string").add("line_no", "long").add("variables", fields)
+    records = spark.read.schema(schema).parquet(f"{output_dir}/records")
+    return records.select("dataset", "line_no", "variables.*").toDF("dataset", "line_no", *variables)

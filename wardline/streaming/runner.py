@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardline.session import session_settings
@@ -17,10 +17,19 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint_dir: str,
+    every: str | None = None,
+    large_state: bool = False,
+) -> StreamingQuery:
     """Work off what has arrived and stop or, given an interval such as "1 minute", keep running."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    # A stream keeps one state store per partition, and cannot merge small partitions as a batch does.
+    partitions = spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    with session_settings(spark, {PARTITIONS_SETTING: partitions, **(LARGE_STATE_SETTINGS if large_state else {})}):
+        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
 def start_batches(
@@ -33,8 +42,4 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each batch to ``handle``. After a stop the last batch comes again, which must do no harm."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch))
-    spark = stream.sparkSession
-    # A stream keeps one state store per partition, and cannot merge small partitions as a batch does.
-    partitions = spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    with session_settings(spark, {PARTITIONS_SETTING: partitions, **(LARGE_STATE_SETTINGS if large_state else {})}):
-        return start(writer, checkpoint_dir, every)
+    return start(stream.sparkSession, writer, checkpoint_dir, every, large_state)
