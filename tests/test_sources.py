@@ -1,5 +1,6 @@
 """Readers, writers and working storage."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,13 @@ def test_splitting_replaces_only_the_delivered_datasets(spark, tmp_path):
     assert [(row.file_name, row.n) for row in stored] == [("a/2015.parquet", 1), ("b 2016", 3)]
 
 
+def test_a_table_finds_a_dataset_that_is_given_by_a_relative_path(spark, tmp_path):
+    path = os.path.relpath(tmp_path / "with space")
+    datasets.write_dataset(spark.range(0, 3, 1, 1), path)
+    datasets.publish_table(spark, "by_relative_path", path)
+    assert spark.table("by_relative_path").count() == 3
+
+
 def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=3)
     steps = [

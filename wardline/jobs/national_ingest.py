@@ -82,7 +82,7 @@ def convert_national_files(
         names = _fit_to_width(spark, raw_files[dataset], [row.column_name for row in columns[dataset, ordering]])
         if not names:
             return _failed(dataset, "no records")
-        path = f"{output_dir}/{dataset}{DATASET_SUFFIX}"
+        path = f"{output_dir.rstrip('/')}/{dataset}{DATASET_SUFFIX}"
         write_dataset(read_headerless_csv(spark, raw_files[dataset], names, missing_values), path)
         log.info("Published %s.", path)
         return Conversion(dataset, DONE, path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.functions.missing import MISSING_VALUES
-from wardline.functions.names import quoted, state_and_source
+from wardline.functions.names import state_and_source
 from wardline.jobs.conversions import (
     CONVERSION_SETTINGS,
     DONE,
@@ -60,7 +60,7 @@ class StateArchive:
 
     def path(self, dataset: str) -> str:
         """Where a dataset belongs."""
-        return "/".join([self.folder, *state_and_source(dataset), dataset + DATASET_SUFFIX])
+        return "/".join([self.folder.rstrip("/"), *state_and_source(dataset), dataset + DATASET_SUFFIX])
 
     def entry(self, dataset: str) -> dict:
         """A dataset's ledger entry; empty if there is none or it was cut off."""
@@ -82,9 +82,8 @@ class StateArchive:
         return is_recorded and exists(self.spark, self.path(dataset))
 
     def keep(self, dataset: str) -> Conversion:
-        """Leave a finished dataset as it is, restoring its table if the catalog has lost it."""
-        if not self.spark.catalog.tableExists(quoted(table_name(dataset))):
-            publish_table(self.spark, table_name(dataset), self.path(dataset))
+        """Leave a finished dataset as it is, and restore its table, which the catalog may have lost."""
+        publish_table(self.spark, table_name(dataset), self.path(dataset))
         return Conversion(dataset, DONE, self.path(dataset))
 
     def publish(self, dataset: str, records: DataFrame, fingerprint: str) -> Conversion:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from wardline.functions.names import quoted, year_in_name
 from wardline.session import run_concurrently, session_settings
-from wardline.sources.filesystem import base_name, check_replaceable, exists, list_folder
+from wardline.sources.filesystem import base_name, check_replaceable, exists, full_path, list_folder
 from wardline.sources.scratch import materialize
 
 DATASET_SUFFIX = ".parquet"
@@ -105,4 +105,5 @@ def withdraw_table(spark: SparkSession, table: str) -> None:
 def publish_table(spark: SparkSession, table: str, path: str, schema: T.StructType | None = None) -> None:
     """Point a SQL table at a dataset, replacing an earlier table. The rows are not copied."""
     withdraw_table(spark, table)
-    spark.catalog.createTable(quoted(table), path=path, source="parquet", schema=schema)
+    # The catalog would resolve a relative path against its warehouse folder.
+    spark.catalog.createTable(quoted(table), path=full_path(spark, path), source="parquet", schema=schema)
