@@ -1,11 +1,9 @@
-"""Keeping a stored table of flagged visits current without building it anew.
+"""Keeping stored tables of flagged visits current without building them anew.
 
-A new, changed or withdrawn visit can alter the flags of any other visit of that patient, and of
-nobody else. So only those patients are flagged again, and only rows that differ are written.
+A new, changed or withdrawn visit alters the flags of that patient's other visits and of nobody
+else's. So only those are flagged again, and only the rows that then differ are written.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,63 +16,42 @@ from wardline.sources.tables import with_row_no
 GAP_INPUTS = ("record_key", "visitlink", "day")
 VISIT_KEY = ("visitlink", "visit_no")
 
-type Flagger = Callable[[DataFrame], DataFrame]
-
-
-def gap_flags(visits: DataFrame) -> DataFrame:
-    """The gap and revisit flag of each distinct dated visit, for a table keyed by ``record_key``."""
-    flagged = flag_revisits(look_back(visit_timeline(visits)).distinct().rows)
-    return flagged.select(*GAP_INPUTS, "days_between", "revisit_30day")
-
 
 def all_flags(visits: DataFrame) -> DataFrame:
     """Every flag of every visit, copies included, for a table keyed by patient and visit number."""
     return flag_visits(visit_timeline(visits)).drop("row_no")
 
 
-def revise_patients(
-    table: KeyedTable, flag: Flagger, added: DataFrame, withdrawn: DataFrame | None = None
-) -> DataFrame:
-    """Add visits to the table, after removing the rows that match ``withdrawn`` on its columns.
-
-    Returns the key of each row that changed, with its ``old`` and ``new`` content as structs.
-    """
-    stored = table.read()
-    added = added.drop("row_no")
-    touched = added.select("visitlink")
-    if withdrawn is not None:
-        touched = touched.union(stored.join(withdrawn, withdrawn.columns, "left_semi").select("visitlink"))
-    before = materialize(stored.join(materialize(touched.distinct()), "visitlink", "left_semi"))
-    kept = before if withdrawn is None else before.join(withdrawn, withdrawn.columns, "left_anti")
-    visits = with_row_no(materialize(kept.select(added.columns).union(added)))
-
-    def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*table.key, F.struct(*stored.columns).alias(name))
-
-    compared = keyed(before, "old").join(keyed(flag(visits), "new"), list(table.key), "full")
-    changes = materialize(compared.where("old IS DISTINCT FROM new"))
-    rows = changes.selectExpr("coalesce(new, old) AS content", f"new IS NULL AS {DELETED}")
-    table.apply(rows.select("content.*", DELETED))
-    return changes
-
-
 def add_datasets(table: KeyedTable, visits: DataFrame) -> None:
     """Add the visits of newly delivered datasets to a table of :func:`all_flags`, or start it with them.
 
-    Stored rows of the same files are replaced, so adding a delivery twice changes nothing.
+    Stored rows of the same files are replaced, so adding a delivery twice changes nothing. A record
+    filed late can renumber a patient's visits or change their first payer, so whole histories are
+    flagged again.
     """
-    if table.exists():
-        revise_patients(table, all_flags, visits, materialize(visits.select("file_name").distinct()))
-    else:
+    if not table.exists():
         table.replace(all_flags(visits))
+        return
+    stored, added = table.read(), visits.drop("row_no")
+    files = materialize(added.select("file_name").distinct())
+    replaced = stored.join(files, "file_name", "left_semi")
+    patients = materialize(added.select("visitlink").union(replaced.select("visitlink")).distinct())
+    before = materialize(stored.join(patients, "visitlink", "left_semi"))
+    current = materialize(before.join(files, "file_name", "left_anti").select(added.columns).union(added))
+    _apply(table, _differences(table, before, all_flags(with_row_no(current))))
+
+
+def gap_flags(visits: DataFrame) -> DataFrame:
+    """The gap and revisit flag of each distinct dated visit, for a table keyed by ``record_key``."""
+    flagged = flag_revisits(look_back(visit_timeline(visits)).distinct().rows)
+    return flagged.select(*GAP_INPUTS, "days_between", "revisit_30day")
 
 
 def add_records(table: KeyedTable, records: DataFrame) -> None:
     """Add records to a table of :func:`gap_flags`, or start it with them. Known records change nothing."""
     visits = as_dated_visits(records)
-    visits = visits.select([name for name in (*GAP_INPUTS, "row_no") if name in visits.columns])
     if table.exists():
-        revise_patients(table, gap_flags, visits)
+        _apply(table, _revised_gaps(table, visits))
     else:
         table.replace(gap_flags(visits))
 
@@ -85,9 +62,11 @@ def apply_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
     Returns the visits that came, went, or now have another patient or gap.
     """
     corrections = materialize(corrections.select("record_key", "is_void", "visitlink", "daystoevent"))
-    replacements = as_dated_visits(corrections.where("NOT is_void")).select(*GAP_INPUTS)
-    changes = revise_patients(table, gap_flags, replacements, corrections.select("record_key"))
-    return changes.where("NOT (old.visitlink <=> new.visitlink AND old.days_between <=> new.days_between)").selectExpr(
+    replacements = as_dated_visits(corrections.where("NOT is_void"))
+    differences = materialize(_revised_gaps(table, replacements, withdrawn=corrections))
+    _apply(table, differences)
+    moved = differences.where("NOT (old.visitlink <=> new.visitlink AND old.days_between <=> new.days_between)")
+    return moved.selectExpr(
         "record_key",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
         "old.days_between AS old_gap",
@@ -95,3 +74,38 @@ def apply_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
         "old.revisit_30day AS old_flag",
         "new.revisit_30day AS new_flag",
     )
+
+
+def _revised_gaps(table: KeyedTable, added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """The differences that come of removing the ``withdrawn`` record keys and then adding visits.
+
+    A gap looks back by one visit only. Of a patient's history before the earliest change, just the
+    last day is kept, so a long history is not sorted again for a few recent arrivals.
+    """
+    stored, added = table.read(), added.select(*GAP_INPUTS)
+    changed = added
+    if withdrawn is not None:
+        changed = added.union(stored.join(withdrawn, "record_key", "left_semi").select(*GAP_INPUTS))
+    earliest = materialize(changed.groupBy("visitlink").agg(F.min("day").alias("changed_from")))
+    affected = F.when(F.expr("day >= changed_from"), F.struct(*stored.columns)).alias("affected")
+    history = materialize(
+        stored.join(earliest, "visitlink").groupBy("visitlink", affected).agg(F.max("day").alias("day"))
+    )
+
+    kept = history.select("affected.record_key", "visitlink", "day")
+    if withdrawn is not None:
+        kept = kept.join(withdrawn, "record_key", "left_anti")
+    after = gap_flags(with_row_no(materialize(kept.union(added)))).where("record_key IS NOT NULL")
+    return _differences(table, history.where("affected IS NOT NULL").select("affected.*"), after)
+
+
+def _differences(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The key of each row that differs, with its ``old`` and ``new`` content as structs."""
+    old = before.select(*table.key, F.struct(*after.columns).alias("old"))
+    new = after.select(*table.key, F.struct(*after.columns).alias("new"))
+    return old.join(new, list(table.key), "full").where("old IS DISTINCT FROM new")
+
+
+def _apply(table: KeyedTable, differences: DataFrame) -> None:
+    changes = differences.selectExpr("coalesce(new, old) AS content", f"new IS NULL AS {DELETED}")
+    table.apply(changes.select("content.*", DELETED))

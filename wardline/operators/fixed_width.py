@@ -20,7 +20,8 @@ PLAIN_NUMBER = r"\A-?+(?:0|[1-9]\d{0,17}+)(?:\.\d++)?+\z"
 RANGES_TYPE = "ARRAY<STRUCT<start_col: INT, end_col: INT>>"
 # Finding a character means counting from the start of the line; in ASCII it is simply the byte's offset.
 _RANGE = "variable.start_col, variable.end_col - variable.start_col + 1"
-CUT_VARIABLE = f"trim(IF(is_ascii, string(substring(binary(line_text), {_RANGE})), substring(line_text, {_RANGE})))"
+CUT_BYTES = f"trim(string(substring(binary(line_text), {_RANGE})))"
+CUT_CHARACTERS = f"trim(substring(line_text, {_RANGE}))"
 
 
 def with_dataset(file_lines: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def layout_arrays(layouts: DataFrame) -> DataFrame:
 
 def cut_by_layout(missing_values: Sequence[str] = MISSING_VALUES) -> Column:
     """The values of ``line_text`` for each variable of ``layout``, as text; null where missing."""
-    value = missing_to_null_sql("text", missing_values)
-    return F.expr(f"transform(transform(layout, variable -> {CUT_VARIABLE}), text -> {value})")
+    texts = f"IF(is_ascii, transform(layout, variable -> {CUT_BYTES}), transform(layout, variable -> {CUT_CHARACTERS}))"
+    return F.expr(f"transform({texts}, text -> {missing_to_null_sql('text', missing_values)})")
 
 
 def cut_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def cut_records(records: DataFrame, layouts: DataFrame) -> DataFrame:
 def _written_values(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per record and variable. The rows only ever stream into an aggregation."""
     variables = layouts.selectExpr("dataset", "position", "(start_col, end_col) AS variable")
-    return join_layout(records, variables).selectExpr("dataset", "position", f"{CUT_VARIABLE} AS text")
+    text = f"IF(is_ascii, {CUT_BYTES}, {CUT_CHARACTERS}) AS text"
+    return join_layout(records, variables).selectExpr("dataset", "position", text)
 
 
 def infer_column_types(
