@@ -12,6 +12,7 @@ from wardline.functions.missing import MISSING_VALUE_CODES
 from wardline.jobs.national_ingest import ingest_national
 from wardline.jobs.revisit_reports import report_raw_revisits
 from wardline.jobs.state_ingest import StateArchive, StateFormat, convert_state_files, ingest_state
+from wardline.plans import raw_files
 
 
 @pytest.fixture
@@ -129,3 +130,12 @@ def test_national_files_without_a_usable_spec_are_reported(spark, national_folde
     assert not Path(national_folders[2]).exists()
     with pytest.raises(ValueError, match="NEDS, NASS, NIS"):
         ingest_national(spark, "2016", "SID", *national_folders)
+
+
+def test_the_catalogs_report_unusable_specs(spark, made_up_tables, caplog):
+    raw_files.state_layout_catalog(spark, made_up_tables)
+    raw_files.layout_column_names(spark, made_up_tables)
+    assert [record.getMessage() for record in caplog.records if record.levelname == "ERROR"] == [
+        "Spec XT_SASD_2016_CORE.loc is unusable: its legend lacks ['Ending column of variable in ASCII file'].",
+        "The spec of NASS_2017_CORE is unusable: it has neither element names nor labels.",
+    ]

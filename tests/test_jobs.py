@@ -10,9 +10,11 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from wardline.cli import main
 from wardline.jobs import audits, flag_upkeep, record_updates
+from wardline.jobs.dataset_scans import read_harmonized
 from wardline.plans.inputs import EMERGENCY_ONLY, load_visits
 from wardline.plans.raw_files import load_state_layouts
 from wardline.plans.upkeep import EMERGENCY_UPDATES_MERGE_SQL
+from wardline.sources.datasets import list_datasets
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.tables import read_table
 
@@ -66,6 +68,22 @@ def test_revisit_table_and_charts_from_the_command_line(spark, yearly_datasets,
     }
 
 
+def test_the_harmonized_table_keeps_every_column_as_text(spark, yearly_datasets):
+    table = read_harmonized(spark, {"SEDD": list_datasets(spark, yearly_datasets)})
+    names = "visitlink daystoevent age race female file_name record_key pr1 source".split()
+    assert table.dtypes == [(name, "string") for name in names]
+    assert [row.visitlink for row in table.collect()] == ["7"] * 4
+
+
+def test_the_analysis_writes_each_report_to_its_own_folder(spark, yearly_datasets, tmp_path):
+    assert main(["revisit-analysis", "--emergency", yearly_datasets, "--output", str(tmp_path / "reports")]) == 0
+    written = {path.name: spark.read.parquet(str(path)).collect() for path in (tmp_path / "reports").iterdir()}
+    assert written["revisit_summary"] == [(4, 3, 75.0)]
+    assert written["patient_utilization"] == [("7", 3, 4, 3)]
+    assert written["cross_year_flows"] == [(2014, 2015, 1)]
+    assert sorted(row.day for row in written["sample_patient_history"]) == [90, 100, 100, 130]
+
+
 def test_prior_events_from_the_command_line(spark, yearly_datasets, tmp_path):
     assert main(["prior-events", "--emergency", yearly_datasets, "--output", str(tmp_path / "prior")]) == 0
     assert sorted(pq.read_table(tmp_path / "prior")["day"].to_pylist()) == [90, 100, 100]

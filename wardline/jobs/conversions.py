@@ -1,5 +1,6 @@
 """What the state and the national conversion share: arguments, outcomes and checks of what was written."""
 
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,9 +13,13 @@ from wardline.sources.datasets import CASE_SENSITIVE
 from wardline.sources.scratch import materialize
 from wardline.sources.sizes import metadata_table
 
+log = logging.getLogger(__name__)
+
 DONE = "done"
 FAILED = "failed"
 WRITING = "writing"
+NO_FILE = "no data file"
+NO_SPEC = "no usable spec"
 
 # Variables may differ only in case.
 CONVERSION_SETTINGS = WIDE_RECORD_SETTINGS | CASE_SENSITIVE
@@ -30,6 +35,12 @@ class Conversion:
     error: str | None = None
 
 
+def failed(dataset: str, error: str) -> Conversion:
+    """Report that a dataset cannot be converted."""
+    log.error("Cannot convert %s: %s.", dataset, error)
+    return Conversion(dataset, FAILED, error=error)
+
+
 def parse_periods(periods: str | Sequence[str | int]) -> list[str]:
     """The distinct periods of a list, or of a text such as "2015q1q3, 2015q4 2016"."""
     text = periods if isinstance(periods, str) else " ".join(map(str, periods or []))

@@ -12,8 +12,10 @@ from wardline.functions.missing import MISSING_VALUES
 from wardline.jobs.conversions import (
     CONVERSION_SETTINGS,
     DONE,
-    FAILED,
+    NO_FILE,
+    NO_SPEC,
     Conversion,
+    failed,
     parse_periods,
     parse_source,
     require,
@@ -74,14 +76,14 @@ def convert_national_files(
 
     def convert(dataset: str) -> Conversion:
         if dataset not in raw_files:
-            return _failed(dataset, "no data file")
+            return failed(dataset, NO_FILE)
         if (dataset, ordering) not in columns:
-            return _failed(dataset, "no usable spec")
+            return failed(dataset, NO_SPEC)
         if len({tuple(row.element_no for row in columns[dataset, order]) for order in ORDERINGS}) > 1:
             log.warning("%s orders its elements differently by name and by number; using %s.", dataset, ordering)
         names = _fit_to_width(spark, raw_files[dataset], [row.column_name for row in columns[dataset, ordering]])
         if not names:
-            return _failed(dataset, "no records")
+            return failed(dataset, "no records")
         path = f"{output_dir.rstrip('/')}/{dataset}{DATASET_SUFFIX}"
         write_dataset(read_headerless_csv(spark, raw_files[dataset], names, missing_values), path)
         log.info("Published %s.", path)
@@ -108,8 +110,3 @@ def _fit_to_width(spark: SparkSession, raw_path: str, names: list[str]) -> list[
     if width != len(names):
         warn_of_width_mismatch(base_name(raw_path), width, len(names))
     return names[:width]
-
-
-def _failed(dataset: str, error: str) -> Conversion:
-    log.error("Cannot convert %s: %s.", dataset, error)
-    return Conversion(dataset, FAILED, error=error)

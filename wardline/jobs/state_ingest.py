@@ -1,6 +1,7 @@
 """Converting fixed-width state files into typed Parquet datasets and SQL tables."""
 
 import hashlib
+import itertools
 import json
 import logging
 from collections import defaultdict
@@ -16,9 +17,11 @@ from wardline.functions.names import state_and_source
 from wardline.jobs.conversions import (
     CONVERSION_SETTINGS,
     DONE,
-    FAILED,
+    NO_FILE,
+    NO_SPEC,
     WRITING,
     Conversion,
+    failed,
     parse_periods,
     parse_source,
     require,
@@ -35,6 +38,8 @@ from wardline.sources.text_files import read_data_lines, read_spec_lines
 log = logging.getLogger(__name__)
 
 STATE_SOURCES = (INPATIENT, EMERGENCY, SURGERY)
+# Keeps plans small, and limits the work that a stop can lose.
+FILES_AT_A_TIME = 32
 LAYOUT_SCHEMA = "dataset STRING, position INT, column_name STRING, start_col INT, end_col INT"
 
 
@@ -51,6 +56,14 @@ class StateFormat:
 USUAL_FORMAT = StateFormat()
 
 
+@dataclass(frozen=True)
+class _Delivery:
+    dataset: str
+    records: DataFrame
+    layout: list[Row]
+    fingerprint: str
+
+
 @dataclass
 class StateArchive:
     """The converted datasets under ``folder/STATE/SOURCE``, and a ledger of how far each has come."""
@@ -139,30 +152,38 @@ def convert_state_files(
     raw_files = _files_by_dataset(spark, raw_dir, DATA_SUFFIX)
     wanted = sorted(raw_files) if datasets is None else list(datasets)
     layouts = _read_layouts(spark, spec_dir, wanted, file_format.spec_heading_lines)
-    outcomes, fingerprints = {}, {}
+    outcomes, pending = [], []
     with session_settings(spark, CONVERSION_SETTINGS):
         for dataset in wanted:
             if dataset not in raw_files or dataset not in layouts:
-                error = "no usable spec" if dataset in raw_files else "no data file"
-                log.error("Cannot convert %s: %s.", dataset, error)
-                outcomes[dataset] = archive.record(Conversion(dataset, FAILED, error=error))
+                outcomes.append(archive.record(failed(dataset, NO_SPEC if dataset in raw_files else NO_FILE)))
                 continue
             fingerprint = _fingerprint(spark, raw_files[dataset], layouts[dataset], file_format)
             if resume and archive.is_finished(dataset, fingerprint):
-                outcomes[dataset] = archive.keep(dataset)
+                outcomes.append(archive.keep(dataset))
             else:
-                fingerprints[dataset] = fingerprint
+                records = _read_records(spark, raw_files[dataset], file_format.notice_lines)
+                pending.append(_Delivery(dataset, records, layouts[dataset], fingerprint))
+        for deliveries in itertools.batched(pending, FILES_AT_A_TIME):
+            outcomes += _convert(archive, deliveries, file_format)
+    return sorted(outcomes, key=lambda outcome: wanted.index(outcome.dataset))
 
-        records = {name: _read_records(spark, raw_files[name], file_format.notice_lines) for name in fingerprints}
-        inferred = _infer_types(spark, records, layouts, file_format.missing_values)
 
-        def convert(dataset: str) -> Conversion:
-            data_types = inferred[dataset] | file_format.column_types
-            typed = typed_records(records[dataset], layouts[dataset], data_types, file_format.missing_values)
-            return archive.publish(dataset, typed, fingerprints[dataset])
+def _convert(archive: StateArchive, deliveries: Sequence[_Delivery], file_format: StateFormat) -> list[Conversion]:
+    """Find the column types of all deliveries in one pass, then write them side by side."""
+    spark = archive.spark
+    lines = union_all([each.records.withColumn("dataset", F.lit(each.dataset)) for each in deliveries])
+    variables = metadata_table(spark, [variable for each in deliveries for variable in each.layout], LAYOUT_SCHEMA)
+    inferred = {each.dataset: {} for each in deliveries}
+    for column in collect_metadata(infer_column_types(lines, variables, file_format.missing_values)):
+        inferred[column.dataset][column.column_name] = column.data_type
 
-        outcomes.update(zip(records, run_concurrently(spark, convert, records)))
-    return [outcomes[dataset] for dataset in wanted]
+    def publish(delivery: _Delivery) -> Conversion:
+        data_types = inferred[delivery.dataset] | file_format.column_types
+        typed = typed_records(delivery.records, delivery.layout, data_types, file_format.missing_values)
+        return archive.publish(delivery.dataset, typed, delivery.fingerprint)
+
+    return run_concurrently(spark, publish, deliveries)
 
 
 def _files_by_dataset(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
@@ -184,19 +205,6 @@ def _read_records(spark: SparkSession, path: str, notice_lines: int) -> DataFram
     return read_data_lines(spark, path, skip=notice_lines).where("trim(line_text) <> ''")
 
 
-def _infer_types(
-    spark: SparkSession, records: Mapping[str, DataFrame], layouts: Mapping[str, list[Row]], missing: Sequence[str]
-) -> dict[str, dict[str, str]]:
-    """The column types of all datasets, from one pass over their files."""
-    types = {dataset: {} for dataset in records}
-    if records:
-        lines = union_all([rows.withColumn("dataset", F.lit(dataset)) for dataset, rows in records.items()])
-        variables = metadata_table(spark, [row for dataset in records for row in layouts[dataset]], LAYOUT_SCHEMA)
-        for column in collect_metadata(infer_column_types(lines, variables, missing)):
-            types[column.dataset][column.column_name] = column.data_type
-    return types
-
-
 def _fingerprint(spark: SparkSession, path: str, layout: list[Row], file_format: StateFormat) -> str:
     """Changes when the file is delivered anew or would be converted differently."""
     parts = [(part.name, part.size, part.modified) for part in list_folder(spark, path)]
