@@ -88,9 +88,9 @@ def _revised_gaps(table: KeyedTable, added: DataFrame, withdrawn: DataFrame | No
         changed = added.union(stored.join(withdrawn, "record_key", "left_semi").select(*GAP_INPUTS))
     earliest = materialize(changed.groupBy("visitlink").agg(F.min("day").alias("changed_from")))
     affected = F.when(F.expr("day >= changed_from"), F.struct(*stored.columns)).alias("affected")
-    history = materialize(
-        stored.join(earliest, "visitlink").groupBy("visitlink", affected).agg(F.max("day").alias("day"))
-    )
+    # Grouping by one struct leaves Spark free to split the join's skewed partitions.
+    reduced = stored.join(earliest, "visitlink").groupBy(F.struct("visitlink", affected).alias("entry"))
+    history = materialize(reduced.agg(F.max("day").alias("day")).select("entry.*", "day"))
 
     kept = history.select("affected.record_key", "visitlink", "day")
     if withdrawn is not None:

@@ -35,6 +35,8 @@ def profile_columns(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> D
         for position, field in enumerate(dataset.schema, start=1):
             columns.append((len(columns), name, position, field.name, field.dataType.simpleString()))
     counts = union_all(cells).groupBy("column_no", "value").agg(F.count("*").alias("n"))
+    whole_sum = F.expr("sum(IF(data_type = 'bigint', CAST(value AS DECIMAL(19, 0)) * n, NULL))")
+    other_sum = F.expr("sum(IF(data_type IN ('bigint', 'string'), NULL, try_cast(value AS DOUBLE) * n))")
     return (
         counts.join(metadata_table(spark, columns, COLUMN_SCHEMA), "column_no")
         .groupBy("dataset", "position", "column_name", "data_type")
@@ -42,7 +44,7 @@ def profile_columns(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> D
             F.sum("n").alias("n_rows"),
             F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
             F.count("value").alias("n_distinct"),
-            F.expr("sum(IF(data_type = 'string', NULL, double(value) * n)) AS value_sum"),
+            F.coalesce(whole_sum.cast("double"), other_sum).alias("value_sum"),
             F.expr("min(IF(data_type = 'string', value, NULL)) AS min_value"),
             F.expr("max(IF(data_type = 'string', value, NULL)) AS max_value"),
         )

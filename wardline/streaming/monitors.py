@@ -4,6 +4,9 @@ Each function starts a stream that writes to a :class:`KeyedTable` and keeps its
 it. Calling the function again with the same table resumes the stream.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,16 @@ def _link_columns(records: DataFrame) -> DataFrame:
     return records.select([name for name in LINK_COLUMNS if name in records.columns])
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch. A stream's ``dropDuplicates`` would send them all to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def follow_revisit_flags(records: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
     """Keep each record's gap and revisit flag, keyed by ``record_key``. A late record revises the one after it."""
     return start_batches(_link_columns(records), lambda batch: add_records(table, batch), _checkpoint(table), every)
@@ -61,7 +74,8 @@ def follow_daily_intake(messages: DataFrame, table: KeyedTable, every: str | Non
         (~F.col("is_void") & ~is_linkable).alias("is_unlinkable"),
     )
     counts = (
-        described.dropDuplicates(["update_id"])
+        _thin_out_copies(described)
+        .dropDuplicates(["update_id"])
         .groupBy("sent_date", "dshospid")
         .agg(
             F.count("*").alias("messages"),
