@@ -1,18 +1,22 @@
 """Readers, writers and working storage."""
 
+import csv
 import os
+import random
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up_tables import write_text_files
+from wardline.operators.national_files import csv_records
 from wardline.session import session_settings
 from wardline.sources import datasets
-from wardline.sources.csv_files import export_csv, read_export
+from wardline.sources.csv_files import export_csv, read_export, read_headerless_csv
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder, shared_folder
 from wardline.sources.sizes import collect_metadata, metadata_table
+from wardline.sources.tables import LINE_SCHEMA
 from wardline.sources.text_files import read_data_lines
 
 
@@ -30,6 +34,22 @@ def test_a_file_in_parts_has_its_notice_in_the_first(spark, tmp_path):
     assert sorted(row.line_text for row in read_data_lines(spark, folder, skip=2).collect()) == ["a", "b", "c"]
 
 
+def test_csv_files_and_csv_lines_split_like_the_standard_csv_module(spark, tmp_path):
+    chance = random.Random(5)
+
+    def made_up_field(is_last: bool) -> str:
+        text = "".join(chance.choices('ab é"",,\\#\'', k=chance.randrange(5)))
+        opened = '"' + text.replace('"', '""')
+        return chance.choice([opened + '"', text.replace(",", "").lstrip('"'), *[opened] * is_last])
+
+    lines = [f"{number},{made_up_field(False)},{made_up_field(False)},{made_up_field(True)}" for number in range(3000)]
+    expected = [[field.strip(" ") or None for field in next(csv.reader([line]))] for line in lines]
+    folder = write_text_files(tmp_path, {"lines.csv": lines})
+    table = metadata_table(spark, [("lines.csv", *line) for line in enumerate(lines)], LINE_SCHEMA)
+    assert_same_rows([row.field_values for row in csv_records(table).collect()], expected)
+    assert_same_rows(read_headerless_csv(spark, folder, "abcd").collect(), expected)
+
+
 def test_an_export_returns_every_text_unchanged(spark, tmp_path):
     texts = ["007", " a ", "", " ", None, "a,b", '"', '""', 'say "hi"', "#", "é𝄞", "NA "]
     texts += ["back\\", '\\"', "a\nb", "a\r\nb", "a\r"]

@@ -105,7 +105,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_tables, capsys):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(reports.revisit_summary(spark, small_tables), capsys)
     assert "PushedFilters: [IsNotNull(visitlink), IsNotNull(daystoevent)]" in plan
-    assert re.findall(r"[<,]([a-z]\w*):", plan.split("ReadSchema")[1]) == ["record_key", "visitlink", "daystoevent"]
+    assert re.findall(r"[<,]([a-z]\w*):", plan.split("ReadSchema")[1]) == ["visitlink", "daystoevent"]
 
 
 def test_a_sliced_timeline_shuffles_its_rows_once(spark, small_tables, slicing, capsys):

@@ -1,9 +1,11 @@
 """Fields of CSV lines whose width is not known beforehand, which ``from_csv`` cannot split."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.functions.missing import missing_to_null_sql
+from wardline.functions.missing import MISSING_VALUES, missing_to_null_sql
 
 # Quantifiers are possessive so that long fields need no backtracking stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -23,7 +25,7 @@ def _unquoted_sql(field: str) -> str:
     return f"""trim(IF(startswith({field}, '"'), {inner}, {field}))"""
 
 
-def field_values(fields: str) -> Column:
+def field_values(fields: str, missing_values: Sequence[str] = MISSING_VALUES) -> Column:
     """The values of an array of written fields, with null for missing ones."""
     contents = f"transform({fields}, field -> {_unquoted_sql('field')})"
-    return F.expr(f"transform({contents}, content -> {missing_to_null_sql('content')})")
+    return F.expr(f"transform({contents}, content -> {missing_to_null_sql('content', missing_values)})")

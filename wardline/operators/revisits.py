@@ -53,6 +53,12 @@ def revisit_timeline(visits: DataFrame, previous: Sequence[str] = ()) -> Timelin
     return look_back(visit_timeline(visits), previous).transform(flag_revisits)
 
 
+def revisit_gaps(visits: DataFrame) -> DataFrame:
+    """Only ``days_between`` and ``revisit_30day``, for which the order within a day need not be read or shuffled."""
+    days = visits.select([name for name in ("visitlink", "day", "row_no") if name in visits.columns])
+    return revisit_timeline(days).rows.select("days_between", "revisit_30day")
+
+
 def add_discharge_gap(visits: DataFrame) -> DataFrame:
     """Add the days from the previous discharge to this admission, negative where stays overlap."""
     return visits.withColumn("gap_discharge_to_next_admit", F.col("days_between") - as_number(visits, "prev_los"))

@@ -7,7 +7,7 @@ from wardline.functions.codes import within_days
 from wardline.jobs.revisit_reports import run_revisit_analysis, write_chart_tables
 from wardline.operators import flows, reports, survival
 from wardline.operators.harmonize import stack_by_name, stringify, union_all, with_file_year
-from wardline.operators.revisits import add_discharge_gap, flag_condition, flag_revisits, revisit_timeline
+from wardline.operators.revisits import add_discharge_gap, flag_condition, flag_revisits, revisit_gaps, revisit_timeline
 from wardline.operators.timeline import Timeline
 from wardline.operators.visits import look_ahead, look_back, visit_timeline
 from wardline.plans.inputs import (
@@ -32,7 +32,7 @@ FROM visits"""
 
 def revisit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of emergency visits that are 30-day revisits."""
-    return reports.revisit_summary(load_flagged(spark, data_dir, EMERGENCY_ONLY))
+    return reports.revisit_summary(revisit_gaps(load_visits(spark, data_dir, EMERGENCY_ONLY)))
 
 
 def _emergency_years(spark: SparkSession, data_dir: str, previous: tuple[str, ...] = ()) -> Timeline:
@@ -94,7 +94,7 @@ KAPLAN_MEIER_SQL = f"WITH {COMBINED_VISITS_SQL}, {_CURVE_SQL} FROM curve"
 
 def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survival curve of days to a revisit across stays and emergency visits, with its 95% band."""
-    return survival.kaplan_meier(load_flagged(spark, data_dir, COMBINED))
+    return survival.kaplan_meier(revisit_gaps(load_visits(spark, data_dir, COMBINED)))
 
 
 KAPLAN_MEIER_CI_SQL = f"""WITH {EMERGENCY_VISITS_SQL}, {_CURVE_SQL}
@@ -103,7 +103,7 @@ SELECT time, surv, std_err, ci_lower, ci_upper FROM curve"""
 
 def kaplan_meier_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95% band of the survival curve for emergency visits alone."""
-    curve = survival.kaplan_meier(load_flagged(spark, data_dir, EMERGENCY_ONLY))
+    curve = survival.kaplan_meier(revisit_gaps(load_visits(spark, data_dir, EMERGENCY_ONLY)))
     return curve.select("time", "surv", "std_err", "ci_lower", "ci_upper")
 
 
@@ -159,7 +159,7 @@ GAP_HISTOGRAM_SQL = f"WITH {COMBINED_VISITS_SQL}, {_HISTOGRAM_SQL} FROM histogra
 
 def gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisits in two-day bins of their gap."""
-    return reports.gap_histogram(load_flagged(spark, data_dir, COMBINED))
+    return reports.gap_histogram(revisit_gaps(load_visits(spark, data_dir, COMBINED)))
 
 
 SOURCE_TRANSITIONS_SQL = f"""WITH {COMBINED_VISITS_SQL}

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wardline.functions.missing import MISSING_VALUES, missing_to_null_sql
+from wardline.functions.csv_fields import field_values, written_fields
+from wardline.functions.missing import MISSING_VALUES
 from wardline.functions.names import quoted
 from wardline.sources.filesystem import check_replaceable
 
@@ -24,14 +25,12 @@ def read_headerless_csv(
 ) -> DataFrame:
     """A CSV file's leading fields as trimmed text under the given names, with null for missing values.
 
-    Short records are filled with nulls, and fields beyond the names are left out.
+    Short records are filled with nulls, and fields beyond the names are left out. Spark's own CSV
+    reader is not used because it takes the opening quote of a cut-off line for a value.
     """
-    fields = [f"field_{number}" for number in range(len(names))]
-    schema = ", ".join(f"{field} STRING" for field in fields)
-    records = spark.read.csv(path, schema=schema, escape='"', mode="PERMISSIVE")
-    trimmed = records.selectExpr(*[f"trim({field}) AS {field}" for field in fields])
-    values = [f"{missing_to_null_sql(field, missing_values)} AS {quoted(name)}" for field, name in zip(fields, names)]
-    return trimmed.selectExpr(*values)
+    records = spark.read.text(path).where("trim(value) <> ''").select(written_fields("value").alias("fields"))
+    values = records.select(field_values("fields", missing_values).alias("texts"))
+    return values.selectExpr(*[f"get(texts, {index}) AS {quoted(name)}" for index, name in enumerate(names)])
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
