@@ -76,7 +76,9 @@ def test_intake_counts_a_message_once_and_on_its_utc_date(spark, made_up_tables,
     assert_matches_sql(table.read(), streams.STREAM_DAILY_INTAKE_SQL, made_up_tables)
 
 
-def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path):
+@pytest.mark.parametrize("ratio", [1000, 0], ids=["large batches", "small batches"])
+def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path, monkeypatch, ratio):
+    monkeypatch.setattr(monitors, "SMALL_BATCH_RATIO", ratio)
     table = KeyedTable(spark, str(tmp_path / "out"), RECORD_KEY)
     stays = tables.read_table(spark, made_up_tables, "inpatient_stays")
     feed(

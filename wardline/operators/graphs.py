@@ -42,6 +42,8 @@ def connected_components(edges: DataFrame, chunk_batches: int = CHUNK_BATCHES) -
 
 
 def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame:
+    """Each chunk offers its nodes the lowest lot that they reach in it, and every node takes its best offer."""
+
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in itertools.batched(batches, chunk_batches):
             src, dst, src_lot, dst_lot = pa.Table.from_batches(chunk).columns
@@ -49,6 +51,7 @@ def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame
             ends = nodes.indices.to_numpy()
             lots = np.zeros(len(nodes.dictionary), dtype=np.int64)
             lots[ends] = np.concatenate([src_lot, dst_lot])
+            # Number the nodes by lot, then hook higher roots onto lower ones until no edge joins two trees.
             by_lot = np.argsort(lots)
             left, right = np.argsort(by_lot)[ends].reshape(2, -1)
             root = np.arange(len(lots))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.functions.codes import REVISIT_DAYS
 from wardline.functions.numbers import is_number
 from wardline.jobs.flag_upkeep import add_records
 from wardline.jobs.record_updates import merge_messages
-from wardline.operators.cohorts import distinct_patients
 from wardline.operators.follow_up import discharges, visits_after_discharge
 from wardline.operators.visits import as_dated_visits
 from wardline.sources.keyed_table import KeyedTable
@@ -24,7 +24,7 @@ from wardline.streaming.runner import start_batches
 
 LINK_COLUMNS = ("record_key", "visitlink", "daystoevent", "row_no")
 INTAKE_KEY = ("sent_date", "dshospid")
-# Stays that outweigh a batch by this much are first narrowed to the batch's patients.
+# Stays that outweigh a batch by this much are first narrowed to the batch's patients and days.
 SMALL_BATCH_RATIO = 3
 
 
@@ -95,8 +95,14 @@ def follow_post_discharge_visits(
     def append_alerts(batch: DataFrame) -> None:
         visits, relevant = as_dated_visits(batch), discharged
         if input_bytes(stays) > SMALL_BATCH_RATIO * input_bytes(visits):
-            relevant = materialize(discharged.join(materialize(distinct_patients(visits)), "visitlink", "left_semi"))
+            relevant = _discharges_in_reach(discharged, visits)
         alerts = visits_after_discharge(visits, relevant)
         table.upsert(alerts.join(table.read(), "record_key", "left_anti") if table.exists() else alerts)
 
     return start_batches(_link_columns(records), append_alerts, _checkpoint(table), every)
+
+
+def _discharges_in_reach(discharged: DataFrame, visits: DataFrame) -> DataFrame:
+    spans = materialize(visits.groupBy("visitlink").agg(F.min("day").alias("first"), F.max("day").alias("last")))
+    in_reach = discharged.join(spans, "visitlink").where(f"first - day <= {REVISIT_DAYS} AND day < last")
+    return materialize(in_reach.select(discharged.columns))
