@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from wardline.functions.codes import BYPASS_PATTERN
 from wardline.jobs.dataset_scans import DatasetsBySource, read_visits
-from wardline.operators.cohorts import prior_events
+from wardline.operators.cohorts import narrow_to_procedure, prior_events
 from wardline.operators.harmonize import stringify
 from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, RevisitRules, flag_visits
 from wardline.operators.timeline import Timeline
@@ -61,7 +61,7 @@ def write_prior_events(
     pattern: str = BYPASS_PATTERN,
 ) -> DataFrame:
     """Write the visits that precede a patient's first target procedure, with their input columns as text."""
-    visits = read_visits(spark, datasets, years)
+    visits = narrow_to_procedure(read_visits(spark, datasets, years), pattern)
     prior = prior_events(dataset_timeline(visits), pattern).drop(*ORDER_HELPERS)
     return _write_as_text(prior, visits.drop("day").columns, output_dir)
 

@@ -1,14 +1,18 @@
 """Choosing patients, by what happened to them or by lot, together with their visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import BYPASS_PATTERN, matches_code
+from wardline.functions.names import quoted
 from wardline.functions.numbers import as_text
 from wardline.operators.ordered_columns import overall, position
 from wardline.operators.revisits import STABLE_ATTRIBUTES
+from wardline.operators.slicing import fits_one_task
 from wardline.operators.timeline import Timeline
 from wardline.operators.visits import VISIT_ORDER, visit_timeline
+from wardline.sources.scratch import materialize
+from wardline.sources.sizes import MAX_BROADCAST_BYTES, input_bytes
 
 SAMPLE_SEED = 42
 
@@ -57,6 +61,24 @@ def flag_procedure(records: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFra
     return records.withColumn("proc_flag", matches_code("pr1", pattern))
 
 
+def narrow_to_cohort(visits: DataFrame, qualifies: Column) -> DataFrame:
+    """Spare a shuffle the visits of patients who have no qualifying visit, if the others are few.
+
+    This is only a shortcut: when the cohort is too large to broadcast, all visits are returned.
+    """
+    if fits_one_task(visits):
+        return visits
+    cohort = materialize(distinct_patients(visits.where(qualifies)))
+    if input_bytes(cohort) > MAX_BROADCAST_BYTES:
+        return visits
+    return visits.join(F.broadcast(cohort), "visitlink", "left_semi").select(*map(quoted, visits.columns))
+
+
+def narrow_to_procedure(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
+    """:func:`narrow_to_cohort` for the patients who had the procedure."""
+    return narrow_to_cohort(visits, matches_code("pr1", pattern))
+
+
 def _with_procedure(timeline: Timeline, pattern: str) -> Timeline:
     """Tell every visit whether its patient ever ``had_procedure``, and the first ``procedure_day``."""
     return timeline.transform(lambda visits: flag_procedure(visits, pattern)).with_columns(
@@ -78,6 +100,7 @@ def prior_events(timeline: Timeline, pattern: str = BYPASS_PATTERN) -> DataFrame
 
 def diagnoses_before_procedure(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
     """Per primary diagnosis, the dated visits that led up to a first procedure; copies count once."""
+    visits = narrow_to_procedure(visits, pattern)
     cohort_size = distinct_patients(visits.where(matches_code("pr1", pattern))).count()
     cohort = _with_procedure(visit_timeline(visits), pattern)
     prior = cohort.transform(lambda rows: rows.where("day < procedure_day")).distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import CLEAN_DAYS, DIABETES_PATTERN, EMERGENCY, INPATIENT, REVISIT_DAYS, TRANSFER_CODE
+from wardline.operators.cohorts import narrow_to_cohort
 from wardline.operators.ordered_columns import following, previous
 from wardline.operators.revisits import flag_clean_period, flag_condition
 from wardline.operators.time_joins import Span, as_of_join, sum_in_spans
@@ -115,7 +116,7 @@ def condition_outcomes(visits: DataFrame, pattern: str = DIABETES_PATTERN, clean
     """
     if clean_days <= 0:
         raise ValueError("A clean period must be longer than 0 days.")
-    flagged = flag_condition(visits, pattern)
+    flagged = narrow_to_cohort(flag_condition(visits, pattern), F.col("condition_flag"))
     neighbours = visit_timeline(flagged).with_columns(
         prev_day=previous("day"), next_day=following("day"), next_source=following("source")
     )

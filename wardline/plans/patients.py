@@ -117,7 +117,8 @@ FROM numbered WHERE visitlink IN (SELECT visitlink FROM numbered WHERE {IS_BYPAS
 
 def procedure_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits of the patients who ever had a bypass graft."""
-    cohort = cohorts.procedure_cohort(visit_timeline(load_visits(spark, data_dir, COMBINED, "pr1")))
+    visits = cohorts.narrow_to_procedure(load_visits(spark, data_dir, COMBINED, "pr1"))
+    cohort = cohorts.procedure_cohort(visit_timeline(visits))
     return per_visit(cohort, "source", "record_key", "day", "pr1", "proc_flag")
 
 
@@ -129,7 +130,8 @@ FROM numbered JOIN anchors USING (visitlink) WHERE day < procedure_day"""
 
 def prior_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that came before a patient's first bypass graft."""
-    prior = cohorts.prior_events(visit_timeline(load_visits(spark, data_dir, COMBINED, "pr1", "dx1")))
+    visits = cohorts.narrow_to_procedure(load_visits(spark, data_dir, COMBINED, "pr1", "dx1"))
+    prior = cohorts.prior_events(visit_timeline(visits))
     return per_visit(prior, "source", "record_key", "day", "dx1", "procedure_day")
 
 
