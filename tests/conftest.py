@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.made_up_tables import write_made_up_tables
 from wardline.operators.slicing import MIN_ROWS_SETTING, SMALL_INPUT_SETTING
 from wardline.session import create_session, session_settings
+from wardline.sources.sizes import MAX_BROADCAST_SETTING
 
 # With these, a few dozen rows are cut into slices as a huge patient's would be.
 SLICE_EVERYTHING = {SMALL_INPUT_SETTING: "0", MIN_ROWS_SETTING: "12"}
@@ -34,6 +35,13 @@ def slicing(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_lookups(spark: SparkSession) -> Iterator[None]:
+    """Join as if no table were small enough to broadcast."""
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

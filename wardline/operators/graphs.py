@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.slicing import fits_one_task
+from wardline.operators.lookups import join_lookup
 from wardline.sources.scratch import cut_lineage, materialize
 from wardline.sources.sizes import broadcast_if_small
 
@@ -38,7 +38,17 @@ def connected_components(edges: DataFrame, chunk_batches: int = CHUNK_BATCHES) -
         labels = followed.select("node", F.coalesce("final", "target").alias("target"))
     labels = materialize(labels)
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(components), "target").drop("target")
+    return join_lookup(labels, materialize(components), ["target"], ["node"], "inner").drop("target")
+
+
+def lowest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each reaches over one task's edges."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame:
@@ -51,14 +61,8 @@ def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame
             ends = nodes.indices.to_numpy()
             lots = np.zeros(len(nodes.dictionary), dtype=np.int64)
             lots[ends] = np.concatenate([src_lot, dst_lot])
-            # Number the nodes by lot, then hook higher roots onto lower ones until no edge joins two trees.
             by_lot = np.argsort(lots)
-            left, right = np.argsort(by_lot)[ends].reshape(2, -1)
-            root = np.arange(len(lots))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(*np.argsort(by_lot)[ends].reshape(2, -1), len(lots))
             ranked = nodes.dictionary.take(by_lot)
             yield pa.record_batch({"node": ranked, "target": ranked.take(root), "lot": lots[by_lot][root]})
 
@@ -69,7 +73,8 @@ def _merge_targets(edges: DataFrame, step: int, chunk_batches: int) -> DataFrame
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges.join(merges.toDF("src", "new_src"), "src").join(merges.toDF("dst", "new_dst"), "dst")
+    moved = join_lookup(edges, merges.toDF("src", "new_src"), ["src"], ["dst"], "inner")
+    moved = join_lookup(moved, merges.toDF("dst", "new_dst"), ["dst"], ["src"], "inner")
     between = moved.where("new_src <> new_dst")
     return between.selectExpr("least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst").distinct()
 
@@ -106,15 +111,12 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 5e-5
 
 
 def _pass_scores(scores: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
-    if fits_one_task(links):
-        # Spark would merge so few rows into one partition after every shuffle anyway.
-        scores, links = scores.coalesce(1), broadcast_if_small(links)
     received = [
         F.expr(f"{base!r}D + {damping!r}D * sum(share * score) AS score"),
         F.expr("max(IF(is_sink IS NULL, NULL, score)) AS last_score"),
         F.expr("max(is_sink) AS is_sink"),
     ]
     for _ in range(STEPS_PER_CHECKPOINT):
-        sent = scores.selectExpr("node AS src", "score").join(links, "src")
+        sent = scores.selectExpr("node AS src", "score").join(broadcast_if_small(links), "src")
         scores = sent.groupBy(F.col("dst").alias("node")).agg(*received)
     return scores

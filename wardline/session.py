@@ -1,5 +1,6 @@
 """Creating a Spark session and sharing it between concurrent jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ DEFAULT_SETTINGS = {
 }
 CONCURRENT_JOBS = 8
 
+# For each session and setting, its own value and then those of the open ``session_settings`` blocks.
+_OVERRIDES: dict[tuple[str, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
@@ -30,18 +35,35 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings to the session for the length of a ``with`` block; all its threads see them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply runtime settings to the session for the length of a ``with`` block; all its threads see them.
+
+    Blocks may overlap in any order, also across threads: the last one to end restores the first value.
+    """
+    session, block = spark._jsparkSession.sessionUUID(), object()
+    with _OVERRIDES_LOCK:
+        for name, value in settings.items():
+            _OVERRIDES.setdefault((session, name), {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _OVERRIDES_LOCK:
+            for name in settings:
+                values = _OVERRIDES[session, name]
+                del values[block]
+                *earlier, latest = values.values()
+                if latest is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, latest)
+                if not earlier:
+                    del _OVERRIDES[session, name]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently[Item, Result](

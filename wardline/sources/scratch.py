@@ -2,18 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.session import session_settings
 from wardline.sources.filesystem import locate
 
+# Nothing reads the shuffles behind a working table again, so their disk space is freed once it is written.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+COMPRESSION = "zstd"
+
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="wardline-")
     if context.getCheckpointDir() is None:
@@ -22,26 +32,60 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder that lasts until the application ends."""
+    """Make a new, uniquely named folder that lasts until its ``scratch_scope`` or the application ends."""
     path = f"{shared_folder(spark)}/wardline-{purpose}-{uuid.uuid4().hex}"
     system, location = locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if (made := _scope.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that this thread makes in a ``with`` block when the block ends."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for path in made:
+            system, location = locate(spark, path)
+            system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a working table.
+    """Compute rows once into a working table, which cuts their lineage.
 
     Later steps read only the columns they need from it, and Spark knows its true size when it
     chooses between broadcasting it and a shuffle join whose skewed partitions it can split.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    with session_settings(spark, FREE_SHUFFLES):
+        rows.write.mode("append").parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A working table that later joins and groupings on ``key`` read in place, without a shuffle.
+
+    A task writes one file for each bucket that it has rows of, so it should hold few keys.
+    """
+    spark = rows.sparkSession
+    name = f"wardline_step_{uuid.uuid4().hex}"
+    with session_settings(spark, FREE_SHUFFLES):
+        writer = rows.write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"), compression=COMPRESSION)
+    stored = spark.table(name)
+    # The name served only to declare the buckets; the files stay, and the resolved table keeps reading them.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint the state of an iteration reliably, so that its plan stops growing."""
     shared_folder(rows.sparkSession)

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 MAX_METADATA_ROWS = 1_000_000
+# The largest stored size of a lookup table that is broadcast.
+MAX_BROADCAST_SETTING = "spark.wardline.broadcast.maxBytes"
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MIN_SPREAD_BYTES = 256 * 1024
 # Spark makes no smaller splits by default.
@@ -39,12 +41,17 @@ def metadata_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.Stru
     return spark.createDataFrame(table, fields)
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether everything that a lookup table is built from is small enough to go to every executor."""
+    return input_bytes(rows) <= int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if what it is built from is small.
 
     Beyond that size it takes part in a shuffle join, where Spark splits skewed partitions.
     """
-    return F.broadcast(rows) if input_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_broadcastable(rows) else rows
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
