@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up_tables import write_made_up_tables
-from wardline.operators.slicing import MIN_ROWS_SETTING, SMALL_INPUT_SETTING
+from wardline.operators.slicing import MIN_ROWS_SETTING
 from wardline.session import create_session, session_settings
 from wardline.sources.sizes import MAX_BROADCAST_SETTING
 
-# With these, a few dozen rows are cut into slices as a huge patient's would be.
-SLICE_EVERYTHING = {SMALL_INPUT_SETTING: "0", MIN_ROWS_SETTING: "12"}
+# With this, a few dozen rows are cut into slices as a huge patient's would be.
+SLICE_EVERYTHING = {MIN_ROWS_SETTING: "12"}
 
 
 @pytest.fixture(scope="session")

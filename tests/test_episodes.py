@@ -1,19 +1,27 @@
 """Episodes, spells and follow-up periods on hand-picked days."""
 
-import pytest
-
 from tests.comparison import assert_same_rows
-from wardline.operators.episodes import CALENDAR_DAYS, continuous_stays, index_visit_windows
+from wardline.operators import episodes
+from wardline.operators.episodes import continuous_stays, index_visit_windows
+from wardline.sources.scratch import materialize
 from wardline.sources.sizes import metadata_table
 
 
-@pytest.mark.parametrize("calendar_days", [CALENDAR_DAYS, 0], ids=["walking calendars", "one period per pass"])
-def test_returns_do_not_extend_a_follow_up_period(spark, slicing, calendar_days):
+def test_returns_do_not_extend_a_follow_up_period(spark, slicing):
     visits = [(1, 0, 5), (1, 20, 6), (1, 40, 8), (1, 40, 7), (1, 40, 7), (1, 60, 9)]
     visits += [(2, 0.5, 1), (2, 30.5, 2), (2, 30.75, 3)]
     visits = metadata_table(spark, visits, "visitlink BIGINT, day DOUBLE, record_key BIGINT")
     periods = [(1, 1, 5, 0.0, 1), (1, 2, 7, 40.0, 2), (2, 1, 1, 0.5, 1), (2, 2, 3, 30.75, 0)]
-    assert_same_rows(index_visit_windows(visits, calendar_days=calendar_days).collect(), periods)
+    assert_same_rows(index_visit_windows(visits).collect(), periods)
+
+
+def test_a_history_of_many_periods_takes_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(episodes, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    visits = spark.range(0, 300, 1, 1).selectExpr("1L AS visitlink", "id * 10.25D AS day", "id AS record_key")
+    periods = [(1, number + 1, 3 * number, 30.75 * number, 2) for number in range(100)]
+    assert_same_rows(index_visit_windows(visits).collect(), periods)
+    assert len(stored) < 20
 
 
 def test_a_long_stay_bridges_short_ones(spark):

@@ -8,11 +8,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from wardline.operators import cohorts
 from wardline.operators import ordered_columns as ordered
-from wardline.operators.slicing import INITIAL_PARTITIONS_SETTING, MIN_ROWS_SETTING
+from wardline.operators.slicing import MIN_ROWS_SETTING
 from wardline.operators.timeline import SLICE, Timeline
-from wardline.plans import reports, revisit_tables
-from wardline.session import session_settings
+from wardline.plans import follow_up, reports, revisit_tables
+from wardline.plans.inputs import COMBINED, load_visits
+from wardline.session import INITIAL_PARTITIONS_SETTING, session_settings
 from wardline.sources.sizes import metadata_table
 
 SCHEMA = "key STRING, day DOUBLE, id BIGINT, value BIGINT"
@@ -112,3 +114,46 @@ def test_a_sliced_timeline_shuffles_its_rows_once(spark, small_tables, slicing,
     plan = physical_plan(revisit_tables.revisit_flags(spark, small_tables), capsys)
     assert plan.count("REPARTITION_BY_COL") == 1
     assert "SortMergeJoin" not in plan and "NestedLoop" not in plan
+
+
+def table_scans(query, table: str, capsys) -> int:
+    with session_settings(query.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return physical_plan(query, capsys).count(f"/{table}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (reports.cross_year_flows, "emergency_visits"),
+        (follow_up.care_episodes, "emergency_visits"),
+        (follow_up.continuous_stays, "inpatient_stays"),
+        (revisit_tables.timeline_order, "emergency_visits"),
+    ],
+)
+def test_chained_steps_take_their_handovers_from_stored_rows(spark, medium_tables, slicing, capsys, query, table):
+    with session_settings(spark, {INITIAL_PARTITIONS_SETTING: "16"}):
+        result = query(spark, medium_tables)
+    assert SLICE in physical_plan(result, capsys)
+    assert table_scans(result, table, capsys) == 1
+
+
+def test_scans_do_not_grow_with_the_steps_and_the_cut_keys_reach_the_scan(spark, rows, slicing, tmp_path, capsys):
+    rows.write.parquet(f"{tmp_path}/rows.parquet")
+    timeline = Timeline.of(spark.read.parquet(f"{tmp_path}/rows.parquet"), ["key"], ["day", "id"])
+    timeline = timeline.with_columns(back=ordered.previous("id"))
+    assert "In(key" in physical_plan(timeline.rows, capsys)
+    for _ in range(2):
+        timeline = timeline.with_columns(back=ordered.previous("back"))
+        assert table_scans(timeline.rows, "rows", capsys) == 1
+    window = Window.partitionBy("key").orderBy(F.asc_nulls_last("day"), "id")
+    assert_same_rows(timeline.rows.collect(), rows.select("*", F.lag("id", 3).over(window)).collect())
+
+
+def test_a_cohort_of_any_size_is_semi_joined(spark, small_tables, shuffled_lookups, capsys, monkeypatch):
+    monkeypatch.setattr(cohorts, "materialize", lambda rows: rows)
+    visits = load_visits(spark, small_tables, COMBINED, "pr1")
+    narrowed = cohorts.narrow_to_cohort(visits, F.col("record_key") % 7 == 0)
+    assert re.search(r"SortMergeJoin \[visitlink\S+ _lookup_salt.*LeftSemi", physical_plan(narrowed, capsys))
+    everyone = visits.collect()
+    cohort = {row.visitlink for row in everyone if row.record_key % 7 == 0}
+    assert_same_rows(narrowed.collect(), [row for row in everyone if row.visitlink in cohort])

@@ -1,6 +1,10 @@
 """Clinical codes and the limits that the analyses use by default."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Care settings of the state datasets.
@@ -20,6 +24,9 @@ DIED_CODE = 20
 DIABETES_PATTERN = "^250"
 # Primary procedure of a bypass graft. The dot stands for any character.
 BYPASS_PATTERN = "^36.1"
+# The columns of the primary codes, before and after the code system changed in 2015.
+DIAGNOSIS_COLUMNS = ("dx1", "i10_dx1")
+PROCEDURE_COLUMNS = ("pr1", "i10_pr1")
 
 
 def matches_code(column: str, pattern: str) -> Column:
@@ -27,6 +34,20 @@ def matches_code(column: str, pattern: str) -> Column:
     return F.coalesce(F.col(column).cast("string").rlike(pattern), F.lit(False))
 
 
+def present_columns(records: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that the records have, in whatever case."""
+    present = {name.lower() for name in records.columns}
+    return [name for name in columns if name.lower() in present]
+
+
+def matches_any_code(records: DataFrame, columns: Sequence[str], pattern: str) -> Column:
+    """Whether a code in any of the columns matches. The records need to have only one of them."""
+    present = present_columns(records, columns)
+    if not present:
+        raise ValueError(f"The records have none of the code columns {', '.join(columns)}.")
+    return reduce(or_, [matches_code(name, pattern) for name in present])
+
+
 def within_days(gap: Column, limit: float = REVISIT_DAYS) -> Column:
     """1 where a gap is known and at most ``limit``, else 0."""
     return F.when(gap <= limit, 1).otherwise(0)

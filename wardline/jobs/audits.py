@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.fixed_width import NOTICE_LINES, with_dataset
 from wardline.operators.harmonize import stack_by_name, tag_source, union_all
+from wardline.operators.lookups import join_lookup
 from wardline.operators.national_files import reconcile_widths, warn_of_width_mismatch
 from wardline.operators.quality import linkage_counts, with_linkage_class
 from wardline.sources.datasets import write_dataset
@@ -38,11 +39,15 @@ def audit_raw_lines(file_lines: DataFrame, layouts: DataFrame, faults_dir: str)
         "digest", F.expr(f"IF(line_no > {NOTICE_LINES} AND trim(line_text) <> '', unhex(sha2(line_text, 256)), NULL)")
     )
     texts = lines.groupBy("file_name", "digest").agg(F.count("digest").alias("n"), F.min("line_no").alias("first_line"))
-    repeated = materialize(texts.where("n > 1").drop("n"))
-    lengths = layouts.groupBy("dataset").agg(F.max("end_col").alias("record_length"))
-    records = file_lines.groupBy("file_name").agg(
-        F.expr(f"count_if(line_no > {NOTICE_LINES} AND trim(line_text) <> '') AS n_records")
+    # The lines that occur once are summed to one row per file.
+    tallies = materialize(
+        texts.groupBy("file_name", F.expr("IF(n > 1, digest, NULL) AS digest")).agg(
+            F.sum("n").alias("n"), F.min("first_line").alias("first_line")
+        )
     )
+    repeated = tallies.where("digest IS NOT NULL").drop("n")
+    lengths = layouts.groupBy("dataset").agg(F.max("end_col").alias("record_length"))
+    records = tallies.groupBy("file_name").agg(F.sum("n").alias("n_records"))
     files = materialize(with_dataset(records).join(lengths, "dataset", "left").drop("dataset"))
 
     reasons = """array(
@@ -50,10 +55,9 @@ def audit_raw_lines(file_lines: DataFrame, layouts: DataFrame, faults_dir: str)
              WHEN length(line_text) < record_length THEN 'short'
              WHEN length(line_text) > record_length THEN 'long' END,
         IF(line_no > first_line, 'repeated', NULL))"""
+    compared = join_lookup(lines.where(F.col("line_no") > NOTICE_LINES), repeated, ["file_name", "digest"], ["line_no"])
     faulty = (
-        lines.where(F.col("line_no") > NOTICE_LINES)
-        .join(files, "file_name")
-        .join(repeated, ["file_name", "digest"], "left")
+        join_lookup(compared, files, ["file_name"], ["line_no"], "inner")
         .selectExpr("file_name", "line_no", f"explode({reasons}) AS reason", "line_text")
         .where("reason IS NOT NULL")
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions.codes import BYPASS_PATTERN
 from wardline.jobs.dataset_scans import DatasetsBySource, read_visits
-from wardline.operators.cohorts import narrow_to_procedure, prior_events
+from wardline.operators.cohorts import BYPASS, Procedure, flagged_prior_events, narrow_to_procedure
 from wardline.operators.harmonize import stringify
 from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, RevisitRules, flag_visits
 from wardline.operators.timeline import Timeline
@@ -58,12 +57,13 @@ def write_prior_events(
     datasets: DatasetsBySource,
     output_dir: str,
     years: YearRange | None = None,
-    pattern: str = BYPASS_PATTERN,
+    procedure: Procedure = BYPASS,
+    rules: RevisitRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write the visits that precede a patient's first target procedure, with their input columns as text."""
-    visits = narrow_to_procedure(read_visits(spark, datasets, years), pattern)
-    prior = prior_events(dataset_timeline(visits), pattern).drop(*ORDER_HELPERS)
-    return _write_as_text(prior, visits.drop("day").columns, output_dir)
+    """Write the rows of the revisit table that precede their patient's first target procedure."""
+    visits = narrow_to_procedure(read_visits(spark, datasets, years), procedure)
+    prior = flagged_prior_events(dataset_timeline(visits), procedure, rules).drop(*ORDER_HELPERS)
+    return _write_as_text(prior, [*visits.drop("day").columns, *STABLE_ATTRIBUTES], output_dir)
 
 
 def _write_as_text(visits: DataFrame, columns: Sequence[str], output_dir: str) -> DataFrame:

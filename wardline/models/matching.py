@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import BYPASS_PATTERN, REVISIT_DAYS
 from wardline.models.covariates import COVARIATES, count_patterns, fit_logistic, linear_predictor_sql, with_covariates
-from wardline.operators.cohorts import flag_procedure
+from wardline.operators.cohorts import Procedure, flag_procedure
 from wardline.operators.ordered_columns import position
 from wardline.operators.survival import Z_95
 from wardline.operators.time_joins import Span, sum_in_spans
@@ -28,7 +28,7 @@ def study_patients(visits: DataFrame, pattern: str = BYPASS_PATTERN, seed: int =
     A treated patient's index visit is the first with the procedure; anyone else's is drawn at
     random. Patients whose index visit lacks a day or a confounder are not studied.
     """
-    described = flag_procedure(with_covariates(visits), pattern)
+    described = flag_procedure(with_covariates(visits), Procedure(pattern))
     preference = F.expr(f"(NOT proc_flag, day IS NULL, IF(proc_flag, day, 0), xxhash64({seed}, source, record_key))")
     index_visit = F.min_by(F.struct("record_key", "day", F.col("proc_flag").alias("treated"), *COVARIATES), preference)
     anchors = described.groupBy("visitlink").agg(index_visit.alias("visit")).select("visitlink", "visit.*").dropna()

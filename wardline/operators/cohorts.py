@@ -1,22 +1,38 @@
 """Choosing patients, by what happened to them or by lot, together with their visits."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.codes import BYPASS_PATTERN, matches_code
+from wardline.functions.codes import BYPASS_PATTERN, PROCEDURE_COLUMNS, matches_any_code
 from wardline.functions.names import quoted
 from wardline.functions.numbers import as_text
 from wardline.operators.ordered_columns import overall, position
-from wardline.operators.revisits import STABLE_ATTRIBUTES
-from wardline.operators.slicing import fits_one_task
+from wardline.operators.revisits import DEFAULT_RULES, STABLE_ATTRIBUTES, RevisitRules, flag_visits
 from wardline.operators.timeline import Timeline
-from wardline.operators.visits import VISIT_ORDER, visit_timeline
+from wardline.operators.visits import VISIT_ORDER, join_patients, visit_timeline
 from wardline.sources.scratch import materialize
-from wardline.sources.sizes import MAX_BROADCAST_BYTES, input_bytes
 
 SAMPLE_SEED = 42
 
 
+@dataclass(frozen=True)
+class Procedure:
+    """The procedure that defines a cohort: a pattern, and the code columns to look for it in."""
+
+    pattern: str = BYPASS_PATTERN
+    columns: Sequence[str] = PROCEDURE_COLUMNS
+
+    def is_in(self, records: DataFrame) -> Column:
+        """Whether a record has the procedure."""
+        return matches_any_code(records, self.columns, self.pattern)
+
+
+BYPASS = Procedure()
+
+
 def distinct_patients(records: DataFrame) -> DataFrame:
     """Each known patient number once."""
     return records.select("visitlink").where("visitlink IS NOT NULL").distinct()
@@ -56,53 +72,53 @@ def patient_roster(visits: DataFrame) -> DataFrame:
     )
 
 
-def flag_procedure(records: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
-    """Add ``proc_flag``: the primary procedure matches the pattern."""
-    return records.withColumn("proc_flag", matches_code("pr1", pattern))
+def flag_procedure(records: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
+    """Add ``proc_flag``: the record has the procedure."""
+    return records.withColumn("proc_flag", procedure.is_in(records))
 
 
 def narrow_to_cohort(visits: DataFrame, qualifies: Column) -> DataFrame:
-    """Spare a shuffle the visits of patients who have no qualifying visit, if the others are few.
-
-    This is only a shortcut: when the cohort is too large to broadcast, all visits are returned.
-    """
-    if fits_one_task(visits):
-        return visits
+    """The visits of the patients who have a qualifying visit, stored, so that later steps sort only those."""
     cohort = materialize(distinct_patients(visits.where(qualifies)))
-    if input_bytes(cohort) > MAX_BROADCAST_BYTES:
-        return visits
-    return visits.join(F.broadcast(cohort), "visitlink", "left_semi").select(*map(quoted, visits.columns))
+    return materialize(join_patients(visits, cohort, "semi").select(*map(quoted, visits.columns)))
 
 
-def narrow_to_procedure(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def narrow_to_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
     """:func:`narrow_to_cohort` for the patients who had the procedure."""
-    return narrow_to_cohort(visits, matches_code("pr1", pattern))
+    return narrow_to_cohort(visits, procedure.is_in(visits))
 
 
-def _with_procedure(timeline: Timeline, pattern: str) -> Timeline:
+def _with_procedure(timeline: Timeline, procedure: Procedure) -> Timeline:
     """Tell every visit whether its patient ever ``had_procedure``, and the first ``procedure_day``."""
-    return timeline.transform(lambda visits: flag_procedure(visits, pattern)).with_columns(
+    return timeline.transform(lambda visits: flag_procedure(visits, procedure)).with_columns(
         visit_no=position(),
         had_procedure=overall(F.max, "proc_flag"),
         procedure_day=overall(F.min, F.expr("IF(proc_flag, day, NULL)")),
     )
 
 
-def procedure_cohort(timeline: Timeline, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def procedure_cohort(timeline: Timeline, procedure: Procedure = BYPASS) -> DataFrame:
     """All visits of the patients who ever had the procedure."""
-    return _with_procedure(timeline, pattern).rows.where("had_procedure").drop("had_procedure", "procedure_day")
+    return _with_procedure(timeline, procedure).rows.where("had_procedure").drop("had_procedure", "procedure_day")
 
 
-def prior_events(timeline: Timeline, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def prior_events(timeline: Timeline, procedure: Procedure = BYPASS) -> DataFrame:
     """The visits on days before a patient first had the procedure."""
-    return _with_procedure(timeline, pattern).rows.where("day < procedure_day").drop("had_procedure")
+    return _with_procedure(timeline, procedure).rows.where("day < procedure_day").drop("had_procedure")
+
+
+def flagged_prior_events(
+    timeline: Timeline, procedure: Procedure = BYPASS, rules: RevisitRules = DEFAULT_RULES
+) -> DataFrame:
+    """:func:`prior_events` with every flag, each as it stands in the patient's whole history."""
+    return flag_visits(_with_procedure(timeline, procedure), rules).where("day < procedure_day").drop("had_procedure")
 
 
-def diagnoses_before_procedure(visits: DataFrame, pattern: str = BYPASS_PATTERN) -> DataFrame:
+def diagnoses_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
     """Per primary diagnosis, the dated visits that led up to a first procedure; copies count once."""
-    visits = narrow_to_procedure(visits, pattern)
-    cohort_size = distinct_patients(visits.where(matches_code("pr1", pattern))).count()
-    cohort = _with_procedure(visit_timeline(visits), pattern)
+    visits = narrow_to_procedure(visits, procedure)
+    cohort_size = distinct_patients(visits.where(procedure.is_in(visits))).count()
+    cohort = _with_procedure(visit_timeline(visits), procedure)
     prior = cohort.transform(lambda rows: rows.where("day < procedure_day")).distinct()
     return prior.rows.groupBy("dx1").agg(
         F.count("*").alias("visits"),

@@ -1,17 +1,16 @@
 """Grouping a patient's dated visits into episodes, spells in hospital and follow-up periods."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import INPATIENT, REVISIT_DAYS, within_days
-from wardline.operators.harmonize import union_all
-from wardline.operators.ordered_columns import earlier_max, previous, running_sum
-from wardline.operators.slicing import fits_one_task
+from wardline.operators.lookups import join_lookup
+from wardline.operators.ordered_columns import earlier_max, latest_known, overall, previous, running_sum
+from wardline.operators.timeline import Timeline
 from wardline.operators.visits import visit_timeline
 from wardline.sources.scratch import materialize
 
-# Day numbers lie within this distance of 0, which is some 270 years.
-CALENDAR_DAYS = 100_000
+PATIENT_DAY = ["visitlink", "day"]
 
 
 def care_episodes(visits: DataFrame, gap_days: float = REVISIT_DAYS) -> DataFrame:
@@ -49,54 +48,45 @@ def continuous_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def index_visit_windows(
-    visits: DataFrame, period_days: float = REVISIT_DAYS, calendar_days: int = CALENDAR_DAYS
-) -> DataFrame:
+def index_visit_windows(visits: DataFrame, period_days: float = REVISIT_DAYS) -> DataFrame:
     """Index visits whose follow-up periods never overlap, with the returns in each; copies count once.
 
-    Each choice depends on the one before. Visits are reduced to one entry per patient and day, so
-    that a patient has no more entries than the calendar has days, and these are walked in order.
-    If too many days are fractional or off the calendar for that to hold, all patients instead
-    advance by one period per pass.
+    Each choice depends on the one before. Every day of a patient points at their first day after
+    its period, and the pointers are followed from the first day by doubling: each pass finds as
+    many new index visits as are known, and patients drop out once their pointers run off the end.
     """
-    days = visits.groupBy("visitlink", "day").agg(
-        F.min("record_key").alias("record_key"), F.count_distinct("record_key").alias("visits")
-    )
-    off_calendar = visits.where(f"day <> rint(day) OR abs(day) > {calendar_days}")
-    is_bounded = fits_one_task(visits) or off_calendar.count() <= calendar_days
-    periods = _walk_calendars(days, period_days) if is_bounded else _advance_by_passes(days, period_days)
-    return periods.selectExpr("visitlink", "index_no", "record_key", "day", "visits - 1 AS n_returns")
+    if period_days < 0:
+        raise ValueError("A follow-up period cannot be negative.")
+    periods = materialize(_possible_periods(visits, period_days))
+    chosen = periods.where("is_first").select(*PATIENT_DAY, F.lit(1).alias("index_no"))
+    jumps, stride = periods.where("target IS NOT NULL").select(*PATIENT_DAY, "target"), 1
+    while not jumps.isEmpty():
+        reached = chosen.join(jumps, PATIENT_DAY).select("visitlink", "target", F.col("index_no") + stride)
+        chosen = chosen.union(materialize(reached.toDF(*chosen.columns)))
+        onward = jumps.toDF("visitlink", "target", "beyond")
+        doubled = join_lookup(jumps, onward, ["visitlink", "target"], ["day"], "inner")
+        jumps, stride = materialize(doubled.selectExpr(*PATIENT_DAY, "beyond AS target")), 2 * stride
+    return chosen.join(periods, PATIENT_DAY).select("visitlink", "index_no", "record_key", "day", "n_returns")
 
 
-def _walk_calendars(days: DataFrame, period_days: float) -> DataFrame:
-    def advance(walk: Column, entry: Column) -> Column:
-        opened = F.struct(F.array_append(walk["closed"], walk["open"]).alias("closed"), entry.alias("open"))
-        extended = walk.withField("open.visits", walk["open"]["visits"] + entry["visits"])
-        return F.when(entry["day"] - walk["open"]["day"] > period_days, opened).otherwise(extended)
+def _possible_periods(visits: DataFrame, period_days: float) -> DataFrame:
+    """For each day of a patient, the returns in a period that began then, and the ``target`` day that follows it.
 
-    calendars = days.groupBy("visitlink").agg(F.expr("sort_array(collect_list((day, record_key, visits))) AS days"))
-    periods = F.aggregate(
-        F.expr("slice(days, 2, size(days))"),
-        F.expr("(slice(days, 1, 0) AS closed, days[0] AS open)"),
-        advance,
-        lambda walk: F.array_append(walk["closed"], walk["open"]),
+    The days and the ends of their periods are swept as one timeline, from the latest back.
+    """
+    days = visits.groupBy(PATIENT_DAY).agg(
+        F.min("record_key").alias("record_key"), F.count_distinct("record_key").alias("visits")
+    )
+    marks = materialize(days).withColumn("is_day", F.explode(F.lit([False, True])))
+    marks = marks.withColumn("latest_first", -F.col("day") - F.when(F.col("is_day"), 0).otherwise(period_days))
+    own_visits = F.expr("IF(is_day, visits, 0)")
+    swept = Timeline.of(marks, ["visitlink"], ["latest_first", "is_day", "day"]).with_columns(
+        visits_so_far=running_sum(own_visits),
+        all_visits=overall(F.sum, own_visits),
+        last_day=latest_known(F.expr("IF(is_day, day, NULL)")),
+    )
+    return swept.rows.groupBy(*PATIENT_DAY, "record_key").agg(
+        F.expr("sum(IF(is_day, visits_so_far, -visits_so_far)) - 1 AS n_returns"),
+        F.expr("max(IF(is_day, NULL, last_day)) AS target"),
+        F.expr("max(is_day AND visits_so_far = all_visits) AS is_first"),
     )
-    listed = calendars.select("visitlink", F.posexplode(periods).alias("index", "period"))
-    return listed.selectExpr("visitlink", "index + 1 AS index_no", "period.*")
-
-
-def _advance_by_passes(days: DataFrame, period_days: float) -> DataFrame:
-    remaining, periods = materialize(days), []
-    in_period = F.expr("day - start") <= period_days
-    while not remaining.isEmpty():
-        starts = materialize(remaining.groupBy("visitlink").agg(F.min("day").alias("start")))
-        started = remaining.join(starts, "visitlink").withColumn("in_period", F.expr("day = start") | in_period)
-        period = started.where("in_period").groupBy("visitlink").agg(
-            F.lit(len(periods) + 1).alias("index_no"),
-            F.min("day").alias("day"),
-            F.min_by("record_key", "day").alias("record_key"),
-            F.sum("visits").alias("visits"),
-        )
-        periods.append(period)
-        remaining = materialize(started.where("NOT in_period").select(days.columns))
-    return union_all(periods)

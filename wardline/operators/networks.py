@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import EMERGENCY
 from wardline.operators.cohorts import distinct_patients
 from wardline.operators.graphs import connected_components, pagerank
+from wardline.operators.lookups import join_lookup
+from wardline.operators.visits import join_patients
 from wardline.sources.scratch import materialize
 
 IS_MOVE = "revisit_30day = 1 AND prev_dshospid <> dshospid"
@@ -106,8 +108,9 @@ def _linked_numbers(records: DataFrame) -> DataFrame:
     charted = records.where("visitlink IS NOT NULL AND dshospid <> '' AND mrn <> ''")
     charts = charted.groupBy(chart).agg(F.min("visitlink").alias("dst"), F.max("visitlink").alias("largest"))
     shared_charts = materialize(charts.where("dst < largest").drop("largest"))
-    links = charted.join(shared_charts, chart).selectExpr("visitlink AS src", "dst").distinct()
-    return connected_components(links).withColumnRenamed("node", "visitlink")
+    numbers = charted.select(*chart, "visitlink").distinct()
+    links = join_lookup(numbers, shared_charts, chart, ["visitlink"], "inner").selectExpr("visitlink AS src", "dst")
+    return connected_components(links.distinct()).withColumnRenamed("node", "visitlink")
 
 
 def link_patients(records: DataFrame) -> DataFrame:
@@ -120,5 +123,5 @@ def link_patients(records: DataFrame) -> DataFrame:
 
 def merge_patient_numbers(visits: DataFrame) -> DataFrame:
     """The visits with each ``visitlink`` replaced by the smallest number that its charts lead to."""
-    linked = visits.join(materialize(_linked_numbers(visits)), "visitlink", "left")
+    linked = join_patients(visits, materialize(_linked_numbers(visits)), "left")
     return linked.withColumn("visitlink", F.coalesce("component", "visitlink")).select(visits.columns)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from wardline.functions.codes import (
     CLEAN_DAYS,
     DIABETES_PATTERN,
+    DIAGNOSIS_COLUMNS,
     REVISIT_DAYS,
     TRANSFER_CODE,
-    matches_code,
+    matches_any_code,
+    present_columns,
     within_days,
 )
 from wardline.functions.numbers import as_number
@@ -23,7 +25,15 @@ from wardline.operators.timeline import Timeline
 from wardline.operators.visits import look_back, visit_timeline
 
 STABLE_ATTRIBUTES = {"first_age": "age", "first_sex": "female", "first_payer": "pay1"}
-TRANSFER_INPUTS = {"dispuniform", "asource", "dshospid", "los"}
+TRANSFER_INPUTS = {"dispuniform", "asource", "dshospid"}
+# Everything that ``flag_visits`` can add.
+FLAG_COLUMNS = (
+    *STABLE_ATTRIBUTES,
+    *"""
+    visit_no prev_day prev_source days_between revisit_30day gap_discharge_to_next_admit is_transfer_out
+    is_transfer_in is_potential_transfer condition_flag clean_period is_index_event
+    """.split(),
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,7 @@ class RevisitRules:
     revisit_days: float = REVISIT_DAYS
     clean_days: float = CLEAN_DAYS
     diagnosis_pattern: str = DIABETES_PATTERN
+    diagnosis_columns: Sequence[str] = DIAGNOSIS_COLUMNS
 
 
 DEFAULT_RULES = RevisitRules()
@@ -91,9 +102,11 @@ def flag_transfers(visits: DataFrame) -> DataFrame:
     return flag_transfer_ends(visits).withColumn("is_potential_transfer", is_transfer)
 
 
-def flag_condition(records: DataFrame, pattern: str = DIABETES_PATTERN) -> DataFrame:
-    """Add ``condition_flag``: the primary diagnosis matches the pattern."""
-    return records.withColumn("condition_flag", matches_code("dx1", pattern))
+def flag_condition(
+    records: DataFrame, pattern: str = DIABETES_PATTERN, columns: Sequence[str] = DIAGNOSIS_COLUMNS
+) -> DataFrame:
+    """Add ``condition_flag``: a diagnosis in one of the columns, by default the primary one, matches the pattern."""
+    return records.withColumn("condition_flag", matches_any_code(records, columns, pattern))
 
 
 def flag_clean_period(visits: DataFrame, clean_days: float = CLEAN_DAYS) -> DataFrame:
@@ -118,8 +131,8 @@ def flag_visits(timeline: Timeline, rules: RevisitRules = DEFAULT_RULES) -> Data
     if "los" in present:
         visits = add_discharge_gap(visits)
     if has_transfers:
-        visits = flag_transfers(visits)
-    if "dx1" in present:
-        visits = flag_condition(visits, rules.diagnosis_pattern)
+        visits = flag_transfers(visits if "los" in present else visits.withColumn("prev_los", F.lit(None)))
+    if present_columns(visits, rules.diagnosis_columns):
+        visits = flag_condition(visits, rules.diagnosis_pattern, rules.diagnosis_columns)
     visits = flag_index_events(flag_clean_period(visits, rules.clean_days))
     return visits.drop("prev_los", "prev_dshospid", "prev_dispuniform")

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions.names import quoted
-from wardline.sources.sizes import collect_metadata, input_bytes
+from wardline.session import shuffle_partitions
+from wardline.sources.sizes import collect_metadata
 
-# Inputs up to this size are not searched for large keys.
-SMALL_INPUT_SETTING = "spark.wardline.slicing.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
 # No key is cut into slices of fewer rows than this, on average.
 MIN_ROWS_SETTING = "spark.wardline.slicing.minRows"
 MIN_SLICE_ROWS = 16_384
 
-INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
@@ -61,41 +58,41 @@ class Cuts:
         return F.from_json(F.lit(f"[{','.join(points)}]"), T.ArrayType(self.point_type))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the whole input is so small that no key in it can slow a job down."""
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-
-
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], spread: str | None) -> Cuts | None:
     """Cut every key that has more rows than a slice should hold; None if there is no such key.
 
-    Slices grow with the data, so neither the sample nor the number of cuts does.
+    The key and order columns are read once, for a sample whose size also estimates the total.
+    Slices grow with the data, so the number of cuts does not.
     """
-    if fits_one_task(rows):
-        return None
-    settings = rows.sparkSession.conf
-    partitions = settings.get(INITIAL_PARTITIONS_SETTING, None) or settings.get("spark.sql.shuffle.partitions")
-    slices = min(SLICES_PER_PARTITION * int(partitions), MAX_SLICES)
-    total = rows.count()
-    slice_rows = max(total // slices + 1, int(settings.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS))))
-    if total <= slice_rows:
-        return None
-
+    spark = rows.sparkSession
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    samples = min(SAMPLES_PER_SLICE, min_rows)
     sort_key = _sort_key(keys, order, spread)
     key_hash = f"xxhash64({', '.join(map(quoted, keys)) or 0})"
-    samples = min(SAMPLES_PER_SLICE, slice_rows)
-    ends = (
-        rows.sample(samples / slice_rows, SAMPLE_SEED)
-        .select(sort_key.alias("point"), F.expr(key_hash).alias("key_hash"))
-        .withColumn("sample_no", F.row_number().over(Window.partitionBy("key_hash").orderBy("point")))
-        .where(F.col("sample_no") % samples == 0)
-    )
-    found = collect_metadata(ends.orderBy("point").select(F.to_json("point"), "key_hash"), 2 * slices + 64)
+    first_key = F.col(quoted(keys[0])) if keys else F.lit(0)
+    described = [sort_key.alias("point"), F.expr(key_hash).alias("key_hash"), first_key.alias("first_key")]
+    sample = rows.sample(samples / min_rows, SAMPLE_SEED).select(described).persist()
+    try:
+        drawn = sample.count()
+        if drawn <= samples:
+            return None
+        ends = (
+            sample.sample(min(1.0, slices * samples / drawn), SAMPLE_SEED + 1)
+            .withColumn("sample_no", F.row_number().over(Window.partitionBy("key_hash").orderBy("point")))
+            .where(F.col("sample_no") % samples == 0)
+            .orderBy("point")
+        )
+        found = collect_metadata(ends.select(F.to_json("point"), "key_hash", "first_key"), 2 * slices + 64)
+    finally:
+        sample.unpersist()
     if not found:
         return None
-    points, hashes = zip(*found)
-    is_cut_key = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
-    return Cuts(points, ends.schema["point"].dataType, sort_key, is_cut_key)
+    points, hashes, values = zip(*found)
+    # The test of the first key is implied by that of the hash, but unlike it reaches a Parquet scan.
+    is_listed = first_key.isin(list(set(values) - {None})) | (first_key.isNull() & F.lit(None in values))
+    is_cut_key = is_listed & F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in sorted(set(hashes)))})")
+    return Cuts(points, sample.schema["point"].dataType, sort_key, is_cut_key)
 
 
 def _sort_key(keys: Sequence[str], order: Sequence[str], spread: str | None) -> Column:

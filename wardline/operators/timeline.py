@@ -7,11 +7,14 @@ each slice the little it needs to know about the others, such as the count of ro
 Results equal those of the plain window wherever the cuts fall, and the rows are shuffled once::
 
     Timeline.of(visits, ["visitlink"], ["day"]).with_columns(visit_no=position(), prev_day=previous("day")).rows
+
+The handovers need a second reading of the cut keys' rows. Where steps build on each other, those
+rows are stored once, so the input is scanned no more often than for a single step.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 from typing import Self
 
@@ -19,20 +22,34 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.operators.ordered_columns import OrderedColumn
-from wardline.operators.slicing import Cuts, find_cuts, fits_one_task
+from wardline.operators.slicing import Cuts, find_cuts
 from wardline.sources.scratch import materialize
 
 SLICE = "_slice"
 
+type Columns = Mapping[str, OrderedColumn]
+type Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Shuffle:
+    """Shuffling ahead of the first window keeps handed-over values and window inputs out of the shuffled rows."""
+
+    groups: Sequence[str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self.groups)
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls last."""
 
-    sliced: DataFrame
+    source: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None = None
+    steps: tuple[Columns | Transform, ...] = ()
     is_shuffled: bool = False
 
     @classmethod
@@ -48,8 +65,25 @@ class Timeline:
 
     @classmethod
     def of_result(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Order the result of an aggregation or a join, which is stored first unless it is small."""
-        return cls.of(rows if fits_one_task(rows) else materialize(rows), keys, order)
+        """Order the result of an aggregation or a join, which is stored first."""
+        return cls.of(materialize(rows), keys, order)
+
+    @cached_property
+    def sliced(self) -> DataFrame:
+        """The rows after all steps, with the number of their slice if any key is cut."""
+        rows = self.source
+        awaited = sum(isinstance(step, Mapping) for step in self.steps) if self.cuts else 0
+        cut_rows = rows.where(self.cuts.is_cut_key) if awaited else None
+        if awaited > 1:
+            cut_rows = materialize(cut_rows)
+        for step in self.steps:
+            if isinstance(step, Mapping):
+                step = self._window_step(step, self._handovers(cut_rows, step) if awaited else None)
+                awaited = max(awaited - 1, 0)
+            rows = step(rows)
+            if awaited and not isinstance(step, _Shuffle):
+                cut_rows = step(cut_rows)
+        return rows
 
     @property
     def rows(self) -> DataFrame:
@@ -61,22 +95,13 @@ class Timeline:
         """The columns that the rows are distributed by; grouping by them needs no further shuffle."""
         return [*self.keys, SLICE] if self.cuts else list(self.keys)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+    def transform(self, step: Transform) -> Self:
         """Filter rows or add columns between window steps; key and order columns must stay."""
-        return replace(self, sliced=step(self.sliced))
+        return replace(self, steps=(*self.steps, step))
 
     def with_columns(self, **columns: OrderedColumn) -> Self:
         """Add columns that depend on other rows of the same key, all in one pass."""
-        rows, window = self._shuffled(), self._window()
-        if self.cuts:
-            same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.groups]
-            rows = rows.join(F.broadcast(self._handovers(columns)), same_slice, "left")
-        values = {
-            name: column.value(window, F.col(f"_for_{name}") if self.cuts else F.lit(None))
-            for name, column in columns.items()
-        }
-        helpers = [f"_of_{name}" for name in self.groups] + [f"_for_{name}" for name in columns]
-        return replace(self, sliced=rows.withColumns(values).drop(*helpers), is_shuffled=True)
+        return self._after_shuffle(columns)
 
     def distinct(self) -> Self:
         """Keep the first of the rows that tie in key and order, reusing the window's shuffle and sort."""
@@ -85,21 +110,31 @@ class Timeline:
         is_copy = reduce(and_, ties, F.row_number().over(window) > 1)
         if self.cuts:
             is_copy |= self.cuts.ties_with_cut_before(F.col(SLICE))
-        rows = self._shuffled().withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        return replace(self, sliced=rows, is_shuffled=True)
+        return self._after_shuffle(
+            lambda rows: rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        )
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy(*[F.asc_nulls_last(name) for name in self.order])
 
-    def _shuffled(self) -> DataFrame:
-        # Shuffling first keeps handed-over values and window inputs out of the shuffled rows.
-        return self.sliced if self.is_shuffled or not self.groups else self.sliced.repartition(*self.groups)
+    def _after_shuffle(self, step: Columns | Transform) -> Self:
+        shuffle = () if self.is_shuffled or not self.groups else (_Shuffle(self.groups),)
+        return replace(self, steps=(*self.steps, *shuffle, step), is_shuffled=True)
+
+    def _window_step(self, columns: Columns, handovers: DataFrame | None) -> Transform:
+        window = self._window()
+        if handovers is None:
+            plain = {name: column.value(window, F.lit(None)) for name, column in columns.items()}
+            return lambda rows: rows.withColumns(plain)
+        values = {name: column.value(window, F.col(f"_for_{name}")) for name, column in columns.items()}
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self.groups]
+        helpers = [f"_of_{name}" for name in self.groups] + [f"_for_{name}" for name in columns]
+        return lambda rows: rows.join(F.broadcast(handovers), same_slice, "left").withColumns(values).drop(*helpers)
 
-    def _handovers(self, columns: dict[str, OrderedColumn]) -> DataFrame:
+    def _handovers(self, cut_rows: DataFrame, columns: Columns) -> DataFrame:
         """One row per slice of a cut key, so at most twice as many rows as there are cuts."""
         summaries = (
-            self.sliced.where(self.cuts.is_cut_key)
-            .withColumn("_sort_key", self.cuts.sort_key)
+            cut_rows.withColumn("_sort_key", self.cuts.sort_key)
             .groupBy(*self.groups)
             .agg(*[column.summary(F.col("_sort_key")).alias(f"_for_{name}") for name, column in columns.items()])
         )

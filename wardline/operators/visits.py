@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numbers import as_number, as_text, is_number
 from wardline.operators.harmonize import tag_source
+from wardline.operators.lookups import join_lookup
 from wardline.operators.ordered_columns import first_known, following, latest_known, position, previous, running_sum
 from wardline.operators.timeline import Timeline
 from wardline.sources.sizes import broadcast_if_small
@@ -41,6 +42,12 @@ def rank_sources(by_source: Mapping[str, DataFrame]) -> list[DataFrame]:
     ]
 
 
+def join_patients(visits: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
+    """Join visits to a stored table with one row per ``visitlink``; the catch-all patient is dealt over all tasks."""
+    spread = [name for name in (*PATIENT, *VISIT_ORDER, "visit_no", "row_no") if name in visits.columns]
+    return join_lookup(visits, patients, PATIENT, spread, how)
+
+
 def visit_timeline(visits: DataFrame, patient: Sequence[str] = PATIENT, order: Sequence[str] = VISIT_ORDER) -> Timeline:
     """Order each patient's visits. A ``row_no`` column lets even masses of copies be split up."""
     spread = "row_no" if "row_no" in visits.columns and "row_no" not in order else None

@@ -85,9 +85,10 @@ WHERE visitlink IN (SELECT visitlink FROM visits GROUP BY visitlink
 
 def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emergency visits of the six patients who have the most, for a case review."""
-    patients = [row.visitlink for row in top_patients(spark, data_dir).select("visitlink").collect()]
     visits = load_visits(spark, data_dir, EMERGENCY_ONLY, "data_year", "file_name")
-    return _histories(visits.where(visits.visitlink.isin(patients)))
+    leaders = reports.top_patients(visits.groupBy("visitlink").agg(F.count("*").alias("total_visits")))
+    chosen = visits.where(visits.visitlink.isin([row.visitlink for row in leaders.collect()]))
+    return per_visit(revisit_timeline(chosen).rows, "data_year", "file_name", "day", "days_between", "revisit_30day")
 
 
 PATIENT_ROSTER_SQL = f"""WITH {COMBINED_VISITS_SQL}

@@ -7,7 +7,7 @@ from wardline.jobs.audits import audit_csv_widths, audit_raw_lines
 from wardline.operators import fixed_width, layouts, national_files
 from wardline.plans.inputs import READABLE_SQL
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.sizes import collect_metadata, metadata_table, spread_over_cores
+from wardline.sources.sizes import collect_metadata, metadata_table
 from wardline.sources.tables import read_table
 
 MISSING_SQL = "(" + ", ".join(f"'{code}'" for code in MISSING_VALUES) + ")"
@@ -20,11 +20,11 @@ def load_state_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _state_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fixed_width.record_lines(spread_over_cores(read_table(spark, data_dir, "state_file_lines")))
+    return fixed_width.record_lines(read_table(spark, data_dir, "state_file_lines"))
 
 
 def _national_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, data_dir, "national_file_lines"))
+    return read_table(spark, data_dir, "national_file_lines")
 
 
 STATE_LAYOUT_SQL = r"""

@@ -16,10 +16,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 CONCURRENT_JOBS = 8
 
 # For each session and setting, its own value and then those of the open ``session_settings`` blocks.
@@ -62,7 +64,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_PARTITIONS_SETTING, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -1,4 +1,4 @@
-"""Size checks that stand before anything is collected, broadcast or left to a single task."""
+"""Size checks that stand before anything is collected or broadcast."""
 
 from collections.abc import Sequence
 
@@ -12,9 +12,6 @@ MAX_METADATA_ROWS = 1_000_000
 # The largest stored size of a lookup table that is broadcast.
 MAX_BROADCAST_SETTING = "spark.wardline.broadcast.maxBytes"
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
-MIN_SPREAD_BYTES = 256 * 1024
-# Spark makes no smaller splits by default.
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -52,12 +49,3 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Beyond that size it takes part in a shuffle join, where Spark splits skewed partitions.
     """
     return F.broadcast(rows) if is_broadcastable(rows) else rows
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too compact to give every core a split, ahead of costly work on each row.
-
-    An input with enough splits of its own is never shuffled, and neither is a tiny one.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if MIN_SPREAD_BYTES < input_bytes(rows) < cores * MIN_SPLIT_BYTES else rows
