@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import DIABETES_PATTERN, INPATIENT, matches_code
+from wardline.models.convergence import warn_unconverged
 from wardline.sources.scratch import cut_lineage
 
 COVARIATES = ("age10", "female", "payer2", "inpatient", "condition")
+MAX_ITERATIONS = 200
 
 
 def with_covariates(visits: DataFrame, pattern: str = DIABETES_PATTERN) -> DataFrame:
@@ -39,7 +41,9 @@ def count_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_logistic(patterns: DataFrame, terms: Sequence[str]) -> dict[str, float]:
     """Maximum-likelihood coefficients of ``intercept`` and the terms, for weighted rows with a ``label``."""
     features = VectorAssembler(inputCols=list(terms), outputCol="features").transform(patterns)
-    model = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=200).fit(features)
+    model = LogisticRegression(weightCol="weight", tol=1e-12, maxIter=MAX_ITERATIONS).fit(features)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warn_unconverged("The logistic regression", MAX_ITERATIONS)
     return {"intercept": model.intercept, **dict(zip(terms, model.coefficients.toArray().tolist()))}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import REVISIT_DAYS, within_days
+from wardline.models.convergence import warn_unconverged
 from wardline.models.covariates import COVARIATES, linear_predictor_sql, ratio, with_covariates
 from wardline.operators.ordered_columns import running_sum
 from wardline.operators.timeline import Timeline
@@ -63,6 +64,8 @@ def _maximise(patterns: DataFrame, terms: Sequence[str]) -> np.ndarray:
             step = step / 2
         if np.abs(step).max() < LAST_STEP:
             break
+    else:
+        warn_unconverged("The hazard model", MAX_ITERATIONS)
     return coefficients + step
 
 

@@ -5,7 +5,6 @@ stay in a DataFrame; each step eliminates them from the Newton equations, so tha
 size of the case-mix terms is collected.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.codes import DIABETES_PATTERN
+from wardline.models.convergence import warn_unconverged
 from wardline.models.covariates import linear_predictor_sql
 from wardline.operators.survival import Z_95
 from wardline.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Case mix of a stay. Unknown values take the base level, so that no stay is left out.
 CASE_MIX = {
     "age_decades": "IF(age BETWEEN 0 AND 125, floor(age / 10) - 5, 0)",
@@ -101,7 +99,7 @@ def fit_random_intercepts(
         if moved < TOLERANCE:
             break
     else:
-        log.warning("The hospital model has not settled after %d iterations.", MAX_ITERATIONS)
+        warn_unconverged("The hospital model", MAX_ITERATIONS)
     return dict(zip(terms, coefficients)), effects, variance
 
 

@@ -1,87 +1,94 @@
 """Segments of patients by how much care they use, from k-means (Lloyd, 1982).
 
 Millions of patients share the same few counts, so the clustering runs on the distinct points with
-their weights. MLlib's seeding ignores such weights and spends its centres on rare heavy users;
-here the seeds come from the most common points, and Spark refines them over all points.
+their weights, which MLlib's seeding would ignore. Several attempts advance side by side: each
+step is one aggregation over all points that returns a row per attempt and segment.
 """
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.models.convergence import warn_unconverged
 from wardline.sources.datasets import write_dataset
-from wardline.sources.scratch import cut_lineage, materialize
+from wardline.sources.scratch import materialize
 
 SEGMENTS = 5
-SEED_POINTS = 2048
-SEED_ATTEMPTS = 20
-MAX_ITERATIONS = 50
+ATTEMPTS = 12
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-6
 
 
 def segment_patients(
     usage: DataFrame, counts: Sequence[str], summary_dir: str, segments: int = SEGMENTS, seed: int = 0
 ) -> DataFrame:
-    """Add ``segment`` by ln(1 + count) of the count columns, and write each segment's mean point and size."""
+    """Add ``segment`` by ln(1 + count) of the count columns, and write each segment's mean point and size.
+
+    Segments are numbered from the lightest use up.
+    """
+    point = F.array(*map(F.log1p, counts)).alias("point")
     usage = materialize(usage)
-    points = cut_lineage(usage.groupBy(*counts).agg(F.count("*").alias("patients")))
-    common = np.array(points.orderBy(F.desc("patients"), *counts).limit(SEED_POINTS).collect(), dtype=float)
-    if len(common):
-        centres = _refine(points, counts, _seed_centres(np.log1p(common[:, :-1]), common[:, -1], segments, seed))
-    else:
-        centres = np.zeros((1, len(counts)))
-    write_dataset(_summarise(points, counts, centres).drop("farthest"), summary_dir)
-    return usage.withColumn("segment", _nearest(counts, centres)["segment"])
-
-
-def _nearest(counts: Sequence[str], centres: np.ndarray) -> Column:
-    options = []
-    for segment, centre in enumerate(centres.tolist()):
-        distance = " + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(counts, centre))
-        options.append(f"named_struct('distance', {distance}, 'segment', {segment})")
-    return F.expr(f"array_min(array({', '.join(options)}))")
-
-
-def _summarise(points: DataFrame, counts: Sequence[str], centres: np.ndarray) -> DataFrame:
-    assigned = points.withColumn("nearest", _nearest(counts, centres)).select("*", "nearest.*")
-    return assigned.groupBy("segment").agg(
+    points = materialize(usage.groupBy(*counts).agg(F.count("*").alias("patients"))).select(point, "patients")
+    centres = np.zeros((1, len(counts))) if points.isEmpty() else _refine(points, _draw_centres(points, segments, seed))
+    centres = centres[None, np.argsort(centres.sum(axis=1))]
+    means = [F.col("mean")[index].alias(f"mean_log_{name}") for index, name in enumerate(counts)]
+    write_dataset(_summarise(points, centres).select("segment", "patients", *means), summary_dir)
+    return _with_nearest(usage.select("*", point), centres).select(*usage.columns, "segment")
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once per ``attempt``, with the nearest ``segment`` of its centres and the squared ``distance``."""
+    # Handed over as one value, new centres need no new generated code.
+    attempts = F.from_json(F.lit(json.dumps(centres.tolist())), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
+    distance = "aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, term) -> sum + term)"
+    nearest = F.expr(f"array_min(transform(centres, (centre, number) -> ({distance} AS distance, number AS segment)))")
+    tried = points.select("*", F.posexplode(attempts).alias("attempt", "centres"))
+    return tried.withColumn("nearest", nearest).select(*points.columns, "attempt", "nearest.*")
+
+
+def _summarise(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    means = [F.expr(f"sum(patients * point[{index}]) / sum(patients)") for index in range(centres.shape[2])]
+    by_segment = _with_nearest(points, centres).groupBy("attempt", "segment")
+    return by_segment.agg(
         F.sum("patients").alias("patients"),
-        *[F.expr(f"sum(patients * log1p({name})) / sum(patients) AS mean_log_{name}") for name in counts],
-        F.max(F.struct("distance", *counts)).alias("farthest"),
+        F.array(*means).alias("mean"),
+        F.expr("sum(patients * distance) AS cost"),
+        F.max(F.struct("distance", "point")).alias("farthest"),
     )
 
 
-def _refine(points: DataFrame, counts: Sequence[str], centres: np.ndarray) -> np.ndarray:
+def _draw_centres(points: DataFrame, segments: int, seed: int) -> np.ndarray:
+    """Weighted k-means++ seeds (Arthur and Vassilvitskii, 2007) for every attempt, drawn from all points.
+
+    The point with the shortest exponential waiting time is a draw in proportion to the rates.
+    """
+    centres = [[] for _ in range(ATTEMPTS)]
+    for turn in range(segments):
+        uniform = f"(shiftrightunsigned(xxhash64({seed}, {turn}, attempt, point), 11) + 1) / {2.0**53}D"
+        waiting = f"-ln({uniform}) / (patients * coalesce(distance, 1))"
+        unchosen = _with_nearest(points, np.array(centres)).where("distance IS NULL OR distance > 0")
+        for attempt, point in unchosen.groupBy("attempt").agg(F.expr(f"min_by(point, {waiting})")).collect():
+            centres[attempt].append(point)
+    return np.array(centres)
+
+
+def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move all attempts' centres to their means until those of the best attempt rest, and return these."""
     for _ in range(MAX_ITERATIONS):
-        summary = _summarise(points, counts, centres).collect()
+        summary = _summarise(points, centres).collect()
+        moved, costs = np.empty_like(centres), np.zeros(len(centres))
         # A segment that lost all its points restarts at the worst-served one.
-        moved = np.tile(np.log1p(max(row.farthest for row in summary)[1:]), (len(centres), 1))
+        for row in sorted(summary, key=lambda row: row.farthest):
+            moved[row.attempt] = row.farthest.point
         for row in summary:
-            moved[row.segment] = [row[f"mean_log_{name}"] for name in counts]
-        if np.abs(moved - centres).max() < 1e-6:
-            break
+            moved[row.attempt, row.segment] = row.mean
+            costs[row.attempt] += row.cost
+        best = costs.argmin()
+        if np.abs(moved[best] - centres[best]).max() < TOLERANCE:
+            return centres[best]
         centres = moved
-    return centres
-
-
-def _seed_centres(points: np.ndarray, weights: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs (Arthur and Vassilvitskii, 2007), lightest use first."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, chances = points[:0], weights
-        while len(centres) < min(segments, len(points)):
-            centres = np.vstack([centres, points[random.choice(len(points), p=chances / chances.sum())]])
-            chances = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_ITERATIONS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-        return centres
-
-    best = min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best.sum(axis=1))]
+    warn_unconverged("The clustering", MAX_ITERATIONS)
+    return centres[best]
