@@ -24,7 +24,7 @@ from wardline.operators.layouts import ORDERINGS, national_column_names, nationa
 from wardline.operators.national_files import warn_of_width_mismatch
 from wardline.session import run_concurrently, session_settings
 from wardline.sources.csv_files import read_headerless_csv
-from wardline.sources.datasets import DATASET_SUFFIX, write_dataset
+from wardline.sources.datasets import DATASET_SUFFIX, publish_dataset
 from wardline.sources.filesystem import base_name, find_by_suffix
 from wardline.sources.sizes import collect_metadata
 from wardline.sources.text_files import first_record, read_spec_lines
@@ -85,7 +85,7 @@ def convert_national_files(
         if not names:
             return failed(dataset, "no records")
         path = f"{output_dir.rstrip('/')}/{dataset}{DATASET_SUFFIX}"
-        write_dataset(read_headerless_csv(spark, raw_files[dataset], names, missing_values), path)
+        publish_dataset(read_headerless_csv(spark, raw_files[dataset], names, missing_values), path)
         log.info("Published %s.", path)
         return Conversion(dataset, DONE, path)
 

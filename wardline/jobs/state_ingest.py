@@ -30,7 +30,7 @@ from wardline.operators.fixed_width import DATA_SUFFIX, NOTICE_LINES, infer_colu
 from wardline.operators.harmonize import union_all
 from wardline.operators.layouts import STATE_HEADING_LINES, STATE_SPEC_SUFFIX, state_layouts
 from wardline.session import run_concurrently, session_settings
-from wardline.sources.datasets import DATASET_SUFFIX, publish_table, table_name, withdraw_table, write_dataset
+from wardline.sources.datasets import DATASET_SUFFIX, publish_dataset, publish_table, table_name, write_dataset
 from wardline.sources.filesystem import exists, find_by_suffix, list_folder, read_note, write_note
 from wardline.sources.sizes import collect_metadata, metadata_table
 from wardline.sources.text_files import read_data_lines, read_spec_lines
@@ -100,11 +100,10 @@ class StateArchive:
         return Conversion(dataset, DONE, self.path(dataset))
 
     def publish(self, dataset: str, records: DataFrame, fingerprint: str) -> Conversion:
-        """Replace a dataset and its table. Neither counts as published until both are complete."""
+        """Replace a dataset and its table. Until the new copy is complete, both stay as they were."""
         path, table = self.path(dataset), table_name(dataset)
         self.record(Conversion(dataset, WRITING))
-        withdraw_table(self.spark, table)
-        self.write(records, path)
+        publish_dataset(records, path, self.write)
         publish_table(self.spark, table, path, records.schema)
         log.info("Published %s as table %s.", path, table)
         return self.record(Conversion(dataset, DONE, path), fingerprint)

@@ -1,7 +1,8 @@
 """Parquet datasets, one per source and period, and the SQL tables that point at them."""
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,16 @@ from pyspark.sql import types as T
 
 from wardline.functions.names import quoted, year_in_name
 from wardline.session import run_concurrently, session_settings
-from wardline.sources.filesystem import base_name, check_replaceable, exists, full_path, list_folder
+from wardline.sources.filesystem import (
+    base_name,
+    check_replaceable,
+    exists,
+    full_path,
+    list_folder,
+    locate,
+    move,
+    write_note,
+)
 from wardline.sources.scratch import materialize
 
 DATASET_SUFFIX = ".parquet"
@@ -31,6 +41,35 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_dataset(rows: DataFrame, path: str, write: Callable[[DataFrame, str], object] = write_dataset) -> None:
+    """Write a dataset out of sight, and put it in place only when it is complete.
+
+    A write that fails leaves the earlier copy as it was. After one that succeeds, that copy lies in
+    the folder ``_superseded`` beside it, for a retention policy to clear.
+    """
+    spark = rows.sparkSession
+    check_replaceable(spark, path)
+    path = full_path(spark, path)
+    version = f"{base_name(path)}-{uuid.uuid4().hex}"
+    staged = _beside(path, f"_staging/{version}")
+    write(rows, staged)
+    # Object stores move a folder file by file; listings pass over the dataset while this note is there.
+    write_note(spark, _moving_note(path), version)
+    if exists(spark, path):
+        move(spark, path, _beside(path, f"_superseded/{version}"))
+    move(spark, staged, path)
+    system, note = locate(spark, _moving_note(path))
+    system.delete(note, False)
+
+
+def _beside(path: str, name: str) -> str:
+    return f"{path.rpartition('/')[0]}/{name}"
+
+
+def _moving_note(path: str) -> str:
+    return _beside(path, f"_staging/{base_name(path)}.moving")
+
+
 def write_datasets(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table to a folder of its name, and return what was written."""
     written = run_concurrently(spark, lambda name: write_dataset(tables[name], f"{folder}/{name}"), tables)
@@ -54,14 +93,15 @@ def dataset_name(path: str) -> str:
 
 
 def list_datasets(spark: SparkSession, folder: str, years: YearRange | None = None) -> list[str]:
-    """Paths of a folder's datasets, chosen and ordered by the year in their names. No rows are read."""
+    """Paths of a folder's finished datasets, chosen and ordered by the year in their names. No rows are read."""
     found = []
     for entry in list_folder(spark, folder):
         file_name = dataset_file_name(entry.path)
         year = year_in_name(file_name)
         is_dataset = entry.name.endswith(DATASET_SUFFIX) or entry.name.startswith(PARTITION_PREFIX)
         is_wanted = years is None or (year is not None and years[0] <= year <= years[1])
-        if is_dataset and is_wanted and not (entry.is_folder and exists(spark, f"{entry.path}/_temporary")):
+        signs_of_work = [f"{entry.path}/_temporary", _moving_note(entry.path)] if entry.is_folder else []
+        if is_dataset and is_wanted and not any(exists(spark, sign) for sign in signs_of_work):
             found.append((year is None, year, file_name, entry.path))
     return [path for *_, path in sorted(found)]
 

@@ -87,6 +87,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet in use."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but the part files of an earlier output."""
     for entry in list_folder(spark, path):

@@ -34,11 +34,13 @@ def file_parts(spark: SparkSession, path: str) -> list[str]:
 def read_data_lines(spark: SparkSession, path: str, skip: int = 0) -> DataFrame:
     """A data file's lines as ``line_text``, without the first ``skip``.
 
-    The lines to skip lead the split at offset 0 of the first part, and that split leads its
-    partition. They are therefore dropped as they are read, with no shuffle and no numbering of
-    the whole file.
+    Parts that are too short to hold all those lines are passed over. The rest of them lead the
+    split at offset 0 of the next part, and that split leads its partition. They are therefore
+    dropped as they are read, with no shuffle and no numbering of the whole file.
     """
     first, *others = file_parts(spark, path) or [path]
+    while skip and others and (held := len(spark.read.text(first).head(skip))) < skip:
+        skip, (first, *others) = skip - held, others
     row_in_partition = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
     is_skipped = (row_in_partition < skip) & (F.col("_metadata.file_block_start") == 0)
     lines = spark.read.text(first).where(~is_skipped).select("value")
