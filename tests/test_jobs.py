@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when run again."""
 
 import shutil
+from hashlib import md5
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,12 +11,15 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from wardline.cli import main
 from wardline.jobs import audits, flag_upkeep, record_updates
-from wardline.jobs.dataset_scans import read_harmonized
+from wardline.jobs.dataset_scans import read_harmonized, read_visits
+from wardline.jobs.revisit_table import build_revisit_table
+from wardline.operators.revisits import RevisitRules
 from wardline.plans.inputs import EMERGENCY_ONLY, load_visits
 from wardline.plans.raw_files import load_state_layouts
 from wardline.plans.upkeep import EMERGENCY_UPDATES_MERGE_SQL
 from wardline.sources.datasets import list_datasets
 from wardline.sources.keyed_table import KeyedTable
+from wardline.sources.sizes import metadata_table
 from wardline.sources.tables import read_table
 
 
@@ -84,9 +88,29 @@ def test_the_analysis_writes_each_report_to_its_own_folder(spark, yearly_dataset
     assert sorted(row.day for row in written["sample_patient_history"]) == [90, 100, 100, 130]
 
 
-def test_prior_events_from_the_command_line(spark, yearly_datasets, tmp_path):
-    assert main(["prior-events", "--emergency", yearly_datasets, "--output", str(tmp_path / "prior")]) == 0
-    assert sorted(pq.read_table(tmp_path / "prior")["day"].to_pylist()) == [90, 100, 100]
+def test_reports_from_a_stored_table_show_the_patient_asked_for(spark, tmp_path):
+    records = {"VisitLink": [*range(20), 3], "DaysToEvent": [5] * 20 + [9], "I10_DX1": ["E119"] + [None] * 20}
+    pq.write_table(pa.table(records), tmp_path / "XJ_SEDD_2016_CORE.parquet")
+    table, reports = str(tmp_path / "table"), tmp_path / "reports"
+    main(["add-datasets", "--emergency", str(tmp_path), "--diagnosis-pattern", "^E11", "--output", table])
+    assert flag_upkeep.flag_table(spark, table).read().where("condition_flag").first().visitlink == "0"
+
+    def history(*choice: str) -> list[str]:
+        assert main(["revisit-analysis", "--table", table, *choice, "--output", str(reports)]) == 0
+        return pq.read_table(reports / "sample_patient_history")["visitlink"].to_pylist()
+
+    assert history("--patient", "3") == ["3", "3"]
+    assert history("--seed", "1")[0] == min(map(str, range(20)), key=lambda name: md5(f"1{name}".encode()).digest())
+    assert spark.read.parquet(str(reports / "revisit_summary")).collect() == [(21, 1, 4.76)]
+
+
+def test_prior_events_carry_their_flags(spark, yearly_datasets, tmp_path):
+    command = ["prior-events", "--emergency", yearly_datasets, "--output", str(tmp_path / "prior")]
+    assert main([*command, "--revisit-days", "5"]) == 0
+    prior = spark.read.parquet(str(tmp_path / "prior")).select("day", "days_between", "revisit_30day", "is_index_event")
+    assert_same_rows(prior.collect(), [(90.0, None, 0, True), (100.0, 10.0, 0, False), (100.0, 0.0, 1, False)])
+    assert main([*command, "--procedure-columns", "AGE", "--procedure-pattern", "^50"]) == 0
+    assert pq.read_table(tmp_path / "prior")["day"].to_pylist() == [90]
 
 
 def test_both_age_exports_agree_and_unpublished_datasets_are_skipped(spark, yearly_datasets, tmp_path):
@@ -143,8 +167,41 @@ def test_a_delivery_replaces_its_earlier_version_and_a_repeat_changes_nothing(sp
     visits = load_visits(spark, made_up_tables, EMERGENCY_ONLY, "file_name", "pay1", "los")
     earlier, latest = visits.where("file_name NOT LIKE '%2016%'"), visits.where("file_name LIKE '%2016%'")
     corrected = latest.where("record_key > 200")
-    table = KeyedTable(spark, str(tmp_path), flag_upkeep.VISIT_KEY)
+    table = flag_upkeep.flag_table(spark, str(tmp_path))
     for delivery in (visits, corrected, corrected):
         flag_upkeep.add_datasets(table, delivery)
     assert_same_rows(table.read().collect(), flag_upkeep.all_flags(earlier.union(corrected)).collect())
     assert pq.read_table(tmp_path / "00000003-changes").num_rows == 0
+
+
+FIRST_YEAR = {"KEY": [9, 10, 11], "VisitLink": [7, 7, 8], "DaysToEvent": [100, 140, 5], "PAY1": [1, 2, 3]}
+NEXT_YEAR = {"KEY": [100, 101], "VisitLink": [7, 9], "DaysToEvent": [100, 1], "PAY1": [4, 5]}
+DRIFTS = {
+    "changed type": NEXT_YEAR | {"VisitLink": [7.0, 9.0], "DaysToEvent": ["95", "x"]},
+    "lost column": {name: values for name, values in NEXT_YEAR.items() if name != "PAY1"},
+    "new column": NEXT_YEAR | {"ZIP": ["00501", None]},
+    "new flag": NEXT_YEAR | {"I10_DX1": ["E119", "I10"]},
+}
+
+
+@pytest.mark.parametrize("drift", DRIFTS)
+def test_adding_a_year_that_drifts_equals_a_full_rebuild(spark, tmp_path, drift):
+    paths = [str(tmp_path / f"XJ_SEDD_{year}_CORE.parquet") for year in (2015, 2016)]
+    table, rules = flag_upkeep.flag_table(spark, str(tmp_path / "table")), RevisitRules(40, 50, "^E11")
+    for path, columns in zip(paths, (FIRST_YEAR, DRIFTS[drift])):
+        pq.write_table(pa.table(columns), path)
+        flag_upkeep.add_datasets(table, read_visits(spark, {"SEDD": [path]}), rules)
+    rebuilt = build_revisit_table(spark, {"SEDD": paths}, str(tmp_path / "rebuilt"), rules=rules)
+    assert_same_rows(table.read().select(rebuilt.columns).collect(), rebuilt.collect())
+
+
+def test_corrections_leave_the_table_that_the_corrected_records_would_give(spark, shuffled_lookups, tmp_path):
+    visits = [(1, 7, 0), (2, 7, 20), (3, 7, 45), (4, 8, 10), (5, 8, 30), (6, 9, 1)]
+    table = flag_upkeep.gap_table(spark, str(tmp_path))
+    visits = metadata_table(spark, visits, "record_key BIGINT, visitlink BIGINT, day DOUBLE")
+    table.replace(flag_upkeep.gap_flags(visits))
+    corrections = [(2, False, 9, "31"), (4, True, None, None), (77, True, None, None), (8, False, 8, "61")]
+    schema = "record_key BIGINT, is_void BOOLEAN, visitlink BIGINT, daystoevent STRING"
+    flag_upkeep.apply_corrections(table, metadata_table(spark, corrections, schema))
+    refreshed = [(1, 7, 0.0, None, 0), (3, 7, 45.0, 45.0, 0), (5, 8, 30.0, None, 0), (8, 8, 61.0, 31.0, 0)]
+    assert_same_rows(table.read().collect(), [*refreshed, (6, 9, 1.0, None, 0), (2, 9, 31.0, 30.0, 1)])

@@ -3,12 +3,18 @@
 import csv
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up_tables import write_text_files
+from wardline.jobs.dataset_scans import read_datasets
+from wardline.jobs.state_ingest import StateArchive
+from wardline.operators.lookups import join_lookup
 from wardline.operators.national_files import csv_records
 from wardline.session import session_settings
 from wardline.sources import datasets
@@ -107,6 +113,74 @@ def test_a_keyed_table_replaces_removes_and_compacts(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_small_change_reads_and_compacts_only_its_own_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        table.replace(spark.range(0, 400, 1, 1).selectExpr("id", "'old' AS value"))
+    change = spark.range(7, 8, 1, 1).selectExpr("id", "'new' AS value")
+    assert (len(table.read().inputFiles()), len(table.read(near=change).inputFiles())) == (16, 1)
+    for _ in range(2):
+        table.upsert(change)
+    assert len(list(tmp_path.glob("00000004-snapshot/*/*.parquet"))) == 1
+    assert dict(table.read().collect()) == dict.fromkeys(range(400), "old") | {7: "new"}
+
+
+def test_a_change_set_may_add_columns_but_not_lose_or_retype_them(spark, tmp_path):
+    table, one = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, 1, 1, 1)
+    table.replace(one.selectExpr("id", "5 AS value"))
+    for mismatched in (one, one.selectExpr("id", "5D AS value")):
+        with pytest.raises(ValueError, match="value:int"):
+            table.upsert(mismatched)
+    table.upsert(one.selectExpr("'x' AS note", "6 AS value", "id + 1 AS id"))
+    assert_same_rows(table.read().collect(), [(0, 5, None), (1, 6, "x")])
+
+
+@pytest.mark.parametrize("parts", [["n1", "n2 a", "b"], ["n1", "n2", "a b"], ["", "n2 a b"], ["n1 n2 a", "b"]])
+def test_a_notice_is_skipped_however_the_file_is_divided(spark, tmp_path, parts):
+    for number, lines in enumerate(parts):
+        (tmp_path / f"part-{number}").write_text(lines.replace(" ", "\n") + "\n")
+    assert sorted(row.line_text for row in read_data_lines(spark, str(tmp_path), skip=2).collect()) == ["a", "b"]
+
+
+def test_a_stopped_write_is_never_seen_and_keeps_the_earlier_copy(spark, tmp_path):
+    class StoppingArchive(StateArchive):
+        def write(self, records, path):
+            super().write(records.limit(1), path)
+            raise InterruptedError(path)
+
+    def stop_publishing(rows):
+        with pytest.raises(InterruptedError):
+            StoppingArchive(spark, str(tmp_path)).publish("XS_SID_2020_CORE", spark.range(0, rows, 1, 1), "a")
+
+    def published():
+        listed = [spark.read.parquet(path).count() for path in datasets.list_datasets(spark, f"{tmp_path}/XS/SID")]
+        return listed, spark.catalog.tableExists("xs_sid_2020_core") and spark.table("xs_sid_2020_core").count()
+
+    stop_publishing(3)
+    assert published() == ([], False)
+    for rows in (4, 5):
+        StateArchive(spark, str(tmp_path)).publish("XS_SID_2020_CORE", spark.range(0, rows, 1, 1), "a")
+        stop_publishing(9)
+        assert published() == ([rows], rows)
+
+
+def test_concurrent_reads_leave_the_session_as_it_was(spark, tmp_path):
+    paths = [str(tmp_path / f"XS_SID_{year}_CORE.parquet") for year in range(2010, 2016)]
+    for path in paths:
+        pq.write_table(pa.table({"AGE": [1], "age": [2]}), path)
+    assert [row.age for row in read_datasets(spark, paths).collect()] == [1] * 6
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_hot_key_is_dealt_over_the_tasks_of_a_lookup_join(spark, shuffled_lookups):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS key")
+    lookup = spark.range(0, 40, 1, 1).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        joined = join_lookup(rows, lookup, ["key"], ["id"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:3] for row in joined], rows.join(lookup, "key", "left").collect())
+    assert max(Counter(row.task for row in joined if row.key == 0).values()) < 300
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(0, 3, 1, 1))

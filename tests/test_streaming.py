@@ -1,18 +1,22 @@
 """Streams over shuffled deliveries, stopped and resumed, against the SQL for the whole table."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from wardline.jobs.flag_upkeep import gap_table
 from wardline.jobs.record_updates import RECORD_KEY
 from wardline.plans import streams
 from wardline.plans.raw_files import STATE_VALUES_SQL, load_state_layouts
 from wardline.session import session_settings
 from wardline.sources import tables
 from wardline.sources.keyed_table import KeyedTable
+from wardline.sources.scratch import shared_folder
 from wardline.streaming import ingest, monitors
 
 
@@ -49,11 +53,25 @@ def test_lines_are_converted_or_set_aside(spark, made_up_tables, feed, tmp_path)
 
 
 def test_late_records_revise_revisit_flags(spark, made_up_tables, feed, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "out"), RECORD_KEY)
+    table = gap_table(spark, str(tmp_path / "out"))
     feed("emergency_visits", tables.EMERGENCY_SCHEMA, lambda records: monitors.follow_revisit_flags(records, table))
     assert_matches_sql(table.read(), streams.STREAM_REVISIT_FLAGS_SQL, made_up_tables)
 
 
+def test_storage_does_not_grow_over_ten_batches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(10):
+        record = {"record_key": [number], "visitlink": [7], "daystoevent": [str(20 * number)]}
+        pq.write_table(pa.table(record), tmp_path / "inbox" / f"{number}.parquet")
+    table = replace(gap_table(spark, str(tmp_path / "out")), max_change_sets=2)
+    working_folders = set(Path(shared_folder(spark)).iterdir())
+    records = tables.stream_files(spark, str(tmp_path / "inbox"), tables.EMERGENCY_SCHEMA, files_per_batch=1)
+    monitors.follow_revisit_flags(records, table).awaitTermination()
+    assert sorted(row.revisit_30day for row in table.read().collect()) == [0] + [1] * 9
+    assert set(Path(shared_folder(spark)).iterdir()) <= working_folders
+    assert len(list((tmp_path / "out").glob("0*"))) <= 6
+
+
 def test_mean_age_covers_all_batches(spark, made_up_tables, feed, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "out"), ["race", "female"])
     feed("inpatient_stays", tables.INPATIENT_SCHEMA, lambda stays: monitors.follow_mean_age(stays, table))
@@ -76,9 +94,7 @@ def test_intake_counts_a_message_once_and_on_its_utc_date(spark, made_up_tables,
     assert_matches_sql(table.read(), streams.STREAM_DAILY_INTAKE_SQL, made_up_tables)
 
 
-@pytest.mark.parametrize("ratio", [1000, 0], ids=["large batches", "small batches"])
-def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path, monkeypatch, ratio):
-    monkeypatch.setattr(monitors, "SMALL_BATCH_RATIO", ratio)
+def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path, shuffled_lookups):
     table = KeyedTable(spark, str(tmp_path / "out"), RECORD_KEY)
     stays = tables.read_table(spark, made_up_tables, "inpatient_stays")
     feed(
@@ -87,5 +103,5 @@ def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path, monk
         lambda rows: monitors.follow_post_discharge_visits(rows, stays, table),
     )
     assert_matches_sql(table.read(), streams.STREAM_POST_DISCHARGE_ALERTS_SQL, made_up_tables)
-    appended = sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/*.parquet"))
+    appended = sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/*/*.parquet"))
     assert appended == table.read().count()

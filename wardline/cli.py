@@ -4,15 +4,18 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.codes import BYPASS_PATTERN, EMERGENCY, INPATIENT
+from wardline.functions.codes import EMERGENCY, INPATIENT
 from wardline.jobs.age_export import export_mean_ages, publish_tables
 from wardline.jobs.conversions import FAILED, Conversion
+from wardline.jobs.dataset_scans import read_visits
+from wardline.jobs.flag_upkeep import add_datasets, flag_table
 from wardline.jobs.national_ingest import NATIONAL_SOURCES, ingest_national
-from wardline.jobs.revisit_reports import run_revisit_analysis, write_chart_tables
-from wardline.jobs.revisit_table import build_revisit_table, write_prior_events
+from wardline.jobs.revisit_reports import write_chart_tables, write_revisit_reports
+from wardline.jobs.revisit_table import build_revisit_table, flag_datasets, write_prior_events
 from wardline.jobs.state_ingest import STATE_SOURCES, ingest_state
+from wardline.operators.cohorts import BYPASS, SAMPLE_SEED, Procedure
 from wardline.operators.layouts import ORDERINGS
 from wardline.operators.revisits import DEFAULT_RULES, RevisitRules
 from wardline.plans.catalog import find_queries
@@ -58,20 +61,32 @@ def _revisit_table(spark: SparkSession, options: argparse.Namespace) -> None:
     build_revisit_table(spark, _datasets(spark, options), options.output, options.years, _rules(options))
 
 
+def _add_datasets(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add datasets to an updatable table of flagged visits, or start it with them."""
+    visits = read_visits(spark, _datasets(spark, options), options.years)
+    add_datasets(flag_table(spark, options.output), visits, _rules(options))
+
+
 def _revisit_analysis(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the revisit summary, a patient's history, utilization and cross-year flows."""
-    written = run_revisit_analysis(spark, _datasets(spark, options), options.output, options.years, _rules(options))
-    written["revisit_summary"].show()
+    if not options.table:
+        flagged = flag_datasets(spark, _datasets(spark, options), options.years, _rules(options))
+    elif options.inpatient or options.emergency or options.years or _rules(options) != DEFAULT_RULES:
+        raise ValueError("A stored table is already flagged: give --table without datasets, years or rules.")
+    else:
+        flagged = _stored_table(spark, options.table)
+    write_revisit_reports(flagged, options.output, options.seed, options.patient)["revisit_summary"].show()
 
 
 def _prior_events(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the visits that precede a patient's first target procedure."""
-    write_prior_events(spark, _datasets(spark, options), options.output, options.years, options.procedure_pattern)
+    """Write the flagged visits that precede a patient's first target procedure."""
+    procedure = Procedure(options.procedure_pattern, options.procedure_columns)
+    write_prior_events(spark, _datasets(spark, options), options.output, options.years, procedure, _rules(options))
 
 
 def _chart_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the tables behind the revisit charts, from a table of flagged visits."""
-    write_chart_tables(spark.read.parquet(options.table), options.output)
+    write_chart_tables(_stored_table(spark, options.table), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,8 +107,13 @@ def _datasets(spark: SparkSession, options: argparse.Namespace) -> dict[str, lis
     return {source: list_datasets(spark, folder, options.years) for source, folder in folders.items() if folder}
 
 
+def _stored_table(spark: SparkSession, folder: str) -> DataFrame:
+    updatable = flag_table(spark, folder)
+    return updatable.read() if updatable.exists() else spark.read.parquet(folder)
+
+
 def _rules(options: argparse.Namespace) -> RevisitRules:
-    return RevisitRules(options.revisit_days, options.clean_days, options.diagnosis_pattern)
+    return RevisitRules(options.revisit_days, options.clean_days, options.diagnosis_pattern, options.diagnosis_columns)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--revisit-days", type=float, default=DEFAULT_RULES.revisit_days)
     rules.add_argument("--clean-days", type=float, default=DEFAULT_RULES.clean_days)
     rules.add_argument("--diagnosis-pattern", default=DEFAULT_RULES.diagnosis_pattern)
+    rules.add_argument("--diagnosis-columns", nargs="+", default=DEFAULT_RULES.diagnosis_columns)
 
     state = command("ingest-state", _ingest_state, delivery, output)
     state.add_argument("state")
@@ -133,10 +154,18 @@ def _parser() -> argparse.ArgumentParser:
     ages.add_argument("--publish", action="store_true", help="first publish a SQL table for each dataset")
 
     command("revisit-table", _revisit_table, datasets, rules, output)
-    command("revisit-analysis", _revisit_analysis, datasets, rules, output)
-    command("prior-events", _prior_events, datasets, output).add_argument("--procedure-pattern", default=BYPASS_PATTERN)
+    command("add-datasets", _add_datasets, datasets, rules, output)
     command("chart-tables", _chart_tables, output).add_argument("table")
 
+    analysis = command("revisit-analysis", _revisit_analysis, datasets, rules, output)
+    analysis.add_argument("--table", help="stored table of flagged visits, in place of datasets")
+    analysis.add_argument("--patient", help="number of the patient whose history is written; default: drawn by lot")
+    analysis.add_argument("--seed", type=int, default=SAMPLE_SEED, help="seed of that draw")
+
+    prior = command("prior-events", _prior_events, datasets, rules, output)
+    prior.add_argument("--procedure-pattern", default=BYPASS.pattern)
+    prior.add_argument("--procedure-columns", nargs="+", default=BYPASS.columns)
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")

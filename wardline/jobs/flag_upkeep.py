@@ -4,51 +4,83 @@ A new, changed or withdrawn visit alters the flags of that patient's other visit
 else's. So only those are flagged again, and only the rows that then differ are written.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.revisits import flag_revisits, flag_visits
-from wardline.operators.visits import as_dated_visits, look_back, visit_timeline
+from wardline.functions.names import quoted
+from wardline.jobs.revisit_table import dataset_timeline
+from wardline.operators.harmonize import stack_by_name, stringify
+from wardline.operators.revisits import DEFAULT_RULES, FLAG_COLUMNS, RevisitRules, flag_revisits, flag_visits
+from wardline.operators.visits import PATIENT, as_dated_visits, join_patients, look_back, visit_timeline
 from wardline.sources.keyed_table import DELETED, KeyedTable
 from wardline.sources.scratch import materialize
+from wardline.sources.sizes import collect_metadata
 from wardline.sources.tables import with_row_no
 
 GAP_INPUTS = ("record_key", "visitlink", "day")
-VISIT_KEY = ("visitlink", "visit_no")
+# These order the visits, and are stored as numbers.
+ORDER_COLUMNS = ("day", "source_rank", "row_no")
+
+
+def flag_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A table of :func:`all_flags`, with each patient's visits in one part."""
+    return KeyedTable(spark, folder, ("visitlink", "visit_no"), cluster_by=PATIENT)
+
 
+def gap_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A table of :func:`gap_flags`, with each patient's visits in one part."""
+    return KeyedTable(spark, folder, ("visitlink", "record_key"), cluster_by=PATIENT)
 
-def all_flags(visits: DataFrame) -> DataFrame:
-    """Every flag of every visit, copies included, for a table keyed by patient and visit number."""
-    return flag_visits(visit_timeline(visits)).drop("row_no")
 
+def _as_text(visits: DataFrame) -> DataFrame:
+    return stringify(visits, [name for name in visits.columns if name not in ORDER_COLUMNS])
 
-def add_datasets(table: KeyedTable, visits: DataFrame) -> None:
-    """Add the visits of newly delivered datasets to a table of :func:`all_flags`, or start it with them.
 
-    Stored rows of the same files are replaced, so adding a delivery twice changes nothing. A record
-    filed late can renumber a patient's visits or change their first payer, so whole histories are
-    flagged again.
+def all_flags(visits: DataFrame, rules: RevisitRules = DEFAULT_RULES) -> DataFrame:
+    """The full revisit table, with its input columns as text, and with the columns that ordered its visits."""
+    return flag_visits(dataset_timeline(_as_text(visits)), rules).drop("record_no")
+
+
+def add_datasets(table: KeyedTable, visits: DataFrame, rules: RevisitRules = DEFAULT_RULES) -> None:
+    """Add the visits of newly delivered datasets to a :func:`flag_table`, or start it with them.
+
+    The table then equals one built from all datasets at once under the same ``rules``, also where
+    columns come, go or change their type. Stored rows of the same files are replaced, so adding a
+    delivery twice changes nothing. A record filed late can renumber a patient's visits or change
+    their first payer, so whole histories are flagged again.
     """
     if not table.exists():
-        table.replace(all_flags(visits))
+        table.replace(all_flags(visits, rules))
         return
-    stored, added = table.read(), visits.drop("row_no")
-    files = materialize(added.select("file_name").distinct())
-    replaced = stored.join(files, "file_name", "left_semi")
-    patients = materialize(added.select("visitlink").union(replaced.select("visitlink")).distinct())
-    before = materialize(stored.join(patients, "visitlink", "left_semi"))
-    current = materialize(before.join(files, "file_name", "left_anti").select(added.columns).union(added))
-    _apply(table, _differences(table, before, all_flags(with_row_no(current))))
+    added, stored = _as_text(visits), table.read()
+    files = [row.file_name for row in collect_metadata(added.select("file_name").distinct())]
+    is_replaced = F.col("file_name").isin(files)
+
+    def flagged_with(earlier: DataFrame) -> DataFrame:
+        return all_flags(stack_by_name([earlier.where(~is_replaced).drop(*FLAG_COLUMNS), added]), rules)
+
+    patients = materialize(added.select(*PATIENT).union(stored.where(is_replaced).select(*PATIENT)).distinct())
+    before = materialize(join_patients(table.read(near=patients), patients, "semi"))
+    after = flagged_with(before)
+    new_columns = [name for name in after.columns if name not in stored.columns]
+    if set(new_columns) & set(FLAG_COLUMNS):
+        # A flag that only the new columns allow is due on every patient's visits.
+        table.replace(flagged_with(stored))
+    else:
+        before = before.withColumns(dict.fromkeys(new_columns, F.lit(None).cast("string")))
+        _apply(table, _differences(before, after, table.key))
 
 
 def gap_flags(visits: DataFrame) -> DataFrame:
-    """The gap and revisit flag of each distinct dated visit, for a table keyed by ``record_key``."""
+    """The gap and revisit flag of each distinct dated visit."""
     flagged = flag_revisits(look_back(visit_timeline(visits)).distinct().rows)
     return flagged.select(*GAP_INPUTS, "days_between", "revisit_30day")
 
 
 def add_records(table: KeyedTable, records: DataFrame) -> None:
-    """Add records to a table of :func:`gap_flags`, or start it with them. Known records change nothing."""
+    """Add records to a :func:`gap_table`, or start it with them. Known records change nothing."""
     visits = as_dated_visits(records)
     if table.exists():
         _apply(table, _revised_gaps(table, visits))
@@ -57,7 +89,7 @@ def add_records(table: KeyedTable, records: DataFrame) -> None:
 
 
 def apply_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
-    """Apply each record's latest version or void to a table of :func:`gap_flags`.
+    """Apply each record's latest version or void to a :func:`gap_table`.
 
     Returns the visits that came, went, or now have another patient or gap.
     """
@@ -82,30 +114,33 @@ def _revised_gaps(table: KeyedTable, added: DataFrame, withdrawn: DataFrame | No
     A gap looks back by one visit only. Of a patient's history before the earliest change, just the
     last day is kept, so a long history is not sorted again for a few recent arrivals.
     """
-    stored, added = table.read(), added.select(*GAP_INPUTS)
-    changed = added
+    changed = added = added.select(*GAP_INPUTS)
     if withdrawn is not None:
-        changed = added.union(stored.join(withdrawn, "record_key", "left_semi").select(*GAP_INPUTS))
+        # A void names no patient, so its record is looked for in all parts.
+        changed = added.union(table.read().join(withdrawn, "record_key", "left_semi").select(*GAP_INPUTS))
     earliest = materialize(changed.groupBy("visitlink").agg(F.min("day").alias("changed_from")))
+    stored = table.read(near=earliest)
     affected = F.when(F.expr("day >= changed_from"), F.struct(*stored.columns)).alias("affected")
-    # Grouping by one struct leaves Spark free to split the join's skewed partitions.
-    reduced = stored.join(earliest, "visitlink").groupBy(F.struct("visitlink", affected).alias("entry"))
-    history = materialize(reduced.agg(F.max("day").alias("day")).select("entry.*", "day"))
+    reduced = join_patients(stored, earliest).groupBy("visitlink", affected)
+    history = materialize(reduced.agg(F.max("day").alias("day")))
 
     kept = history.select("affected.record_key", "visitlink", "day")
     if withdrawn is not None:
         kept = kept.join(withdrawn, "record_key", "left_anti")
     after = gap_flags(with_row_no(materialize(kept.union(added)))).where("record_key IS NOT NULL")
-    return _differences(table, history.where("affected IS NOT NULL").select("affected.*"), after)
+    return _differences(history.where("affected IS NOT NULL").select("affected.*"), after, ["record_key"])
 
 
-def _differences(table: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key of each row that differs, with its ``old`` and ``new`` content as structs."""
-    old = before.select(*table.key, F.struct(*after.columns).alias("old"))
-    new = after.select(*table.key, F.struct(*after.columns).alias("new"))
-    return old.join(new, list(table.key), "full").where("old IS DISTINCT FROM new")
+    content = F.struct(*map(quoted, after.columns))
+    old, new = before.select(*key, content.alias("old")), after.select(*key, content.alias("new"))
+    return old.join(new, list(key), "full").where("old IS DISTINCT FROM new")
 
 
 def _apply(table: KeyedTable, differences: DataFrame) -> None:
-    changes = differences.selectExpr("coalesce(new, old) AS content", f"new IS NULL AS {DELETED}")
-    table.apply(changes.select("content.*", DELETED))
+    """A visit that passes to another patient leaves its old key and arrives under a new one."""
+    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in table.key)
+    leaving = f"(IF({same_key}, NULL, old) AS content, true AS {DELETED})"
+    changes = differences.selectExpr(f"inline(array({leaving}, (new AS content, false AS {DELETED})))")
+    table.apply(changes.where("content IS NOT NULL").select("content.*", DELETED))

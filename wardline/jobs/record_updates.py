@@ -28,7 +28,7 @@ def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Apply the messages that are newer than what the table holds. Only their rows are written."""
     winners = winning_messages(messages)
     if table.exists():
-        applied = table.read().where("update_id IS NOT NULL")
+        applied = table.read(near=messages).where("update_id IS NOT NULL")
         is_stale = F.expr(
             "old.record_key = new.record_key AND (old.sent_at, old.update_id) >= (new.sent_at, new.update_id)"
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT
 from wardline.functions.names import state_and_source
+from wardline.functions.numbers import as_text
 from wardline.jobs.conversions import DONE
 from wardline.jobs.revisit_table import DatasetsBySource, flag_datasets
 from wardline.jobs.state_ingest import StateArchive, convert_state_files
@@ -36,22 +37,34 @@ def run_revisit_analysis(
     rules: RevisitRules = DEFAULT_RULES,
     seed: int = cohorts.SAMPLE_SEED,
 ) -> dict[str, DataFrame]:
-    """Write the summary, a sampled patient's history, patient utilization and cross-year flows.
+    """Flag the datasets' visits and :func:`write_revisit_reports` on them."""
+    return write_revisit_reports(flag_datasets(spark, datasets, years, rules), output_dir, seed)
 
-    Each goes to a folder of its name, and the written reports are returned. Datasets without a
-    year column count under the year in their name.
+
+def write_revisit_reports(
+    flagged: DataFrame, output_dir: str, seed: int = cohorts.SAMPLE_SEED, patient: str | None = None
+) -> dict[str, DataFrame]:
+    """Write the summary, one patient's history, patient utilization and cross-year flows of a revisit table.
+
+    The history is that of ``patient``, or else of one drawn by ``seed``. Each report goes to a folder
+    of its name, and the written reports are returned. Visits without a year column count under the
+    year in their file's name.
     """
-    flagged = with_file_year(flag_datasets(spark, datasets, years, rules))
+    flagged = with_file_year(flagged)
     if "data_year" not in flagged.columns:
         flagged = flagged.withColumn("data_year", F.col("file_year"))
     flagged = with_file_year(materialize(flagged.select(*reports.HISTORY_COLUMNS)))
+    if patient is None:
+        history = cohorts.records_of_sample(flagged, seed=seed)
+    else:
+        history = flagged.where(as_text(flagged, "visitlink") == patient)
     tables = {
         "revisit_summary": reports.revisit_summary(flagged),
-        "sample_patient_history": reports.patient_history(cohorts.records_of_sample(flagged, seed=seed)),
+        "sample_patient_history": reports.patient_history(history),
         "patient_utilization": reports.patient_utilization(flagged),
         "cross_year_flows": flows.cross_year_flows(visit_timeline(flagged, order=["visit_no"])),
     }
-    return write_datasets(spark, tables, output_dir)
+    return write_datasets(flagged.sparkSession, tables, output_dir)
 
 
 def write_chart_tables(flagged: DataFrame, output_dir: str) -> dict[str, DataFrame]:

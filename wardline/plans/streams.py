@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.codes import INPATIENT
+from wardline.jobs.flag_upkeep import gap_table
 from wardline.jobs.record_updates import RECORD_KEY
 from wardline.plans.follow_up import SETTINGS_SQL
 from wardline.plans.inputs import READABLE_SQL, read_source
@@ -48,7 +49,7 @@ FROM emergencies"""
 
 def stream_revisit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisit flags, kept current as emergency records arrive late and out of order."""
-    table = KeyedTable(spark, scratch_folder(spark, "stream"), RECORD_KEY)
+    table = gap_table(spark, scratch_folder(spark, "stream"))
     records = with_row_no(stream_table(spark, data_dir, "emergency_visits", EMERGENCY_SCHEMA))
     monitors.follow_revisit_flags(records, table).awaitTermination()
     return table.read()

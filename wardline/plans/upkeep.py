@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.codes import EMERGENCY
+from wardline.functions.names import year_in_name
 from wardline.jobs import flag_upkeep, record_updates
-from wardline.operators.harmonize import with_file_year
-from wardline.operators.years import is_filed_in, latest_file_year
+from wardline.jobs.dataset_scans import read_visits
 from wardline.plans.inputs import EMERGENCY_ONLY, EMERGENCY_VISITS_SQL, READABLE_SQL, load_visits, read_source
 from wardline.plans.revisit_tables import per_visit
+from wardline.sources.datasets import dataset_file_name, list_datasets, split_into_datasets
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import read_table
+from wardline.sources.tables import SOURCE_TABLES, read_table, table_path
 
 WINNING_MESSAGES_SQL = """
 winners AS (
@@ -51,7 +52,7 @@ WHERE was.visitlink IS DISTINCT FROM now.visitlink OR was.gap IS DISTINCT FROM n
 
 def revisit_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revisit flags, apply the corrections, and list the visits whose patient or gap changed."""
-    table = KeyedTable(spark, scratch_folder(spark, "flags"), record_updates.RECORD_KEY)
+    table = flag_upkeep.gap_table(spark, scratch_folder(spark, "flags"))
     table.replace(flag_upkeep.gap_flags(load_visits(spark, data_dir, EMERGENCY_ONLY, dated=True)))
     corrections = record_updates.winning_messages(read_table(spark, data_dir, "emergency_updates"))
     return flag_upkeep.apply_corrections(table, corrections)
@@ -63,10 +64,13 @@ FROM visits JOIN firsts USING (visitlink)"""
 
 
 def revisit_table_add_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the flagged emergency visits of the earlier years, then add the latest year to them."""
-    visits = load_visits(spark, data_dir, EMERGENCY_ONLY, "file_name", "pay1").drop("source", "source_rank")
-    is_latest = is_filed_in(latest_file_year(read_source(spark, data_dir, EMERGENCY)))
-    table = KeyedTable(spark, scratch_folder(spark, "flags"), flag_upkeep.VISIT_KEY)
-    for is_delivered in (~is_latest, is_latest):
-        flag_upkeep.add_datasets(table, with_file_year(visits).where(is_delivered).drop("file_year"))
-    return per_visit(table.read(), "record_key", "days_between", "revisit_30day", "string(first_payer) AS first_payer")
+    """Store the full revisit table of the earlier years' emergency datasets, then add those of the latest year."""
+    folder = scratch_folder(spark, "datasets")
+    split_into_datasets(read_source(spark, data_dir, EMERGENCY), folder)
+    paths = list_datasets(spark, folder) or [table_path(data_dir, SOURCE_TABLES[EMERGENCY])]
+    years = {path: year_in_name(dataset_file_name(path)) or 0 for path in paths}
+    latest = [path for path in paths if years[path] == max(years.values())]
+    table = flag_upkeep.flag_table(spark, scratch_folder(spark, "flags"))
+    for delivery in filter(None, ([path for path in paths if path not in latest], latest)):
+        flag_upkeep.add_datasets(table, read_visits(spark, {EMERGENCY: delivery}))
+    return per_visit(table.read(), "bigint(record_key) AS record_key", "days_between", "revisit_30day", "first_payer")

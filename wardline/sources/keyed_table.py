@@ -1,95 +1,165 @@
 """A stored table whose rows can be replaced or removed by key, made of plain Parquet folders."""
 
+import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardline.sources.filesystem import exists, list_folder, write_note
+from wardline.session import shuffle_partitions
+from wardline.sources.filesystem import list_folder, locate, move, read_note, write_note
+from wardline.sources.sizes import collect_metadata, metadata_table
 
 DELETED = "is_deleted"
 COMMITTED = "_COMMITTED"
+PART = "table_part"
 VERSION_FOLDER = re.compile(r"\d{8}-(snapshot|changes)")
 
+# The parts that are in force in each version's folder.
+type Folders = dict[str, list[int]]
+
+
+@dataclass(frozen=True)
+class _State:
+    """What a commit marker holds."""
+
+    schema: dict
+    parts: int
+    snapshots: Folders
+    changes: Folders
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot and the change sets written after it, for one writer at a time.
+    """Snapshots and the change sets written after them, for one writer at a time.
 
     Every write goes to a new numbered folder and counts only once its marker is there, so readers
-    never see part of one and a stopped job can simply run again. An update writes only the rows
-    that change; after ``max_change_sets`` of them they are folded into a new snapshot. Null is a key
-    value like any other.
+    never see part of one and a stopped job can simply run again. Null is a key value like any other.
+
+    Rows are hashed into parts by ``cluster_by``, some of the key's columns or by default all. There
+    are as many parts as the session had shuffle partitions when the table was last replaced. An
+    update writes only the rows that change, and after ``max_change_sets`` of them only the parts
+    that they touched are rewritten.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
+    cluster_by: Sequence[str] = ()
     max_change_sets: int = 32
+    _own_versions: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._current_versions())
+        return self._state() is not None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand now or, given ``near``, only the parts where rows like those belong.
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not affect the returned DataFrame."""
-        versions = self._current_versions()
-        if not versions:
+        The result is not affected by later writes, until the second snapshot after this call.
+        """
+        state = self._state()
+        if state is None:
             raise FileNotFoundError(f"No table has been committed at {self.folder}.")
-        snapshot = self.spark.read.parquet(versions[0])
-        if len(versions) == 1:
-            return snapshot
-        schema = snapshot.withColumns({DELETED: F.lit(False), "_version": F.lit(0)}).schema
-        changes = self.spark.read.schema(schema).parquet(*versions[1:])
-        untouched = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
-        if len(versions) > 2:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changes.where(~F.col(DELETED)).select(snapshot.columns).unionByName(untouched)
+        if near is None:
+            return self._read(state, set(range(state.parts)))
+        touched = collect_metadata(near.select(self._part(state)).distinct(), state.parts)
+        return self._read(state, {part for (part,) in touched})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, self._next_version(), "snapshot")
+        self._commit(rows, _State(rows.schema.jsonValue(), shuffle_partitions(self.spark), {}, {}), "snapshot")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, or replace those with the same key. Each key may come once."""
         self.apply(rows.withColumn(DELETED, F.lit(False)))
 
     def apply(self, changes: DataFrame) -> None:
-        """Like :meth:`upsert`, but a row whose ``is_deleted`` is true removes its key."""
-        versions = self._current_versions()
-        if not versions:
+        """Like :meth:`upsert`, but a row whose ``is_deleted`` is true removes its key.
+
+        New columns are null in the other rows. Changes that lack a column or alter its type are refused.
+        """
+        state = self._state()
+        if state is None:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED))
             return
-        version = self._next_version()
-        self._commit(changes.withColumn("_version", F.lit(version)), version, "changes")
-        if len(versions) >= self.max_change_sets:
-            self.replace(self.read())
+        state = replace(state, schema=_widened(state.schema, changes.drop(DELETED).schema))
+        state = self._commit(changes.withColumn("_version", F.lit(len(state.changes))), state, "changes")
+        if len(state.changes) >= self.max_change_sets:
+            touched = set().union(*state.changes.values())
+            others = {name: kept for name, parts in state.snapshots.items() if (kept := sorted(set(parts) - touched))}
+            self._commit(self._read(state, touched), replace(state, snapshots=others, changes={}), "snapshot")
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the current snapshot, which a retention policy may clear."""
-        current = self._current_versions()
-        return [path for path in self._all_versions() if current and path < current[0]]
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self.folder}/{version:08d}-{kind}"
-        rows.write.parquet(path)
-        write_note(self.spark, f"{path}/{COMMITTED}", "")
-
-    def _all_versions(self) -> list[str]:
-        return [entry.path for entry in list_folder(self.spark, self.folder) if VERSION_FOLDER.fullmatch(entry.name)]
-
-    def _next_version(self) -> int:
-        numbers = [int(path.rsplit("/", 1)[-1].split("-")[0]) for path in self._all_versions()]
-        return max(numbers, default=0) + 1
-
-    def _current_versions(self) -> list[str]:
-        current = []
-        for path in reversed(self._all_versions()):
-            if exists(self.spark, f"{path}/{COMMITTED}"):
-                current.insert(0, path)
-                if path.endswith("snapshot"):
-                    break
-        return current
+        """Folders that no longer hold a row in force, which a retention policy may clear."""
+        return [f"{self.folder}/{name}" for name in self._superseded()]
+
+    def _part(self, state: _State) -> Column:
+        schema = T.StructType.fromJson(state.schema)
+        columns = [F.col(name).cast(schema[name].dataType) for name in self.cluster_by or self.key]
+        return F.pmod(F.xxhash64(*columns), F.lit(state.parts))
+
+    def _read(self, state: _State, wanted: set[int]) -> DataFrame:
+        def scan(folders: Folders, schema: T.StructType) -> DataFrame:
+            paths = [f"{self.folder}/{name}/{PART}={part}" for name in folders for part in wanted & set(folders[name])]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else metadata_table(self.spark, [], schema)
+
+        snapshot = scan(state.snapshots, T.StructType.fromJson(state.schema))
+        if not state.changes:
+            return snapshot
+        marked = T.StructType.fromJson(state.schema).add(DELETED, "boolean").add("_version", "integer")
+        changes = scan(state.changes, marked)
+        untouched = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
+        if len(state.changes) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return changes.where(~F.col(DELETED)).drop(DELETED, "_version", "_age").union(untouched)
+
+    def _commit(self, rows: DataFrame, state: _State, kind: str) -> _State:
+        name = f"{max([int(version[:8]) for version in self._versions()], default=0) + 1:08d}-{kind}"
+        path = f"{self.folder}/{name}"
+        # Rebalancing gives each part few files, yet deals a large part over several tasks.
+        rows.withColumn(PART, self._part(state)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        written = {name: [int(entry.name.removeprefix(f"{PART}=")) for entry in list_folder(self.spark, path)]}
+        if kind == "changes":
+            state = replace(state, changes=state.changes | written)
+        else:
+            state = replace(state, snapshots=state.snapshots | written)
+            self._clear_own_versions()
+        write_note(self.spark, f"{path}/{COMMITTED}.draft", json.dumps(asdict(state)))
+        move(self.spark, f"{path}/{COMMITTED}.draft", f"{path}/{COMMITTED}")
+        self._own_versions.add(name)
+        return state
+
+    def _clear_own_versions(self) -> None:
+        """Remove the folders that this very object wrote and that an earlier snapshot superseded."""
+        for name in self._own_versions.intersection(self._superseded()):
+            system, location = locate(self.spark, f"{self.folder}/{name}")
+            system.delete(location, True)
+            self._own_versions.remove(name)
+
+    def _superseded(self) -> list[str]:
+        state = self._state()
+        in_force = {*state.snapshots, *state.changes} if state else set()
+        return [name for name in self._versions() if name not in in_force and name < max(in_force, default="")]
+
+    def _versions(self) -> list[str]:
+        return [entry.name for entry in list_folder(self.spark, self.folder) if VERSION_FOLDER.fullmatch(entry.name)]
+
+    def _state(self) -> _State | None:
+        for name in reversed(self._versions()):
+            if marker := read_note(self.spark, f"{self.folder}/{name}/{COMMITTED}"):
+                return _State(**json.loads(marker))
+        return None
+
+
+def _widened(stored: dict, offered: T.StructType) -> dict:
+    """The stored schema with the offered one's new columns."""
+    schema, types = T.StructType.fromJson(stored), {column.name: column.dataType.simpleString() for column in offered}
+    for column in schema:
+        if types.get(column.name) != column.dataType.simpleString():
+            raise ValueError(f"The changes need the column {column.simpleString()}, not {types.get(column.name)}.")
+    return T.StructType([*schema, *(column for column in offered if column.name not in schema.names)]).jsonValue()

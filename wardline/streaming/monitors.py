@@ -16,16 +16,13 @@ from wardline.functions.numbers import is_number
 from wardline.jobs.flag_upkeep import add_records
 from wardline.jobs.record_updates import merge_messages
 from wardline.operators.follow_up import discharges, visits_after_discharge
-from wardline.operators.visits import as_dated_visits
+from wardline.operators.visits import as_dated_visits, join_patients
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import materialize
-from wardline.sources.sizes import input_bytes
 from wardline.streaming.runner import start_batches
 
 LINK_COLUMNS = ("record_key", "visitlink", "daystoevent", "row_no")
 INTAKE_KEY = ("sent_date", "dshospid")
-# Stays that outweigh a batch by this much are first narrowed to the batch's patients and days.
-SMALL_BATCH_RATIO = 3
 
 
 def _checkpoint(table: KeyedTable) -> str:
@@ -48,7 +45,7 @@ def _thin_out_copies(rows: DataFrame) -> DataFrame:
 
 
 def follow_revisit_flags(records: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Keep each record's gap and revisit flag, keyed by ``record_key``. A late record revises the one after it."""
+    """Keep each record's gap and revisit flag, in a ``gap_table``. A late record revises the one after it."""
     return start_batches(_link_columns(records), lambda batch: add_records(table, batch), _checkpoint(table), every)
 
 
@@ -93,16 +90,14 @@ def follow_post_discharge_visits(
     discharged = discharges(as_dated_visits(stays))
 
     def append_alerts(batch: DataFrame) -> None:
-        visits, relevant = as_dated_visits(batch), discharged
-        if input_bytes(stays) > SMALL_BATCH_RATIO * input_bytes(visits):
-            relevant = _discharges_in_reach(discharged, visits)
-        alerts = visits_after_discharge(visits, relevant)
-        table.upsert(alerts.join(table.read(), "record_key", "left_anti") if table.exists() else alerts)
+        visits = as_dated_visits(batch)
+        alerts = visits_after_discharge(visits, _discharges_in_reach(discharged, visits))
+        table.upsert(alerts.join(table.read(near=visits), "record_key", "left_anti") if table.exists() else alerts)
 
     return start_batches(_link_columns(records), append_alerts, _checkpoint(table), every)
 
 
 def _discharges_in_reach(discharged: DataFrame, visits: DataFrame) -> DataFrame:
     spans = materialize(visits.groupBy("visitlink").agg(F.min("day").alias("first"), F.max("day").alias("last")))
-    in_reach = discharged.join(spans, "visitlink").where(f"first - day <= {REVISIT_DAYS} AND day < last")
+    in_reach = join_patients(discharged, spans).where(f"first - day <= {REVISIT_DAYS} AND day < last")
     return materialize(in_reach.select(discharged.columns))

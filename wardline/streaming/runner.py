@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardline.session import session_settings
+from wardline.sources.scratch import scratch_scope
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # No record is ever too late, so state is never dropped; RocksDB keeps it off the executors' heaps.
@@ -40,6 +41,14 @@ def start_batches(
     output_mode: str = "append",
     large_state: bool = False,
 ) -> StreamingQuery:
-    """Pass each batch to ``handle``. After a stop the last batch comes again, which must do no harm."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch))
+    """Pass each batch to ``handle``, whose working tables last only as long as the batch.
+
+    After a stop the last batch comes again, which must do no harm.
+    """
+
+    def handle_in_scope(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
     return start(stream.sparkSession, writer, checkpoint_dir, every, large_state)
