@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.session import session_settings
+from wardline.session import session_settings, shuffle_partitions
 from wardline.sources.filesystem import locate
 
 # Nothing reads the shuffles behind a working table again, so their disk space is freed once it is written.
@@ -70,7 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as a shuffle has partitions, or as a table may have."""
+    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """A working table that later joins and groupings on ``key`` read in place, without a shuffle.
 
     A task writes one file for each bucket that it has rows of, so it should hold few keys.
@@ -78,7 +83,7 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     spark = rows.sparkSession
     name = f"wardline_step_{uuid.uuid4().hex}"
     with session_settings(spark, FREE_SHUFFLES):
-        writer = rows.write.bucketBy(buckets, key)
+        writer = rows.write.bucketBy(bucket_count(spark), key)
         writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"), compression=COMPRESSION)
     stored = spark.table(name)
     # The name served only to declare the buckets; the files stay, and the resolved table keeps reading them.
