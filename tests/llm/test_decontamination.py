@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpora import corpus, odd_rows, prose, table
+from tests.llm.corpora import corpus, odd_rows, table
 from wardline.llm.decontamination import drop_contaminated, find_contamination
 from wardline.llm.positional_index import build_index, find_phrases, read_index
 from wardline.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap

@@ -13,20 +13,20 @@ from tests.llm.corpora import prose, table
 from wardline.llm.main_text import extract_main_text, hills, main_text, window_sums
 from wardline.llm.queries import page_articles
 
-FIRST, SECOND, ASIDE, LONG_ASIDE = prose(1, 60), prose(2, 60), prose(3, 12), prose(4, 200)
+FIRST, SECOND, ASIDE, RANT = prose(1, 60), prose(2, 60), prose(3, 12), prose(4, 200)
 STORY = f"<h1>Title</h1><p>{FIRST}<p>Short.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + f"<li><a href='/x'>{ASIDE}</a>" * 8 + "</ul>"
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{ASIDE}</footer>",
-    "unnamed boxes": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div><p>{ASIDE}</p></div><div>{ASIDE}</div>",
-    "named boxes": f"<div id=cookieBar>{LONG_ASIDE}</div><div>{STORY}</div><div class='user-comments'>{LONG_ASIDE}</div>",
+    "unnamed boxes": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div><p>{ASIDE}</div><div>{ASIDE}</div>",
+    "named boxes": f"<div id=cookieBar>{RANT}</div><div>{STORY}</div><div class='user-comments'>{RANT}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table>",
     "inside a form": f"<form><div>{ASIDE}</div><div>{STORY}</div></form>",
-    "beside a form": f"<div>{STORY}<form><label>{LONG_ASIDE}</label><textarea>a <p>b</textarea></form></div>",
+    "beside a form": f"<div>{STORY}<form><label>{RANT}</label><textarea>a <p>b</textarea></form></div>",
     "misleading wrappers": f"<body class=sidebar><div class=sidebar-wrap><main><div class=has-ads>{STORY}</div></main>",
-    "teasers": f"<article>{STORY}</article><article><p>{ASIDE}</article><aside><article>{LONG_ASIDE}</article></aside>",
-    "interrupted": f"<article>{STORY.replace('<p>End', f'<div class=ad>{ASIDE}</div>{MENU}<p hidden>x<p>End')}</article>",
+    "teasers": f"<article>{STORY}</article><article><p>{ASIDE}</article><aside><article>{RANT}</article></aside>",
+    "interrupted": "<article>" + STORY.replace("<p>End", f"<div class=ad>{ASIDE}</div>{MENU}<p hidden>x<p>End"),
     "own header": f"<article><header><h1>Title</h1><p>By someone</header><div>{STORY[14:]}</div></article>",
     "headline apart": f"<div>{ASIDE}</div><div><h1>Title</h1><div>{STORY[14:]}</div></div>",
     "code": f"<title>T</title><style>p{{}}</style><SCRIPT>a='</p><!--'</SCRIPT ><!-- <p>{FIRST} --><svg/>{STORY}",

@@ -67,5 +67,6 @@ def test_the_query_is_accurate_on_labels_that_it_never_learns_from(spark, medium
 
     flipped = labels.withColumn("quality", F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, medium_tables, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, medium_tables, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())

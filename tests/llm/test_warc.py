@@ -93,7 +93,7 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
 
 def test_damage_is_reported(spark, tmp_path):
     # These files are corrupted on purpose.
-    (tmp_path / "cut.warc").write_bytes(record("resource", "whole", block=b"a") + record("resource", "cut", block=b"abc")[:-5])
+    (tmp_path / "cut.warc").write_bytes(record("resource", "whole") + record("resource", "cut", block=b"abc")[:-5])
     (tmp_path / "unsized.warc").write_bytes(record("resource", "unsized").replace(b": 0", b": x"))
     (tmp_path / "broken.warc.gz").write_bytes(gzip.compress(record("resource", "before")) + b"\x1f\x8b\x08")
     errors = {row.record_id.rpartition("/")[2]: row.error for row in read_warc(spark, str(tmp_path)).collect()}
@@ -103,7 +103,8 @@ def test_damage_is_reported(spark, tmp_path):
 
 def test_the_query_equals_its_sql(spark, small_tables, tmp_path):
     given = spark.read.parquet(f"{small_tables}/pages.parquet").selectExpr("page_id + 100", "url", "html")
-    table(spark, PAGES, PAGE_SCHEMA).select("page_id", "url", "html").union(given).write.parquet(f"{tmp_path}/pages.parquet")
+    planted = table(spark, PAGES, PAGE_SCHEMA).select("page_id", "url", "html")
+    planted.union(given).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_sql(archived_pages(spark, str(tmp_path)), ARCHIVED_PAGES_SQL, str(tmp_path))
 
 

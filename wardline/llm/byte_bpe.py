@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from wardline.llm.arrays import bounded_tables, joined_bytes, offsets_of, split_bytes, split_lists, unchunked
 from wardline.llm.documents import unwrap_rows, utf8_bytes, wrap_rows
-from wardline.session import shuffle_partitions
 from wardline.sources.scratch import materialize, materialize_bucketed
 
 # How rank files expect a text to be split into words.
@@ -87,10 +86,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     A null or empty text has no tokens. Rows are independent: null and repeated ids pass through,
     and other columns are ignored. Special tokens are ordinary text, and invalid UTF-8 reads as U+FFFD.
     """
-    spark = documents.sparkSession
     sheets = _split_into_words(documents, vocabulary.pattern, block_bytes)
     # Blocks depend on the order in which rows arrive, so they are stored before anything refers to them.
-    sheets = materialize_bucketed(sheets, "block", shuffle_partitions(spark))
+    sheets = materialize_bucketed(sheets, "block")
     listed = sheets.select("block", "first_slot", F.posexplode("new_words").alias("number", "word"))
     slots = listed.select("block", (F.col("first_slot") + F.col("number")).alias("slot"), "word")
     encoded = _encode_words(slots.select("word").distinct(), vocabulary)

@@ -22,9 +22,8 @@ OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOXES = frozenset("article aside body center div footer form header main nav section td th".split())
-BLOCKS = BOXES | HEADINGS | frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary table tr ul".split()
-)
+PARAGRAPHS = frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
+BLOCKS = BOXES | HEADINGS | PARAGRAPHS | frozenset("br details dl fieldset figure hr ol table tr ul".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object select svg template video".split()
 )
@@ -42,8 +41,8 @@ FURNITURE_WORDS = frozenset(
     toolbar topbar widget
     """.split()
 )
-# A class that begins with one of these describes a state or topic, as ``has-sidebar`` does.
-MODIFIER_WORDS = frozenset("category has is no tag with without".split())
+# A class with one of these words describes a state or topic, as ``has-sidebar`` does.
+MODIFIER_WORDS = frozenset("category enabled has is no tag with without".split())
 
 
 class Context(NamedTuple):
@@ -161,4 +160,4 @@ def _naming_words(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words of an element's classes and id. A heading's id merely repeats its text."""
     names = attributes.get("class", "").split() + ([] if tag in HEADINGS else attributes.get("id", "").split())
     split = [[word.lower() for word in NAME_WORD.findall(name)] for name in names]
-    return {word for words in split if words and words[0] not in MODIFIER_WORDS for word in words}
+    return {word for words in split if MODIFIER_WORDS.isdisjoint(words) for word in words}

@@ -4,6 +4,7 @@ import bisect
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +34,13 @@ SPELLINGS = {
     **{f"{number}.0": str(number) for number in range(1, 10)},
 }
 MATCH_TYPE = pa.struct(
-    {"license_id": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    {
+        "license_id": pa.string(),
+        "category": pa.string(),
+        "coverage": pa.float64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+    }
 )
 
 
@@ -69,6 +76,10 @@ def _words(text: str) -> list[str]:
     return [SPELLINGS.get(word, word) for word in map(str.lower, WORD.findall(text))]
 
 
+def _spellings_of(word: str) -> tuple[str, ...]:
+    return word, *(spelling for spelling, meant in SPELLINGS.items() if meant == word and word not in spelling)
+
+
 class _Alignment(NamedTuple):
     """A template in a text; ``start`` and ``end`` count words."""
 
@@ -88,16 +99,19 @@ class LicenseScanner:
         for template, words, keys in self.templates:
             if not keys or not keys.issubset(words):
                 raise ValueError(f"A template of {template.license_id} needs key words that are part of its text.")
+        # Most texts lack the key words of every template even as substrings, and need not be split into words.
+        self.key_spellings = {tuple(map(_spellings_of, sorted(keys))) for *_, keys in self.templates}
 
     def scan(self, text: str) -> list[dict]:
         """The matches in a text, in order."""
-        present = {SPELLINGS.get(word, word) for word in map(str.lower, set(WORD.findall(text)))}
-        possible = [(template, words, keys) for template, words, keys in self.templates if keys <= present]
-        if not possible:
+        lowered = text.lower()
+        is_spelled = cache(lambda spellings: any(spelling in lowered for spelling in spellings))
+        if not any(all(map(is_spelled, keys)) for keys in self.key_spellings):
             return []
         words, places = _words(text), defaultdict(list)
         for at, word in enumerate(words):
             places[word].append(at)
+        possible = [(template, own, keys) for template, own, keys in self.templates if keys <= places.keys()]
         found = [alignment for entry in possible for alignment in self._alignments(words, places, *entry)]
         spans = [word.span() for word in WORD.finditer(text)]
         return [

@@ -31,7 +31,7 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
     @F.arrow_udf("string")
     def articles(sources: pa.Array) -> pa.Array:
         decoded = (source.as_py().decode(errors="replace") for source in sources)
-        return pa.array((main_text(page, window_lines, surge_chars) for page in decoded), pa.string(), size=len(sources))
+        return pa.array([main_text(page, window_lines, surge_chars) for page in decoded], pa.string())
 
     return pages.withColumn("text", articles(utf8_bytes("html")))
 
@@ -78,9 +78,11 @@ def _within_landmarks(lines: list[Line]) -> list[Line]:
     lines = [line for line in lines if line.context.in_main] or lines
     if all(line.context.article is None for line in lines):
         return lines
-    return [
-        line for line in lines if line.context.article is not None or line.context.in_main and line.context.block == "h1"
-    ]
+    return [line for line in lines if line.context.article is not None or _is_main_headline(line.context)]
+
+
+def _is_main_headline(context: Context) -> bool:
+    return context.in_main and context.block == "h1"
 
 
 def _spaced(lines: list[Line], window_lines: int) -> Iterator[str]:

@@ -28,11 +28,10 @@ PERSON = (
     rf"{patterns.WORD_END}"
 )
 NUMBERS = f"(?=[0-9(+]){_one_of(kind.pattern for kind in patterns.NUMBER_KINDS)}"
-# Each of these has a digit or one of a few signs right after its leading letters, unlike an ordinary word.
-FORMATTED = (
-    rf"(?=AKIA|[{patterns.LETTERS}]*+(?:[0-9@_%+/(-]|\.[^ ]))"
-    + _one_of([patterns.EMAIL.pattern, NUMBERS, patterns.IBAN.pattern, patterns.ACCESS_KEY.pattern, patterns.SECRET.pattern])
-)
+CODES = [kind.pattern for kind in (patterns.IBAN, patterns.ACCESS_KEY, patterns.SECRET)]
+# Unlike an ordinary word, a formatted mention has a digit or one of a few signs right after its leading letters.
+NO_PLAIN_WORD = rf"(?=AKIA|[{patterns.LETTERS}]*+(?:[0-9@_%+/(-]|\.[^ ]))"
+FORMATTED = NO_PLAIN_WORD + _one_of([patterns.EMAIL.pattern, NUMBERS, *CODES])
 
 
 def name_parts(text: Column) -> Column:
@@ -60,7 +59,9 @@ def name_parts(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a document. It holds the document's ``name_parts``, to find them also alone."""
-    known = F.when(F.size(names) > 0, F.concat(F.lit(f"|(?={CAPITAL})(?:"), F.array_join(names["word"], "|"), F.lit(")")))
+    # In falling order a double name is tried before its first half.
+    words = F.array_join(F.sort_array(names["word"], asc=False), "|")
+    known = F.when(F.size(names) > 0, F.concat(F.lit(f"|(?={CAPITAL})(?:"), words, F.lit(")")))
     return F.concat_ws("", F.lit(f"{patterns.WORD_START}(?:{FORMATTED}"), known, F.lit(f"){patterns.WORD_END}"))
 
 
@@ -79,6 +80,7 @@ def by_kind(value: Callable[[Kind], str]) -> Column:
 def with_entity(mentions: DataFrame) -> DataFrame:
     """Cut each ``kind, mention`` into ``head, body, tail``, and add ``entity``: the body in its plainest spelling."""
     cut = by_kind(lambda kind: f"^({kind.head})(.+?)({kind.tail})$")
-    parts = {name: F.regexp_replace("mention", cut, f"${group}") for group, name in enumerate(("head", "body", "tail"), 1)}
+    groups = {"head": "$1", "body": "$2", "tail": "$3"}
+    parts = {name: F.regexp_replace("mention", cut, group) for name, group in groups.items()}
     entity = F.lower(F.regexp_replace("body", by_kind(lambda kind: kind.separators), ""))
     return mentions.withColumns(parts).withColumn("entity", entity)

@@ -91,11 +91,10 @@ KEY_PREFIXES = "AKIA|gh[opsu]_|[sp]k_(?:live|test)_|sk-|xox[abp]-"
 CREDENTIAL_LABEL = r"""(?i:token|secret|password|key)["']? ?[=:] ?["']?|Bearer """
 CREDENTIAL = "(?=[A-Za-z_/+-]{0,64}+[0-9])[0-9A-Za-z_/+-]{16,1024}+"
 
-EMAIL = Kind(
-    "email",
-    rf"[{WORD_CHARACTERS}][{WORD_CHARACTERS}_.%+-]{{0,63}}+@(?:[{WORD_CHARACTERS}-]{{1,63}}+\.){{1,8}}[{LETTERS}]{{2,24}}",
-    tail=r"\.[^.]+",
-)
+MAILBOX = f"[{WORD_CHARACTERS}][{WORD_CHARACTERS}_.%+-]{{0,63}}+"
+DOMAIN = rf"(?:[{WORD_CHARACTERS}-]{{1,63}}+\.){{1,8}}[{LETTERS}]{{2,24}}"
+
+EMAIL = Kind("email", f"{MAILBOX}@{DOMAIN}", tail=r"\.[^.]+")
 IBAN = Kind(
     "iban", "[A-Z]{2}[0-9]{2} ?[0-9A-Z]{4}(?: ?[0-9][0-9A-Z]{3}){2,6}(?: ?[0-9]{1,3})?", head=".{4}", separators=" "
 )

@@ -40,14 +40,14 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     rows = wrap_rows(documents, text.alias("text"), name_parts(text).alias("names"))
     found = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
     rows = rows.select("row", "names", "text", found.alias("mentions"))
+    rows = rows.withColumn("text", F.when(F.size("mentions") > 0, F.col("text")))
     # Storing the rows fixes their numbers, so that no id has to be unique, and spares a second search.
-    rows = materialize(
-        rows.withColumns({"text": F.when(F.size("mentions") > 0, F.col("text")), "row_no": F.monotonically_increasing_id()})
-    )
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
     affected = rows.where("text IS NOT NULL")
 
     def described(mention: Column, position: Column) -> Column:
-        return F.struct(position.alias("position"), mention.alias("mention"), kind_of(mention, F.col("names")).alias("kind"))
+        kind = kind_of(mention, F.col("names"))
+        return F.struct(position.alias("position"), mention.alias("mention"), kind.alias("kind"))
 
     mentions = materialize(affected.select("row_no", F.inline(F.transform("mentions", described))))
     spellings = materialize(with_entity(mentions.select("kind", "mention").distinct()))
@@ -89,7 +89,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         )
         standing = proposals.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("claim"))
         free = standing.join(taken, ["kind", "surrogate"], "anti")
-        served = materialize(free.groupBy("kind", "claim.entity").agg(F.min_by("surrogate", "claim").alias("surrogate")))
+        earliest = F.min_by("surrogate", "claim").alias("surrogate")
+        served = materialize(free.groupBy("kind", "claim.entity").agg(earliest))
         assigned = served if assigned is None else assigned.union(served)
         taken = taken.union(served.select("kind", "surrogate"))
         pending = materialize(pending.join(served, ENTITY, "anti"))

@@ -29,8 +29,7 @@ from wardline.llm.arrays import (
 )
 from wardline.llm.documents import utf8_bytes
 from wardline.llm.suffix_sort import MAX_DEPTH, PrefixHashes, sort_suffixes
-from wardline.session import shuffle_partitions
-from wardline.sources.scratch import materialize, materialize_bucketed
+from wardline.sources.scratch import bucket_count, materialize, materialize_bucketed
 
 MIN_LENGTH = 50
 SHARD_BYTES = 4 * 1024 * 1024
@@ -102,8 +101,7 @@ def remove_repeated_passages(
 
 
 def _store_by_shard(rows: DataFrame) -> DataFrame:
-    buckets = shuffle_partitions(rows.sparkSession)
-    return materialize_bucketed(rows.repartition(buckets, "shard"), "shard", buckets)
+    return materialize_bucketed(rows.repartition(bucket_count(rows.sparkSession), "shard"), "shard")
 
 
 @dataclass(frozen=True)
@@ -232,7 +230,8 @@ class _Shard:
             documents = self.offsets[slice(*np.searchsorted(self.offsets, [first, stop]))]
             starts = np.sort(np.concatenate([first + run_starts(signatures), documents]))
             # Suffixes too near the end of their document to have ``length`` bytes are left out.
-            ends = np.minimum(np.append(starts[1:], stop), self.offsets[self._document_at(starts) + 1] - self.length + 1)
+            too_near = self.offsets[self._document_at(starts) + 1] - self.length + 1
+            ends = np.minimum(np.append(starts[1:], stop), too_near)
             shortened = (signatures[starts - first] >> 8).astype(np.int64) & ((1 << SIGNATURE_BITS) - 1)
             found.append(np.stack([shortened, starts, ends])[:, ends > starts])
         signatures, starts, ends = np.concatenate(found, axis=1)

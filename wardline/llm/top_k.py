@@ -21,8 +21,8 @@ from wardline.sources.sizes import broadcast_if_small
 SLICES = 2
 TILE_ROWS = 4096
 SCORES_AT_ONCE = 1 << 19
-# Up to this squared length, scores and their bounds fit in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**60
+# Below this squared length, scores and their bounds fit in 64 bits.
+MAX_SQUARED_LENGTH = 2.0**62
 LOWEST = -(1 << 62)
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -48,8 +48,8 @@ def top_k_inner_products(
        which bounds each score from above. Complete scores raise the cutoff, and lower bounds go.
     3. The scores that are still incomplete are resolved exactly.
 
-    Rows with a null id, a null vector or a null component take no part, nor do vectors longer than
-    2^30, whose scores could overflow. Shorter vectors count as padded with zeros. A repeated id
+    Rows with a null id, a null vector or a null component take no part, nor do vectors of length
+    2^31 or more, whose scores could overflow. Missing dimensions count as zero. A repeated id
     counts once, with its greatest vector. Other columns are ignored.
     """
     if k < 1 or slices < 1:
@@ -77,7 +77,7 @@ def top_k_inner_products(
 def _usable(rows: DataFrame, key: str) -> DataFrame:
     rows = rows.select(F.col(key).cast("long"), F.col("vector").cast("array<long>"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col(key).isNotNull() & (squared_length <= MAX_SQUARED_LENGTH))
+    usable = rows.where(F.col(key).isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
     return usable.groupBy(key).agg(F.max("vector").alias("vector"))
 
 

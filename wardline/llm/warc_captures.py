@@ -127,8 +127,8 @@ def _owners(records: DataFrame) -> DataFrame:
     direct = links.where("from_capture <> to_capture").selectExpr(
         "IF(to_capture, src, dst) AS record_id", "IF(to_capture, dst, src) AS capture_id"
     )
-    reached = materialize(join_lookup(direct, chains, ["record_id"], ["capture_id"], "inner").drop("record_id").distinct())
-    chained = join_lookup(chains, reached, ["chain"], ["record_id"])
+    reached = join_lookup(direct, chains, ["record_id"], ["capture_id"], "inner").drop("record_id").distinct()
+    chained = join_lookup(chains, materialize(reached), ["chain"], ["record_id"])
     return materialize(direct.union(chained.select("record_id", F.coalesce("capture_id", "chain"))).distinct())
 
 
