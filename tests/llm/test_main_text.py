@@ -21,6 +21,11 @@ LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><footer>{ASIDE}</footer>",
     "unnamed boxes": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div><p>{ASIDE}</div><div>{ASIDE}</div>",
     "named boxes": f"<div id=cookieBar>{RANT}</div><div>{STORY}</div><div class='user-comments'>{RANT}</div>",
+    "unnamed comments": f"<div>{STORY}</div><div>" + f"<div><p>Someone</p><p>{FIRST[:300]}</p></div>" * 9,
+    "nested comments": f"<article>{STORY}<article><p>Someone</p><p>{ASIDE}</p></article></article>",
+    "wrapped paragraphs": "<div>" + "".join(f"<div><p>{line}</p></div>" for line in ARTICLE.splitlines()),
+    "sections": "<div><section>" + STORY.replace("<p>End", "</section><section><p>End") + f"</div><div>{ASIDE}",
+    "inset": "<div>" + STORY.replace("<p>End", f"<div><p>{ASIDE}<p>Read on</div><p>End"),
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table>",
     "inside a form": f"<form><div>{ASIDE}</div><div>{STORY}</div></form>",
     "beside a form": f"<div>{STORY}<form><label>{RANT}</label><textarea>a <p>b</textarea></form></div>",

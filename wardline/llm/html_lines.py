@@ -51,6 +51,7 @@ class Context(NamedTuple):
     tag: str = ""
     block: str = "body"
     box: int = -1
+    box_tag: str = "body"
     outer_box: int = -1
     article: int | None = None
     in_main: bool = False
@@ -136,7 +137,7 @@ def _enter(outer: Context, tag: str, raw_attributes: str, place: int) -> Context
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(raw_attributes)}
     role = attributes.get("role", "").lower()
     is_main = "main" in (tag, role)
-    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+    is_article = "article" in (tag, role) or outer.article is None and attributes.get("itemprop") == "articleBody"
     words = set() if is_main or tag in ("html", "body") else _naming_words(tag, attributes)
     style = attributes.get("style", "").lower().replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
@@ -145,8 +146,9 @@ def _enter(outer: Context, tag: str, raw_attributes: str, place: int) -> Context
         tag=tag,
         block=tag if tag in BLOCKS else outer.block,
         box=place if tag in BOXES else outer.box,
+        box_tag=tag if tag in BOXES else outer.box_tag,
         outer_box=outer.box if tag in BOXES else outer.outer_box,
-        article=place if is_article and outer.article is None else outer.article,
+        article=place if is_article else outer.article,
         in_main=outer.in_main or is_main,
         in_link=outer.in_link or tag == "a" and "href" in attributes,
         # Whatever wraps the main element is layout, however it is named.

@@ -5,6 +5,7 @@ summed over a sliding window of lines. An article shows as a hill in that curve:
 threshold, and ends where the curve dives to zero.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -15,7 +16,9 @@ from wardline.llm.documents import utf8_bytes
 from wardline.llm.html_lines import BOXES, HEADINGS, Context, Line, page_lines
 
 WINDOW_LINES = 3
+# A surge reaches this many characters, and this share of the highest point of its page.
 SURGE_CHARS = 200
+SURGE_SHARE = 0.5
 # A line with at least this share of link text is a menu entry, unless it is an article's paragraph or heading.
 MENU_LINK_SHARE = 0.7
 
@@ -40,12 +43,18 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
     """The lines of one page that lie on the hills of its distribution."""
     lines = [line for line in page_lines(page) if not _is_menu_entry(line)]
     outside_forms = [line for line in lines if not line.context.in_form]
-    column = list(_spaced(_within_landmarks(outside_forms or lines), window_lines))
-    sums = window_sums([len(text) for text in column], window_lines)
-    # The highest hill always counts, or short articles would be lost. Some sites wrap the whole page in a form,
-    # but such text must surge in earnest.
-    threshold = min(surge_chars, max(sums, default=0)) if outside_forms else surge_chars
-    return "\n".join(text for start, end in hills(sums, threshold) for text in column[start:end] if text)
+    lines = _within_landmarks(outside_forms or lines)
+    column = list(_spaced(lines, window_lines))
+    sums = window_sums([len(text) for text, _ in column], window_lines)
+    peak = max(sums, default=0)
+    # Some sites wrap the whole page in a form, but only a true surge tells that from a form's labels.
+    if not outside_forms and peak < surge_chars:
+        return ""
+    # The highest hill always counts, or short articles would be lost.
+    threshold = min(peak, max(surge_chars, SURGE_SHARE * peak))
+    # A hill is kept with the rest of its boxes, so an article that resumes after an inset needs no second surge.
+    kept = {box for start, end in hills(sums, threshold) for _, box in column[start:end]}
+    return "\n".join(text for text, box in column if text and box in kept)
 
 
 def window_sums(lengths: Sequence[int], window_lines: int) -> list[int]:
@@ -53,7 +62,7 @@ def window_sums(lengths: Sequence[int], window_lines: int) -> list[int]:
     return [sum(lengths[line : line + window_lines]) for line in range(len(lengths))]
 
 
-def hills(sums: Sequence[int], threshold: int) -> Iterator[tuple[int, int]]:
+def hills(sums: Sequence[int], threshold: float) -> Iterator[tuple[int, int]]:
     """For each surge to ``threshold``, the line at the foot of its rise and the line of the next dive to zero.
 
     Starting at the foot keeps a headline and short opening paragraphs.
@@ -85,23 +94,21 @@ def _is_main_headline(context: Context) -> bool:
     return context.in_main and context.block == "h1"
 
 
-def _spaced(lines: list[Line], window_lines: int) -> Iterator[str]:
-    """The texts, with the blank lines that the markup between them stands for.
+def _spaced(lines: list[Line], window_lines: int) -> Iterator[tuple[str, int | None]]:
+    """Each text with its article or box, and the blank lines that the markup between them stands for.
 
     Counting boxes instead of line feeds makes the result independent of how the source is formatted.
     """
-    for before, line in zip([None, *lines], lines):
-        if before and not _are_neighbours(before.context, line.context):
-            yield from [""] * (window_lines - (before.context.block in HEADINGS))
-        yield line.text
-
-
-def _are_neighbours(first: Context, second: Context) -> bool:
-    if first.article is not None or second.article is not None:
-        return first.article == second.article
-    return bool(_homes(first) & _homes(second))
-
-
-def _homes(context: Context) -> set[int]:
-    """The box of a line. A box that holds text directly may also be a mere paragraph of the box around it."""
-    return {context.box, context.outer_box} if context.block in BOXES else {context.box}
+    lines_in_box = Counter(box for *_, context in lines for box in (context.box, context.outer_box))
+
+    def places(context: Context) -> set[int]:
+        if context.article is not None:
+            return {context.article}
+        # A section, or a box around a single text, may be a mere part of the box around it.
+        is_part = context.box_tag == "section" or context.block in BOXES or lines_in_box[context.box] == 1
+        return {context.box, context.outer_box} if is_part else {context.box}
+
+    for before, (text, _, context) in zip([None, *lines], lines):
+        if before and places(before.context).isdisjoint(places(context)):
+            yield from [("", None)] * (window_lines - (before.context.block in HEADINGS))
+        yield text, context.box if context.article is None else context.article
