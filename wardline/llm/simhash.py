@@ -24,7 +24,9 @@ MAX_DISTANCE = 4
 
 # A larger bucket is dealt into cells of about this many fingerprints, which are compared cell by cell.
 CELL_SIZE = 512
-# Longer keys need more tables, each of which is a copy of the fingerprints.
+# Longer keys make buckets smaller but need more tables, each of which is a shuffled copy of the fingerprints.
+# Up to this mean size, comparing a bucket costs less than shuffling it.
+MEAN_BUCKET_SIZE = 64
 MAX_TABLES = 256
 PAIRS_AT_ONCE = 1 << 20
 SHINGLES_AT_ONCE = 50_000
@@ -60,13 +62,13 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     """Bit masks such that two fingerprints within ``max_distance`` agree under at least one.
 
     With the bits cut into ``max_distance + m`` blocks, a close pair agrees in ``m`` whole blocks.
-    ``m`` grows until there are about as many keys as fingerprints, which keeps chance meetings
-    linear in the corpus. It changes the cost only, never the links.
+    ``m`` grows until buckets are small on average, which keeps chance meetings linear in the
+    corpus. It changes the cost only, never the links.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
     shared = 1
-    while 2 ** (BITS * shared // (max_distance + shared)) < fingerprints:
+    while MEAN_BUCKET_SIZE * 2 ** (BITS * shared // (max_distance + shared)) < fingerprints:
         if math.comb(max_distance + shared + 1, shared + 1) > MAX_TABLES:
             break
         shared += 1
