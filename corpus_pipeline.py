@@ -4,10 +4,11 @@ Each stage takes all that the one before it kept, and all but the last return th
 input. Null and repeated ids, null and empty texts and empty tables are treated as each operator says.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.decontamination import drop_contaminated
+from wardline.llm.documents import unwrap_rows, wrap_rows
 from wardline.llm.pii_surrogates import replace_personal_data
 from wardline.llm.quality import drop_low_quality
 from wardline.llm.queries import learn_quality, surrogate_key, tokenize_and_verify
@@ -33,18 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates; ``n_chars`` follows the texts that change."""
-    others = F.struct(*(docs[number] for number, name in enumerate(docs.columns) if name.lower() != "text"))
-    replaced = replace_personal_data(docs.select("text", others.alias("others")), surrogate_key(spark))
-
-    def column(name: str) -> Column:
-        if name.lower() == "text":
-            return F.col("text")
-        kept = F.col("others")[name]
-        if name.lower() != "n_chars":
-            return kept
-        return F.when(F.size("replacements") > 0, F.length("text").cast(docs.schema[name].dataType)).otherwise(kept)
-
-    return replaced.select(*(column(name).alias(name) for name in docs.columns))
+    revised = {name: F.col(name) for name in map(str.lower, docs.columns) if name in ("text", "n_chars")}
+    replaced = replace_personal_data(wrap_rows(docs, *revised.values()), surrogate_key(spark))
+    if "n_chars" in revised:
+        length = F.length("text").cast(docs.select("n_chars").schema[0].dataType)
+        revised["n_chars"] = F.when(F.size("replacements") > 0, length).otherwise(F.col("n_chars"))
+    return unwrap_rows(replaced, docs, **revised)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
