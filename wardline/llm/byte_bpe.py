@@ -10,13 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import bounded_tables, joined_bytes, offsets_of, split_bytes, split_lists, unchunked
-from wardline.llm.documents import unwrap_rows, utf8_bytes, wrap_rows
+from wardline.llm.arrays import bounded_slices, bounded_tables, offsets_of, split_bytes, split_lists, unchunked
+from wardline.llm.documents import utf8_bytes
 from wardline.sources.scratch import materialize, materialize_bucketed
 
 # How rank files expect a text to be split into words.
@@ -28,6 +29,7 @@ BLOCK_BYTES = 32 * 1024 * 1024
 BLOCK_WORDS = 500_000
 # A block is stored as rows of this much text each.
 SHEET_BYTES = 1024 * 1024
+TOKENS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,9 @@ class Vocabulary:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """``token_id, token_bytes`` for every token."""
-        columns = {"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": pa.array(list(self.ranks))}
-        return spark.createDataFrame(pa.table(columns))
+        return pa.record_batch({"token_id": pa.array(self.ranks.values(), pa.int32()), "token_bytes": list(self.ranks)})
 
 
 def read_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -165,41 +166,19 @@ def _lay_out_ids(sheets: pa.Table, slots: pa.Table) -> pa.Table:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``token_ids`` stand for; a column of that name is replaced.
 
-    The ids are exploded and joined to the token table, which is as large as the vocabulary whatever
-    the corpus. A broadcast join keeps them in order, so they are reassembled without a shuffle.
+    The token table is as large as the vocabulary whatever the corpus, so it is sent to every task.
+    There the exploded ids are hash-joined to it and concatenated by position, without a shuffle.
 
     A null or empty list gives no bytes. A list with a null or unknown id gives null.
     """
-    rows = wrap_rows(encoded, F.col("token_ids"))
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    joined = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "token_id", "left")
-    # Only a document's first token carries its row, which also marks where the document begins.
-    pieces = joined.select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("token_bytes")).alias("token_bytes"),
-    )
-    texts = pieces.mapInArrow(_concatenate_tokens, pieces.withColumnRenamed("token_bytes", "decoded").schema)
-    return unwrap_rows(texts, encoded, decoded=F.col("decoded"))
-
-
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unfinished = []
-    for batch in batches:
-        openings = np.flatnonzero(batch["row"].is_valid())
-        if len(openings):
-            yield from _whole_texts([*unfinished, batch.slice(0, openings[-1])])
-            unfinished, batch = [], batch.slice(openings[-1])
-        unfinished.append(batch)
-    yield from _whole_texts(unfinished)
-
-
-def _whole_texts(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not sum(map(len, batches)):
-        return
-    tokens = pa.Table.from_batches(batches)
-    openings = np.flatnonzero(tokens["row"].is_valid())
-    data, offsets = joined_bytes(tokens["token_bytes"])
-    texts = split_bytes(data, np.diff(offsets[np.append(openings, len(tokens))]))
-    is_unknown = np.logical_or.reduceat(tokens["token_bytes"].is_null().to_numpy(), openings)
-    texts = texts.take(pa.array(np.arange(len(texts)), mask=is_unknown))
-    yield pa.record_batch({"row": unchunked(tokens["row"].drop_null()), "decoded": texts})
+    tokens = vocabulary.token_table()
+
+    @F.arrow_udf("binary")
+    def texts(id_lists: pa.Array) -> pa.Array:
+        counts, parts = id_lists.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.binary())]
+        for rows in bounded_slices(counts, TOKENS_AT_ONCE):
+            matches = pc.index_in(id_lists[rows].flatten(), tokens["token_id"])
+            parts.append(pc.binary_join(split_lists(tokens["token_bytes"].take(matches), counts[rows]), b""))
+        return pa.concat_arrays(parts)
+
+    return encoded.withColumn("decoded", texts("token_ids"))
