@@ -4,8 +4,11 @@ import base64
 import heapq
 import itertools
 import os
+import struct
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +19,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import bounded_slices, bounded_tables, offsets_of, split_bytes, split_lists, unchunked
+from wardline.llm.arrays import (
+    bounded_slices,
+    bounded_tables,
+    joined_bytes,
+    offsets_of,
+    split_bytes,
+    split_lists,
+    unchunked,
+)
 from wardline.llm.documents import utf8_bytes
-from wardline.sources.scratch import materialize, materialize_bucketed
+from wardline.sources.scratch import bucket_count, materialize, materialize_bucketed
 
 # How rank files expect a text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,7 +103,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     sheets = materialize_bucketed(sheets, "block")
     listed = sheets.select("block", "first_slot", F.posexplode("new_words").alias("number", "word"))
     slots = listed.select("block", (F.col("first_slot") + F.col("number")).alias("slot"), "word")
-    encoded = _encode_words(slots.select("word").distinct(), vocabulary)
+    distinct = slots.select("word").repartition(bucket_count(documents.sparkSession), "word").distinct()
+    encoded = materialize_bucketed(_encode_words(distinct, vocabulary), "word")
     filled = materialize(slots.join(encoded, "word").drop("word"))
     blocks = sheets.select("block", "doc_ids", "word_counts", "slots").groupBy("block")
     schema = "doc_id BIGINT, token_ids ARRAY<INT>, packed_ids BINARY"
@@ -103,22 +115,21 @@ def _split_into_words(documents: DataFrame, pattern: str, block_bytes: int) -> D
     """A row per sheet of documents: the slot of the word at each position, and the words new to the block."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
-        block, slot_of, size = TaskContext.get().partitionId() << 32, {}, 0
+        find_words = partial(regex.compile(pattern).findall, concurrent=False)
+        block, slot_of, size = TaskContext.get().partitionId() << 32, _word_list(), 0
         for sheet in bounded_tables(batches, "text", min(SHEET_BYTES, block_bytes)):
             if size >= block_bytes or len(slot_of) >= BLOCK_WORDS:
-                block, slot_of, size = block + 1, {}, 0
-            texts = [find_words(text.decode(errors="replace")) for text in sheet["text"].to_pylist()]
-            words = list(itertools.chain.from_iterable(texts))
-            first_slot, new_words = len(slot_of), [word for word in dict.fromkeys(words) if word not in slot_of]
-            slot_of.update(zip(new_words, itertools.count(first_slot)))
+                block, slot_of, size = block + 1, _word_list(), 0
+            first_slot, texts = len(slot_of), (text.decode(errors="replace") for text in sheet["text"].to_pylist())
+            slots = [np.fromiter(map(slot_of.__getitem__, find_words(text)), "<u4") for text in texts]
+            new_words = list(itertools.islice(reversed(slot_of), len(slot_of) - first_slot))[::-1]
             size += sheet.nbytes
             yield pa.record_batch(
                 {
                     "block": pa.array([block], pa.int64()),
                     "doc_ids": split_lists(unchunked(sheet["doc_id"]), [len(sheet)]),
-                    "word_counts": pa.array([list(map(len, texts))], pa.list_(pa.int32())),
-                    "slots": [_pack_slots(np.fromiter(map(slot_of.get, words), "<u4", len(words)))],
+                    "word_counts": pa.array([list(map(len, slots))], pa.list_(pa.int32())),
+                    "slots": [_pack_slots(np.concatenate(slots))],
                     "first_slot": pa.array([first_slot], pa.int32()),
                     "new_words": pa.array([new_words], pa.list_(pa.string())),
                 }
@@ -131,6 +142,11 @@ def _split_into_words(documents: DataFrame, pattern: str, block_bytes: int) -> D
     return documents.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text")).mapInArrow(split, schema)
 
 
+def _word_list() -> dict[str, int]:
+    """Gives each word that is looked up for the first time the next slot."""
+    return defaultdict(itertools.count().__next__)
+
+
 def _pack_slots(slots: np.ndarray) -> bytes:
     """All first bytes, then all second bytes, and so on; the mostly zero high bytes then compress away."""
     return slots.view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -146,20 +162,20 @@ def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [encode_word(word, ranks) for word in batch["word"].cast(pa.binary()).to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
+            packed = [struct.pack(f"<{len(own)}I", *own) for own in ids]
+            yield batch.append_column("packed_ids", pa.array(packed, pa.binary()))
 
-    return words.mapInArrow(merge, "word STRING, ids ARRAY<INT>")
+    return words.mapInArrow(merge, "word STRING, packed_ids BINARY")
 
 
 def _lay_out_ids(sheets: pa.Table, slots: pa.Table) -> pa.Table:
-    ids_by_slot = unchunked(slots.sort_by("slot")["ids"])
+    ids_by_slot = unchunked(slots.sort_by("slot")["packed_ids"])
     parts = []
     for doc_ids, word_counts, packed in zip(sheets["doc_ids"], sheets["word_counts"], sheets["slots"]):
-        words = ids_by_slot.take(_unpack_slots(packed.as_py()))
-        counts = np.diff(offsets_of(words.value_lengths().to_numpy())[offsets_of(word_counts.values.to_numpy())])
-        ids = words.flatten()
-        packed_ids = split_bytes(ids.to_numpy().astype("<i4", copy=False).view(np.uint8), 4 * counts)
-        parts.append({"doc_id": doc_ids.values, "token_ids": split_lists(ids, counts), "packed_ids": packed_ids})
+        data, word_offsets = joined_bytes(ids_by_slot.take(_unpack_slots(packed.as_py())))
+        sizes = np.diff(word_offsets[offsets_of(word_counts.values.to_numpy())])
+        token_ids = split_lists(data.view("<i4"), sizes // 4)
+        parts.append({"doc_id": doc_ids.values, "token_ids": token_ids, "packed_ids": split_bytes(data, sizes)})
     return pa.concat_tables(map(pa.table, parts))
 
 
