@@ -78,6 +78,8 @@ def test_a_stopped_conversion_resumes_where_it_was(spark, state_folders):
             if halved in path:
                 raise InterruptedError
 
+    # Other tests publish a table of this name, and a stopped run rightly leaves an earlier table in place.
+    spark.sql(f"DROP TABLE IF EXISTS {halved}")
     archive = StateArchive(spark, output_dir)
     with pytest.raises(InterruptedError):
         convert_state_files(raw_dir, spec_dir, Stopping(spark, output_dir), datasets, resume=True)
