@@ -70,7 +70,8 @@ def remove_repeated_passages(
         raise ValueError(f"length must be from 1 to {MAX_DEPTH}.")
     texts = documents.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text"))
     total = texts.agg(F.sum(F.length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / shard_bytes)))
+    # The partition's number, which a retry does not change, also spreads masses of one and the same row.
+    shard = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(math.ceil(total / shard_bytes)))
     # The texts are shuffled once; the three passes over them read the buckets in place.
     texts = _store_by_shard(texts.withColumn("shard", shard)).groupBy("shard")
 
