@@ -149,6 +149,13 @@ def test_audits_set_faulty_rows_aside_with_their_reason(spark, made_up_tables, t
     assert_same_rows(rejected.collect(), zip(reasons, counts.groupBy().sum(*reasons).first()))
 
 
+def test_the_line_audit_reads_its_lines_twice(spark, made_up_tables, tmp_path):
+    lines, read = read_table(spark, made_up_tables, "state_file_lines"), spark.sparkContext.accumulator(0)
+    counted = lines.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), lines.schema)
+    audits.audit_raw_lines(counted, load_state_layouts(spark, made_up_tables), str(tmp_path)).collect()
+    assert read.value == 2 * lines.count()
+
+
 def test_messages_may_come_late_and_twice(spark, made_up_tables, tmp_path):
     records, messages = (read_table(spark, made_up_tables, name) for name in ("emergency_visits", "emergency_updates"))
     table = KeyedTable(spark, str(tmp_path), record_updates.RECORD_KEY)

@@ -12,7 +12,7 @@ from wardline.operators import cohorts
 from wardline.operators import ordered_columns as ordered
 from wardline.operators.slicing import MIN_ROWS_SETTING
 from wardline.operators.timeline import SLICE, Timeline
-from wardline.plans import follow_up, reports, revisit_tables
+from wardline.plans import follow_up, patients, reports, revisit_tables
 from wardline.plans.inputs import COMBINED, load_visits
 from wardline.session import INITIAL_PARTITIONS_SETTING, session_settings
 from wardline.sources.sizes import metadata_table
@@ -157,3 +157,12 @@ def test_a_cohort_of_any_size_is_semi_joined(spark, small_tables, shuffled_looku
     everyone = visits.collect()
     cohort = {row.visitlink for row in everyone if row.record_key % 7 == 0}
     assert_same_rows(narrowed.collect(), [row for row in everyone if row.visitlink in cohort])
+
+
+def test_the_busiest_patients_are_found_without_a_window_and_not_sorted_globally(
+    spark, small_tables, capsys, monkeypatch
+):
+    ordered_inputs, order = [], Timeline.of
+    monkeypatch.setattr(Timeline, "of", lambda rows, *keys: ordered_inputs.append(rows) or order(rows, *keys))
+    assert "rangepartitioning" not in physical_plan(patients.patient_history(spark, small_tables), capsys)
+    assert [rows.select("visitlink").distinct().count() for rows in ordered_inputs] == [6]
