@@ -26,6 +26,7 @@ LAYOUTS = {
     "wrapped paragraphs": "<div>" + "".join(f"<div><p>{line}</p></div>" for line in ARTICLE.splitlines()),
     "sections": "<div><section>" + STORY.replace("<p>End", "</section><section><p>End") + f"</div><div>{ASIDE}",
     "inset": "<div>" + STORY.replace("<p>End", f"<div><p>{ASIDE}<p>Read on</div><p>End"),
+    "line breaks": f"<div>{ASIDE}</div><div>{'<br><br>'.join(ARTICLE.splitlines())}</div><div>{ASIDE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table>",
     "inside a form": f"<form><div>{ASIDE}</div><div>{STORY}</div></form>",
     "beside a form": f"<div>{STORY}<form><label>{RANT}</label><textarea>a <p>b</textarea></form></div>",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.documents import utf8_bytes
-from wardline.llm.html_lines import BOXES, HEADINGS, Context, Line, page_lines
+from wardline.llm.html_lines import HEADINGS, Context, Line, page_lines
 
 WINDOW_LINES = 3
 # A surge reaches this many characters, and this share of the highest point of its page.
@@ -105,7 +105,7 @@ def _spaced(lines: list[Line], window_lines: int) -> Iterator[tuple[str, int | N
         if context.article is not None:
             return {context.article}
         # A section, or a box around a single text, may be a mere part of the box around it.
-        is_part = context.box_tag == "section" or context.block in BOXES or lines_in_box[context.box] == 1
+        is_part = context.box_tag == "section" or lines_in_box[context.box] == 1
         return {context.box, context.outer_box} if is_part else {context.box}
 
     for before, (text, _, context) in zip([None, *lines], lines):
