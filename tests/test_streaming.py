@@ -103,5 +103,5 @@ def test_no_record_raises_two_alerts(spark, made_up_tables, feed, tmp_path, shuf
         lambda rows: monitors.follow_post_discharge_visits(rows, stays, table),
     )
     assert_matches_sql(table.read(), streams.STREAM_POST_DISCHARGE_ALERTS_SQL, made_up_tables)
-    appended = sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/*/*.parquet"))
+    appended = sum(pq.read_metadata(part).num_rows for part in Path(table.folder).glob("0*/**/*.parquet"))
     assert appended == table.read().count()

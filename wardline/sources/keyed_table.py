@@ -18,18 +18,15 @@ COMMITTED = "_COMMITTED"
 PART = "table_part"
 VERSION_FOLDER = re.compile(r"\d{8}-(snapshot|changes)")
 
-# The parts that are in force in each version's folder.
-type Folders = dict[str, list[int]]
-
 
 @dataclass(frozen=True)
 class _State:
-    """What a commit marker holds."""
+    """What a commit marker holds: among other things, the parts of each snapshot that are still in force."""
 
     schema: dict
     parts: int
-    snapshots: Folders
-    changes: Folders
+    snapshots: dict[str, list[int]]
+    changes: list[str]
 
 
 @dataclass(frozen=True)
@@ -57,21 +54,18 @@ class KeyedTable:
         return self._state() is not None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows as they stand now or, given ``near``, only the parts where rows like those belong.
+        """The rows as they stand now or, given ``near``, without reading the parts where no such row belongs.
 
         The result is not affected by later writes, until the second snapshot after this call.
         """
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"No table has been committed at {self.folder}.")
-        if near is None:
-            return self._read(state, set(range(state.parts)))
-        touched = collect_metadata(near.select(self._part(state)).distinct(), state.parts)
-        return self._read(state, {part for (part,) in touched})
+        return self._read(state, set(range(state.parts)) if near is None else self._parts_of(near, state))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(rows, _State(rows.schema.jsonValue(), shuffle_partitions(self.spark), {}, {}), "snapshot")
+        self._write_snapshot(rows, _State(rows.schema.jsonValue(), shuffle_partitions(self.spark), {}, []))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, or replace those with the same key. Each key may come once."""
@@ -86,12 +80,15 @@ class KeyedTable:
         if state is None:
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED))
             return
-        state = replace(state, schema=_widened(state.schema, changes.drop(DELETED).schema))
-        state = self._commit(changes.withColumn("_version", F.lit(len(state.changes))), state, "changes")
+        name = self._next_version("changes")
+        schema = _widened(state.schema, changes.drop(DELETED).schema)
+        state = replace(state, schema=schema, changes=[*state.changes, name])
+        changes.withColumn("_version", F.lit(len(state.changes))).write.parquet(f"{self.folder}/{name}")
+        self._commit(name, state)
         if len(state.changes) >= self.max_change_sets:
-            touched = set().union(*state.changes.values())
-            others = {name: kept for name, parts in state.snapshots.items() if (kept := sorted(set(parts) - touched))}
-            self._commit(self._read(state, touched), replace(state, snapshots=others, changes={}), "snapshot")
+            touched = self._parts_of(self._changes(state), state)
+            others = {old: kept for old, parts in state.snapshots.items() if (kept := sorted(set(parts) - touched))}
+            self._write_snapshot(self._read(state, touched), replace(state, snapshots=others, changes=[]))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no longer hold a row in force, which a retention policy may clear."""
@@ -102,37 +99,46 @@ class KeyedTable:
         columns = [F.col(name).cast(schema[name].dataType) for name in self.cluster_by or self.key]
         return F.pmod(F.xxhash64(*columns), F.lit(state.parts))
 
-    def _read(self, state: _State, wanted: set[int]) -> DataFrame:
-        def scan(folders: Folders, schema: T.StructType) -> DataFrame:
-            paths = [f"{self.folder}/{name}/{PART}={part}" for name in folders for part in wanted & set(folders[name])]
-            return self.spark.read.schema(schema).parquet(*paths) if paths else metadata_table(self.spark, [], schema)
+    def _parts_of(self, rows: DataFrame, state: _State) -> set[int]:
+        return {part for (part,) in collect_metadata(rows.select(self._part(state)).distinct(), state.parts)}
+
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else metadata_table(self.spark, [], schema)
+
+    def _changes(self, state: _State) -> DataFrame:
+        marked = T.StructType.fromJson(state.schema).add(DELETED, "boolean").add("_version", "integer")
+        return self._scan(state.changes, marked)
 
-        snapshot = scan(state.snapshots, T.StructType.fromJson(state.schema))
+    def _read(self, state: _State, wanted: set[int]) -> DataFrame:
+        parts = [f"{name}/{PART}={part}" for name, own in state.snapshots.items() for part in wanted.intersection(own)]
+        snapshot = self._scan(parts, T.StructType.fromJson(state.schema))
         if not state.changes:
             return snapshot
-        marked = T.StructType.fromJson(state.schema).add(DELETED, "boolean").add("_version", "integer")
-        changes = scan(state.changes, marked)
+        changes = self._changes(state)
         untouched = snapshot.join(changes, [snapshot[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
         if len(state.changes) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.where(~F.col(DELETED)).drop(DELETED, "_version", "_age").union(untouched)
 
-    def _commit(self, rows: DataFrame, state: _State, kind: str) -> _State:
-        name = f"{max([int(version[:8]) for version in self._versions()], default=0) + 1:08d}-{kind}"
+    def _write_snapshot(self, rows: DataFrame, state: _State) -> None:
+        name = self._next_version("snapshot")
         path = f"{self.folder}/{name}"
         # Rebalancing gives each part few files, yet deals a large part over several tasks.
         rows.withColumn(PART, self._part(state)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-        written = {name: [int(entry.name.removeprefix(f"{PART}=")) for entry in list_folder(self.spark, path)]}
-        if kind == "changes":
-            state = replace(state, changes=state.changes | written)
-        else:
-            state = replace(state, snapshots=state.snapshots | written)
-            self._clear_own_versions()
-        write_note(self.spark, f"{path}/{COMMITTED}.draft", json.dumps(asdict(state)))
-        move(self.spark, f"{path}/{COMMITTED}.draft", f"{path}/{COMMITTED}")
+        written = [int(entry.name.removeprefix(f"{PART}=")) for entry in list_folder(self.spark, path)]
+        self._clear_own_versions()
+        self._commit(name, replace(state, snapshots=state.snapshots | {name: written}))
+
+    def _next_version(self, kind: str) -> str:
+        return f"{max([int(name[:8]) for name in self._versions()], default=0) + 1:08d}-{kind}"
+
+    def _commit(self, name: str, state: _State) -> None:
+        marker = f"{self.folder}/{name}/{COMMITTED}"
+        write_note(self.spark, f"{marker}.draft", json.dumps(asdict(state)))
+        move(self.spark, f"{marker}.draft", marker)
         self._own_versions.add(name)
-        return state
 
     def _clear_own_versions(self) -> None:
         """Remove the folders that this very object wrote and that an earlier snapshot superseded."""
