@@ -18,7 +18,8 @@ MALE_NAMES = [name for script in patterns.SCRIPTS for name in script.male_names.
 
 CAPITAL = f"[{patterns.CAPITALS}]"
 SMALL_LETTER = f"[{patterns.LETTERS}&&[^{patterns.CAPITALS}]]"
-NAME_WORD = f"(?:O'|Ma?c)?{CAPITAL}{SMALL_LETTER}{{1,30}}+(?:-{CAPITAL}{SMALL_LETTER}{{1,30}}+)?"
+CAPITALISED = f"{CAPITAL}{SMALL_LETTER}{{1,30}}+"
+NAME_WORD = f"(?!{_one_of(patterns.FUNCTION_WORDS)}{patterns.WORD_END})(?:O'|Ma?c)?{CAPITALISED}(?:-{CAPITALISED})?"
 TITLES = rf"(?:{_one_of(patterns.FEMALE_TITLES + patterns.MALE_TITLES + patterns.NEUTRAL_TITLES)}\.? ){{1,3}}+"
 # A name is one or two capitalised words after a title, or such a word after known given names.
 # The first lookahead spares nearly all words the long lists.

@@ -60,6 +60,10 @@ SCRIPTS = (
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа госпожа Κυρία κυρία".split()
 MALE_TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr Господин господин Κύριος κύριος".split()
 NEUTRAL_TITLES = "Dr Prof".split()
+# Small words that headlines capitalise, and that are then still no family names.
+FUNCTION_WORDS = """
+    An And As At By For From In Is It Of On Or That The This To Was With Your Das Der Die Und Et La Le Les El Los
+""".split()
 
 # Endings of family names that show gender, and therefore stay.
 GENDERED_ENDINGS = "ová|ova|ska|ski|ова|ева|ина|ская|ов|ев|ин|ский|ίδου|ίδης|ου|ού|ος|ός|ης|ής|ας|άς|η|ή|ά"
