@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept, and all but the last return th
 input. Null and repeated ids, null and empty texts and empty tables are treated as each operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wardline.llm.pii_surrogates import replace_personal_data
 from wardline.llm.quality import drop_low_quality
 from wardline.llm.queries import learn_quality, surrogate_key, tokenize_and_verify
 from wardline.llm.simhash import drop_near_duplicates
+from wardline.session import create_session
 from wardline.sources.scratch import COMPRESSION, scratch_folder, scratch_scope
 from wardline.sources.tables import read_table
 
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}", compression=COMPRESSION)
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write each remaining document's tokens to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(create_session(), options.data_dir).write.parquet(options.output, compression=COMPRESSION)
+
+
+if __name__ == "__main__":
+    main()
