@@ -38,7 +38,8 @@ from wardline.sources.sizes import broadcast_if_small
 # After A-Z are lowered, a word is a run of digits, small letters and characters beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEGMENT_BYTES = 8 * 1024 * 1024
-PHRASES_PER_BLOCK = 100_000
+# The lists of common words are sent once per block, so blocks are as large as a task can hold.
+PHRASES_PER_BLOCK = 500_000
 CANDIDATES_AT_ONCE = 1 << 19
 # A position is a document's number in its segment, followed by this many bits for the word's number.
 WORD_BITS = 32
