@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, pseudonymize and encode.
 
 Each stage takes all that the one before it kept, and all but the last return the columns of their
-input. Null and repeated ids, null and empty texts and empty tables are treated as each operator says.
+input, extra ones of any name included. Every stage reads whole texts, however long, and gives no
+rows for no rows.
 """
 
 import argparse
@@ -21,22 +22,37 @@ from wardline.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Each row is judged by its text alone, a null text like an empty one, and a score at the threshold
+    stays. Without labels all rows stay.
+    """
     return drop_low_quality(docs, learn_quality(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
+    """Keep the first document of each SimHash group.
+
+    That is the one with the smallest id; a null id ranks last, and equal ids go by a hash of their
+    texts. A repeated row stays once. Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, and so does
+    everything if the benchmark has no words.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates; ``n_chars`` follows the texts that change."""
+    """Replace personal data by surrogates; ``n_chars`` follows the texts that change.
+
+    All rows stay, repeated ones and those with null ids too. Null and empty texts are left as they are.
+    """
     revised = {name: F.col(name) for name in map(str.lower, docs.columns) if name in ("text", "n_chars")}
     replaced = replace_personal_data(wrap_rows(docs, *revised.values()), surrogate_key(spark))
     if "n_chars" in revised:
@@ -46,7 +62,10 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and decode them again for a digest that proves the ids."""
+    """Encode the texts, and decode them again for a digest that proves the ids.
+
+    Every row gives one row, also where ids are null or repeated. A null or empty text has no tokens.
+    """
     return tokenize_and_verify(docs)
 
 

@@ -1,4 +1,7 @@
-"""Preparing text corpora for language-model training; README.md in this folder lists the operators."""
+"""Preparing text corpora for language-model training; README.md in this folder lists the operators.
+
+All of them read whole texts, however long, and give no rows for an empty table.
+"""
 
 from pyspark import cloudpickle
 

@@ -35,6 +35,7 @@ def find_contamination(
 
     Null and empty texts have no words. Repeated documents each get their row, while repeated items
     count once. An item with a null id hits words but is not listed. Other columns are ignored.
+    Long texts are searched whole. An empty benchmark hits nothing, and an empty corpus gives no rows.
     """
     windows = materialize(benchmark_windows(benchmark, window_words))
     phrases = windows.select("phrase_id").distinct().withColumn("words", F.split("phrase_id", " "))

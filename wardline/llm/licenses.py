@@ -55,7 +55,7 @@ def scan_licenses(
     coverage, then the earlier template. ``license_ids`` are sorted, and ``category`` is the strictest.
 
     A null or empty text has no matches and a null category. Rows are independent and are not
-    shuffled, so repeated rows stay repeated.
+    shuffled, so repeated rows stay repeated and an empty table stays empty.
     """
     scanner = LicenseScanner(templates, min_coverage)
 

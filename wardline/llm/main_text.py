@@ -28,7 +28,8 @@ def extract_main_text(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
     joined by line feeds in page order. A null or empty page, or one without an article, gives the
-    empty text. Rows are independent and are not shuffled, so repeated rows stay repeated.
+    empty text. Rows are independent and are not shuffled, so repeated rows stay repeated and an
+    empty table stays empty. Hills of equal height are all kept.
     """
 
     @F.arrow_udf("string")

@@ -34,7 +34,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     whoever has the key, or can read the query plans, can test guesses against it.
 
     Every row is returned with all its columns; an earlier ``replacements`` is replaced. Texts without
-    personal data, null and empty ones included, stay as they are and are not shuffled.
+    personal data, null and empty ones included, stay as they are and are not shuffled. Long texts
+    are searched whole, and an empty table stays empty.
     """
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     rows = wrap_rows(documents, text.alias("text"), name_parts(text).alias("names"))

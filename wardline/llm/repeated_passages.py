@@ -64,7 +64,7 @@ def remove_repeated_passages(
     other bytes, and may thus cut through a character.
 
     A null text is empty. Rows with equal ids remove nothing from each other, a null id ranks last,
-    and other columns are ignored.
+    and other columns are ignored. Long texts count whole, and an empty table gives no rows.
     """
     if not 1 <= length <= MAX_DEPTH:
         raise ValueError(f"length must be from 1 to {MAX_DEPTH}.")

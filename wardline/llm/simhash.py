@@ -131,7 +131,8 @@ def near_duplicate_groups(
     Copies share a fingerprint and are searched as one.
 
     Null and blank texts have the fingerprint 0 and link like any other. A repeated row is repeated
-    in the result, a null id ranks last, and other columns are ignored.
+    in the result, a null id ranks last, and other columns are ignored. Long texts count whole, and
+    an empty table gives no rows.
     """
     prints = fingerprint(utf8_bytes(), shingle_words).alias("fingerprint")
     prints = materialize(documents.select("doc_id", document_key(), prints))

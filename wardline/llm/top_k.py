@@ -50,7 +50,7 @@ def top_k_inner_products(
 
     Rows with a null id, a null vector or a null component take no part, nor do vectors of length
     2^31 or more, whose scores could overflow. Missing dimensions count as zero. A repeated id
-    counts once, with its greatest vector. Other columns are ignored.
+    counts once, with its greatest vector. Other columns are ignored, and an empty side gives no rows.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be positive.")

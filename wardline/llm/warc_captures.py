@@ -30,7 +30,8 @@ def archive_pages(
     the others get a revisit record that refers to it.
 
     A null html is empty, a null url or id is left out, and a null id ranks last. Record ids follow
-    from the row, so a repeated row repeats its records. Other columns are ignored.
+    from the row, so a repeated row repeats its records. Other columns are ignored. Long pages are
+    stored whole, and an empty table gives an empty archive.
     """
     rows = pages.select("page_id", "url", utf8_bytes("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
