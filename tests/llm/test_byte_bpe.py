@@ -59,8 +59,9 @@ def test_lists_that_cannot_be_decoded_give_null(spark, vocabulary):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, vocabulary, rows):
-    result = decode(encode(corpus(spark, rows), vocabulary), vocabulary)
-    assert_same_rows(result.collect(), [(doc_id, [], b"", b"") for doc_id, _ in rows])
+    result = encode(corpus(spark, rows), vocabulary, round_trip=True)
+    for decoded in (result, decode(result, vocabulary)):
+        assert_same_rows(decoded.collect(), [(doc_id, [], b"", b"") for doc_id, _ in rows])
 
 
 def test_a_vocabulary_must_cover_all_bytes():

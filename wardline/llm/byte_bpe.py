@@ -87,7 +87,9 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end > 0]
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, token_ids, packed_ids`` for every row; the last holds the ids as little-endian 32-bit integers.
 
     Texts are split into words, and each position notes its word's slot in the word list of its
@@ -95,8 +97,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     corpus is encoded once; the ids are joined back to the slots and laid out by position. A word
     thus enters the shuffle once per block, however common it is, and positions are never shuffled.
 
+    ``round_trip`` gives the result of :func:`decode` on these rows, without a second trip into Python.
+
     A null or empty text has no tokens. Rows are independent: null and repeated ids pass through,
     and other columns are ignored. Special tokens are ordinary text, and invalid UTF-8 reads as U+FFFD.
+    Long texts and words are encoded whole, and an empty table gives no rows.
     """
     sheets = _split_into_words(documents, vocabulary.pattern, block_bytes)
     # Blocks depend on the order in which rows arrive, so they are stored before anything refers to them.
@@ -107,8 +112,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     encoded = materialize_bucketed(_encode_words(distinct, vocabulary), "word")
     filled = materialize(slots.join(encoded, "word").drop("word"))
     blocks = sheets.select("block", "doc_ids", "word_counts", "slots").groupBy("block")
-    schema = "doc_id BIGINT, token_ids ARRAY<INT>, packed_ids BINARY"
-    return blocks.cogroup(filled.groupBy("block")).applyInArrow(_lay_out_ids, schema)
+    tokens = vocabulary.token_table()
+
+    def reassemble(own_sheets: pa.Table, own_slots: pa.Table) -> pa.Table:
+        rows = _lay_out_ids(own_sheets, own_slots)
+        if not round_trip:
+            return rows
+        texts = [_join_token_bytes(id_lists, tokens) for id_lists in rows["token_ids"].chunks]
+        return rows.append_column("decoded", pa.chunked_array(texts))
+
+    schema = "doc_id BIGINT, token_ids ARRAY<INT>, packed_ids BINARY" + (", decoded BINARY" if round_trip else "")
+    return blocks.cogroup(filled.groupBy("block")).applyInArrow(reassemble, schema)
 
 
 def _split_into_words(documents: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
@@ -191,10 +205,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def texts(id_lists: pa.Array) -> pa.Array:
-        counts, parts = id_lists.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.binary())]
-        for rows in bounded_slices(counts, TOKENS_AT_ONCE):
-            matches = pc.index_in(id_lists[rows].flatten(), tokens["token_id"])
-            parts.append(pc.binary_join(split_lists(tokens["token_bytes"].take(matches), counts[rows]), b""))
-        return pa.concat_arrays(parts)
+        return _join_token_bytes(id_lists, tokens)
 
     return encoded.withColumn("decoded", texts("token_ids"))
+
+
+def _join_token_bytes(id_lists: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    counts, parts = id_lists.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.binary())]
+    for rows in bounded_slices(counts, TOKENS_AT_ONCE):
+        matches = pc.index_in(id_lists[rows].flatten(), tokens["token_id"])
+        parts.append(pc.binary_join(split_lists(tokens["token_bytes"].take(matches), counts[rows]), b""))
+    return pa.concat_arrays(parts)

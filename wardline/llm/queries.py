@@ -64,8 +64,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_and_verify(documents: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with digests of them and of the bytes that they decode to."""
-    vocabulary = byte_bpe.read_vocabulary()
-    return byte_bpe.decode(byte_bpe.encode(documents, vocabulary), vocabulary).select(
+    return byte_bpe.encode(documents, byte_bpe.read_vocabulary(), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -209,7 +208,7 @@ def learn_quality(documents: DataFrame, data_dir: str) -> AdditiveModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out of training."""
+    """Every document's quality score and predicted label, and whether its label was held out of training."""
     documents = read_table(spark, data_dir, "documents")
     score = quality.quality_score(learn_quality(documents, data_dir))
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
