@@ -14,9 +14,8 @@ from wardline.jobs.record_updates import RECORD_KEY
 from wardline.plans import streams
 from wardline.plans.raw_files import STATE_VALUES_SQL, load_state_layouts
 from wardline.session import session_settings
-from wardline.sources import tables
+from wardline.sources import scratch, tables
 from wardline.sources.keyed_table import KeyedTable
-from wardline.sources.scratch import shared_folder
 from wardline.streaming import ingest, monitors
 
 
@@ -58,17 +57,18 @@ def test_late_records_revise_revisit_flags(spark, made_up_tables, feed, tmp_path
     assert_matches_sql(table.read(), streams.STREAM_REVISIT_FLAGS_SQL, made_up_tables)
 
 
-def test_storage_does_not_grow_over_ten_batches(spark, tmp_path):
+def test_storage_does_not_grow_over_ten_batches(spark, tmp_path, monkeypatch):
     (tmp_path / "inbox").mkdir()
     for number in range(10):
         record = {"record_key": [number], "visitlink": [7], "daystoevent": [str(20 * number)]}
         pq.write_table(pa.table(record), tmp_path / "inbox" / f"{number}.parquet")
     table = replace(gap_table(spark, str(tmp_path / "out")), max_change_sets=2)
-    working_folders = set(Path(shared_folder(spark)).iterdir())
+    # Other applications may be writing to the session's own shared folder.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "working"))
     records = tables.stream_files(spark, str(tmp_path / "inbox"), tables.EMERGENCY_SCHEMA, files_per_batch=1)
     monitors.follow_revisit_flags(records, table).awaitTermination()
     assert sorted(row.revisit_30day for row in table.read().collect()) == [0] + [1] * 9
-    assert set(Path(shared_folder(spark)).iterdir()) <= working_folders
+    assert list((tmp_path / "working").iterdir()) == []
     assert len(list((tmp_path / "out").glob("0*"))) <= 6
 
 
