@@ -113,8 +113,14 @@ def test_national_fields_equal_those_of_the_standard_csv_module(spark, national_
     assert "has 5 columns but its spec has 4" in caplog.text
 
 
-def test_national_fields_can_be_named_in_number_order(spark, national_folders, caplog):
-    (conversion,) = ingest_national(spark, "2009", "NIS", *national_folders, ordering="number")
+def test_national_fields_can_be_named_in_name_order(spark, national_folders):
+    (conversion,) = ingest_national(spark, "2009", "NIS", *national_folders, ordering="name")
+    names = ["Âge (years)", "Weight, to nation", "Hospital", "Payer", "Stratum"]
+    assert pq.read_table(conversion.path).column_names == names
+
+
+def test_national_fields_are_named_in_number_order(spark, national_folders, caplog):
+    (conversion,) = ingest_national(spark, "2009", "NIS", *national_folders)
     assert conversion.path.endswith("NIS_2009_CORE.parquet")
     assert pq.read_table(conversion.path).column_names == [
         "Stratum",

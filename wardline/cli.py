@@ -11,7 +11,7 @@ from wardline.jobs.age_export import export_mean_ages, publish_tables
 from wardline.jobs.conversions import FAILED, Conversion
 from wardline.jobs.dataset_scans import read_visits
 from wardline.jobs.flag_upkeep import add_datasets, flag_table
-from wardline.jobs.national_ingest import NATIONAL_SOURCES, ingest_national
+from wardline.jobs.national_ingest import DEFAULT_ORDERING, NATIONAL_SOURCES, ingest_national
 from wardline.jobs.revisit_reports import write_chart_tables, write_revisit_reports
 from wardline.jobs.revisit_table import build_revisit_table, flag_datasets, write_prior_events
 from wardline.jobs.state_ingest import STATE_SOURCES, ingest_state
@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     national = command("ingest-national", _ingest_national, delivery, output)
     national.add_argument("periods", help='such as "2015q1q3,2015q4,2016"')
     national.add_argument("source", type=str.upper, choices=NATIONAL_SOURCES)
-    national.add_argument("--ordering", choices=ORDERINGS, default="name", help="order in which labels name fields")
+    national.add_argument("--ordering", choices=ORDERINGS, default=DEFAULT_ORDERING, help="order of the labels")
 
     ages = command("mean-age", _mean_age, output)
     ages.add_argument("folder")

@@ -32,6 +32,8 @@ from wardline.sources.text_files import first_record, read_spec_lines
 log = logging.getLogger(__name__)
 
 NATIONAL_SOURCES = ("NEDS", "NASS", "NIS")
+# Field n of a record is element n of its spec.
+DEFAULT_ORDERING = "number"
 # Files end in Core.csv up to 2009 and in CORE.csv since.
 DATA_FILE = re.compile(r"([^_]+_[^_]+)_(?:CORE|Core)\.csv")
 
@@ -43,7 +45,7 @@ def ingest_national(
     raw_dir: str,
     spec_dir: str,
     output_dir: str,
-    ordering: str = "name",
+    ordering: str = DEFAULT_ORDERING,
     missing_values: Sequence[str] = MISSING_VALUES,
 ) -> list[Conversion]:
     """Convert the given periods of one national sample; see :func:`convert_national_files`."""
@@ -59,13 +61,13 @@ def convert_national_files(
     spec_dir: str,
     output_dir: str,
     datasets: Sequence[str] | None = None,
-    ordering: str = "name",
+    ordering: str = DEFAULT_ORDERING,
     missing_values: Sequence[str] = MISSING_VALUES,
 ) -> list[Conversion]:
     """Convert each national file under ``raw_dir``, or only the named datasets.
 
-    Fields take the spec's labels in the order of the element names or, with ``ordering="number"``,
-    of the element numbers; a spec in which the two differ draws a warning. A file without a usable
+    Fields take the spec's labels in the order of the element numbers or, with ``ordering="name"``,
+    of the element names; a spec in which the two differ draws a warning. A file without a usable
     spec or without records is reported and the others go ahead.
     """
     if ordering not in ORDERINGS:
