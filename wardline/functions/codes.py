@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import as_text
+
 # Care settings of the state datasets.
 INPATIENT = "SID"
 EMERGENCY = "SEDD"
@@ -29,9 +31,9 @@ DIAGNOSIS_COLUMNS = ("dx1", "i10_dx1")
 PROCEDURE_COLUMNS = ("pr1", "i10_pr1")
 
 
-def matches_code(column: str, pattern: str) -> Column:
-    """Whether a code matches a regular expression; a missing code does not."""
-    return F.coalesce(F.col(column).cast("string").rlike(pattern), F.lit(False))
+def matches_code(code: Column | str, pattern: str) -> Column:
+    """Whether a code matches a regular expression whose dots stand for any character; a missing code does not."""
+    return F.coalesce(F.rlike(code, F.lit(f"(?s){pattern}")), F.lit(False))
 
 
 def present_columns(records: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -41,11 +43,12 @@ def present_columns(records: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def matches_any_code(records: DataFrame, columns: Sequence[str], pattern: str) -> Column:
-    """Whether a code in any of the columns matches. The records need to have only one of them."""
-    present = present_columns(records, columns)
-    if not present:
+    """Whether a code in any of the columns matches, as text. The records need to have only one of them."""
+    wanted = {name.lower() for name in columns}
+    codes = [as_text(records, name) for name in records.columns if name.lower() in wanted]
+    if not codes:
         raise ValueError(f"The records have none of the code columns {', '.join(columns)}.")
-    return reduce(or_, [matches_code(name, pattern) for name in present])
+    return reduce(or_, [matches_code(code, pattern) for code in codes])
 
 
 def within_days(gap: Column, limit: float = REVISIT_DAYS) -> Column:
