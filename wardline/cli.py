@@ -6,16 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.functions.codes import EMERGENCY, INPATIENT
+from wardline.functions.codes import EMERGENCY, INPATIENT, SURGERY
 from wardline.jobs.age_export import export_mean_ages, publish_tables
+from wardline.jobs.cohort_extract import extract_raw_cohort
 from wardline.jobs.conversions import FAILED, Conversion
-from wardline.jobs.dataset_scans import read_visits
+from wardline.jobs.dataset_scans import read_datasets, read_visits
 from wardline.jobs.flag_upkeep import add_datasets, flag_table
 from wardline.jobs.national_ingest import DEFAULT_ORDERING, NATIONAL_SOURCES, ingest_national
-from wardline.jobs.revisit_reports import write_chart_tables, write_revisit_reports
+from wardline.jobs.revisit_reports import (
+    read_revisit_table,
+    report_stored_table,
+    write_chart_tables,
+    write_revisit_reports,
+)
 from wardline.jobs.revisit_table import build_revisit_table, flag_datasets, write_prior_events
 from wardline.jobs.state_ingest import STATE_SOURCES, ingest_state
+from wardline.operators.code_cohorts import CohortDefinition
 from wardline.operators.cohorts import BYPASS, SAMPLE_SEED, Procedure
+from wardline.operators.drift import UNCOMPARED, value_drift
 from wardline.operators.layouts import ORDERINGS
 from wardline.operators.revisits import DEFAULT_RULES, RevisitRules
 from wardline.plans.catalog import find_queries
@@ -74,7 +82,7 @@ def _revisit_analysis(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.inpatient or options.emergency or options.years or _rules(options) != DEFAULT_RULES:
         raise ValueError("A stored table is already flagged: give --table without datasets, years or rules.")
     else:
-        flagged = _stored_table(spark, options.table)
+        flagged = read_revisit_table(spark, options.table)
     write_revisit_reports(flagged, options.output, options.seed, options.patient)["revisit_summary"].show()
 
 
@@ -84,9 +92,28 @@ def _prior_events(spark: SparkSession, options: argparse.Namespace) -> None:
     write_prior_events(spark, _datasets(spark, options), options.output, options.years, procedure, _rules(options))
 
 
+def _table_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the summaries, prior events and patient histories of a stored table of flagged visits."""
+    procedure = Procedure(options.procedure_pattern, options.procedure_columns)
+    report_stored_table(spark, options.table, options.output, procedure, options.seed, options.patient)
+
+
+def _cohort(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Convert raw state files, and write the visits and patients of a cohort with a pattern per code column."""
+    patterns = _code_patterns(options.diagnosis), _code_patterns(options.procedure)
+    definition = CohortDefinition(*patterns, options.clean_days)
+    extract_raw_cohort(spark, options.raw, options.specs, options.converted, options.output, definition)
+
+
+def _value_drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write how each variable's values changed from one dataset to the next."""
+    by_source = {source: read_datasets(spark, paths) for source, paths in _datasets(spark, options).items()}
+    write_dataset(value_drift(by_source, [*UNCOMPARED, *options.ignore]), options.output)
+
+
 def _chart_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the tables behind the revisit charts, from a table of flagged visits."""
-    write_chart_tables(_stored_table(spark, options.table), options.output)
+    write_chart_tables(read_revisit_table(spark, options.table), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,15 +128,17 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _datasets(spark: SparkSession, options: argparse.Namespace) -> dict[str, list[str]]:
-    folders = {INPATIENT: options.inpatient, EMERGENCY: options.emergency}
+    folders = {INPATIENT: options.inpatient, EMERGENCY: options.emergency, SURGERY: getattr(options, "surgery", None)}
     if not any(folders.values()):
         raise ValueError("Give --inpatient, --emergency or both.")
     return {source: list_datasets(spark, folder, options.years) for source, folder in folders.items() if folder}
 
 
-def _stored_table(spark: SparkSession, folder: str) -> DataFrame:
-    updatable = flag_table(spark, folder)
-    return updatable.read() if updatable.exists() else spark.read.parquet(folder)
+def _code_patterns(pairs: Sequence[Sequence[str]]) -> dict[str, str]:
+    patterns = dict(pairs)
+    if len(patterns) < len(pairs):
+        raise ValueError("Give each code column once; join several patterns with |.")
+    return patterns
 
 
 def _rules(options: argparse.Namespace) -> RevisitRules:
@@ -126,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    output, delivery, datasets, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    output, delivery, datasets, rules, procedure = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     output.add_argument("--output", required=True, help="folder to write to")
     delivery.add_argument("--raw", required=True, help="folder that holds the data files")
     delivery.add_argument("--specs", required=True, help="folder that holds their layout specs")
@@ -137,6 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--clean-days", type=float, default=DEFAULT_RULES.clean_days)
     rules.add_argument("--diagnosis-pattern", default=DEFAULT_RULES.diagnosis_pattern)
     rules.add_argument("--diagnosis-columns", nargs="+", default=DEFAULT_RULES.diagnosis_columns)
+    procedure.add_argument("--procedure-pattern", default=BYPASS.pattern)
+    procedure.add_argument("--procedure-columns", nargs="+", default=BYPASS.columns)
 
     state = command("ingest-state", _ingest_state, delivery, output)
     state.add_argument("state")
@@ -162,9 +193,22 @@ def _parser() -> argparse.ArgumentParser:
     analysis.add_argument("--patient", help="number of the patient whose history is written; default: drawn by lot")
     analysis.add_argument("--seed", type=int, default=SAMPLE_SEED, help="seed of that draw")
 
-    prior = command("prior-events", _prior_events, datasets, rules, output)
-    prior.add_argument("--procedure-pattern", default=BYPASS.pattern)
-    prior.add_argument("--procedure-columns", nargs="+", default=BYPASS.columns)
+    command("prior-events", _prior_events, datasets, rules, procedure, output)
+
+    stored = command("table-reports", _table_reports, procedure, output)
+    stored.add_argument("table")
+    stored.add_argument("--seed", type=int, default=SAMPLE_SEED, help="seed by which one patient's history is drawn")
+    stored.add_argument("--patient", help="number of a further patient whose history is written")
+
+    cohort = command("cohort", _cohort, delivery, output)
+    cohort.add_argument("--converted", required=True, help="folder for the converted datasets; finished ones are kept")
+    cohort.add_argument("--clean-days", type=float, default=DEFAULT_RULES.clean_days)
+    for kind in ("--diagnosis", "--procedure"):
+        cohort.add_argument(kind, nargs=2, action="append", default=[], metavar=("COLUMN", "PATTERN"))
+
+    drift = command("value-drift", _value_drift, datasets, output)
+    drift.add_argument("--surgery", help="folder of day-surgery datasets")
+    drift.add_argument("--ignore", nargs="+", default=[], metavar="COLUMN", help="further columns to leave out")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="one of: %(choices)s")

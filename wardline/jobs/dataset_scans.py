@@ -5,16 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.names import file_year, year_in_name
+from wardline.functions.codes import EMERGENCY, INPATIENT
+from wardline.functions.names import file_year, quoted, state_and_source, year_in_name
 from wardline.operators.harmonize import stack_by_name, stack_shared, stringify
 from wardline.operators.visits import as_visits, rank_sources
 from wardline.session import run_concurrently
-from wardline.sources.datasets import YearRange, dataset_file_name, list_datasets, read_dataset
+from wardline.sources.datasets import YearRange, dataset_file_name, dataset_name, list_datasets, read_dataset
 from wardline.sources.sizes import metadata_table
 
 # Paths of datasets by care setting. On one day, visits of an earlier setting come first.
 type DatasetsBySource = Mapping[str, Sequence[str]]
 
+LINKED_SOURCES = (INPATIENT, EMERGENCY)
+PROVENANCE_SCHEMA = "dataset STRING, state STRING, source STRING, source_rank INT, row_no BIGINT"
+
 
 def read_datasets(spark: SparkSession, paths: Sequence[str], years: YearRange | None = None) -> DataFrame:
     """Stack the datasets of a range of years on all their columns; those of other years are not opened."""
@@ -52,3 +56,23 @@ def read_visits(spark: SparkSession, datasets: DatasetsBySource, years: YearRang
     """The linkable visits of one or more settings, on the columns that all settings have."""
     by_source = {source: read_datasets(spark, paths, years) for source, paths in datasets.items()}
     return stack_shared([as_visits(records) for records in rank_sources(by_source)])
+
+
+def read_linked_datasets(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """Those of the state datasets that hold inpatient or emergency records, by name."""
+    linked = {dataset_name(path): path for path in paths if state_and_source(dataset_name(path))[1] in LINKED_SOURCES}
+    return dict(zip(linked, run_concurrently(spark, lambda path: read_dataset(spark, path), linked.values())))
+
+
+def stack_linked(spark: SparkSession, datasets: Mapping[str, DataFrame], columns: Sequence[str] = ()) -> DataFrame:
+    """Each record's dataset, state and source, with its patient, day and ``columns`` as text, null where absent."""
+    texts = list(dict.fromkeys(["visitlink", "daystoevent", *columns]))
+
+    def narrow(dataset: str, records: DataFrame) -> DataFrame:
+        state, source = state_and_source(dataset)
+        tags = {"dataset": dataset, "state": state, "source": source, "source_rank": LINKED_SOURCES.index(source)}
+        present = [quoted(name) for name in texts if name in records.columns]
+        return records.select(*[F.lit(value).alias(name) for name, value in tags.items()], "row_no", *present)
+
+    blank = metadata_table(spark, [], ", ".join([PROVENANCE_SCHEMA, *[f"{quoted(name)} STRING" for name in texts]]))
+    return stack_by_name([blank, *[narrow(dataset, records) for dataset, records in datasets.items()]])

@@ -6,27 +6,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.codes import EMERGENCY, INPATIENT
-from wardline.functions.names import state_and_source
-from wardline.functions.numbers import as_text
+from wardline.functions.names import file_year
 from wardline.jobs.conversions import DONE
-from wardline.jobs.revisit_table import DatasetsBySource, flag_datasets
+from wardline.jobs.dataset_scans import DatasetsBySource, read_linked_datasets, stack_linked
+from wardline.jobs.flag_upkeep import flag_table
+from wardline.jobs.revisit_table import flag_datasets
 from wardline.jobs.state_ingest import StateArchive, convert_state_files
 from wardline.operators import cohorts, flows, reports
 from wardline.operators.harmonize import stack_by_name, with_file_year
-from wardline.operators.revisits import DEFAULT_RULES, RevisitRules, flag_revisits
+from wardline.operators.revisits import DEFAULT_RULES, RevisitRules, flag_revisits, revisits_only
 from wardline.operators.survival import kaplan_meier
 from wardline.operators.visits import as_visits, look_back, visit_timeline
-from wardline.session import run_concurrently
-from wardline.sources.datasets import YearRange, dataset_name, read_dataset, write_datasets
+from wardline.sources.datasets import YearRange, write_datasets
+from wardline.sources.filesystem import full_path
 from wardline.sources.scratch import materialize
-from wardline.sources.sizes import metadata_table
 
 log = logging.getLogger(__name__)
 
 CHART_INPUTS = ("source", "prev_source", "days_between", "revisit_30day", "hosp_nis", "dx1", "file_name")
-LINKED_SOURCES = (INPATIENT, EMERGENCY)
-LINKED_SCHEMA = "dataset STRING, state STRING, source_rank INT, visitlink STRING, daystoevent STRING, row_no BIGINT"
 
 
 def run_revisit_analysis(
@@ -50,21 +47,61 @@ def write_revisit_reports(
     of its name, and the written reports are returned. Visits without a year column count under the
     year in their file's name.
     """
-    flagged = with_file_year(flagged)
-    if "data_year" not in flagged.columns:
-        flagged = flagged.withColumn("data_year", F.col("file_year"))
-    flagged = with_file_year(materialize(flagged.select(*reports.HISTORY_COLUMNS)))
+    flagged = materialize(_with_data_year(flagged).select(*reports.HISTORY_COLUMNS))
     if patient is None:
         history = cohorts.records_of_sample(flagged, seed=seed)
     else:
-        history = flagged.where(as_text(flagged, "visitlink") == patient)
+        history = cohorts.records_of_patient(flagged, patient)
+    tables = {**_summaries(flagged), "sample_patient_history": reports.patient_history(history)}
+    return write_datasets(flagged.sparkSession, tables, output_dir)
+
+
+def read_revisit_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A stored table of flagged visits, whether it was built at once or year by year."""
+    updatable = flag_table(spark, table_dir)
+    return updatable.read() if updatable.exists() else spark.read.parquet(table_dir)
+
+
+def report_stored_table(
+    spark: SparkSession,
+    table_dir: str,
+    output_dir: str,
+    procedure: cohorts.Procedure = cohorts.BYPASS,
+    seed: int = cohorts.SAMPLE_SEED,
+    patient: str | int | None = None,
+) -> dict[str, DataFrame]:
+    """Write six reports from a stored revisit table alone, each to a folder of its name, and return them.
+
+    Beside the summary, utilization and cross-year flows, three reports hold whole rows of the table: the
+    ``prior_events`` before a patient's first ``procedure``, the history of the ``drawn_patient`` of
+    ``seed``, and that of the ``named_patient``, which is empty without ``patient``. Nothing is flagged
+    again, so every flag rests on the patient's whole history and on the rules the table was built with.
+    """
+    stored = read_revisit_table(spark, table_dir)
+    flagged = _with_data_year(stored)
     tables = {
+        **_summaries(flagged),
+        "prior_events": cohorts.visits_before_procedure(stored, procedure),
+        "drawn_patient": cohorts.records_of_sample(flagged, seed=seed).orderBy("visit_no"),
+        "named_patient": cohorts.records_of_patient(flagged, patient).orderBy("visit_no"),
+    }
+    for name in tables:
+        if f"{full_path(spark, output_dir)}/{name}/".startswith(f"{full_path(spark, table_dir)}/"):
+            raise ValueError(f"Will not write {name} into the table {table_dir} that it is made from.")
+    return write_datasets(spark, tables, output_dir)
+
+
+def _with_data_year(flagged: DataFrame) -> DataFrame:
+    return flagged if "data_year" in flagged.columns else flagged.withColumn("data_year", file_year())
+
+
+def _summaries(flagged: DataFrame) -> dict[str, DataFrame]:
+    revisits = with_file_year(revisits_only(flagged)).select("visitlink", "visit_no", "file_year", "revisit_30day")
+    return {
         "revisit_summary": reports.revisit_summary(flagged),
-        "sample_patient_history": reports.patient_history(history),
         "patient_utilization": reports.patient_utilization(flagged),
-        "cross_year_flows": flows.cross_year_flows(visit_timeline(flagged, order=["visit_no"])),
+        "cross_year_flows": flows.cross_year_flows(visit_timeline(revisits, order=["visit_no"])),
     }
-    return write_datasets(flagged.sparkSession, tables, output_dir)
 
 
 def write_chart_tables(flagged: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -98,19 +135,7 @@ def report_raw_revisits(spark: SparkSession, raw_dir: str, spec_dir: str, output
 
 def revisits_per_dataset(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Visits, patients and revisits of each inpatient and emergency dataset, linked within each state."""
-
-    def read(path: str) -> DataFrame:
-        state, source = state_and_source(dataset_name(path))
-        records = read_dataset(spark, path)
-        return records.select(
-            F.lit(dataset_name(path)).alias("dataset"),
-            F.lit(state).alias("state"),
-            F.lit(LINKED_SOURCES.index(source)).alias("source_rank"),
-            *[name for name in ("visitlink", "daystoevent", "row_no") if name in records.columns],
-        )
-
-    linked = [path for path in paths if state_and_source(dataset_name(path))[1] in LINKED_SOURCES]
-    records = stack_by_name([metadata_table(spark, [], LINKED_SCHEMA), *run_concurrently(spark, read, linked)])
+    records = stack_linked(spark, read_linked_datasets(spark, paths))
     timeline = visit_timeline(as_visits(records), ("visitlink", "state"), ("day", "source_rank", "dataset"))
     return (
         flag_revisits(look_back(timeline, ["dataset"]).rows)

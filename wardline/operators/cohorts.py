@@ -50,6 +50,11 @@ def records_of_sample(records: DataFrame, count: int = 1, seed: int = SAMPLE_SEE
     return records.where(F.col("visitlink").isin(drawn))
 
 
+def records_of_patient(records: DataFrame, patient: str | int | None) -> DataFrame:
+    """All records of one patient number; none for an unknown or missing number."""
+    return records.where(as_text(records, "visitlink") == F.lit(patient).cast("string"))
+
+
 def panel_records(records: DataFrame, share: float, seed: int = SAMPLE_SEED) -> DataFrame:
     """All records of a ``share`` of the patients.
 
@@ -114,6 +119,17 @@ def flagged_prior_events(
     return flag_visits(_with_procedure(timeline, procedure), rules).where("day < procedure_day").drop("had_procedure")
 
 
+def visits_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
+    """:func:`prior_events` of visits that are already numbered: the rows as they are, and ``procedure_day``.
+
+    Nothing is sorted; the visits only meet the first procedure day of each patient who has one.
+    """
+    dated = visits.where(procedure.is_in(visits) & F.isnotnull("day"))
+    first_days = materialize(dated.groupBy("visitlink").agg(F.min("day").alias("procedure_day")))
+    prior = join_patients(visits, first_days).where("day < procedure_day")
+    return prior.select(*map(quoted, visits.columns), "procedure_day")
+
+
 def diagnoses_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
     """Per primary diagnosis, the dated visits that led up to a first procedure; copies count once."""
     visits = narrow_to_procedure(visits, procedure)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.audits import audit_linkage
-from wardline.operators import quality
+from wardline.operators import drift, quality
 from wardline.plans.inputs import ALL_SETTINGS, DATED_VISITS_SQL, EMERGENCY_ONLY, RECORDS_SQL, load_visits, read_source
 from wardline.sources.scratch import scratch_folder
+from wardline.sources.tables import SOURCE_TABLES
 
 LINKAGE_AUDIT_SQL = f"""WITH {RECORDS_SQL}
 SELECT source, file_name, count(*) AS n_rows, count(*) FILTER (visitlink IS NULL) AS no_patient,
@@ -56,3 +57,35 @@ FROM dated JOIN deaths USING (visitlink) WHERE day > death_day"""
 def visits_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits that follow their patient's recorded death, a sign of false linkage or a wrong disposition."""
     return quality.visits_after_death(load_visits(spark, data_dir, ALL_SETTINGS, "dispuniform", "los", dated=True))
+
+
+_CELLS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, dataset AS file_name, variable, value
+    FROM (SELECT file_name AS dataset, COLUMNS(lambda name: name NOT IN (
+              'record_key', 'file_name', 'visitlink', 'daystoevent', 'data_year', 'mrn', 'service_codes', 'totchg'
+          ))::VARCHAR FROM {table})
+    UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE dataset)))"""
+    for source, table in SOURCE_TABLES.items()
+)
+VALUE_DRIFT_REPORT_SQL = f"""WITH cells AS ({_CELLS_SQL}),
+shares AS (
+    SELECT *, count(*) / sum(count(*)) OVER (PARTITION BY source, file_name, variable) AS share
+    FROM cells GROUP BY source, file_name, variable, value),
+datasets AS (
+    SELECT *, lag(file_name) OVER (PARTITION BY source ORDER BY file_name) AS previous_file
+    FROM (SELECT DISTINCT source, file_name FROM cells))
+SELECT this.source, this.file_name, this.variable, previous_file, count(this.value) AS n_distinct,
+       sum(if(this.value IS NULL, this.share, 0)) AS null_share,
+       sum(if(this.value IS NOT NULL AND prior.share IS NULL, this.share, 0)) FILTER (previous_file IS NOT NULL)
+           AS unseen_share,
+       1 - sum(least(this.share, coalesce(prior.share, 0))) FILTER (previous_file IS NOT NULL) AS distance
+FROM shares this JOIN datasets USING (source, file_name)
+LEFT JOIN shares prior ON prior.source = this.source AND prior.file_name = previous_file
+    AND prior.variable = this.variable AND prior.value IS NOT DISTINCT FROM this.value
+GROUP BY ALL"""
+
+
+def value_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which variables emptied, changed their codes or shifted since each source's previous dataset."""
+    return drift.value_drift({source: read_source(spark, data_dir, source) for source in ALL_SETTINGS})

@@ -1,11 +1,13 @@
 """Queries that return one row per visit, with its place in the patient's timeline and its flags."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.codes import EMERGENCY, INPATIENT
+from wardline.jobs.revisit_reports import report_stored_table
 from wardline.jobs.revisit_table import build_revisit_table
 from wardline.operators import revisits
-from wardline.operators.harmonize import stringify
+from wardline.operators.harmonize import stack_by_name, stringify
 from wardline.operators.visits import look_back, number_all_visits, visit_timeline
 from wardline.plans.inputs import (
     COMBINED,
@@ -14,6 +16,7 @@ from wardline.plans.inputs import (
     EMERGENCY_VISITS_SQL,
     INPATIENT_ONLY,
     INPATIENT_VISITS_SQL,
+    IS_BYPASS_SQL,
     IS_DIABETES_SQL,
     load_flagged,
     load_visits,
@@ -33,6 +36,8 @@ FLAGS = (
     "clean_period",
     "is_index_event",
 )
+VISIT_REPORTS = ("prior_events", "drawn_patient", "named_patient")
+HISTORY_SEED = 7
 
 _FLAGGED_SQL = f"""
 flagged AS (
@@ -81,6 +86,29 @@ def combined_revisit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_visit(_revisit_table(spark, data_dir, COMBINED), "source", "record_key", "day", "prev_source", *FLAGS)
 
 
+STORED_TABLE_REPORTS_SQL = f"""WITH {EMERGENCY_VISITS_SQL}, {_FLAGGED_SQL},
+procedures AS (SELECT visitlink, min(day) AS procedure_day FROM flagged WHERE {IS_BYPASS_SQL} GROUP BY visitlink),
+reported AS (
+    SELECT 'prior_events' AS report, * FROM flagged JOIN procedures USING (visitlink) WHERE day < procedure_day
+    UNION ALL BY NAME SELECT 'drawn_patient' AS report, * FROM flagged
+    WHERE visitlink = (SELECT arg_min(visitlink, md5('{HISTORY_SEED}' || visitlink)) FROM flagged)
+    UNION ALL BY NAME SELECT 'named_patient' AS report, * FROM flagged
+    WHERE visitlink = (SELECT min(visitlink) FROM flagged))
+SELECT report, visitlink, visit_no::BIGINT AS visit_no, record_key, day, {", ".join(FLAGS)}, procedure_day
+FROM reported"""
+
+
+def stored_table_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flagged emergency table, report from it alone, and return the prior events and two histories."""
+    table_dir, output_dir = scratch_folder(spark, "revisit-table"), scratch_folder(spark, "reports")
+    table = build_revisit_table(spark, source_datasets(data_dir, EMERGENCY_ONLY), table_dir)
+    (lowest_patient,) = table.selectExpr("min(bigint(visitlink))").first()
+    written = report_stored_table(spark, table_dir, output_dir, seed=HISTORY_SEED, patient=lowest_patient)
+    visits = stack_by_name([written[report].withColumn("report", F.lit(report)) for report in VISIT_REPORTS])
+    keys = ["report", "bigint(visitlink) AS visitlink", "visit_no", "bigint(record_key) AS record_key"]
+    return visits.selectExpr(*keys, "day", *FLAGS, "procedure_day")
+
+
 TIMELINE_ORDER_SQL = f"""WITH {COMBINED_VISITS_SQL}
 SELECT row_number() OVER (ORDER BY visitlink::VARCHAR, visit_no) AS sort_position,
        visitlink, visit_no, source, record_key, day
