@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import pii_patterns as patterns
-from wardline.llm.pii_patterns import Kind
+from wardline.llm.pii_patterns import CAPITAL, CAPITALISED, Kind
 
 
 def _one_of(choices: Iterable[str]) -> str:
@@ -16,30 +16,33 @@ def _one_of(choices: Iterable[str]) -> str:
 FEMALE_NAMES = [name for script in patterns.SCRIPTS for name in script.female_names.split()]
 MALE_NAMES = [name for script in patterns.SCRIPTS for name in script.male_names.split()]
 
-CAPITAL = f"[{patterns.CAPITALS}]"
-SMALL_LETTER = f"[{patterns.LETTERS}&&[^{patterns.CAPITALS}]]"
-CAPITALISED = f"{CAPITAL}{SMALL_LETTER}{{1,30}}+"
 NAME_WORD = f"(?!{_one_of(patterns.FUNCTION_WORDS)}{patterns.WORD_END})(?:O'|Ma?c)?{CAPITALISED}(?:-{CAPITALISED})?"
 TITLES = rf"(?:{_one_of(patterns.FEMALE_TITLES + patterns.MALE_TITLES + patterns.NEUTRAL_TITLES)}\.? ){{1,3}}+"
-# A name is one or two capitalised words after a title, or such a word after known given names.
-# The first lookahead spares nearly all words the long lists.
+INTRODUCTION = f"(?iu:{patterns.INTRODUCTIONS}) "
+INITIAL = rf"(?:{CAPITAL}\. )"
+# A name is one or two capitalised words after a title or an introduction, or such a word after known given names.
+# Initials may stand before a word. The lookahead spares nearly all words the long lists.
+NAME = f"{INITIAL}{{0,3}}+{NAME_WORD}"
+KNOWN_NAME = f"(?:{_one_of(FEMALE_NAMES + MALE_NAMES)} ){{1,2}}{NAME}"
+EVIDENT_PERSON = f"(?=[^ ]{{2,12}}+ {CAPITAL})(?:{TITLES}{NAME}(?: {NAME})?|{KNOWN_NAME})"
 PERSON = (
-    rf"{patterns.WORD_START}(?=[^ ]{{2,12}}+ {CAPITAL})"
-    rf"(?:{TITLES}{NAME_WORD}(?: {NAME_WORD})?|(?:{_one_of(FEMALE_NAMES + MALE_NAMES)} ){{1,2}}{NAME_WORD})"
-    rf"{patterns.WORD_END}"
+    f"{patterns.WORD_START}"
+    f"(?:{EVIDENT_PERSON}|{INTRODUCTION}(?:{EVIDENT_PERSON}|{NAME}(?: {NAME})?))"
+    f"{patterns.WORD_END}"
 )
 NUMBERS = f"(?=[0-9(+]){_one_of(kind.pattern for kind in patterns.NUMBER_KINDS)}"
-CODES = [kind.pattern for kind in (patterns.IBAN, patterns.ACCESS_KEY, patterns.SECRET)]
+CODES = [kind.pattern for kind in (*patterns.CODE_KINDS, patterns.SECRET)]
 # Unlike an ordinary word, a formatted mention has a digit or one of a few signs right after its leading letters.
-NO_PLAIN_WORD = rf"(?=AKIA|[{patterns.LETTERS}]*+(?:[0-9@_%+/(-]|\.[^ ]))"
+NO_PLAIN_WORD = rf"(?=AKIA|[{patterns.LETTERS}]*+(?:[0-9@_%+/(-]|[.:][^ ]))"
 FORMATTED = NO_PLAIN_WORD + _one_of([patterns.EMAIL.pattern, NUMBERS, *CODES])
+ADDRESS = f"(?=[1-9{patterns.CAPITALS}])(?:{patterns.STREET_ADDRESS.pattern})"
 
 
 def name_parts(text: Column) -> Column:
     """The distinct given and family names of the people in a text, as an array of ``word, kind``."""
 
     def parts(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^{TITLES}", ""), " ")
+        words = F.split(F.regexp_replace(person, f"^(?:{INTRODUCTION})?(?:{TITLES})?|{INITIAL}", ""), " ")
 
         def part(word: Column, position: Column) -> Column:
             kind = (
@@ -63,7 +66,8 @@ def mention_pattern(names: Column) -> Column:
     # In falling order a double name is tried before its first half.
     words = F.array_join(F.sort_array(names["word"], asc=False), "|")
     known = F.when(F.size(names) > 0, F.concat(F.lit(f"|(?={CAPITAL})(?:"), words, F.lit(")")))
-    return F.concat_ws("", F.lit(f"{patterns.WORD_START}(?:{FORMATTED}"), known, F.lit(f"){patterns.WORD_END}"))
+    opening = F.lit(f"{patterns.WORD_START}(?:{FORMATTED}|{ADDRESS}")
+    return F.concat_ws("", opening, known, F.lit(f"){patterns.WORD_END}"))
 
 
 def kind_of(mention: Column, names: Column) -> Column:

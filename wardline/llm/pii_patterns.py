@@ -8,6 +8,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆΈ-ώЀ-џ"
 WORD_CHARACTERS = f"0-9{LETTERS}"
 WORD_START = f"(?<![{WORD_CHARACTERS}])"
 WORD_END = f"(?![{WORD_CHARACTERS}])"
+CAPITAL = f"[{CAPITALS}]"
+CAPITALISED = f"{CAPITAL}[{LETTERS}&&[^{CAPITALS}]]{{1,30}}+"
 
 
 class Script(NamedTuple):
@@ -60,6 +62,8 @@ SCRIPTS = (
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа госпожа Κυρία κυρία".split()
 MALE_TITLES = "Mr Sir Herr Herrn Monsieur Señor Sr Господин господин Κύριος κύριος".split()
 NEUTRAL_TITLES = "Dr Prof".split()
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = "my name is|mein Name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|меня зовут|με λένε"
 # Small words that headlines capitalise, and that are then still no family names.
 FUNCTION_WORDS = """
     An And As At By For From In Is It Of On Or That The This To Was With Your Das Der Die Und Et La Le Les El Los
@@ -95,6 +99,24 @@ KEY_PREFIXES = "AKIA|gh[opsu]_|[sp]k_(?:live|test)_|sk-|xox[abp]-"
 CREDENTIAL_LABEL = r"""(?i:token|secret|password|key)["']? ?[=:] ?["']?|Bearer """
 CREDENTIAL = "(?=[A-Za-z_/+-]{0,64}+[0-9])[0-9A-Za-z_/+-]{16,1024}+"
 
+HEX_DIGIT = "[0-9A-Fa-f]"
+HEX_GROUP = f":{HEX_DIGIT}{{1,4}}+"
+
+# The words for "street" that follow its name, that are joined to it, and that precede it.
+ENGLISH_STREETS = "Street|Avenue|Road|Boulevard|Lane|Terrace|Ave|Rd|Blvd"
+GERMAN_STREETS = "straße|strasse|gasse|allee"
+FRENCH_STREETS = "[Rr]ue|avenue|boulevard|impasse|allée"
+SPANISH_STREETS = "Calle|Avenida|Paseo"
+ARTICLE = "(?:de la |de l['’]|de los |del |des |de |du )?"
+HOUSE_NUMBER = "[1-9][0-9]{0,4}+[a-d]?"
+STREET_NAME = f"{CAPITALISED}(?: {CAPITALISED}){{0,2}}"
+STREET_FORMS = (
+    f"{HOUSE_NUMBER} {STREET_NAME} (?:{ENGLISH_STREETS})",
+    f"{HOUSE_NUMBER},? (?:{FRENCH_STREETS}) {ARTICLE}{STREET_NAME}",
+    f"{CAPITALISED}(?<={GERMAN_STREETS}) {HOUSE_NUMBER}",
+    f"(?:{SPANISH_STREETS}) {ARTICLE}{STREET_NAME},? {HOUSE_NUMBER}",
+)
+
 MAILBOX = f"[{WORD_CHARACTERS}][{WORD_CHARACTERS}_.%+-]{{0,63}}+"
 DOMAIN = rf"(?:[{WORD_CHARACTERS}-]{{1,63}}+\.){{1,8}}[{LETTERS}]{{2,24}}"
 
@@ -111,6 +133,14 @@ CARD = Kind(
 )
 SOCIAL_SECURITY = Kind("social_security", "[0-9]{3}-[0-9]{2}-[0-9]{4}", separators="-")
 IP_ADDRESS = Kind("ip_address", rf"(?<![0-9]\.){OCTET}(?:\.{OCTET}){{3}}(?!\.[0-9])")
+# Public and private addresses begin with a full group from 2, 3 or f, which tells them from times and from code.
+IPV6_ADDRESS = Kind(
+    "ipv6_address",
+    f"[23Ff]{HEX_DIGIT}{{3}}(?:(?:{HEX_GROUP}){{7}}|(?:{HEX_GROUP}){{0,5}}:(?:{HEX_GROUP}){{1,6}})",
+    head=".{5}",
+    separators=":",
+)
+MAC_ADDRESS = Kind("mac_address", f"{HEX_DIGIT}{{2}}(?::{HEX_DIGIT}{{2}}){{5}}", separators=":")
 # The last nine digits are the same in a number's national and international form.
 PHONE = Kind(
     "phone",
@@ -120,12 +150,20 @@ PHONE = Kind(
 )
 ACCESS_KEY = Kind("access_key", f"AKIA[0-9A-Z]{{16}}|(?:{KEY_PREFIXES}){CREDENTIAL}", head=KEY_PREFIXES)
 SECRET = Kind("secret", f"(?={CREDENTIAL})(?<={CREDENTIAL_LABEL}){CREDENTIAL}")
+# The entity is the street's name. Without it a house number tells nothing, and neighbours stay neighbours.
+STREET_ADDRESS = Kind(
+    "street_address",
+    "|".join(STREET_FORMS),
+    head=f"(?:{HOUSE_NUMBER},? )?(?:(?:{FRENCH_STREETS}|{SPANISH_STREETS}) {ARTICLE})?",
+    tail=f" (?:{ENGLISH_STREETS})|(?:{GERMAN_STREETS}|,)? {HOUSE_NUMBER}|",
+)
 FEMALE_NAME = Kind("female_name")
 MALE_NAME = Kind("male_name")
 FAMILY_NAME = Kind("family_name", tail=f"(?<=...)(?:{GENDERED_ENDINGS})|")
 
 # The kinds that a mention shows by itself, in the order in which they are tried.
 NUMBER_KINDS = (CARD, SOCIAL_SECURITY, IP_ADDRESS, PHONE)
-EVIDENT_KINDS = (EMAIL, *NUMBER_KINDS, IBAN, ACCESS_KEY)
+CODE_KINDS = (IBAN, IPV6_ADDRESS, MAC_ADDRESS, ACCESS_KEY)
+EVIDENT_KINDS = (EMAIL, *NUMBER_KINDS, *CODE_KINDS, STREET_ADDRESS)
 NAME_KINDS = (FEMALE_NAME, MALE_NAME, FAMILY_NAME)
 KINDS = (*EVIDENT_KINDS, SECRET, *NAME_KINDS)

@@ -17,17 +17,18 @@ ATTEMPTS_PER_PASS = 4
 # After so many passes a format counts as exhausted, and its remaining surrogates grow by a character or name part.
 PASSES_PER_WIDTH = 3
 GIVEN_NAMES = (patterns.FEMALE_NAME.name, patterns.MALE_NAME.name)
+PROPER_NAMES = [kind.name for kind in (*patterns.NAME_KINDS, patterns.STREET_ADDRESS)]
 ENTITY = ["kind", "entity"]
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``replacements``: each one's ``kind, surrogate``, in order.
 
-    Names, e-mail and IP addresses, credentials, and phone, card, account and social security
-    numbers are found. A surrogate has the kind, script, case and punctuation of its mention, the
-    gender of a name, and check digits that are valid if the original's were. All mentions of one
-    entity in the corpus get one surrogate, however they are spelled, and a name that a document
-    gives in full is also replaced where a part of it stands alone.
+    Names, credentials, street, e-mail, IP and hardware addresses, and phone, card, account and social
+    security numbers are found. A surrogate has the kind, script, case and punctuation of its mention,
+    the gender of a name, and check digits that are valid if the original's were. All mentions of one
+    entity in the corpus get one surrogate, whatever their case and separators, and a name that a
+    document gives in full is also replaced where a part of it stands alone.
 
     Distinct entities get distinct surrogates. No surrogate equals its entity, and none but a given
     name equals any real entity of the corpus. The same corpus and ``key`` give the same result;
@@ -135,7 +136,7 @@ def _proposal(width: int) -> Column:
     any_name = F.coalesce(*(F.when(entity.rlike(script.letters), name(script)) for script in others), name(latin))
     widened = F.concat(F.lit("0" * width), entity)
     return (
-        F.when(kind.isin([one.name for one in patterns.NAME_KINDS]), any_name)
+        F.when(kind.isin(PROPER_NAMES), any_name)
         .when(kind == patterns.IP_ADDRESS.name, F.array_join(F.transform(F.split(widened, r"\."), _octet_like), "."))
         .otherwise(F.array_join(F.transform(F.split(widened, ""), _character_like), ""))
     )
@@ -172,7 +173,7 @@ def _spelled_like_body() -> Column:
     growth = F.left(surrogate, F.length(surrogate) - significant(F.col("body")))
     formatted = F.concat(growth, F.array_join(F.transform(F.split("body", ""), spell), ""))
     capitalised = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
-    return F.when(F.col("kind").isin([kind.name for kind in patterns.NAME_KINDS]), capitalised).otherwise(formatted)
+    return F.when(F.col("kind").isin(PROPER_NAMES), capitalised).otherwise(formatted)
 
 
 def _with_check_digits() -> Column:
