@@ -97,7 +97,7 @@ def test_an_exact_tie_in_the_percentage_goes_to_the_even_digit(spark):
 
 def test_procedure_cohort_and_prior_events(visits):
     assert {row.visitlink for row in cohorts.procedure_cohort(dataset_timeline(visits)).collect()} == {"A", "C"}
-    prior = cohorts.prior_events(dataset_timeline(visits)).select("record_key", "procedure_day")
+    prior = cohorts.prior_events(visits).select("record_key", "procedure_day")
     assert_same_rows(prior.collect(), [("1", 130.0), ("2", 130.0)])
 
 

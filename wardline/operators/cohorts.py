@@ -107,20 +107,8 @@ def procedure_cohort(timeline: Timeline, procedure: Procedure = BYPASS) -> DataF
     return _with_procedure(timeline, procedure).rows.where("had_procedure").drop("had_procedure", "procedure_day")
 
 
-def prior_events(timeline: Timeline, procedure: Procedure = BYPASS) -> DataFrame:
-    """The visits on days before a patient first had the procedure."""
-    return _with_procedure(timeline, procedure).rows.where("day < procedure_day").drop("had_procedure")
-
-
-def flagged_prior_events(
-    timeline: Timeline, procedure: Procedure = BYPASS, rules: RevisitRules = DEFAULT_RULES
-) -> DataFrame:
-    """:func:`prior_events` with every flag, each as it stands in the patient's whole history."""
-    return flag_visits(_with_procedure(timeline, procedure), rules).where("day < procedure_day").drop("had_procedure")
-
-
 def visits_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
-    """:func:`prior_events` of visits that are already numbered: the rows as they are, and ``procedure_day``.
+    """The visits on days before a patient first had the procedure, as they are, with that ``procedure_day``.
 
     Nothing is sorted; the visits only meet the first procedure day of each patient who has one.
     """
@@ -130,6 +118,19 @@ def visits_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) ->
     return prior.select(*map(quoted, visits.columns), "procedure_day")
 
 
+def prior_events(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
+    """:func:`visits_before_procedure` with ``visit_no``. They begin their timelines, so no later visit is sorted."""
+    prior = materialize(visits_before_procedure(visits, procedure))
+    return visit_timeline(prior).with_columns(visit_no=position()).rows
+
+
+def flagged_prior_events(
+    timeline: Timeline, procedure: Procedure = BYPASS, rules: RevisitRules = DEFAULT_RULES
+) -> DataFrame:
+    """:func:`prior_events` with every flag, each as it stands in the patient's whole history."""
+    return flag_visits(_with_procedure(timeline, procedure), rules).where("day < procedure_day").drop("had_procedure")
+
+
 def diagnoses_before_procedure(visits: DataFrame, procedure: Procedure = BYPASS) -> DataFrame:
     """Per primary diagnosis, the dated visits that led up to a first procedure; copies count once."""
     visits = narrow_to_procedure(visits, procedure)
