@@ -18,16 +18,14 @@ MALE_NAMES = [name for script in patterns.SCRIPTS for name in script.male_names.
 
 NAME_WORD = f"(?!{_one_of(patterns.FUNCTION_WORDS)}{patterns.WORD_END})(?:O'|Ma?c)?{CAPITALISED}(?:-{CAPITALISED})?"
 TITLES = rf"(?:{_one_of(patterns.FEMALE_TITLES + patterns.MALE_TITLES + patterns.NEUTRAL_TITLES)}\.? ){{1,3}}+"
-INTRODUCTION = f"(?iu:{patterns.INTRODUCTIONS}) "
+INTRODUCED = f"(?<=(?iu:{patterns.INTRODUCTIONS}) )"
 INITIAL = rf"(?:{CAPITAL}\. )"
-# A name is one or two capitalised words after a title or an introduction, or such a word after known given names.
-# Initials may stand before a word. The lookahead spares nearly all words the long lists.
 NAME = f"{INITIAL}{{0,3}}+{NAME_WORD}"
-KNOWN_NAME = f"(?:{_one_of(FEMALE_NAMES + MALE_NAMES)} ){{1,2}}{NAME}"
-EVIDENT_PERSON = f"(?=[^ ]{{2,12}}+ {CAPITAL})(?:{TITLES}{NAME}(?: {NAME})?|{KNOWN_NAME})"
+# A name, the pattern's one group, is one or two capitalised words after a title or an introduction, or such a word
+# after known given names. The first lookahead spares nearly all words the long lists.
 PERSON = (
-    f"{patterns.WORD_START}"
-    f"(?:{EVIDENT_PERSON}|{INTRODUCTION}(?:{EVIDENT_PERSON}|{NAME}(?: {NAME})?))"
+    f"{patterns.WORD_START}(?=[^ ]{{2,12}}+ {CAPITAL})(?:[^ ]++ {INTRODUCED})?"
+    f"((?:{TITLES}|{INTRODUCED}){NAME}(?: {NAME})?|(?:{_one_of(FEMALE_NAMES + MALE_NAMES)} ){{1,2}}{NAME})"
     f"{patterns.WORD_END}"
 )
 NUMBERS = f"(?=[0-9(+]){_one_of(kind.pattern for kind in patterns.NUMBER_KINDS)}"
@@ -42,7 +40,7 @@ def name_parts(text: Column) -> Column:
     """The distinct given and family names of the people in a text, as an array of ``word, kind``."""
 
     def parts(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^(?:{INTRODUCTION})?(?:{TITLES})?|{INITIAL}", ""), " ")
+        words = F.split(F.regexp_replace(person, f"^{TITLES}|{INITIAL}", ""), " ")
 
         def part(word: Column, position: Column) -> Column:
             kind = (
@@ -57,7 +55,7 @@ def name_parts(text: Column) -> Column:
 
         return F.transform(words, part)
 
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 0))
+    people = F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 1))
     return F.array_distinct(F.flatten(F.transform(people, parts)))
 
 
