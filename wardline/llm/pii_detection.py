@@ -86,4 +86,11 @@ def with_entity(mentions: DataFrame) -> DataFrame:
     groups = {"head": "$1", "body": "$2", "tail": "$3"}
     parts = {name: F.regexp_replace("mention", cut, group) for name, group in groups.items()}
     entity = F.lower(F.regexp_replace("body", by_kind(lambda kind: kind.separators), ""))
+    entity = F.when(F.col("kind") == patterns.IPV6_ADDRESS.name, _with_all_groups(entity)).otherwise(entity)
     return mentions.withColumns(parts).withColumn("entity", entity)
+
+
+def _with_all_groups(body: Column) -> Column:
+    """The seven groups after an IPv6 address's first, with none left out and without leading zeros."""
+    omitted = F.repeat(F.lit(":0"), 7 - F.regexp_count(body, F.lit(patterns.HEX_GROUP)))
+    return F.regexp_replace(F.replace(body, F.lit("::"), F.concat(omitted, F.lit(":"))), ":0+(?=[^:])", ":")

@@ -137,8 +137,7 @@ IP_ADDRESS = Kind("ip_address", rf"(?<![0-9]\.){OCTET}(?:\.{OCTET}){{3}}(?!\.[0-
 IPV6_ADDRESS = Kind(
     "ipv6_address",
     f"[23Ff]{HEX_DIGIT}{{3}}(?:(?:{HEX_GROUP}){{7}}|(?:{HEX_GROUP}){{0,5}}:(?:{HEX_GROUP}){{1,6}})",
-    head=".{5}",
-    separators=":",
+    head=".{4}",
 )
 MAC_ADDRESS = Kind("mac_address", f"{HEX_DIGIT}{{2}}(?::{HEX_DIGIT}{{2}}){{5}}", separators=":")
 # The last nine digits are the same in a number's national and international form.

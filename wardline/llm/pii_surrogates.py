@@ -27,8 +27,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     Names, credentials, street, e-mail, IP and hardware addresses, and phone, card, account and social
     security numbers are found. A surrogate has the kind, script, case and punctuation of its mention,
     the gender of a name, and check digits that are valid if the original's were. All mentions of one
-    entity in the corpus get one surrogate, whatever their case and separators, and a name that a
-    document gives in full is also replaced where a part of it stands alone.
+    entity in the corpus get one surrogate, whatever their case, their separators and the zeros that
+    an IPv6 address leaves out. A name that a document gives in full is also replaced where a part of
+    it stands alone.
 
     Distinct entities get distinct surrogates. No surrogate equals its entity, and none but a given
     name equals any real entity of the corpus. The same corpus and ``key`` give the same result;
@@ -54,7 +55,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     mentions = materialize(affected.select("row_no", F.inline(F.transform("mentions", described))))
     spellings = materialize(with_entity(mentions.select("kind", "mention").distinct()))
     chosen = assign_surrogates(spellings.select(ENTITY).distinct(), key)
-    spelled = spellings.join(chosen, ENTITY).withColumn("surrogate", F.concat("head", _spelled_like_body(), "tail"))
+    spelled = spellings.join(chosen, ENTITY).withColumn("surrogate", _abridged_like_body())
+    spelled = spelled.withColumn("surrogate", F.concat("head", _spelled_like_body(), "tail"))
     spelled = materialize(spelled.select("kind", "mention", _with_check_digits().alias("surrogate")))
     in_order = F.sort_array(F.collect_list(F.struct("position", F.struct("kind", "surrogate").alias("replacement"))))
     replacements = (
@@ -138,6 +140,7 @@ def _proposal(width: int) -> Column:
     return (
         F.when(kind.isin(PROPER_NAMES), any_name)
         .when(kind == patterns.IP_ADDRESS.name, F.array_join(F.transform(F.split(widened, r"\."), _octet_like), "."))
+        .when(kind == patterns.IPV6_ADDRESS.name, _groups_like(F.concat(entity, F.lit("0" * width))))
         .otherwise(F.array_join(F.transform(F.split(widened, ""), _character_like), ""))
     )
 
@@ -149,6 +152,21 @@ def _octet_like(octet: Column, turn: Column) -> Column:
     return (lowest + _draw(beyond - lowest, turn)).cast("string")
 
 
+def _groups_like(groups: Column) -> Column:
+    """IPv6 groups of the same lengths. Those that a spelling may leave out stay 0."""
+
+    def digit_like(digit: Column, turn: Column) -> Column:
+        around = F.substr(groups, turn, F.lit(3))
+        return (
+            F.when((digit == ":") | (around == ":0:"), digit)
+            .when(digit.rlike("[a-f]"), _pick(list("abcdef"), turn))
+            .when(around.startswith(":"), _pick(list(string.digits[1:]), turn))
+            .otherwise(_pick(list(string.digits), turn))
+        )
+
+    return F.array_join(F.transform(F.split(groups, ""), digit_like), "")
+
+
 def _character_like(character: Column, turn: Column) -> Column:
     """A digit for a digit, and a letter of the same script for a letter; hexadecimal stays hexadecimal."""
     chosen = F.when(character.rlike("[0-9]"), _pick(list(string.digits), turn))
@@ -158,6 +176,19 @@ def _character_like(character: Column, turn: Column) -> Column:
     return chosen.otherwise(character)
 
 
+def _abridged_like_body() -> Column:
+    """The ``surrogate``; that of an IPv6 address leaves out the groups and has the leading zeros that ``body`` does."""
+    written, groups = F.split("body", ":"), F.split("surrogate", ":")
+    before_gap = F.size(F.split(F.substring_index("body", "::", 1), ":"))
+
+    def group_like(old: Column, position: Column) -> Column:
+        new = F.get(groups, position + F.when(position < before_gap, 0).otherwise(F.size(groups) - F.size(written)))
+        return F.when(old == "", old).otherwise(F.concat(F.repeat(F.lit("0"), F.length(old) - F.length(new)), new))
+
+    abridged = F.array_join(F.transform(written, group_like), ":")
+    return F.when(F.col("kind") == patterns.IPV6_ADDRESS.name, abridged).otherwise(F.col("surrogate"))
+
+
 def _spelled_like_body() -> Column:
     """The ``surrogate`` with the separators and capitals of ``body``, aligned at the right."""
     surrogate, separators = F.col("surrogate"), by_kind(lambda kind: kind.separators)
