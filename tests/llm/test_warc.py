@@ -3,12 +3,16 @@
 import gzip
 import hashlib
 import re
+import tracemalloc
+
+import pyarrow as pa
+import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import prose, table
 from wardline.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from wardline.llm.warc_captures import archive_pages, assemble_captures, resolve_revisits
-from wardline.llm.warc_files import read_warc
+from wardline.llm.warc_files import BATCH_BYTES, _read_archive, read_warc
 
 PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING"
 LOOK_ALIKE = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00é" + "x" * 100
@@ -101,6 +105,20 @@ def test_damage_is_reported(spark, tmp_path):
     assert errors == {"whole": None, "cut": "cut short", "unsized": "no valid length", "before": None}
 
 
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+def test_a_wrong_length_reserves_no_memory(store):
+    # The length is corrupted on purpose.
+    archive = store(record("resource", "huge", block=b"abc").replace(b": 3", b": 9000000000"))
+    tracemalloc.start()
+    try:
+        (row,) = _read_archive(pa.py_buffer(archive))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert row["error"] == "cut short" and row["payload"].startswith(b"abc")
+    assert peak < 4 * BATCH_BYTES
+
+
 def test_the_query_equals_its_sql(spark, small_tables, tmp_path):
     given = spark.read.parquet(f"{small_tables}/pages.parquet").selectExpr("page_id + 100", "url", "html")
     planted = table(spark, PAGES, PAGE_SCHEMA).select("page_id", "url", "html")

@@ -108,7 +108,7 @@ def _read_record(stream: BinaryIO) -> dict:
     headers = _read_fields(stream)
     declared = headers.pop("content-length", "")
     if declared.isdecimal() and len(declared) <= 10:
-        block = stream.read(int(declared))
+        block = _read_block(stream, int(declared))
         error = "cut short" if len(block) < int(declared) else None
     else:
         block, error = b"", "no valid length"
@@ -140,6 +140,15 @@ def _read_record(stream: BinaryIO) -> dict:
     }
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, since a single read reserves all of ``length``, however wrong a damaged header has it."""
+    pieces = []
+    while length and (piece := stream.read(min(length, BATCH_BYTES))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def _read_fields(lines: Iterable[bytes]) -> dict[str, str]:
     """``Name: value`` lines up to an empty one. Folded lines are joined; a repeated name gets a line per value."""
     fields, name = {}, None
