@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from wardline.functions.names import quoted
 from wardline.jobs.revisit_table import dataset_timeline
 from wardline.operators.harmonize import stack_by_name, stringify
+from wardline.operators.lookups import sift_by_keys
 from wardline.operators.revisits import DEFAULT_RULES, FLAG_COLUMNS, RevisitRules, flag_revisits, flag_visits
 from wardline.operators.visits import PATIENT, as_dated_visits, join_patients, look_back, visit_timeline
+from wardline.session import WIDE_RECORD_SETTINGS, session_settings
 from wardline.sources.keyed_table import DELETED, KeyedTable
 from wardline.sources.scratch import materialize
 from wardline.sources.sizes import collect_metadata
@@ -22,6 +24,8 @@ from wardline.sources.tables import with_row_no
 GAP_INPUTS = ("record_key", "visitlink", "day")
 # These order the visits, and are stored as numbers.
 ORDER_COLUMNS = ("day", "source_rank", "row_no")
+# A stored visit carries its flags in this struct while it is flagged again.
+STORED_FLAGS = "_stored_flags"
 
 
 def flag_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -34,13 +38,15 @@ def gap_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ("visitlink", "record_key"), cluster_by=PATIENT)
 
 
-def _as_text(visits: DataFrame) -> DataFrame:
-    return stringify(visits, [name for name in visits.columns if name not in ORDER_COLUMNS])
+def _text_columns(visits: DataFrame) -> list[str]:
+    return [name for name in visits.columns if name not in (*ORDER_COLUMNS, STORED_FLAGS)]
 
 
 def all_flags(visits: DataFrame, rules: RevisitRules = DEFAULT_RULES) -> DataFrame:
     """The full revisit table, with its input columns as text, and with the columns that ordered its visits."""
-    return flag_visits(dataset_timeline(_as_text(visits)), rules).drop("record_no")
+    timeline = dataset_timeline(stringify(visits, [*PATIENT, "record_key", "file_name"]))
+    timeline = timeline.transform_after_shuffle(lambda rows: stringify(rows, _text_columns(visits)))
+    return flag_visits(timeline, rules).drop("record_no")
 
 
 def add_datasets(table: KeyedTable, visits: DataFrame, rules: RevisitRules = DEFAULT_RULES) -> None:
@@ -51,10 +57,17 @@ def add_datasets(table: KeyedTable, visits: DataFrame, rules: RevisitRules = DEF
     delivery twice changes nothing. A record filed late can renumber a patient's visits or change
     their first payer, so whole histories are flagged again.
     """
-    if not table.exists():
-        table.replace(all_flags(visits, rules))
-        return
-    added, stored = _as_text(visits), table.read()
+    with session_settings(table.spark, WIDE_RECORD_SETTINGS):
+        if table.exists():
+            _extend(table, stringify(visits, _text_columns(visits)), rules)
+        else:
+            table.replace(all_flags(visits, rules), clustered=True)
+
+
+def _extend(table: KeyedTable, added: DataFrame, rules: RevisitRules) -> None:
+    """Histories are shuffled once, to be flagged. Visits whose flags stay as they were go no further."""
+    stored = table.read()
+    flags = [name for name in stored.columns if name in FLAG_COLUMNS]
     files = [row.file_name for row in collect_metadata(added.select("file_name").distinct())]
     is_replaced = F.col("file_name").isin(files)
 
@@ -62,15 +75,21 @@ def add_datasets(table: KeyedTable, visits: DataFrame, rules: RevisitRules = DEF
         return all_flags(stack_by_name([earlier.where(~is_replaced).drop(*FLAG_COLUMNS), added]), rules)
 
     patients = materialize(added.select(*PATIENT).union(stored.where(is_replaced).select(*PATIENT)).distinct())
-    before = materialize(join_patients(table.read(near=patients), patients, "semi"))
-    after = flagged_with(before)
-    new_columns = [name for name in after.columns if name not in stored.columns]
+    # Other patients who pass the filter come out with the flags that they had.
+    histories, _ = sift_by_keys(table.read(near=patients), patients, PATIENT)
+    histories = materialize(histories)
+    flagged = flagged_with(histories.withColumn(STORED_FLAGS, F.struct(*flags)))
+    new_columns = [name for name in flagged.columns if name not in (*stored.columns, STORED_FLAGS)]
     if set(new_columns) & set(FLAG_COLUMNS):
         # A flag that only the new columns allow is due on every patient's visits.
-        table.replace(flagged_with(stored))
-    else:
-        before = before.withColumns(dict.fromkeys(new_columns, F.lit(None).cast("string")))
-        _apply(table, _differences(before, after, table.key))
+        table.replace(flagged_with(stored), clustered=True)
+        return
+    revised = materialize(flagged.where(~F.col(STORED_FLAGS).eqNullSafe(F.struct(*flags))))
+    outdated = revised.where(F.isnotnull(STORED_FLAGS)).withColumns({name: F.col(STORED_FLAGS)[name] for name in flags})
+    before = outdated.drop(STORED_FLAGS).unionByName(histories.where(is_replaced), allowMissingColumns=True)
+    after, appended = sift_by_keys(revised.drop(STORED_FLAGS), before, table.key)
+    changes = _changes(_differences(before, after, table.key), table.key)
+    table.apply(changes.unionByName(appended.withColumn(DELETED, F.lit(False))))
 
 
 def gap_flags(visits: DataFrame) -> DataFrame:
@@ -83,9 +102,9 @@ def add_records(table: KeyedTable, records: DataFrame) -> None:
     """Add records to a :func:`gap_table`, or start it with them. Known records change nothing."""
     visits = as_dated_visits(records)
     if table.exists():
-        _apply(table, _revised_gaps(table, visits))
+        table.apply(_changes(_revised_gaps(table, visits), table.key))
     else:
-        table.replace(gap_flags(visits))
+        table.replace(gap_flags(visits), clustered=True)
 
 
 def apply_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
@@ -96,7 +115,7 @@ def apply_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
     corrections = materialize(corrections.select("record_key", "is_void", "visitlink", "daystoevent"))
     replacements = as_dated_visits(corrections.where("NOT is_void"))
     differences = materialize(_revised_gaps(table, replacements, withdrawn=corrections))
-    _apply(table, differences)
+    table.apply(_changes(differences, table.key))
     moved = differences.where("NOT (old.visitlink <=> new.visitlink AND old.days_between <=> new.days_between)")
     return moved.selectExpr(
         "record_key",
@@ -138,9 +157,9 @@ def _differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     return old.join(new, list(key), "full").where("old IS DISTINCT FROM new")
 
 
-def _apply(table: KeyedTable, differences: DataFrame) -> None:
+def _changes(differences: DataFrame, key: Sequence[str]) -> DataFrame:
     """A visit that passes to another patient leaves its old key and arrives under a new one."""
-    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in table.key)
+    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in key)
     leaving = f"(IF({same_key}, NULL, old) AS content, true AS {DELETED})"
     changes = differences.selectExpr(f"inline(array({leaving}, (new AS content, false AS {DELETED})))")
-    table.apply(changes.where("content IS NOT NULL").select("content.*", DELETED))
+    return changes.where("content IS NOT NULL").select("content.*", DELETED)

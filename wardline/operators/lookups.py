@@ -10,6 +10,8 @@ from wardline.sources.sizes import is_broadcastable
 
 SALT = "_lookup_salt"
 SALTS_PER_PARTITION = 4
+# The 64-bit words of a key filter, 4 MB in all.
+FILTER_WORDS = 1 << 19
 
 
 def join_lookup(
@@ -30,3 +32,23 @@ def join_lookup(
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)))
     copies = salted.select(*keys, SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def sift_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may occur in ``others`` and those whose key does not.
+
+    The keys of ``others``, which must have the same types, are broadcast as a Bloom filter of bounded
+    size. The more there are, the more rows without a match land on the first side. Rows that share a
+    key always stay together.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(digest, start).bitwiseAND(63).cast("int"))
+        for start in (0, 6)
+    )
+    bits = low.bitwiseOR(high)
+    words = others.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_filter_word"), "left").drop("_filter_word")
+    may_occur = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(may_occur).drop("_filter_bits"), probed.where(~may_occur).drop("_filter_bits")

@@ -99,6 +99,10 @@ class Timeline:
         """Filter rows or add columns between window steps; key and order columns must stay."""
         return replace(self, steps=(*self.steps, step))
 
+    def transform_after_shuffle(self, step: Transform) -> Self:
+        """Like :meth:`transform`, for a step that makes rows larger: they cross the shuffle as they are now."""
+        return self._after_shuffle(step)
+
     def with_columns(self, **columns: OrderedColumn) -> Self:
         """Add columns that depend on other rows of the same key, all in one pass."""
         return self._after_shuffle(columns)

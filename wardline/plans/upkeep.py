@@ -53,7 +53,7 @@ WHERE was.visitlink IS DISTINCT FROM now.visitlink OR was.gap IS DISTINCT FROM n
 def revisit_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revisit flags, apply the corrections, and list the visits whose patient or gap changed."""
     table = flag_upkeep.gap_table(spark, scratch_folder(spark, "flags"))
-    table.replace(flag_upkeep.gap_flags(load_visits(spark, data_dir, EMERGENCY_ONLY, dated=True)))
+    table.replace(flag_upkeep.gap_flags(load_visits(spark, data_dir, EMERGENCY_ONLY, dated=True)), clustered=True)
     corrections = record_updates.winning_messages(read_table(spark, data_dir, "emergency_updates"))
     return flag_upkeep.apply_corrections(table, corrections)
 

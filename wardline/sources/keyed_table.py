@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.session import shuffle_partitions
+from wardline.session import UNSORTED_WRITE_SETTINGS, session_settings, shuffle_partitions
 from wardline.sources.filesystem import list_folder, locate, move, read_note, write_note
 from wardline.sources.sizes import collect_metadata, metadata_table
 
@@ -27,6 +27,8 @@ class _State:
     parts: int
     snapshots: dict[str, list[int]]
     changes: list[str]
+    # The SQL function that hashes rows into parts. The default is that of tables whose markers name none.
+    part_hash: str = "xxhash64"
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,14 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been committed at {self.folder}.")
         return self._read(state, set(range(state.parts)) if near is None else self._parts_of(near, state))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write_snapshot(rows, _State(rows.schema.jsonValue(), shuffle_partitions(self.spark), {}, []))
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        ``clustered`` rows were last shuffled by ``cluster_by``, as for a window. They already lie part
+        by part and are written where they are. Claiming this wrongly costs only many small files.
+        """
+        state = _State(rows.schema.jsonValue(), shuffle_partitions(self.spark), {}, [], part_hash="hash")
+        self._write_snapshot(rows, state, clustered)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, or replace those with the same key. Each key may come once."""
@@ -97,7 +104,7 @@ class KeyedTable:
     def _part(self, state: _State) -> Column:
         schema = T.StructType.fromJson(state.schema)
         columns = [F.col(name).cast(schema[name].dataType) for name in self.cluster_by or self.key]
-        return F.pmod(F.xxhash64(*columns), F.lit(state.parts))
+        return F.pmod(F.call_function(state.part_hash, *columns), F.lit(state.parts))
 
     def _parts_of(self, rows: DataFrame, state: _State) -> set[int]:
         return {part for (part,) in collect_metadata(rows.select(self._part(state)).distinct(), state.parts)}
@@ -122,11 +129,15 @@ class KeyedTable:
             changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return changes.where(~F.col(DELETED)).drop(DELETED, "_version", "_age").union(untouched)
 
-    def _write_snapshot(self, rows: DataFrame, state: _State) -> None:
+    def _write_snapshot(self, rows: DataFrame, state: _State, clustered: bool = False) -> None:
         name = self._next_version("snapshot")
         path = f"{self.folder}/{name}"
-        # Rebalancing gives each part few files, yet deals a large part over several tasks.
-        rows.withColumn(PART, self._part(state)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        rows = rows.withColumn(PART, self._part(state))
+        if not clustered:
+            # Rebalancing gives each part few files, yet deals a large part over several tasks.
+            rows = rows.hint("rebalance", PART)
+        with session_settings(rows.sparkSession, UNSORTED_WRITE_SETTINGS):
+            rows.write.partitionBy(PART).parquet(path)
         written = [int(entry.name.removeprefix(f"{PART}=")) for entry in list_folder(self.spark, path)]
         self._clear_own_versions()
         self._commit(name, replace(state, snapshots=state.snapshots | {name: written}))
